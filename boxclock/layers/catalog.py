@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Collection
 from datetime import date, datetime
 from functools import cached_property
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,8 +15,8 @@ from boxclock.functions.dates import date_key, time_literal
 from boxclock.layers import charges, cycles, dimensions, facts, staging
 from boxclock.layers.reference import stage_reference
 from boxclock.operators.rows import stack
-from boxclock.sources.folders import materialize
-from boxclock.sources.raw import LandedTables, RawFolder, RawLayer
+from boxclock.sources.folders import materialize, materialize_measured
+from boxclock.sources.raw import RawFolder, RawLayer, raw_layer_of
 from boxclock.sources.warehouse import Warehouse
 
 ALL_LOOKUPS = ("port", "customer", "vessel")
@@ -94,13 +95,23 @@ class Layers:
 
     def resolve(self, events: DataFrame) -> DataFrame:
         """Turn staged events into facts."""
-        if "port" in self._lookups:
-            events = facts.with_port(events, self.dimension("port"))
         if "vessel" in self._lookups:
             events = facts.with_vessel(events, self.reference("voyage"), self.dimension("vessel"))
-        if "customer" in self._lookups:
-            events = facts.with_customer(events, self.reference("shipment"), self.dimension("customer"))
-        return facts.with_container_version(events, self.versions).withColumn("date_key", date_key("event_ts"))
+        return self._locate(self._with_customer(events)).withColumn("date_key", date_key("event_ts"))
+
+    def trips_of(self, events: DataFrame) -> DataFrame:
+        """The trips of staged events. A booking has one customer, so that is looked up per trip, not per event."""
+        return self._with_customer(cycles.build_trips(self._locate(events)))
+
+    def _locate(self, events: DataFrame) -> DataFrame:
+        if "port" in self._lookups:
+            events = facts.with_port(events, self.dimension("port"))
+        return facts.with_container_version(events, self.versions)
+
+    def _with_customer(self, rows: DataFrame) -> DataFrame:
+        if "customer" not in self._lookups:
+            return rows
+        return facts.with_customer(rows, self.reference("shipment"), self.dimension("customer"))
 
     @property
     def facts(self) -> DataFrame:
@@ -111,13 +122,23 @@ class Layers:
         return fact_subset if self._is_stored(schema.EVENT_FACT) else materialize(fact_subset)
 
     @cached_property
+    def _measured_trips(self) -> tuple[DataFrame, dict[str, Any]]:
+        is_resolved = self._is_stored(schema.EVENT_FACT)
+        trips = cycles.build_trips(self.facts) if is_resolved else self.trips_of(self.staged_events)
+        return materialize_measured(trips, **cycles.TRIP_TOTALS)
+
+    @property
     def trips(self) -> DataFrame:
-        return materialize(cycles.build_trips(self.facts))
+        return self._measured_trips[0]
 
-    @cached_property
+    @property
+    def trip_totals(self) -> dict[str, Any]:
+        return self._measured_trips[1]
+
+    @property
     def as_of(self) -> date | None:
         """The day of the latest fact."""
-        return cycles.latest_event_day(self.trips)
+        return self.trip_totals["latest_day"]
 
     @cached_property
     def cycles(self) -> DataFrame:
@@ -126,6 +147,7 @@ class Layers:
 
     @cached_property
     def numbered_cycles(self) -> DataFrame:
+        """The valid cycles, with ``cycle_no``."""
         return cycles.number_cycles(self.cycles)
 
     @property
@@ -152,5 +174,5 @@ def open_layers(spark: SparkSession, path: str, *lookups: str) -> Layers:
     """The layers at ``path``, which is either a warehouse or a folder of raw tables."""
     warehouse = Warehouse(spark, path)
     if warehouse.version:
-        return Layers(LandedTables(warehouse), warehouse, lookups)
+        return Layers(raw_layer_of(warehouse), warehouse, lookups)
     return Layers(RawFolder(spark, path), lookups=lookups)

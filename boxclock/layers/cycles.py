@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from boxclock.functions.dates import date_literal
 from boxclock.operators.ordering import number_rows
-from boxclock.operators.rows import stack
 from boxclock.schema import UNKNOWN
 
 NO_DISCHARGE = "no DISC event"
@@ -30,7 +29,16 @@ ISSUE = f"""
          WHEN gtin_ts < gtot_ts THEN '{RETURN_BEFORE_OUT}'
          WHEN gtot_ts IS NULL AND gtin_ts IS NOT NULL THEN '{RETURN_WITHOUT_OUT}' END"""
 
-# How each column of two partial trips combines.
+IS_CYCLE = f"gate_events > 0 AND container_no <> '{UNKNOWN}'"
+
+# Totals over all trips. The latest day counts facts of every type and container.
+TRIP_TOTALS = {
+    "latest_day": "to_date(max(last_event_ts))",
+    "cycles": f"count_if({IS_CYCLE})",
+    "cycles_with_issue": f"count_if({IS_CYCLE} AND {ISSUE} IS NOT NULL)",
+}
+
+# How each column of two partial trips combines. A real customer or port wins over the unknown member.
 _MERGES = {
     "disc_ts": "min(disc_ts)",
     "gtot_ts": "min(gtot_ts)",
@@ -40,8 +48,8 @@ _MERGES = {
     "valid_from": "max(valid_from)",
     "container_type": "max(container_type)",
     "owner_type": "max_by(owner_type, valid_from)",
-    "customer_id": "max(customer_id)",
-    "port_code": "max(port_code)",
+    "customer_id": f"max(nullif(customer_id, '{UNKNOWN}'))",
+    "port_code": f"max(nullif(port_code, '{UNKNOWN}'))",
 }
 
 
@@ -56,39 +64,31 @@ def build_trips(facts: DataFrame, *also_by: str) -> DataFrame:
         "event_ts AS last_event_ts",
         "IF(event_type = 'LOAD', 0, 1) AS gate_events",
         "IF(event_type = 'DISC', valid_from, NULL) AS valid_from",
-        *(f"IF(event_type = 'DISC', {_if_resolved(name)}, NULL) AS {name}" for name in known),
+        *(f"IF(event_type = 'DISC', {name}, NULL) AS {name}" for name in known),
     )
     return merge_trips(one_per_fact, *also_by)
 
 
-def _if_resolved(name: str) -> str:
-    """A real customer or port must win over the unknown member, wherever that sorts."""
-    return f"nullif({name}, '{UNKNOWN}')" if name in ("customer_id", "port_code") else name
-
-
 def merge_trips(partial_trips: DataFrame, *also_by: str) -> DataFrame:
     """Combine trips that were built from different facts."""
     merges = [F.expr(f"{merge} AS {name}") for name, merge in _MERGES.items() if name in partial_trips.columns]
     return partial_trips.groupBy(*also_by, "container_no", "booking_ref").agg(*merges)
 
 
-def latest_event_day(trips: DataFrame) -> date | None:
-    """The default as-of date: the day of the latest fact, of whatever type or container."""
-    return trips.selectExpr("to_date(max(last_event_ts))").first()[0]
-
-
 def judge_cycles(trips: DataFrame, as_of: date | None) -> DataFrame:
     """The cycles among ``trips``, with ``issue`` (null if valid) and the ``as_of_date`` to which open ones run."""
-    members = {name: F.expr(f"coalesce({name}, '{UNKNOWN}')") for name in ("customer_id", "port_code") if name in trips.columns}
-    return trips.where(f"gate_events > 0 AND container_no <> '{UNKNOWN}'").withColumns(
-        {**members, "issue": F.expr(ISSUE), "as_of_date": date_literal(as_of)}
-    )
+    members = {
+        name: F.expr(f"IF(disc_ts IS NULL OR {name} IS NULL, '{UNKNOWN}', {name})")
+        for name in ("customer_id", "port_code")
+        if name in trips.columns
+    }
+    return trips.where(IS_CYCLE).withColumns({**members, "issue": F.expr(ISSUE), "as_of_date": date_literal(as_of)})
 
 
 def number_cycles(cycles: DataFrame) -> DataFrame:
-    """Add ``cycle_no``: each container's valid cycles from 1 in order of discharge; null for the others."""
+    """The valid cycles with ``cycle_no``, which counts each container's from 1 in order of discharge."""
     numbered = number_rows(cycles.where("issue IS NULL"), "container_no", ["disc_ts", "booking_ref"], "cycle_no")
-    return stack(numbered.withColumn("cycle_no", F.col("cycle_no").cast("int")), cycles.where("issue IS NOT NULL"))
+    return numbered.withColumn("cycle_no", F.expr("int(cycle_no)"))
 
 
 def quarantined(cycles: DataFrame) -> DataFrame:

@@ -18,20 +18,18 @@ def _typed(raw: DataFrame, table: ReferenceTable) -> DataFrame:
     return raw.withColumns({name: convert(name, sql_type) for name, sql_type in table.columns.items()})
 
 
-def _bad_column(table: ReferenceTable) -> Column:
-    """The first column that makes a typed row unusable; null for a good row. The key UNKNOWN is reserved."""
+def _bad_column(table: ReferenceTable) -> str:
+    """SQL for the first column that makes a typed row unusable; null for a good row. The key UNKNOWN is reserved."""
     missing = " ".join(f"WHEN {name} IS NULL THEN '{name}'" for name in table.columns if name not in table.optional)
-    return F.expr(f"CASE WHEN {table.key[0]} = '{UNKNOWN}' THEN '{table.key[0]}' {missing} END")
-
-
-def _good_rows(raw: DataFrame, table: ReferenceTable) -> DataFrame:
-    return _typed(raw, table).where(_bad_column(table).isNull())
+    return f"CASE WHEN {table.key[0]} = '{UNKNOWN}' THEN '{table.key[0]}' {missing} END"
 
 
 def stage_reference(raw: DataFrame, table: ReferenceTable) -> DataFrame:
     """Per key the good row of the latest snapshot; among rivals in that snapshot, the one with the greatest values."""
-    latest = F.expr(f"max(struct(loaded_at, {', '.join(table.attributes)})) AS latest")
-    return _good_rows(raw, table).groupBy(*table.key).agg(latest).select(*table.key, "latest.*")
+    # Filtering inside the aggregate parses each value once; a filter before it would be pushed down and parse again.
+    values = f"struct(loaded_at, {', '.join(table.attributes)})"
+    latest = F.expr(f"max({values}) FILTER (WHERE {_bad_column(table)} IS NULL) AS latest")
+    return _typed(raw, table).groupBy(*table.key).agg(latest).where("latest IS NOT NULL").select(*table.key, "latest.*")
 
 
 def bad_rows(raw: DataFrame, table: ReferenceTable) -> DataFrame:
@@ -39,7 +37,7 @@ def bad_rows(raw: DataFrame, table: ReferenceTable) -> DataFrame:
     original = F.expr("map({})".format(", ".join(f"'{name}', {name}" for name in table.columns)))
     return (
         _typed(raw.withColumn("original", original), table)
-        .withColumns({"table_name": F.lit(f"raw_{table.name}"), "bad_column": _bad_column(table)})
+        .selectExpr("*", f"'raw_{table.name}' AS table_name", f"{_bad_column(table)} AS bad_column")
         .where("bad_column IS NOT NULL")
         .select("table_name", "bad_column", "original", "source_file", "loaded_at")
     )
@@ -47,4 +45,5 @@ def bad_rows(raw: DataFrame, table: ReferenceTable) -> DataFrame:
 
 def repeated_keys(raw: DataFrame, table: ReferenceTable) -> DataFrame:
     """The keys that have more than one good row in a snapshot."""
-    return _good_rows(raw, table).groupBy("loaded_at", *table.key).count().where("count > 1")
+    good = _typed(raw, table).where(f"{_bad_column(table)} IS NULL")
+    return good.groupBy("loaded_at", *table.key).count().where("count > 1")

@@ -34,7 +34,7 @@ def clean_events(raw: DataFrame) -> DataFrame:
 
 def stage_events(raw: DataFrame) -> DataFrame:
     """The accepted events of one batch: what `judge_events` accepts, in one shuffle as no rejects are kept."""
-    return clean_events(first_per_key(raw, clean_code("event_id"), "raw_id")).where(f"{_FLAW} IS NULL")
+    return first_per_key(clean_events(raw), "event_id", "raw_id").where(f"{_FLAW} IS NULL")
 
 
 def judge_events(raw: DataFrame, *, seen: DataFrame | None = None, staged: DataFrame | None = None) -> DataFrame:
@@ -44,16 +44,16 @@ def judge_events(raw: DataFrame, *, seen: DataFrame | None = None, staged: DataF
     ``staged`` has those that earlier batches accepted. Copies are counted by an aggregate rather
     than a window, so an id that is sent endlessly is never gathered in one task.
     """
-    cleaned = _clean_keeping_original(raw)
-    ids = cleaned.where("event_id IS NOT NULL").selectExpr("event_id", "raw_id", "false AS seen", "false AS staged")
+    keyed = raw.withColumn("clean_id", clean_code("event_id"))
+    ids = keyed.where("clean_id IS NOT NULL").selectExpr("clean_id", "raw_id", "false AS seen", "false AS staged")
     earlier = [
-        with_keys_in(rows.selectExpr("event_id", f"true AS {flag}"), ids, ["event_id"])
+        with_keys_in(rows.selectExpr("event_id AS clean_id", f"true AS {flag}"), ids, ["clean_id"])
         for flag, rows in (("seen", seen), ("staged", staged))
         if rows is not None
     ]
     repeated = (
         stack(ids, *earlier)
-        .groupBy("event_id")
+        .groupBy("clean_id")
         .agg(
             F.expr("count(*) AS copies"),
             F.expr("min(raw_id) AS first_raw_id"),
@@ -62,7 +62,9 @@ def judge_events(raw: DataFrame, *, seen: DataFrame | None = None, staged: DataF
         )
         .where("copies > 1")
     )
-    return _with_verdict(lookup(cleaned, repeated, "event_id"), "seen OR raw_id > first_raw_id", "staged")
+    # Repeated ids grow with the feed, so they are not broadcast; they are few, so the wide rows need no sort.
+    ranked = lookup(keyed, repeated.hint("shuffle_hash"), "clean_id")
+    return _with_verdict(ranked, "seen OR raw_id > first_raw_id", "staged")
 
 
 def judge_deliveries(raw: DataFrame, *, staged: DataFrame, rejected: DataFrame) -> DataFrame:
@@ -71,13 +73,12 @@ def judge_deliveries(raw: DataFrame, *, staged: DataFrame, rejected: DataFrame)
     ``raw`` may hold many deliveries and may begin in the middle of one. ``staged`` and ``rejected``
     are the rows judged so far.
     """
-    cleaned = _clean_keeping_original(raw)
-    arrival = ("event_id", "loaded_at", "raw_id")
-    ids = cleaned.where("event_id IS NOT NULL").selectExpr(*arrival, f"{_FLAW} IS NULL AS is_sound")
+    arrival = ("event_id AS clean_id", "loaded_at", "raw_id")
+    ids = clean_events(raw).where("event_id IS NOT NULL").selectExpr(*arrival, f"{_FLAW} IS NULL AS is_sound")
     judged = stack(staged.selectExpr(*arrival, "true AS is_sound"), rejected.selectExpr(*arrival, "false AS is_sound"))
     per_delivery = (
-        stack(ids, with_keys_in(judged, ids, ["event_id"]))
-        .groupBy("event_id", "loaded_at")
+        stack(ids, with_keys_in(judged, ids, ["clean_id"]))
+        .groupBy("clean_id", "loaded_at")
         .agg(
             F.expr("count(*) AS copies"),
             F.expr("min(raw_id) AS first_raw_id"),
@@ -86,12 +87,14 @@ def judge_deliveries(raw: DataFrame, *, staged: DataFrame, rejected: DataFrame)
     )
     sent_again = (
         per_delivery.where("first_is_sound")
-        .groupBy("event_id")
+        .groupBy("clean_id")
         .agg(F.expr("count(*) AS deliveries"), F.expr("min(loaded_at) AS staged_at"))
         .where("deliveries > 1")
     )
-    ranked = lookup(cleaned, per_delivery.where("copies > 1"), ["event_id", "loaded_at"])
-    return _with_verdict(lookup(ranked, sent_again, "event_id"), "raw_id > first_raw_id", "loaded_at > staged_at")
+    keyed = raw.withColumn("clean_id", clean_code("event_id"))
+    within_delivery = lookup(keyed, per_delivery.where("copies > 1"), ["clean_id", "loaded_at"])
+    ranked = lookup(within_delivery, sent_again.hint("shuffle_hash"), "clean_id")
+    return _with_verdict(ranked, "raw_id > first_raw_id", "loaded_at > staged_at")
 
 
 def as_received(rejected: DataFrame) -> DataFrame:
@@ -105,14 +108,11 @@ def corrections(rejected: DataFrame) -> DataFrame:
     return clean_events(as_received(latest).drop("reject_reason"))
 
 
-def _clean_keeping_original(raw: DataFrame) -> DataFrame:
-    return clean_events(raw.withColumn("original", F.struct(*EVENT_FIELDS)))
-
-
-def _with_verdict(rows: DataFrame, is_later_copy: str, is_staged_already: str) -> DataFrame:
+def _with_verdict(raw: DataFrame, is_later_copy: str, is_staged_already: str) -> DataFrame:
     reason = f"""
         coalesce({_FLAW}, CASE WHEN {is_later_copy} THEN '{DUPLICATE_IN_BATCH}'
                                WHEN {is_staged_already} THEN '{DUPLICATE_OF_LOADED}' END)"""
-    return rows.withColumn("reject_reason", F.expr(reason)).selectExpr(
+    cleaned = clean_events(raw.withColumn("original", F.expr(f"struct({', '.join(EVENT_FIELDS)})")))
+    return cleaned.withColumn("reject_reason", F.expr(reason)).selectExpr(
         *RAW_EVENTS.columns, "reject_reason", "IF(reject_reason IS NULL, NULL, original) AS original"
     )

@@ -1,8 +1,9 @@
 """``row_number`` and ``lead`` for keys that are too large for one task.
 
-A plain window sends all rows of a key to one task. Here a sample picks cut rows inside each large
-key, and the window runs over the slices between them. Cuts follow the whole sort order, so rows
-that share a timestamp are split too. The sample only balances the work: any cuts give the same result.
+A plain window sends all rows of a key to one task. If a sample shows a key that is larger than
+its fair share, cut rows are picked inside each such key, and the window runs over the slices
+between them. Cuts follow the whole sort order, so rows that share a timestamp are split too.
+Samples only balance the work: any cuts give the same result.
 
 The input is read more than once, so it should be a stored table.
 """
@@ -14,59 +15,73 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-MAX_SLICES = 1 << 16
+# Session setting: keys with fewer rows than this are never cut.
+MIN_SLICE_ROWS = "spark.boxclock.minSliceRows"
+
+_DEFAULT_MIN_SLICE_ROWS = 25_000
+_MAX_SLICES = 1 << 16
 _SLICES_PER_PARTITION = 4
-_SAMPLES_PER_SLICE = 8
+_SAMPLES_PER_SLICE = 16
 
 
 def number_rows(rows: DataFrame, key: str, order: Sequence[str], name: str) -> DataFrame:
     """Add ``name``: the row's position within its key, from 1, by ``order`` ascending with nulls first."""
-    sliced = _slice(rows, key, order).drop("next_cut")
+    sliced = _slice_large_keys(rows, key, order)
+    if sliced is None:
+        return rows.withColumn(name, F.row_number().over(Window.partitionBy(key).orderBy(*order)).cast("bigint"))
     earlier_slices = Window.partitionBy(key).orderBy("slice_no").rowsBetween(Window.unboundedPreceding, -1)
     # Only keys with cuts have a slice number, so there are at most two offsets per cut.
     offsets = (
-        sliced.where("slice_no IS NOT NULL")
+        sliced.where("is_cut")
         .groupBy(key, "slice_no")
         .count()
         .select(key, "slice_no", F.sum("count").over(earlier_slices).alias("rows_before"))
     )
-    within_slice = F.row_number().over(Window.partitionBy(key, "slice_no").orderBy(*order))
     return (
-        sliced.withColumn(name, within_slice)
+        sliced.withColumn(name, F.row_number().over(Window.partitionBy(key, "slice_no").orderBy(*order)))
         .join(F.broadcast(offsets), [key, "slice_no"], "left")
-        .withColumn(name, F.expr(f"{name} + coalesce(rows_before, 0)"))
-        .drop("slice_no", "rows_before")
+        .selectExpr(*rows.columns, f"{name} + coalesce(rows_before, 0) AS {name}")
     )
 
 
 def with_next_row(rows: DataFrame, key: str, order: Sequence[str], carried: Sequence[str] = ()) -> DataFrame:
     """Add ``next_row``: a struct of the ``order`` and ``carried`` columns of the key's following row, or null."""
     columns = [*order, *carried]
-    within_slice = F.lead(F.struct(*columns)).over(Window.partitionBy(key, "slice_no").orderBy(*columns))
+    following = F.lead(F.struct(*columns))
+    sliced = _slice_large_keys(rows, key, columns)
+    if sliced is None:
+        return rows.withColumn("next_row", following.over(Window.partitionBy(key).orderBy(*columns)))
     # A cut is itself the first row of its slice, so it is what follows the last row of the slice before.
-    return _slice(rows, key, columns).withColumn("next_row", F.coalesce(within_slice, "next_cut")).drop("next_cut")
+    within_slice = following.over(Window.partitionBy(key, "slice_no").orderBy(*columns))
+    return sliced.select(*rows.columns, F.coalesce(within_slice, "next_cut").alias("next_row"))
 
 
-def _slice(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
-    """Add ``slice_no``, the number of the key's cuts up to the row, and ``next_cut``; both null for uncut keys."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    slices = min(partitions * _SLICES_PER_PARTITION, MAX_SLICES)
+def _slice_large_keys(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame | None:
+    """Add ``is_cut`` and, for such keys, ``slice_no`` (the cuts up to the row) and ``next_cut``; None if no key is large."""
+    settings = rows.sparkSession.conf
+    slices = min(int(settings.get("spark.sql.shuffle.partitions")) * _SLICES_PER_PARTITION, _MAX_SLICES)
+    min_rows = int(settings.get(MIN_SLICE_ROWS, str(_DEFAULT_MIN_SLICE_ROWS)))
+    rate = min(1.0, _SAMPLES_PER_SLICE / min_rows)
+    sizes = rows.sample(rate, seed=0).groupBy(key).count()
+    total, largest = (int((count or 0) / rate) for count in sizes.selectExpr("sum(count)", "max(count)").first())
+    slice_rows = max(min_rows, total // slices)
+    if largest <= slice_rows:
+        return None
     max_cuts = 2 * slices
-    sliced = rows.join(F.broadcast(_cuts(rows, key, order, slices, max_cuts)), key, "left")
-    sliced = sliced.withColumn("slice_no", F.expr("IF(cuts IS NULL, NULL, 0)"))
+    cuts = _cuts(rows, key, order, slice_rows, max_cuts)
+    sliced = rows.join(F.broadcast(cuts), key, "left").withColumn("slice_no", F.expr("IF(cuts IS NULL, NULL, 0)"))
     # A binary search with one projection per halving, which keeps it inside generated code.
     for step in (1 << bit for bit in reversed(range(max_cuts.bit_length()))):
         reached = f"get(cuts, slice_no + {step - 1}) <= struct({', '.join(order)})"
         sliced = sliced.withColumn("slice_no", F.expr(f"slice_no + IF({reached}, {step}, 0)"))
-    return sliced.withColumn("next_cut", F.expr("get(cuts, slice_no)")).drop("cuts")
+    return sliced.selectExpr("* EXCEPT (cuts)", "cuts IS NOT NULL AS is_cut", "get(cuts, slice_no) AS next_cut")
 
 
-def _cuts(rows: DataFrame, key: str, order: Sequence[str], slices: int, max_cuts: int) -> DataFrame:
+def _cuts(rows: DataFrame, key: str, order: Sequence[str], slice_rows: int, max_cuts: int) -> DataFrame:
     """The sorted cut rows of each key that is larger than a slice; never more than ``max_cuts`` in all."""
-    stride = max(1, rows.count() // (slices * _SAMPLES_PER_SLICE))
     sample = (
         rows.select(key, F.struct(*order).alias("cut"), F.xxhash64(key, *order).alias("draw"))
-        .where(f"draw % {stride} = 0")
+        .where(f"draw % {max(1, slice_rows // _SAMPLES_PER_SLICE)} = 0")
         .orderBy("draw", key, "cut")
         .limit(max_cuts * _SAMPLES_PER_SLICE)
     )

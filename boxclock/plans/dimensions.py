@@ -57,7 +57,7 @@ def load_dimensions(warehouse: Warehouse, layers: Layers, names: Collection[str]
         def load(name: str) -> Changes:
             if name == "date":
                 # The days of events that are facts already were added before those facts were loaded.
-                known_until = warehouse.watermark(EVENT_FACT.name) if warehouse.row_count(DIM_DATE) else None
+                known_until = warehouse.watermark(EVENT_FACT.name) if warehouse.has_rows(DIM_DATE) else None
                 return add_missing_days(transaction, layers.staged_after(known_until))
             if name == "container":
                 return merge_containers(transaction, layers.reference("container"), layers.reference("container_change"))
@@ -121,7 +121,7 @@ def merge_containers(transaction: Transaction, containers: DataFrame, changes: D
     newcomers = dimensions.first_versions(containers).join(current, "container_no", "left_anti")
     versions = dimensions.apply_container_changes(stack(current, newcomers), changes)
     rows = versions.where("container_sk IS NULL OR NOT is_current")
-    if not warehouse.row_count(DIM_CONTAINER):
+    if not warehouse.has_rows(DIM_CONTAINER):
         rows = dimensions.with_unknown_container(rows)
     last_key = _last_key(warehouse, DIM_CONTAINER)
     written = transaction.upsert(

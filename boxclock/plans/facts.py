@@ -16,7 +16,6 @@ from boxclock.layers.staging import corrections
 from boxclock.operators.lookups import with_keys_in
 from boxclock.operators.merge import changed_rows
 from boxclock.schema import CHARGE_FACT, EVENT_FACT
-from boxclock.session import run_concurrently
 from boxclock.sources.folders import materialize
 from boxclock.sources.run_log import Step
 from boxclock.sources.warehouse import Transaction, Warehouse
@@ -76,12 +75,6 @@ def load_charges(warehouse: Warehouse, layers: Layers, as_of: date | None = None
     """Replace the charge table. Open clocks run to ``as_of``, by default the day of the latest fact."""
     with warehouse.log.step("dw.load_dd_charge") as step, warehouse.transaction() as transaction:
         cycles = layers.numbered_cycles.withColumn("as_of_date", date_literal(as_of or layers.as_of))
-        written, (found, excluded) = run_concurrently(
-            warehouse.spark,
-            [
-                lambda: transaction.replace(CHARGE_FACT, price_cycles(cycles, layers.price_bands)),
-                layers.cycles.selectExpr("count(*)", "count(issue)").first,
-            ],
-        )
-        step.count(found, written.rows, excluded)
+        written = transaction.replace(CHARGE_FACT, price_cycles(cycles, layers.price_bands))
+        step.count(layers.trip_totals["cycles"], written.rows, layers.trip_totals["cycles_with_issue"])
     return step

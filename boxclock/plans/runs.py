@@ -19,7 +19,7 @@ from boxclock.plans.staging import load_events, load_reference_data
 from boxclock.reports.loads import step_summary
 from boxclock.session import run_concurrently
 from boxclock.sources.csv_files import list_event_files
-from boxclock.sources.raw import LandedTables, RawLayer
+from boxclock.sources.raw import LandedTables, RawLayer, raw_layer_of
 from boxclock.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -40,8 +40,7 @@ class RunReport:
             f"{row.rows_rejected} rejected, {row.seconds} s"
             for row in self.steps
         ]
-        lines += [f"{name.replace('_', ' ')}: {count}" for name, count in self.checks._asdict().items()]
-        return "\n".join(lines)
+        return "\n".join([*lines, str(self.checks)])
 
 
 def run_daily(
@@ -62,7 +61,7 @@ def run_daily(
             partial(load_event_files, warehouse, events_folder, last_day=last_day),
         ],
     )
-    checks = run_transform(warehouse, now=now)
+    checks = run_transform(warehouse, LandedTables(warehouse), now)
     steps = step_summary(warehouse.log.read(), after_run_id=previous_run_id).collect()
     report = RunReport(sorted(steps, key=lambda row: row.first_run_id), checks)
     logger.info("daily run finished\n%s", report)
@@ -76,7 +75,7 @@ def run_transform(warehouse: Warehouse, raw: RawLayer | None = None, now: dateti
     place; the charges that they audit are thus those of the run before. After any failure, call
     this again: finished increments are not loaded twice.
     """
-    raw = raw or LandedTables(warehouse)
+    raw = raw or raw_layer_of(warehouse)
     layers = Layers(raw, warehouse)
     with warehouse.log.step(TRANSFORM_STEP):
         warehouse.create(schema.CHARGE_FACT)

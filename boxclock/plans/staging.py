@@ -18,6 +18,8 @@ from boxclock.sources.raw import RawLayer
 from boxclock.sources.run_log import Step
 from boxclock.sources.warehouse import Transaction, Warehouse, Written
 
+EVENT_STAGING_STEP = "stg.load_container_event"
+
 
 class BadReferenceData(ValueError):
     """A strict load met a bad row, or a key twice in one snapshot."""
@@ -69,13 +71,13 @@ def load_reference_data(
 
 def load_events(warehouse: Warehouse, raw: RawLayer) -> Step:
     """Stage, as one batch, the raw events that arrived after the watermark, and move the watermark with them."""
-    with warehouse.log.step("stg.load_container_event") as step, warehouse.transaction() as transaction:
+    with warehouse.log.step(EVENT_STAGING_STEP) as step, warehouse.transaction() as transaction:
         watermark = warehouse.watermark(STAGED_EVENTS.name)
         batch = raw.events(arrived_after=watermark)
         if watermark and batch.isEmpty():
             step.count(0, 0)
         else:
-            earlier = warehouse.read(STAGED_EVENTS) if warehouse.row_count(STAGED_EVENTS) else None
+            earlier = warehouse.read(STAGED_EVENTS) if warehouse.has_rows(STAGED_EVENTS) else None
             store_verdicts(transaction, judge_events(batch, staged=earlier), step)
     return step
 

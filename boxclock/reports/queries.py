@@ -12,8 +12,10 @@ from boxclock.layers.catalog import open_layers
 from boxclock.layers.charges import price_cycles
 from boxclock.layers.cycles import judge_cycles, number_cycles
 from boxclock.layers.reference import stage_reference
+from boxclock.operators.rows import stack
 from boxclock.reports import billing, customers, exposure, fleet, loads, stays
 from boxclock.schema import REFERENCE_TABLES
+from boxclock.sources.raw import read_run_log
 
 # The feed and the loads
 
@@ -25,12 +27,12 @@ def reject_reason_summary(spark: SparkSession, path: str) -> DataFrame:
 
 def run_log_summary(spark: SparkSession, path: str, after_run_id: int | None = None) -> DataFrame:
     """The audit log by step: runs, rows, seconds and worst status."""
-    return loads.step_summary(open_layers(spark, path).raw.run_log(), after_run_id)
+    return loads.step_summary(read_run_log(spark, path), after_run_id)
 
 
 def step_duration_medians(spark: SparkSession, path: str) -> DataFrame:
     """How long each step usually takes, to see where tuning pays and how late failures strike."""
-    return loads.step_timings(open_layers(spark, path).raw.run_log())
+    return loads.step_timings(read_run_log(spark, path))
 
 
 def late_arriving_events(spark: SparkSession, path: str) -> DataFrame:
@@ -53,7 +55,8 @@ def approx_frequent_keys(spark: SparkSession, path: str) -> DataFrame:
 
 def booking_cycles(spark: SparkSession, path: str) -> DataFrame:
     """One import cycle per container and booking, judged for order and numbered if valid."""
-    return open_layers(spark, path, "port", "customer").numbered_cycles.select(
+    layers = open_layers(spark, path, "port", "customer")
+    return stack(layers.numbered_cycles, layers.cycles.where("issue IS NOT NULL")).select(
         "container_no",
         "booking_ref",
         "disc_ts",

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 
 class Folder:
@@ -17,6 +19,11 @@ class Folder:
         self._folder = self._hadoop_path(self.path)
         self._file_system = self._folder.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def qualified_path(self) -> str:
+        """The absolute path with its file system, which means the same to every process."""
+        return self._file_system.makeQualified(self._folder).toString()
+
     def _child(self, name: str):
         return self._hadoop_path(self._folder, name)
 
@@ -35,10 +42,11 @@ class Folder:
         names = (status.getPath().getName() for status in self._file_system.listStatus(self._folder))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
-    def read_text(self, name: str) -> str:
+    def read_bytes(self, name: str, limit: int | None = None) -> bytes:
+        """A small file, or the start of any file."""
         stream = self._file_system.open(self._child(name))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes() if limit is None else stream.readNBytes(limit))
         finally:
             stream.close()
 
@@ -79,3 +87,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = f"{scratch_folder(rows.sparkSession)}/rows"
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def materialize_measured(rows: DataFrame, **measures: str) -> tuple[DataFrame, dict[str, Any]]:
+    """As `materialize`, and compute SQL aggregates over the rows in the same pass."""
+    observation = Observation()
+    stored = materialize(rows.observe(observation, *(F.expr(f"{sql} AS {name}") for name, sql in measures.items())))
+    return stored, observation.get

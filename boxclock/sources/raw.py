@@ -11,8 +11,11 @@ from pyspark.sql import functions as F
 
 from boxclock.functions.dates import time_literal
 from boxclock.schema import LANDED_EVENTS, RAW_EVENTS, REFERENCE_TABLES, RUN_LOG, Table
+from boxclock.sources.folders import Folder
 from boxclock.sources.warehouse import Warehouse
 
+_ATTACHED_FOLDER = "raw.folder"
+
 
 class RawLayer(Protocol):
     """Where a load finds its input."""
@@ -23,9 +26,6 @@ class RawLayer(Protocol):
     def reference(self, name: str) -> DataFrame:
         """All snapshots of a reference table."""
 
-    def run_log(self) -> DataFrame:
-        """The audit log of the loads so far."""
-
 
 @dataclass(frozen=True)
 class RawFolder:
@@ -39,20 +39,17 @@ class RawFolder:
     feed: DataFrame | None = None
 
     def events(self, arrived_after: datetime | None = None) -> DataFrame:
-        events = self._read(RAW_EVENTS) if self.feed is None else self.feed
+        events = self.read(RAW_EVENTS) if self.feed is None else self.feed
         return events if arrived_after is None else events.where(F.col("loaded_at") > time_literal(arrived_after))
 
     def reference(self, name: str) -> DataFrame:
-        return self._read(REFERENCE_TABLES[name].raw)
-
-    def run_log(self) -> DataFrame:
-        return self._read(RUN_LOG)
+        return self.read(REFERENCE_TABLES[name].raw)
 
     def before(self, moment: datetime) -> RawFolder:
         """The same tables with only the events that had arrived before ``moment``."""
         return replace(self, feed=self.events().where(F.col("loaded_at") < time_literal(moment)))
 
-    def _read(self, table: Table) -> DataFrame:
+    def read(self, table: Table) -> DataFrame:
         return self.spark.read.schema(table.ddl).parquet(f"{self.path}/{table.name.replace('.', '_')}.parquet")
 
 
@@ -68,8 +65,23 @@ class LandedTables:
     def reference(self, name: str) -> DataFrame:
         return self.warehouse.read(REFERENCE_TABLES[name].raw)
 
-    def run_log(self) -> DataFrame:
-        return self.warehouse.log.read()
+
+def attach_raw_folder(warehouse: Warehouse, path: str) -> None:
+    """Make a folder of raw tables the warehouse's raw layer, without copying it."""
+    with warehouse.transaction() as transaction:
+        transaction.set_mark(_ATTACHED_FOLDER, Folder(warehouse.spark, path).qualified_path)
+
+
+def raw_layer_of(warehouse: Warehouse) -> RawLayer:
+    """The attached folder if there is one, otherwise what file intake has landed."""
+    attached = warehouse.mark(_ATTACHED_FOLDER)
+    return RawFolder(warehouse.spark, attached) if attached else LandedTables(warehouse)
+
+
+def read_run_log(spark: SparkSession, path: str) -> DataFrame:
+    """The audit log of a warehouse, or the ``etl_run_log`` table in a folder of raw tables."""
+    log = Warehouse(spark, path).log
+    return log.read() if log.last_run_id else RawFolder(spark, path).read(RUN_LOG)
 
 
 def snapshots(reference: DataFrame) -> list[DataFrame]:

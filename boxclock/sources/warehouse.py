@@ -29,13 +29,16 @@ from boxclock.sources.run_log import RunLog
 
 
 class Part(NamedTuple):
-    """One folder of a table. ``last_arrival`` lets incremental steps skip it without opening it."""
+    """One folder of a table. Its path holds its ``id``; ``last_arrival`` lets incremental steps skip it unopened."""
 
+    id: str
     path: str
-    rows: int
     last_arrival: str | None
 
 
+_PART_ID = "regexp_extract(_metadata.file_path, '.*([0-9a-f]{32})/', 1) AS part"
+
+
 @dataclass(frozen=True)
 class Written:
     """Rows that are in storage, with the measures taken while they were written."""
@@ -43,23 +46,19 @@ class Written:
     spark: SparkSession
     table: Table
     part: Part
+    rows: int
     measures: Mapping[str, Any]
 
-    @property
-    def rows(self) -> int:
-        return self.part.rows
-
     @property
     def last_arrival(self) -> datetime | None:
         return self.part.last_arrival and datetime.fromisoformat(self.part.last_arrival)
 
-    def read(self) -> DataFrame:
-        return _read_parts(self.spark, self.table, [self.part])
-
+    @property
+    def parts(self) -> list[Part]:
+        return [self.part] if self.rows else []
 
-def _read_parts(spark: SparkSession, table: Table, parts: Sequence[Part]) -> DataFrame:
-    paths = [part.path for part in parts if part.rows]
-    return spark.read.schema(table.ddl).parquet(*paths) if paths else constant_rows(spark, table.columns, [])
+    def read(self) -> DataFrame:
+        return _read_parts(self.spark, self.table, self.parts)
 
 
 class Warehouse:
@@ -67,12 +66,12 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = str(root).rstrip("/")
+        self.root = Folder(spark, root).qualified_path
         self.log = RunLog(spark, f"{self.root}/run_log")
         self._commits = Folder(spark, f"{self.root}/commits")
         self._lock = threading.Lock()
         names = self._commits.names()
-        latest = json.loads(self._commits.read_text(names[-1])) if names else {"version": 0, "tables": {}, "marks": {}}
+        latest = json.loads(self._commits.read_bytes(names[-1])) if names else {"version": 0, "tables": {}, "marks": {}}
         self.version: int = latest["version"]
         self._tables = {name: [Part(*part) for part in parts] for name, parts in latest["tables"].items()}
         self._marks: dict[str, Any] = latest["marks"]
@@ -85,20 +84,12 @@ class Warehouse:
     def has(self, table: Table) -> bool:
         return table.name in self._tables
 
-    def create(self, *tables: Table) -> None:
-        """Add those of ``tables`` that do not exist yet, empty."""
-        with self.transaction() as transaction:
-            for table in tables:
-                if not self.has(table):
-                    transaction.keep(table)
+    def has_rows(self, table: Table) -> bool:
+        return bool(self.parts(table))
 
     def parts(self, table: Table) -> list[Part]:
         return self._tables.get(table.name, [])
 
-    def row_count(self, table: Table) -> int:
-        """The stored rows, as counted while they were written."""
-        return sum(part.rows for part in self.parts(table))
-
     def read(self, table: Table, arrived_after: datetime | None = None) -> DataFrame:
         """A table's rows, optionally only those with a later ``loaded_at``. A table never written is empty."""
         if arrived_after is None:
@@ -114,6 +105,12 @@ class Warehouse:
         """A time committed by `Transaction.advance_watermark`."""
         return datetime.fromisoformat(self._marks[name]) if name in self._marks else None
 
+    def create(self, table: Table) -> None:
+        """Add a table without rows, unless it exists."""
+        if not self.has(table):
+            with self.transaction() as transaction:
+                transaction.keep(table)
+
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
         """Collect changes, and commit them unless the block raises."""
@@ -175,19 +172,8 @@ class Transaction:
         """Leave a table as it is, or create it empty."""
         self.tables[table.name] = self._parts(table)
 
-    def write(self, table: Table, rows: DataFrame, **measures: str) -> Written:
-        """Put rows in storage without adding them to the table."""
-        path = self._new_path(table)
-        observed = _write(rows, table.columns, path, _part_measures(table, "true") | measures)
-        return Written(self.warehouse.spark, table, _part(table, path, observed), observed)
-
-    def add(self, written: Written) -> Written:
-        """Add stored rows to their table."""
-        self.tables[written.table.name] = self._parts(written.table) + ([written.part] if written.rows else [])
-        return written
-
     def append(self, table: Table, rows: DataFrame, **measures: str) -> Written:
-        return self.add(self.write(table, rows, **measures))
+        return self._add(self._write(table, rows, measures))
 
     def replace(self, table: Table, rows: DataFrame, **measures: str) -> Written:
         self.tables[table.name] = []
@@ -195,45 +181,74 @@ class Transaction:
 
     def append_split(self, rows: DataFrame, condition: str, met: Table, not_met: Table) -> tuple[Written, Written]:
         """In one pass, append the rows that meet a never-null condition to one table and the rest to another."""
-        path = self._new_path(met)
+        part_id, path = self._new_folder(met)
         measures = _part_measures(met, "met") | _part_measures(not_met, "NOT met")
         columns = {**met.columns, **not_met.columns, "met": "boolean"}
-        observed = _write(rows.withColumn("met", F.expr(condition)), columns, path, measures, partition_by=["met"])
-        first, second = (
-            self.add(Written(self.warehouse.spark, table, _part(table, f"{path}/met={side}", observed), observed))
-            for table, side in ((met, "true"), (not_met, "false"))
+        observed = _save(rows.withColumn("met", F.expr(condition)), columns, path, measures, partition_by=["met"])
+        return (
+            self._add(self._written(met, part_id, f"{path}/met=true", observed)),
+            self._add(self._written(not_met, part_id, f"{path}/met=false", observed)),
         )
-        return first, second
 
     def remove(self, table: Table, keys: DataFrame, key: Sequence[str] | None = None) -> None:
-        """Take out the rows whose key occurs in ``keys``, rewriting only the folders that hold such a row."""
-        spark, key, parts = self.warehouse.spark, key or table.key, self._parts(table)
-        touched = parts
+        """Take out the rows whose key occurs in ``keys``.
+
+        Only the parts that hold such a row are rewritten. They are not merged, so a part whose
+        rows have settled is never touched again.
+        """
+        spark, key = self.warehouse.spark, key or table.key
+        touched = parts = self._parts(table)
         if len(parts) > 1:
-            located = _read_parts(spark, table, parts).selectExpr(*key, "_metadata.file_path")
-            part_names = with_keys_in(located, keys, key).selectExpr("regexp_extract(file_path, '.*/(rows-[^/]+)', 1)")
-            found = {name for (name,) in part_names.distinct().collect()}
-            touched = [part for part in parts if found.intersection(part.path.split("/"))]
+            hits = with_keys_in(_read_parts(spark, table, parts).selectExpr(*key, _PART_ID), keys, key)
+            hit_ids = {part_id for (part_id,) in hits.select("part").distinct().collect()}
+            touched = [part for part in parts if part.id in hit_ids]
         self.tables[table.name] = [part for part in parts if part not in touched]
         if touched:
-            self.append(table, without_keys_in(_read_parts(spark, table, touched), keys, key))
+            _, path = self._new_folder(table)
+            others = without_keys_in(_read_parts(spark, table, touched).selectExpr("*", _PART_ID), keys, key)
+            others.write.partitionBy("part").parquet(path)
+            remaining = set(Folder(spark, path).names())
+            self.tables[table.name] += [
+                part._replace(path=f"{path}/part={part.id}") for part in touched if f"part={part.id}" in remaining
+            ]
 
     def upsert(self, table: Table, rows: DataFrame, overwrites: str = "true", **measures: str) -> Written:
         """Add rows in place of the stored rows with their keys.
 
-        ``overwrites`` is a condition for the rows that may have a stored key. If no row meets it,
-        the stored rows are not read.
+        ``overwrites`` is a condition for the rows that may have a stored key, which are measured
+        as ``overwritten``. If there are none, the stored rows are not read.
         """
-        written = self.write(table, rows, overwritten=f"count_if({overwrites})", **measures)
+        written = self._write(table, rows, {"overwritten": f"count_if({overwrites})", **measures})
         if written.measures["overwritten"]:
             self.remove(table, written.read().where(overwrites))
-        return self.add(written)
+        return self._add(written)
 
     def _parts(self, table: Table) -> list[Part]:
         return self.tables.get(table.name, self.warehouse.parts(table))
 
-    def _new_path(self, table: Table) -> str:
-        return f"{self.warehouse.root}/tables/{table.name}/rows-{uuid.uuid4().hex}"
+    def _new_folder(self, table: Table) -> tuple[str, str]:
+        part_id = uuid.uuid4().hex
+        return part_id, f"{self.warehouse.root}/tables/{table.name}/{part_id}"
+
+    def _write(self, table: Table, rows: DataFrame, measures: Mapping[str, str]) -> Written:
+        part_id, path = self._new_folder(table)
+        observed = _save(rows, table.columns, path, {**_part_measures(table, "true"), **measures})
+        return self._written(table, part_id, path, observed)
+
+    def _written(self, table: Table, part_id: str, path: str, observed: Mapping[str, Any]) -> Written:
+        last_arrival = observed.get(f"{table.name} last arrival")
+        part = Part(part_id, path, last_arrival and last_arrival.isoformat())
+        return Written(self.warehouse.spark, table, part, observed[f"{table.name} rows"], observed)
+
+    def _add(self, written: Written) -> Written:
+        self.tables[written.table.name] = self._parts(written.table) + written.parts
+        return written
+
+
+def _read_parts(spark: SparkSession, table: Table, parts: Sequence[Part]) -> DataFrame:
+    if not parts:
+        return constant_rows(spark, table.columns, [])
+    return spark.read.schema(table.ddl).parquet(*(part.path for part in parts))
 
 
 def _part_measures(table: Table, condition: str) -> dict[str, str]:
@@ -243,12 +258,7 @@ def _part_measures(table: Table, condition: str) -> dict[str, str]:
     return measures
 
 
-def _part(table: Table, path: str, observed: Mapping[str, Any]) -> Part:
-    last_arrival = observed.get(f"{table.name} last arrival")
-    return Part(path, observed[f"{table.name} rows"], last_arrival and last_arrival.isoformat())
-
-
-def _write(
+def _save(
     rows: DataFrame,
     columns: Mapping[str, str],
     path: str,

@@ -1,12 +1,12 @@
 """The tables that the event feed keeps current.
 
-Each update looks up only the stored rows whose keys the batch touches, and gives the same final
-table wherever the feed is cut into batches.
+Each update merges the batch into the stored table instead of going through earlier events again,
+and gives the same final table wherever the feed is cut into batches.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from boxclock.functions.container_numbers import is_valid_number
 from boxclock.functions.dates import date_literal, file_day, time_literal
 from boxclock.layers.charges import price_cycles, with_price
-from boxclock.layers.cycles import build_trips, judge_cycles, merge_trips, quarantined
+from boxclock.layers.cycles import judge_cycles, merge_trips, quarantined
 from boxclock.layers.facts import with_port
 from boxclock.layers.staging import DUPLICATE_IN_BATCH
 from boxclock.operators.lookups import with_keys_in, without_keys_in
@@ -57,8 +57,7 @@ def update_charges(batch: StagedBatch) -> None:
     in every batch, while closed ones are rewritten only where touched.
     """
     transaction, bands = batch.transaction, batch.layers.price_bands
-    new_trips = build_trips(batch.layers.resolve(batch.staged))
-    written = _accumulate(batch, TRIPS, new_trips, merge_trips, latest="max(last_event_ts)")
+    written = _accumulate(batch, TRIPS, batch.layers.trips_of(batch.staged), merge_trips, latest="max(last_event_ts)")
     latest = transaction.advance_watermark(f"{TRIPS.name}.event_ts", written.measures["latest"])
     as_of = latest and latest.date()
     touched = written.read()
@@ -117,12 +116,8 @@ def update_port_activity(batch: StagedBatch) -> None:
         "to_date(event_ts) AS event_date",
         *(f"bigint(event_type = '{move}') AS {name}" for move, name in _MOVE_COUNTS.items()),
     )
-
-    def add_up(rows: DataFrame) -> DataFrame:
-        counts = rows.groupBy(*PORT_ACTIVITY.key).agg(*(F.sum(name).alias(name) for name in _MOVE_COUNTS.values()))
-        return counts.withColumn("empty_surplus", F.expr("gate_ins - loads"))
-
-    _accumulate(batch, PORT_ACTIVITY, add_up(moves), add_up)
+    totals = _add_to_stored(batch, PORT_ACTIVITY, moves, _MOVE_COUNTS.values())
+    batch.transaction.replace(PORT_ACTIVITY, totals.withColumn("empty_surplus", F.expr("gate_ins - loads")))
 
 
 def update_file_scores(batch: StagedBatch) -> None:
@@ -135,13 +130,11 @@ def update_file_scores(batch: StagedBatch) -> None:
         "invalid_numbers": is_staged & ~is_valid_number("container_no"),
         "late_events": is_staged & (F.to_date("event_ts") < file_day("source_file")),
     }
-    scores = stack(batch.staged, batch.rejected).groupBy("source_file").agg(*(F.count_if(flag).alias(name) for name, flag in flags.items()))
-
-    def add_up(rows: DataFrame) -> DataFrame:
-        totals = rows.groupBy("source_file").agg(*(F.sum(name).alias(name) for name in flags))
-        return totals.withColumn("status", F.expr(f"IF(100 * rows_rejected > {MAX_REJECT_PERCENT} * rows_read, 'fail', 'pass')"))
-
-    _accumulate(batch, FILE_SCORES, scores, add_up)
+    rows = stack(batch.staged, batch.rejected).select(
+        "source_file", *(F.when(flag, 1).otherwise(0).alias(name) for name, flag in flags.items())
+    )
+    status = F.expr(f"IF(100 * rows_rejected > {MAX_REJECT_PERCENT} * rows_read, 'fail', 'pass')")
+    batch.transaction.replace(FILE_SCORES, _add_to_stored(batch, FILE_SCORES, rows, flags).withColumn("status", status))
 
 
 def raise_sequence_alerts(batch: StagedBatch) -> None:
@@ -157,14 +150,20 @@ def raise_sequence_alerts(batch: StagedBatch) -> None:
     batch.transaction.append(SEQUENCE_ALERTS, new_contradictions(contradicting))
 
 
+def _add_to_stored(batch: StagedBatch, table: Table, rows: DataFrame, counters: Iterable[str]) -> DataFrame:
+    """All of a table's counters with the batch's added. For tables that grow only with the calendar."""
+    both = stack(batch.warehouse.read(table), rows)
+    return both.groupBy(*table.key).agg(*(F.expr(f"sum({name}) AS {name}") for name in counters))
+
+
 def _accumulate(
     batch: StagedBatch, table: Table, summary: DataFrame, combine: Callable[[DataFrame], DataFrame], **measures: str
 ) -> Written:
     """Combine the batch's summary rows with the stored rows of the same keys, and upsert the result."""
-    if batch.warehouse.row_count(table):
+    if batch.warehouse.has_rows(table):
         summary = materialize(summary)
-        summary = stack(summary, with_keys_in(batch.warehouse.read(table), summary, table.key))
-    return batch.transaction.upsert(table, combine(summary), **measures)
+        summary = combine(stack(summary, with_keys_in(batch.warehouse.read(table), summary, table.key)))
+    return batch.transaction.upsert(table, summary, **measures)
 
 
 LIVE_TABLES = {
