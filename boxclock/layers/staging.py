@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boxclock.functions.text import clean_code, parse
-from boxclock.operators.lookups import lookup, with_keys_in
+from boxclock.operators.lookups import lookup_counted, with_keys_in
 from boxclock.operators.rows import first_per_key, stack
 from boxclock.schema import EVENT_FIELDS, EVENT_TYPES, RAW_EVENTS
 
@@ -62,8 +62,7 @@ def judge_events(raw: DataFrame, *, seen: DataFrame | None = None, staged: DataF
         )
         .where("copies > 1")
     )
-    # Repeated ids grow with the feed, so they are not broadcast; they are few, so the wide rows need no sort.
-    ranked = lookup(keyed, repeated.hint("shuffle_hash"), "clean_id")
+    ranked = lookup_counted(keyed, repeated, ["clean_id"], "copies", spread_by="raw_id")
     return _with_verdict(ranked, "seen OR raw_id > first_raw_id", "staged")
 
 
@@ -86,14 +85,13 @@ def judge_deliveries(raw: DataFrame, *, staged: DataFrame, rejected: DataFrame)
         )
     )
     sent_again = (
-        per_delivery.where("first_is_sound")
-        .groupBy("clean_id")
-        .agg(F.expr("count(*) AS deliveries"), F.expr("min(loaded_at) AS staged_at"))
-        .where("deliveries > 1")
+        per_delivery.groupBy("clean_id")
+        .agg(F.expr("sum(copies) AS all_copies"), F.expr("min(IF(first_is_sound, loaded_at, NULL)) AS staged_at"))
+        .where("all_copies > 1")
     )
     keyed = raw.withColumn("clean_id", clean_code("event_id"))
-    within_delivery = lookup(keyed, per_delivery.where("copies > 1"), ["clean_id", "loaded_at"])
-    ranked = lookup(within_delivery, sent_again.hint("shuffle_hash"), "clean_id")
+    ranked = lookup_counted(keyed, per_delivery.where("copies > 1"), ["clean_id", "loaded_at"], "copies", "raw_id")
+    ranked = lookup_counted(ranked, sent_again, ["clean_id"], "all_copies", "raw_id")
     return _with_verdict(ranked, "raw_id > first_raw_id", "loaded_at > staged_at")
 
 

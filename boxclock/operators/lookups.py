@@ -7,6 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+MAX_HOT_KEYS = 10_000
+MIN_HOT_ROWS = 50
+
 
 def lookup(
     rows: DataFrame,
@@ -39,6 +42,24 @@ def lookup(
     return joined.drop(*entry_key.values())
 
 
+def lookup_counted(rows: DataFrame, entries: DataFrame, key: Sequence[str], count: str, spread_by: str) -> DataFrame:
+    """A left `lookup` of entries that have counted, in the column ``count``, the rows with their key.
+
+    The hot keys are then known exactly. Their entries, at most `MAX_HOT_KEYS`, are broadcast, and
+    their rows, like those without a key, travel by ``spread_by`` instead. The other entries should
+    be few compared with the rows: they are hashed per partition, so the rows need no sort.
+    """
+    first, *others = key
+    packed = entries.selectExpr(*key, f"struct(* EXCEPT ({', '.join(key)})) AS entry")
+    hot = packed.where(f"entry.{count} >= {MIN_HOT_ROWS}").orderBy(F.desc(f"entry.{count}"), *key).limit(MAX_HOT_KEYS)
+    routed = rows.join(F.broadcast(hot.withColumnRenamed("entry", "hot_entry")), list(key), "left").selectExpr(
+        "*", f"IF(hot_entry IS NULL AND {first} IS NOT NULL, {first}, string({spread_by})) AS route"
+    )
+    by_route = packed.withColumnRenamed(first, "route").hint("shuffle_hash")
+    found = lookup(routed, by_route, ["route", *others], where=f"route = {first}")
+    return found.withColumn("entry", F.coalesce("hot_entry", "entry")).select(*rows.columns, "entry.*")
+
+
 def lookup_as_of(rows: DataFrame, versions: DataFrame, on: str, day: str, how: str = "left") -> DataFrame:
     """Join each row to the version of its key with ``valid_from <= day < valid_to``; a null end is endless."""
     return lookup(rows, versions, on, where=f"valid_from <= {day} AND (valid_to IS NULL OR {day} < valid_to)", how=how)

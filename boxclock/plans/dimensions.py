@@ -70,7 +70,8 @@ def load_dimensions(warehouse: Warehouse, layers: Layers, names: Collection[str]
 
 def replay_member_snapshots(warehouse: Warehouse, raw: RawLayer, name: str) -> None:
     """Merge a table's snapshots one by one, oldest first, so that the dimension records when each member changed."""
-    for snapshot in snapshots(raw.reference(name)):
+    all_rows = raw.reference(name)
+    for snapshot in snapshots(all_rows) or [all_rows]:
         with warehouse.log.step(f"dw.load_dimension:{name}") as step, warehouse.transaction() as transaction:
             changes = merge_members(transaction, name, stage_reference(snapshot, REFERENCE_TABLES[name]))
             step.count(0, changes.rows_written)

@@ -1,6 +1,7 @@
 """The shape of the plans when nothing is small enough to broadcast and one key holds a third of the rows."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from boxclock.definitions import definition
 from boxclock.layers.catalog import Layers
@@ -43,8 +44,10 @@ def test_an_event_id_sent_endlessly_is_not_gathered(spark, raw, warehouse, hot_i
     history = {"staged": warehouse.read(STAGED_EVENTS), "rejected": warehouse.read(REJECTED_EVENTS)}
     with settings(spark, AS_IF_LARGE):
         assert "row_number(), 1, Partial" in final_plan(stage_events(events))
-        assert "skew=true" in final_plan(judge_events(events))
-        assert "skew=true" in final_plan(judge_deliveries(events, **history))
+    with settings(spark, {"spark.sql.adaptive.enabled": False}):
+        for judged in (judge_events(events), judge_deliveries(events, **history)):
+            per_task = judged.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count("reject_reason")).collect()
+            assert max(rows for _, rows, _ in per_task) < 1.2 * events.count() / 8
 
 
 def test_every_lookup_of_the_fact_splits_its_hot_key(spark, raw):
