@@ -7,10 +7,8 @@ from datetime import date, datetime, timezone
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from boxclock.functions.text import parse
-
 # The name of a daily event file; the group is its day.
-EVENT_FILE_PATTERN = r"events_([0-9]{4}-[0-9]{2}-[0-9]{2})\.csv"
+EVENT_FILE_PATTERN = r"events_((?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2})\.csv"
 
 _SECONDS = {"second": 1, "minute": 60, "hour": 3600}
 
@@ -61,4 +59,4 @@ def boundaries_between(unit: str, start: str, end: str) -> Column:
 
 def file_day(file_name: str) -> Column:
     """The real date in the name of a daily event file; null for any other name."""
-    return parse(rf"regexp_extract({file_name}, r'\A{EVENT_FILE_PATTERN}\z', 1)", "date")
+    return F.expr(rf"try_cast(regexp_extract({file_name}, r'\A{EVENT_FILE_PATTERN}\z', 1) AS date)")

@@ -73,6 +73,15 @@ class Layers:
             return stack(self.staged_events, self.rejected_events)
         return staging.judge_events(self.raw.events())
 
+    def judged_once(self) -> Layers:
+        """These layers, with staging kept in scratch space unless it is stored. For uses that read it many times."""
+        if not self._is_stored(schema.STAGED_EVENTS):
+            verdicts = materialize(self.verdicts)
+            staged = verdicts.where("reject_reason IS NULL").select(*schema.RAW_EVENTS.columns)
+            self._derived[schema.STAGED_EVENTS.name] = staged
+            self._derived[schema.REJECTED_EVENTS.name] = verdicts.where("reject_reason IS NOT NULL")
+        return self
+
     def dimension(self, name: str) -> DataFrame:
         """The ports, customers, vessels or tariff tiers, with the unknown member where there is one."""
         table = schema.OVERWRITING_DIMENSIONS[name]

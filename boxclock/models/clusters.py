@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame
@@ -11,7 +9,6 @@ from pyspark.sql import functions as F
 
 from boxclock.layers.charges import DEMURRAGE, DETENTION
 from boxclock.schema import UNKNOWN
-from boxclock.session import run_concurrently
 from boxclock.sources.folders import materialize
 
 FEATURES = ["avg_demurrage_days", "avg_detention_days", "share_billable"]
@@ -39,14 +36,12 @@ def customer_habits(charges: DataFrame, min_charges: int = 10) -> DataFrame:
     )
 
 
-def cluster_customers(habits: DataFrame, clusters: int = 4, restarts: int = 4) -> DataFrame:
-    """Add ``cluster_no`` by k-means on the standardised features, keeping the best of several seeded starts."""
+def cluster_customers(habits: DataFrame, clusters: int = 4, seed: int = 0) -> DataFrame:
+    """Add ``cluster_no`` by k-means on the standardised features."""
     habits = materialize(habits)
     if habits.isEmpty():
         return habits.withColumn("cluster_no", F.lit(0))
     vectors = VectorAssembler(inputCols=FEATURES, outputCol="unscaled").transform(habits)
     scaled = StandardScaler(inputCol="unscaled", outputCol="features", withMean=True).fit(vectors).transform(vectors)
-    starts = (KMeans(k=clusters, seed=seed, predictionCol="cluster_no") for seed in range(restarts))
-    models = run_concurrently(habits.sparkSession, (partial(start.fit, scaled) for start in starts))
-    best = min(models, key=lambda model: model.summary.trainingCost)
-    return best.transform(scaled).select(*habits.columns, "cluster_no")
+    model = KMeans(k=clusters, seed=seed, tol=0.01, predictionCol="cluster_no").fit(scaled)
+    return model.transform(scaled).select(*habits.columns, "cluster_no")

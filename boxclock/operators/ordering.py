@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from boxclock.session import shuffle_partitions
+
 # Session setting: keys with fewer rows than this are never cut.
 MIN_SLICE_ROWS = "spark.boxclock.minSliceRows"
 
@@ -58,9 +60,9 @@ def with_next_row(rows: DataFrame, key: str, order: Sequence[str], carried: Sequ
 
 def _slice_large_keys(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame | None:
     """Add ``is_cut`` and, for such keys, ``slice_no`` (the cuts up to the row) and ``next_cut``; None if no key is large."""
-    settings = rows.sparkSession.conf
-    slices = min(int(settings.get("spark.sql.shuffle.partitions")) * _SLICES_PER_PARTITION, _MAX_SLICES)
-    min_rows = int(settings.get(MIN_SLICE_ROWS, str(_DEFAULT_MIN_SLICE_ROWS)))
+    spark = rows.sparkSession
+    slices = min(shuffle_partitions(spark) * _SLICES_PER_PARTITION, _MAX_SLICES)
+    min_rows = int(spark.conf.get(MIN_SLICE_ROWS, str(_DEFAULT_MIN_SLICE_ROWS)))
     rate = min(1.0, _SAMPLES_PER_SLICE / min_rows)
     sizes = rows.sample(rate, seed=0).groupBy(key).count()
     total, largest = (int((count or 0) / rate) for count in sizes.selectExpr("sum(count)", "max(count)").first())

@@ -219,8 +219,9 @@ def quality_latest_run(
 ) -> DataFrame:
     """Check the feed as it stood at an earlier cut and as it is now, and return the latest run beside the one before."""
     history, raw = Warehouse.temporary(spark), RawFolder(spark, path)
-    for arrived, checked_at in ((raw.before(earlier_cut), earlier_now), (raw, now)):
-        run_checks(history, Layers(arrived, lookups=["port"]), checked_at, gate=False)
+    loads = (Layers(arrived, lookups=["port"]).judged_once for arrived in (raw.before(earlier_cut), raw))
+    for layers, checked_at in zip(run_concurrently(spark, loads), (earlier_now, now)):
+        run_checks(history, layers, checked_at, gate=False)
     return latest_run(history.read(schema.CHECK_RESULTS))
 
 

@@ -95,9 +95,13 @@ def load_event_fact(warehouse: Warehouse, layers: Layers) -> None:
 
 
 def prepare_event_fact(warehouse: Warehouse, layers: Layers) -> None:
-    """Stage the events and, meanwhile, load the dimensions whose surrogate keys the fact needs."""
-    dimensions = partial(load_dimensions, warehouse, layers, ["container", *ALL_LOOKUPS])
-    run_concurrently(warehouse.spark, [partial(load_events, warehouse, layers.raw), dimensions])
+    """Stage the events and, meanwhile, store the tables that they will be resolved against."""
+    loads = (
+        partial(load_events, warehouse, layers.raw),
+        partial(load_reference_data, warehouse, layers.raw, ["shipment", "voyage"]),
+        partial(load_dimensions, warehouse, layers, ["container", *ALL_LOOKUPS]),
+    )
+    run_concurrently(warehouse.spark, loads)
 
 
 def reset(warehouse: Warehouse) -> None:

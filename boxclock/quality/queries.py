@@ -20,7 +20,7 @@ CHECK_TIME = datetime(2026, 6, 30, 2)
 
 def quality_scorecard(spark: SparkSession, path: str, now: datetime = CHECK_TIME) -> DataFrame:
     """The headline of data quality: checks passed and failed by severity, and cycles in quarantine."""
-    layers = open_layers(spark, path, "port")
+    layers = open_layers(spark, path, "port").judged_once()
     return checks.scorecard(checks.evaluate_checks(layers, now), layers.quarantine)
 
 
@@ -39,7 +39,7 @@ def long_open_cycles(spark: SparkSession, path: str) -> DataFrame:
 
 def layer_row_counts(spark: SparkSession, path: str) -> DataFrame:
     """The rows of every layer, showing that none was lost between raw and staging."""
-    return integrity.row_counts(open_layers(spark, path))
+    return integrity.row_counts(open_layers(spark, path).judged_once())
 
 
 def fact_reconciliation(spark: SparkSession, path: str) -> DataFrame:

@@ -3,16 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from boxclock import schema
-from boxclock.functions.dates import second_index
 from boxclock.layers.catalog import ALL_LOOKUPS
 from boxclock.plans.dimensions import load_dimensions
 from boxclock.plans.queries import scratch_load
 from boxclock.plans.staging import load_reference_data
+from boxclock.session import run_concurrently
 from boxclock.sources.folders import scratch_folder
 from boxclock.sources.warehouse import Warehouse
 from boxclock.streaming import live_tables
@@ -24,7 +24,7 @@ def stream_event_staging(spark: SparkSession, path: str) -> DataFrame:
     """Validate and deduplicate the feed delivery by delivery, and return every raw row's outcome."""
     warehouse, layers = scratch_load(spark, path)
     feed = EventFeed(warehouse, layers, scratch_folder(spark), per_delivery=True)
-    replay(feed, layers.raw.events(), arrival=second_index("loaded_at"))
+    replay(feed, layers.raw.events(), order=["loaded_at", "raw_id"])
     return layers.verdicts.selectExpr("raw_id", "event_id", "coalesce(reject_reason, 'staged') AS outcome")
 
 
@@ -66,9 +66,8 @@ def _follow(
 ) -> Warehouse:
     """Store the static tables that the live table needs, so no batch derives them again, and replay the events."""
     warehouse, layers = scratch_load(spark, path, lookups=dimensions)
-    if reference:
-        load_reference_data(warehouse, layers.raw, reference)
-    if dimensions:
-        load_dimensions(warehouse, layers, dimensions)
-    replay(EventFeed(warehouse, layers, scratch_folder(spark), [live_table]), layers.raw.events(), F.col("raw_id"))
+    loads = [partial(load_reference_data, warehouse, layers.raw, reference)] if reference else []
+    loads += [partial(load_dimensions, warehouse, layers, dimensions)] if dimensions else []
+    run_concurrently(spark, loads)
+    replay(EventFeed(warehouse, layers, scratch_folder(spark), [live_table]), layers.raw.events())
     return warehouse

@@ -2,26 +2,32 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+import math
+from collections.abc import Sequence
 
+from pyspark.sql import DataFrame
+
+from boxclock.session import shuffle_partitions
 from boxclock.sources.folders import Folder
 from boxclock.streaming.feed import EventFeed
 
 
-def replay(feed: EventFeed, events: DataFrame, arrival: Column, slices: int = 3) -> None:
-    """Deliver raw events unchanged to the feed in slices of similar size, in order of the number ``arrival``.
+def replay(feed: EventFeed, events: DataFrame, order: Sequence[str] = ("raw_id",), batches: int = 3) -> None:
+    """Deliver raw events unchanged to the feed in arrival ``order``, as batches of similar size.
 
-    The stream is started for each slice and stops after it, so an interrupted replay loses at most
-    one slice of work.
+    The stream is started for each batch and stops after it, resuming from its stored progress each time.
     """
     spark = events.sparkSession
-    shares = [index / slices for index in range(1, slices)]
-    cuts = events.agg(F.percentile_approx(arrival, shares, 100)).first()[0] if shares else []
-    slice_no = sum(((arrival > cut).cast("int") for cut in cuts or []), F.lit(0))
-    # Spark ignores folders that start with an underscore, so the stream sees a slice only once it is moved.
+    # Spark ignores folders that start with an underscore, so the stream sees a file only once it is moved.
     waiting, target = Folder(spark, f"{feed.folder}/_replay"), Folder(spark, feed.folder)
-    events.withColumn("slice", F.format_string("%06d", slice_no)).write.partitionBy("slice").parquet(waiting.path)
-    for name in waiting.names():
-        waiting.move(name, target, name.replace("=", "-"))
+    events.repartitionByRange(batches * math.ceil(shuffle_partitions(spark) / batches), *order).write.parquet(waiting.path)
+    files = sorted(waiting.names(), key=_partition_number)
+    per_batch = math.ceil(len(files) / batches)
+    for start in range(0, len(files), per_batch):
+        for name in files[start : start + per_batch]:
+            waiting.move(name, target, name)
         feed.catch_up()
+
+
+def _partition_number(file_name: str) -> int:
+    return int(file_name.split("-")[1])
