@@ -34,7 +34,7 @@ REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: function
     for module in (report_queries, quality_queries, model_queries, drills)
     for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__ and not name.startswith("_")
+    if function.__module__ == module.__name__ and "path" in inspect.signature(function).parameters
 }
 
 
@@ -62,7 +62,7 @@ def _transform(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 def _check(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Run the quality checks on the warehouse as it stands."""
-    print(run_checks(warehouse, _layers(warehouse), gate=not options.no_gate))
+    print(run_checks(warehouse, _layers(warehouse), gate=not options.no_gate, as_of=options.as_of))
 
 
 def _price(warehouse: Warehouse, options: argparse.Namespace) -> None:
@@ -85,6 +85,11 @@ def _reset(warehouse: Warehouse, _: argparse.Namespace) -> None:
     reset(warehouse)
 
 
+def _unused(warehouse: Warehouse, _: argparse.Namespace) -> None:
+    """List the folders that no table needs any more."""
+    print(*warehouse.unused_folders(), sep="\n")
+
+
 def _stream(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Keep live tables current from a folder of Parquet event files."""
     layers = _layers(warehouse)
@@ -92,7 +97,8 @@ def _stream(warehouse: Warehouse, options: argparse.Namespace) -> None:
     load_reference_data(warehouse, layers.raw)
     load_dimensions(warehouse, layers)
     tables = [LIVE_TABLES[name] for name in options.tables]
-    EventFeed(warehouse, layers, options.feed, tables, options.per_delivery).start(options.every).awaitTermination()
+    feed = EventFeed(warehouse, layers, options.feed, tables, options.per_delivery, options.max_bytes)
+    feed.start(options.every).awaitTermination()
 
 
 def _report(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -124,13 +130,17 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--feed", required=True, help="folder in which Parquet files of raw events appear")
     stream.add_argument("--tables", nargs="+", choices=LIVE_TABLES, default=list(LIVE_TABLES))
     stream.add_argument("--every", help="such as '5 minutes'; by default, catch up once and stop")
+    stream.add_argument("--max-bytes", type=int, help="leave files beyond this total for the next batch")
     stream.add_argument("--per-delivery", action="store_true", help="let a later delivery mend a rejected event")
     command("transform", _transform).add_argument("--raw", help="from now on, read this folder of raw Parquet tables")
-    command("check", _check).add_argument("--no-gate", action="store_true", help="succeed even if error checks fail")
-    command("price", _price).add_argument("--as-of", **day)
+    check, price = command("check", _check), command("price", _price)
+    check.add_argument("--no-gate", action="store_true", help="succeed even if error checks fail")
+    for sub in (check, price):
+        sub.add_argument("--as-of", **day, help="where open clocks stop; by default the day of the latest event")
     command("correct", _correct)
     command("publish", _publish)
     command("reset", _reset)
+    command("unused", _unused)
 
     report = commands.add_parser(
         "report",

@@ -19,11 +19,11 @@ TARIFF_KEY = ("charge_type", "container_type")
 
 
 def clocks(cycles: DataFrame) -> DataFrame:
-    """One row per started clock. Days are calendar days with both ends counted; an open clock runs to the as-of date."""
-    spans = f"stack(2, '{DEMURRAGE}', disc_ts, gtot_ts, '{DETENTION}', gtot_ts, gtin_ts) AS (charge_type, start_ts, end_ts)"
+    """One row per started clock. Its first and last day both count; an open clock runs to the as-of date."""
+    spans = f"stack(2, '{DEMURRAGE}', disc_ts, gtot_ts, '{DETENTION}', gtot_ts, gtin_ts)"
     return (
         cycles.where("issue IS NULL")
-        .selectExpr("*", spans)
+        .selectExpr("*", f"{spans} AS (charge_type, start_ts, end_ts)")
         .where("start_ts IS NOT NULL")
         .selectExpr(
             "* EXCEPT (end_ts)",

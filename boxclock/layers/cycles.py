@@ -93,7 +93,9 @@ def number_cycles(cycles: DataFrame) -> DataFrame:
 
 def quarantined(cycles: DataFrame) -> DataFrame:
     """The cycles whose events are missing or out of order. They are never billed."""
-    return cycles.where("issue IS NOT NULL").select("container_no", "booking_ref", "issue", "disc_ts", "gtot_ts", "gtin_ts")
+    return cycles.where("issue IS NOT NULL").select(
+        "container_no", "booking_ref", "issue", "disc_ts", "gtot_ts", "gtin_ts"
+    )
 
 
 def long_open(cycles: DataFrame, min_days: int = LONG_OPEN_DAYS) -> DataFrame:

@@ -66,7 +66,9 @@ def with_unknown_container(versions: DataFrame) -> DataFrame:
 
 def first_versions(containers: DataFrame) -> DataFrame:
     """The version with which each staged container enters the fleet."""
-    return containers.selectExpr("container_no", *_CONTAINER_ATTRIBUTES, "effective_date AS valid_from", "1 AS version_no")
+    return containers.selectExpr(
+        "container_no", *_CONTAINER_ATTRIBUTES, "effective_date AS valid_from", "1 AS version_no"
+    )
 
 
 def apply_container_changes(current: DataFrame, changes: DataFrame) -> DataFrame:

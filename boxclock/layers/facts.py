@@ -18,7 +18,9 @@ CORRECTABLE_COLUMNS = ("event_ts", "event_type", "container_no", "valid_from", "
 
 def with_container_version(events: DataFrame, versions: DataFrame) -> DataFrame:
     """Add the type and owner that the container had on the event's day."""
-    entries = _entries(versions, "container_sk", "container_no", "container_type", "owner_type", "valid_from", "valid_to")
+    entries = _entries(
+        versions, "container_sk", "container_no", "container_type", "owner_type", "valid_from", "valid_to"
+    )
     found = lookup_as_of(events, entries, "container_no", "to_date(event_ts)").withColumns(
         {
             "container_no": F.expr("IF(valid_from IS NULL, NULL, container_no)"),

@@ -38,7 +38,9 @@ def lanes(shipments: DataFrame, ports: DataFrame) -> DataFrame:
     )
     staying = ports.selectExpr("port_code AS origin_port", "port_code AS destination_port", "0 AS bookings")
     fraction = F.try_divide("bookings", F.sum("bookings").over(Window.partitionBy("origin_port")))
-    return stack(flows, staying).select("origin_port", "destination_port", F.coalesce(fraction, F.lit(1.0)).alias("fraction"))
+    return stack(flows, staying).select(
+        "origin_port", "destination_port", F.coalesce(fraction, F.lit(1.0)).alias("fraction")
+    )
 
 
 def project_drift(positions: DataFrame, port_lanes: DataFrame, trips: int = 20) -> DataFrame:

@@ -36,7 +36,9 @@ def fleet_drift_by_port(spark: SparkSession, path: str, trips: int = 20) -> Data
     """Where the fleet is now and where it ends up after more trips, to plan repositioning."""
     layers = open_layers(spark, path, "port")
     ports = layers.reference("port")
-    return drift.project_drift(drift.fleet_positions(layers.facts, ports), drift.lanes(layers.reference("shipment"), ports), trips)
+    return drift.project_drift(
+        drift.fleet_positions(layers.facts, ports), drift.lanes(layers.reference("shipment"), ports), trips
+    )
 
 
 def open_exposure_projection(spark: SparkSession, path: str) -> DataFrame:

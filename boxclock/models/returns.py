@@ -44,6 +44,6 @@ def forecast_returns(events: DataFrame, ports: DataFrame, first_day: date, weeks
             "port_code",
             f"date_add(DATE '{first_day}', 7 * week + weekday) AS forecast_date",
             "coalesce(actuals[week], 0) AS actual_returns",
-            "forecast_returns",
+            "round(forecast_returns, 6) AS forecast_returns",
         )
     )

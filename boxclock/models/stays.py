@@ -30,7 +30,11 @@ def predict_late_returns(charges: DataFrame, score_from: date) -> DataFrame:
     training = decided.where(F.col("start_date") < date_literal(score_from - timedelta(days=DETENTION_FREE_DAYS)))
     model = fit_effects(training, "outcome", ["customer_id", "container_type", "start_weekday"], default=0.5)
     return model.predict(decided.where(F.col("start_date") >= date_literal(score_from))).selectExpr(
-        "container_no", "cycle_no", "customer_id", "is_late", "least(greatest(prediction, 0), 1) AS late_probability"
+        "container_no",
+        "cycle_no",
+        "customer_id",
+        "is_late",
+        "round(least(greatest(prediction, 0), 1), 6) AS late_probability",
     )
 
 
@@ -41,13 +45,22 @@ def predict_terminal_stays(charges: DataFrame, score_from: date) -> DataFrame:
     length, whose mean is close to the median, the best guess under absolute error.
     """
     stays = materialize(
-        charges.where(F.col("charge_type") == DEMURRAGE).selectExpr(*_KNOWN_AT_START, _WEEKDAY, "is_open", "charge_days")
+        charges.where(F.col("charge_type") == DEMURRAGE).selectExpr(
+            *_KNOWN_AT_START, _WEEKDAY, "is_open", "charge_days"
+        )
     )
     # Abandoned boxes and reset scanner clocks count as long stays, but no longer than that.
     training = stays.where(f"NOT is_open AND date_add(start_date, charge_days - 1) < DATE '{score_from}'").withColumn(
         "log_days", F.expr(f"ln(least(charge_days, {LONG_OPEN_DAYS}))")
     )
-    model = fit_effects(training, "log_days", ["port_code", "customer_id", "container_type", "start_weekday"], default=0.0)
+    model = fit_effects(
+        training, "log_days", ["port_code", "customer_id", "container_type", "start_weekday"], default=0.0
+    )
     return model.predict(stays.where(F.col("start_date") >= date_literal(score_from))).selectExpr(
-        "container_no", "cycle_no", "port_code", "is_open", "charge_days", "greatest(round(exp(prediction)), 1) AS predicted_days"
+        "container_no",
+        "cycle_no",
+        "port_code",
+        "is_open",
+        "charge_days",
+        "greatest(round(exp(prediction)), 1) AS predicted_days",
     )

@@ -59,7 +59,7 @@ def with_next_row(rows: DataFrame, key: str, order: Sequence[str], carried: Sequ
 
 
 def _slice_large_keys(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame | None:
-    """Add ``is_cut`` and, for such keys, ``slice_no`` (the cuts up to the row) and ``next_cut``; None if no key is large."""
+    """Add ``is_cut``, ``slice_no`` (the key's cuts up to the row) and ``next_cut``; None if no key is large."""
     spark = rows.sparkSession
     slices = min(shuffle_partitions(spark) * _SLICES_PER_PARTITION, _MAX_SLICES)
     min_rows = int(spark.conf.get(MIN_SLICE_ROWS, str(_DEFAULT_MIN_SLICE_ROWS)))

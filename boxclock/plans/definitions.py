@@ -4,6 +4,7 @@ from boxclock.definitions import definition
 from boxclock.quality.checks import CHECKS
 
 _EARLY_EVENTS = "SELECT * FROM raw_container_event WHERE loaded_at < '2026-06-02'"
+_EARLY_CHECK = "SELECT TIMESTAMP '2026-06-01 02:00'"
 
 _IN_TWO_BATCHES = {
     "batched_events": "SELECT *, loaded_at >= '2026-06-02' AS batch_no FROM cleaned_events",
@@ -24,7 +25,7 @@ FROM ({definition("check_results")})
 """
 
 LATEST_CHECK_RUN = f"""
-WITH earlier AS ({definition("check_results", raw_events=_EARLY_EVENTS, check_time="SELECT TIMESTAMP '2026-06-01 02:00'")}),
+WITH earlier AS ({definition("check_results", raw_events=_EARLY_EVENTS, check_time=_EARLY_CHECK)}),
      latest AS ({definition("check_results")})
 SELECT latest.*, TIMESTAMP '2026-06-30 02:00' AS run_ts, earlier.failed_rows AS previous_failed_rows,
        row_number() OVER (ORDER BY latest.failed_rows DESC, check_no)::INTEGER AS list_position

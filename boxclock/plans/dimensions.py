@@ -50,7 +50,9 @@ def surrogate_key(dimension: Table) -> str:
     return next(iter(dimension.columns))
 
 
-def load_dimensions(warehouse: Warehouse, layers: Layers, names: Collection[str] = tuple(DIMENSIONS)) -> dict[str, Changes]:
+def load_dimensions(
+    warehouse: Warehouse, layers: Layers, names: Collection[str] = tuple(DIMENSIONS)
+) -> dict[str, Changes]:
     """Merge the staged rows into the named dimensions, all or none. Loading the same rows again changes nothing."""
     with warehouse.log.step("dw.load_dimensions") as step, warehouse.transaction() as transaction:
 
@@ -60,7 +62,9 @@ def load_dimensions(warehouse: Warehouse, layers: Layers, names: Collection[str]
                 known_until = warehouse.watermark(EVENT_FACT.name) if warehouse.has_rows(DIM_DATE) else None
                 return add_missing_days(transaction, layers.staged_after(known_until))
             if name == "container":
-                return merge_containers(transaction, layers.reference("container"), layers.reference("container_change"))
+                return merge_containers(
+                    transaction, layers.reference("container"), layers.reference("container_change")
+                )
             return merge_members(transaction, name, layers.reference(name))
 
         changes = run_concurrently(warehouse.spark, (partial(load, name) for name in names))

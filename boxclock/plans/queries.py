@@ -46,7 +46,9 @@ def warehouse_transform_run(spark: SparkSession, path: str, now: datetime = CHEC
     warehouse = Warehouse.temporary(spark)
     run_transform(warehouse, RawFolder(spark, path), now)
     steps = warehouse.log.read().where(F.col("step_name") != TRANSFORM_STEP)
-    return steps.selectExpr("int(run_id - 1) AS step_no", "step_name", "rows_read", "rows_inserted", "rows_rejected", "status")
+    return steps.selectExpr(
+        "int(run_id - 1) AS step_no", "step_name", "rows_read", "rows_inserted", "rows_rejected", "status"
+    )
 
 
 # Staging
@@ -115,7 +117,9 @@ def container_history_load(spark: SparkSession, path: str) -> DataFrame:
     """Load the container dimension with its full history of type and owner."""
     warehouse, layers = scratch_load(spark, path)
     load_dimensions(warehouse, layers, ["container"])
-    return layers.versions.select("container_no", "valid_from", "container_type", "owner_type", "valid_to", "is_current")
+    return layers.versions.select(
+        "container_no", "valid_from", "container_type", "owner_type", "valid_to", "is_current"
+    )
 
 
 def container_history_incremental(spark: SparkSession, path: str) -> DataFrame:
@@ -123,7 +127,14 @@ def container_history_incremental(spark: SparkSession, path: str) -> DataFrame:
     warehouse, layers = scratch_load(spark, path)
     replay_container_changes(warehouse, layers.raw)
     return layers.versions.where(F.col("container_sk") != schema.UNKNOWN_KEY).select(
-        "container_no", "valid_from", "version_no", "container_type", "owner_type", "valid_to", "is_current", "applied_at"
+        "container_no",
+        "valid_from",
+        "version_no",
+        "container_type",
+        "owner_type",
+        "valid_to",
+        "is_current",
+        "applied_at",
     )
 
 
@@ -168,12 +179,22 @@ def event_fact_incremental(spark: SparkSession, path: str, cuts: Sequence[dateti
     """Load the fact by arrival time in several runs, then once more with nothing new, and describe each run."""
     warehouse, layers = scratch_load(spark, path)
     prepare_event_fact(warehouse, layers)
-    columns = {"run_no": "int", "rows_read": "bigint", "rows_inserted": "bigint", "late_rows": "bigint", "watermark_ts": "timestamp_ntz"}
+    columns = {
+        "run_no": "int",
+        "rows_read": "bigint",
+        "rows_inserted": "bigint",
+        "late_rows": "bigint",
+        "watermark_ts": "timestamp_ntz",
+    }
     unresolved = f"'{schema.UNKNOWN}' IN (container_no, port_code, customer_id, vessel_id)"
     runs, states = [], []
     for run_no, cut in enumerate((*cuts, None, None), start=1):
         runs.append((run_no, *load_facts(warehouse, layers, arrived_before=cut)))
-        states.append(layers.facts.selectExpr(f"{run_no} AS run_no", "count(*) AS fact_rows", f"count_if({unresolved}) AS unresolved_rows"))
+        states.append(
+            layers.facts.selectExpr(
+                f"{run_no} AS run_no", "count(*) AS fact_rows", f"count_if({unresolved}) AS unresolved_rows"
+            )
+        )
     return constant_rows(spark, columns, runs).join(stack(*states), "run_no")
 
 
@@ -183,7 +204,9 @@ def event_fact_correction_merge(spark: SparkSession, path: str) -> DataFrame:
     load_event_fact(warehouse, layers)
     merge = apply_corrections(warehouse, layers)
     action = f"CASE WHEN run_id <> {merge.run_id} THEN 'unchanged' WHEN updates = 0 THEN 'inserted' ELSE 'updated' END"
-    return layers.facts.selectExpr(*schema.FACT_COLUMNS, f"{action} AS merge_action").drop("container_type", "owner_type")
+    return layers.facts.selectExpr(*schema.FACT_COLUMNS, f"{action} AS merge_action").drop(
+        "container_type", "owner_type"
+    )
 
 
 def charge_fact_load(spark: SparkSession, path: str, as_of: date | None = None) -> DataFrame:
@@ -217,7 +240,7 @@ def quality_latest_run(
     earlier_now: datetime = datetime(2026, 6, 1, 2),
     now: datetime = CHECK_TIME,
 ) -> DataFrame:
-    """Check the feed as it stood at an earlier cut and as it is now, and return the latest run beside the one before."""
+    """Check the feed as it was at an earlier cut and as it is now; return the latest run beside the one before."""
     history, raw = Warehouse.temporary(spark), RawFolder(spark, path)
     loads = (Layers(arrived, lookups=["port"]).judged_once for arrived in (raw.before(earlier_cut), raw))
     for layers, checked_at in zip(run_concurrently(spark, loads), (earlier_now, now)):
@@ -247,7 +270,9 @@ def mart_publish(spark: SparkSession, path: str, now: datetime = CHECK_TIME) ->
         schema.QUALITY_MART: ["count(*) AS row_count"],
         schema.QUARANTINE_MART: ["coalesce(sum(cycles), 0) AS row_count"],
     }
-    return stack(*(warehouse.read(mart).selectExpr(f"'{mart.name}' AS view_name", *sums) for mart, sums in totals.items()))
+    return stack(
+        *(warehouse.read(mart).selectExpr(f"'{mart.name}' AS view_name", *sums) for mart, sums in totals.items())
+    )
 
 
 def _load_and_check(spark: SparkSession, path: str, now: datetime) -> tuple[Warehouse, Layers]:

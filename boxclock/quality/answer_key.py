@@ -15,7 +15,9 @@ from boxclock.schema import TRIPS, UNKNOWN
 from boxclock.sources.csv_files import read_csv_files
 from boxclock.sources.folders import Folder
 
-ERROR_TYPES = ("duplicate_event", "invalid_timestamp", "unknown_port", "bad_check_digit", "out_of_order", "missing_gtin")
+ERROR_TYPES = (
+    "duplicate_event", "invalid_timestamp", "unknown_port", "bad_check_digit", "out_of_order", "missing_gtin"
+)
 
 
 def read_answer_key(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,7 +42,9 @@ def reconcile_answer_key(answer_key: DataFrame, layers: Layers) -> DataFrame:
         "bad_check_digit": layers.staged_events.where(~is_valid_number("container_no")),
         "out_of_order": with_keys_in(facts, layers.cycles.where(F.col("issue") == OUT_BEFORE_DISCHARGE), TRIPS.key),
     }
-    caught = (rows.selectExpr("event_id", f"'{name}' AS error_type", "1 AS detected") for name, rows in symptoms.items())
+    caught = (
+        rows.selectExpr("event_id", f"'{name}' AS error_type", "1 AS detected") for name, rows in symptoms.items()
+    )
     per_event = (
         stack(answer_key.selectExpr("event_id", "error_type", "1 AS injected"), *caught)
         .groupBy("event_id", "error_type")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,7 +11,14 @@ from pyspark.sql import functions as F
 from boxclock.functions.container_numbers import is_valid_number
 from boxclock.functions.dates import boundaries_between
 from boxclock.layers.catalog import Layers
-from boxclock.layers.cycles import LONG_OPEN_DAYS, NO_DISCHARGE, OUT_BEFORE_DISCHARGE, RETURN_WITHOUT_OUT, long_open
+from boxclock.layers.cycles import (
+    LONG_OPEN_DAYS,
+    NO_DISCHARGE,
+    OUT_BEFORE_DISCHARGE,
+    RETURN_WITHOUT_OUT,
+    judge_cycles,
+    long_open,
+)
 from boxclock.layers.marts import latest_checks
 from boxclock.operators.rows import side_by_side, with_list_position
 from boxclock.quality.prices import with_formula_amount
@@ -53,8 +60,9 @@ CHECKS = (
 )
 
 
-def measure_layers(layers: Layers, now: datetime) -> DataFrame:
+def measure_layers(layers: Layers, now: datetime, as_of: date | None) -> DataFrame:
     """One row with all that the checks need. Each layer is counted from its own rows."""
+    cycles = judge_cycles(layers.trips, as_of)
     return side_by_side(
         layers.raw.events().selectExpr("count(*) AS raw_events"),
         layers.rejected_events.selectExpr("count(*) AS rejected_events"),
@@ -72,25 +80,28 @@ def measure_layers(layers: Layers, now: datetime) -> DataFrame:
             "count_if(charge_days < 1) AS charges_under_a_day",
             "count_if(formula_usd <> charge_usd) AS formula_mismatches",
         ),
-        layers.cycles.selectExpr(
+        cycles.selectExpr(
             f"count_if(issue = '{NO_DISCHARGE}') AS no_discharge",
             f"count_if(issue = '{OUT_BEFORE_DISCHARGE}') AS out_before_discharge",
             f"count_if(issue = '{RETURN_WITHOUT_OUT}') AS return_without_out",
         ),
-        long_open(layers.cycles).selectExpr(
+        long_open(cycles).selectExpr(
             "count_if(waiting_for = 'GTOT') AS not_collected", "count_if(waiting_for = 'GTIN') AS not_returned"
         ),
     )
 
 
-def evaluate_checks(layers: Layers, now: datetime) -> DataFrame:
-    """One row per check, with its figures and whether it passes."""
+def evaluate_checks(layers: Layers, now: datetime, as_of: date | None = None) -> DataFrame:
+    """One row per check, with its figures and whether it passes.
+
+    The feed's age is judged at ``now``, and waiting cycles at ``as_of``, by default the day of the latest fact.
+    """
     rows = ", ".join(
         f"{number}, '{check.name}', '{check.severity}', bigint({check.failed_rows}), bigint({check.threshold})"
         for number, check in enumerate(CHECKS, start=1)
     )
     return (
-        measure_layers(layers, now)
+        measure_layers(layers, now, as_of or layers.as_of)
         .selectExpr(f"stack({len(CHECKS)}, {rows}) AS (check_no, check_name, severity, failed_rows, threshold)")
         .selectExpr("*", "IF(failed_rows <= threshold, 'pass', 'fail') AS status")
     )

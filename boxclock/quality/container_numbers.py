@@ -20,7 +20,9 @@ def validate_numbers(events: DataFrame) -> DataFrame:
 
 def suggest_repairs(events: DataFrame, containers: DataFrame) -> DataFrame:
     """Each invalid number with the valid fleet number that has the same stem, if there is one."""
-    invalid = validate_numbers(events).where("NOT is_valid").select("container_no", "events", stem("container_no").alias("stem"))
+    invalid = validate_numbers(events).where("NOT is_valid").select(
+        "container_no", "events", stem("container_no").alias("stem")
+    )
     fleet = containers.where(is_valid_number("container_no")).select(
         stem("container_no").alias("stem"), F.col("container_no").alias("suggested_no"), "container_type"
     )

@@ -67,7 +67,9 @@ def row_counts(layers: Layers) -> DataFrame:
     }
     return (
         side_by_side(*(rows.selectExpr(f"count(*) AS `{label}`") for label, rows in tables.items()))
-        .selectExpr("*", "`raw.container_event` - `stg.container_event` - `stg.rejected_event` AS `raw minus (stg + rejected)`")
+        .selectExpr(
+            "*", "`raw.container_event` - `stg.container_event` - `stg.rejected_event` AS `raw minus (stg + rejected)`"
+        )
         .unpivot([], None, "label", "row_count")
     )
 
@@ -80,7 +82,11 @@ def key_integrity(layers: Layers) -> DataFrame:
     return stack(
         _violations(
             layers.facts,
-            {**members, "vessel": (vessels, ["vessel_id"]), "version": (layers.versions, ["container_no", "valid_from"])},
+            {
+                **members,
+                "vessel": (vessels, ["vessel_id"]),
+                "version": (layers.versions, ["container_no", "valid_from"]),
+            },
             fact_key="count(*) - count(DISTINCT event_id)",
             fact_members="count_if(no_version OR no_port OR no_customer OR no_vessel)",
             fact_calendar=f"count_if(to_date(event_ts) NOT BETWEEN '{CALENDAR_START}' AND '{CALENDAR_END}')",
@@ -107,7 +113,9 @@ def key_integrity(layers: Layers) -> DataFrame:
             shipment_container="count_if(no_container)",
             shipment_voyage="count_if(no_voyage)",
         ),
-        _violations(voyages, {"vessel": (layers.reference("vessel"), ["vessel_id"])}, voyage_vessel="count_if(no_vessel)"),
+        _violations(
+            voyages, {"vessel": (layers.reference("vessel"), ["vessel_id"])}, voyage_vessel="count_if(no_vessel)"
+        ),
         _violations(
             layers.reference("container_change"),
             {"container": (containers, ["container_no"])},

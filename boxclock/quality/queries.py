@@ -33,7 +33,14 @@ def quarantine_summary(spark: SparkSession, path: str) -> DataFrame:
 def long_open_cycles(spark: SparkSession, path: str) -> DataFrame:
     """Containers not collected or not returned after 60 days: abandoned boxes or lost scans."""
     return long_open(open_layers(spark, path, "port", "customer").numbered_cycles).select(
-        "container_no", "cycle_no", "booking_ref", "customer_id", "port_code", "waiting_for", "since_date", "days_waiting"
+        "container_no",
+        "cycle_no",
+        "booking_ref",
+        "customer_id",
+        "port_code",
+        "waiting_for",
+        "since_date",
+        "days_waiting",
     )
 
 

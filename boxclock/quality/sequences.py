@@ -52,14 +52,16 @@ def _early_gate_outs_by_version(moves: DataFrame) -> DataFrame:
 
 def count_impossible(moves: DataFrame) -> DataFrame:
     """Per problem, the `gate_moves` that show it. A move without a booking has no partners."""
-    broken = _time_bounds(moves, BOOKING).where(
-        "first_gtot < last_disc OR first_gtin < last_gtot OR (first_gtot IS NULL AND first_gtin IS NOT NULL)"
+    broken = (
+        _time_bounds(moves, BOOKING)
+        .withColumn("lacks_gate_out", F.expr("first_gtot IS NULL AND first_gtin IS NOT NULL"))
+        .where("first_gtot < last_disc OR first_gtin < last_gtot OR lacks_gate_out")
     )
     problems = {
         OUT_BEFORE_DISCHARGE: "event_type = 'DISC' AND first_gtot < event_ts",
         f"{OUT_BEFORE_DISCHARGE}, same version": "event_type = 'DISC' AND first_gtot_of_version < event_ts",
         RETURN_BEFORE_OUT: "event_type = 'GTOT' AND first_gtin < event_ts",
-        RETURN_WITHOUT_OUT: "event_type = 'GTIN' AND first_gtot IS NULL AND (first_gtin IS NOT NULL OR booking_ref IS NULL)",
+        RETURN_WITHOUT_OUT: "event_type = 'GTIN' AND (lacks_gate_out OR booking_ref IS NULL)",
     }
     counts = ", ".join(f"'{problem}', count_if({condition})" for problem, condition in problems.items())
     return (
@@ -115,7 +117,10 @@ def contradicting_events(events: DataFrame) -> DataFrame:
     )
     overlaps = (
         sides.groupBy(*BOOKING, "problem")
-        .agg(F.expr("min(IF(is_early, second, NULL)) AS first_early"), F.expr("max(IF(is_early, NULL, second)) AS last_late"))
+        .agg(
+            F.expr("min(IF(is_early, second, NULL)) AS first_early"),
+            F.expr("max(IF(is_early, NULL, second)) AS last_late"),
+        )
         .where("first_early < last_late")
     )
     has_partner = "IF(is_early, second < last_late, second > first_early)"

@@ -53,7 +53,7 @@ def idle_time(facts: DataFrame) -> DataFrame:
 
 
 def daily_stock(cycles: DataFrame) -> DataFrame:
-    """For each port and day up to the as-of date: the day's moves, and the containers in the terminal or with customers."""
+    """Per port and day up to the as-of date: its moves, and the containers in the terminal or with customers."""
     moves = {"discharged": "disc_ts", "gated_out": "gtot_ts", "returned": "gtin_ts"}
     days = ", ".join(f"'{move}', to_date({time})" for move, time in moves.items())
     changes = (
@@ -105,7 +105,9 @@ def approx_activity(facts: DataFrame) -> DataFrame:
     """
     counted = {"approx_containers": "container_no", "approx_bookings": "booking_ref"}
     cells = facts.groupBy("port_code", year_month("event_ts").alias("year_month")).agg(
-        F.expr("count(*) AS events"), *(F.hll_sketch_agg(column, _SKETCH_BITS).alias(name) for name, column in counted.items())
+        F.expr("count(*) AS events"), *(
+            F.hll_sketch_agg(column, _SKETCH_BITS).alias(name) for name, column in counted.items()
+        )
     )
     return cells.cube("port_code", "year_month").agg(
         F.sum("events").alias("events"), *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted)

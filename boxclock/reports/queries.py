@@ -152,11 +152,15 @@ def late_return_streaks(spark: SparkSession, path: str) -> DataFrame:
     return customers.late_streaks(layers.charges, layers.dimension("customer"))
 
 
-def slowest_customers(spark: SparkSession, path: str) -> DataFrame:
-    """The ten customers that keep containers longest, with the habitual late returners flagged."""
+def slowest_customers(spark: SparkSession, path: str, watch_list_file: str | None = None) -> DataFrame:
+    """The ten customers that keep containers longest, flagged if on a CSV watch list (by default, if often late)."""
     layers = open_layers(spark, path, "customer")
     charges, members = layers.charges, layers.dimension("customer")
-    return customers.slowest(charges, members, watch_list=customers.late_streaks(charges, members))
+    if watch_list_file:
+        watch_list = spark.read.csv(watch_list_file, schema="customer_id string", header=True)
+    else:
+        watch_list = customers.late_streaks(charges, members)
+    return customers.slowest(charges, members, watch_list)
 
 
 # Billing
@@ -238,7 +242,9 @@ def container_event_history(spark: SparkSession, path: str) -> DataFrame:
 def container_idle_time(spark: SparkSession, path: str) -> DataFrame:
     """How long empty containers sit between gate-in and their next load."""
     layers = open_layers(spark, path, "port")
-    moves = fleet.of_known_containers(layers.facts).select("container_no", "event_ts", "event_id", "event_type", "port_code")
+    moves = fleet.of_known_containers(layers.facts).select(
+        "container_no", "event_ts", "event_id", "event_type", "port_code"
+    )
     return fleet.idle_time(layers.rereadable(moves))
 
 

@@ -8,5 +8,6 @@ WITH monthly AS (
     WHERE port_code <> 'UNKNOWN'
     GROUP BY port_code, year_month
 )
-SELECT * EXCLUDE (moved, base), sign(change_usd) * ((20 * 100 * moved + base) // (2 * base) * 0.1)::DECIMAL(18, 1) AS change_pct
+SELECT * EXCLUDE (moved, base),
+       sign(change_usd) * ((20 * 100 * moved + base) // (2 * base) * 0.1)::DECIMAL(18, 1) AS change_pct
 FROM monthly

@@ -1,5 +1,6 @@
 -- The Kaplan-Meier curve of each tariff.
-SELECT *, product(1 - ended / at_risk) OVER (PARTITION BY charge_type, container_type ORDER BY day_no) AS share_remaining
+SELECT *,
+       product(1 - ended / at_risk) OVER (PARTITION BY charge_type, container_type ORDER BY day_no) AS share_remaining
 FROM (
     SELECT charge_type, container_type, day_no,
            count(*) FILTER (charge_days >= day_no) AS at_risk,

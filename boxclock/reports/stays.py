@@ -47,7 +47,10 @@ def approx_percentiles(charges: DataFrame, accuracy: int = 1000) -> DataFrame:
     return (
         charges.where("NOT is_open")
         .groupBy("port_code", "charge_type")
-        .agg(F.expr("count(*) AS closed_charges"), F.percentile_approx("charge_days", [0.5, 0.9, 0.99], accuracy).alias("days"))
+        .agg(
+            F.expr("count(*) AS closed_charges"),
+            F.percentile_approx("charge_days", [0.5, 0.9, 0.99], accuracy).alias("days"),
+        )
         .selectExpr("* EXCEPT (days)", "days[0] AS p50_days", "days[1] AS p90_days", "days[2] AS p99_days")
     )
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -15,8 +17,9 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._folder = self._hadoop_path(self.path)
+        self._jvm = spark._jvm
+        self._new_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._folder = self._new_path(self.path)
         self._file_system = self._folder.getFileSystem(spark._jsc.hadoopConfiguration())
 
     @property
@@ -24,22 +27,16 @@ class Folder:
         """The absolute path with its file system, which means the same to every process."""
         return self._file_system.makeQualified(self._folder).toString()
 
-    def _child(self, name: str):
-        return self._hadoop_path(self._folder, name)
-
-    def create(self, temporary: bool = False) -> None:
-        """Make the folder. A temporary one must be new, and is removed when the application ends."""
-        if temporary and self._file_system.exists(self._folder):
-            raise FileExistsError(self.path)
-        self._file_system.mkdirs(self._folder)
-        if temporary:
-            self._file_system.deleteOnExit(self._folder)
-
     def names(self) -> list[str]:
         """Sorted names of the entries, without hidden ones; none if the folder is missing."""
         if not self._file_system.exists(self._folder):
             return []
-        names = (status.getPath().getName() for status in self._file_system.listStatus(self._folder))
+        # One joined string saves several calls into the JVM for every entry.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(
+            self._file_system.listStatus(self._folder)
+        )
+        joined = getattr(self._jvm, "org.apache.commons.lang3.StringUtils").joinWith("\0", paths)
+        names = (path.rpartition("/")[2] for path in joined.split("\0") if path)
         return sorted(name for name in names if not name.startswith((".", "_")))
 
     def read_bytes(self, name: str, limit: int | None = None) -> bytes:
@@ -68,25 +65,41 @@ class Folder:
         if not self._file_system.rename(self._child(name), destination):
             raise OSError(f"cannot move {self.path}/{name} to {target.path}/{new_name}")
 
+    def _child(self, name: str):
+        return self._new_path(self._folder, name)
+
+
+class _ScratchFolder(Folder):
+    """A new, uniquely named folder under ``spark.checkpoint.dir``. It is the only kind that is ever removed."""
+
+    def __init__(self, spark: SparkSession):
+        context = spark.sparkContext
+        shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+        if not shared:
+            if not context.master.startswith("local"):
+                raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+            shared = f"file://{tempfile.gettempdir()}"
+        super().__init__(spark, f"{shared.rstrip('/')}/boxclock-{uuid.uuid4().hex}")
+        self._file_system.mkdirs(self._folder)
+        self._file_system.deleteOnExit(self._folder)
+
+    def hold(self, rows: DataFrame) -> DataFrame:
+        rows.write.parquet(f"{self.path}/rows")
+        return rows.sparkSession.read.schema(rows.schema).parquet(f"{self.path}/rows")
+
+    def remove(self) -> None:
+        self._file_system.delete(self._folder, True)
+        self._file_system.cancelDeleteOnExit(self._folder)
+
 
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
-    context = spark.sparkContext
-    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not shared:
-        if not context.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        shared = f"file://{tempfile.gettempdir()}"
-    folder = Folder(spark, f"{shared.rstrip('/')}/boxclock-{uuid.uuid4().hex}")
-    folder.create(temporary=True)
-    return folder.path
+    return _ScratchFolder(spark).path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Write rows to shared scratch space and read them back, so they are computed once and outlive any executor."""
-    path = f"{scratch_folder(rows.sparkSession)}/rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _ScratchFolder(rows.sparkSession).hold(rows)
 
 
 def materialize_measured(rows: DataFrame, **measures: str) -> tuple[DataFrame, dict[str, Any]]:
@@ -94,3 +107,13 @@ def materialize_measured(rows: DataFrame, **measures: str) -> tuple[DataFrame, d
     observation = Observation()
     stored = materialize(rows.observe(observation, *(F.expr(f"{sql} AS {name}") for name, sql in measures.items())))
     return stored, observation.get
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """As `materialize`, but only for a block, so that an endless stream does not fill the scratch space."""
+    folder = _ScratchFolder(rows.sparkSession)
+    try:
+        yield folder.hold(rows)
+    finally:
+        folder.remove()

@@ -35,6 +35,10 @@ class Part(NamedTuple):
     path: str
     last_arrival: str | None
 
+    def moved(self, old_root: str, new_root: str) -> Part:
+        """The same part after its warehouse was moved or copied."""
+        return self._replace(path=self.path.replace(f"{old_root}/tables/", f"{new_root}/tables/", 1))
+
 
 _PART_ID = "regexp_extract(_metadata.file_path, '.*([0-9a-f]{32})/', 1) AS part"
 
@@ -73,7 +77,10 @@ class Warehouse:
         names = self._commits.names()
         latest = json.loads(self._commits.read_bytes(names[-1])) if names else {"version": 0, "tables": {}, "marks": {}}
         self.version: int = latest["version"]
-        self._tables = {name: [Part(*part) for part in parts] for name, parts in latest["tables"].items()}
+        self._tables = {
+            name: [Part(*part).moved(latest["root"], self.root) for part in parts]
+            for name, parts in latest["tables"].items()
+        }
         self._marks: dict[str, Any] = latest["marks"]
 
     @classmethod
@@ -127,10 +134,16 @@ class Warehouse:
             tables = tables | transaction.tables
             marks = ({} if transaction.clears_all else self._marks) | transaction.marks
             version = self.version + 1
-            state = json.dumps({"version": version, "tables": tables, "marks": marks})
+            state = json.dumps({"version": version, "root": self.root, "tables": tables, "marks": marks})
             self._commits.add_text(f"{version:010d}.json", state)
             self.version, self._tables, self._marks = version, tables, marks
 
+    def unused_folders(self) -> list[str]:
+        """Folders of replaced rows and failed steps. Only running jobs and branches may still need them."""
+        used = {name for parts in self._tables.values() for part in parts for name in part.path.split("/")}
+        tables = (f"{self.root}/tables/{name}" for name in Folder(self.spark, f"{self.root}/tables").names())
+        return [f"{table}/{name}" for table in tables for name in Folder(self.spark, table).names() if name not in used]
+
     def branch(self, root: str) -> Warehouse:
         """A new warehouse that starts with this one's tables, without copying them, and then goes its own way."""
         branch = Warehouse(self.spark, root)

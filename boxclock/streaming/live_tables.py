@@ -36,7 +36,7 @@ from boxclock.schema import (
     Table,
 )
 from boxclock.session import run_concurrently
-from boxclock.sources.folders import materialize
+from boxclock.sources.folders import materialized
 from boxclock.sources.warehouse import Warehouse, Written
 from boxclock.streaming.feed import StagedBatch
 
@@ -104,7 +104,9 @@ def update_container_status(batch: StagedBatch) -> None:
 
     def latest(rows: DataFrame) -> DataFrame:
         last = F.expr("max(struct(last_event_ts, last_event_id, status, port_code, booking_ref)) AS last")
-        return rows.groupBy("container_no").agg(last, F.expr("sum(events) AS events")).select("container_no", "last.*", "events")
+        return rows.groupBy("container_no").agg(last, F.expr("sum(events) AS events")).select(
+            "container_no", "last.*", "events"
+        )
 
     _accumulate(batch, CONTAINER_STATUS, latest(moves), latest)
 
@@ -146,8 +148,8 @@ def raise_sequence_alerts(batch: StagedBatch) -> None:
 
     new = moves(batch.staged, is_new=True)
     partners = with_keys_in(moves(batch.warehouse.read(STAGED_EVENTS), is_new=False), new, BOOKING)
-    contradicting = materialize(contradicting_events(stack(new, partners)))
-    batch.transaction.append(SEQUENCE_ALERTS, new_contradictions(contradicting))
+    with materialized(contradicting_events(stack(new, partners))) as contradicting:
+        batch.transaction.append(SEQUENCE_ALERTS, new_contradictions(contradicting))
 
 
 def _add_to_stored(batch: StagedBatch, table: Table, rows: DataFrame, counters: Iterable[str]) -> DataFrame:
@@ -160,10 +162,11 @@ def _accumulate(
     batch: StagedBatch, table: Table, summary: DataFrame, combine: Callable[[DataFrame], DataFrame], **measures: str
 ) -> Written:
     """Combine the batch's summary rows with the stored rows of the same keys, and upsert the result."""
-    if batch.warehouse.has_rows(table):
-        summary = materialize(summary)
-        summary = combine(stack(summary, with_keys_in(batch.warehouse.read(table), summary, table.key)))
-    return batch.transaction.upsert(table, summary, **measures)
+    if not batch.warehouse.has_rows(table):
+        return batch.transaction.append(table, summary, **measures)
+    with materialized(summary) as new:
+        stored = with_keys_in(batch.warehouse.read(table), new, table.key)
+        return batch.transaction.upsert(table, combine(stack(new, stored)), **measures)
 
 
 LIVE_TABLES = {

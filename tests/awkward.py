@@ -1,4 +1,4 @@
-"""Small raw tables in which everything that can go wrong does. All text, also the garbled text, is made up for the tests."""
+"""Small raw tables in which everything that can go wrong does. All text, garbled or not, is made up for the tests."""
 
 import random
 from datetime import datetime, timedelta
@@ -14,8 +14,8 @@ _CONTAINERS = (_POOL, "CSQU3054383", "CSQU3054384", "CSQU 305438-3", "QAAU666928
 _TYPES = ("20DC", "20DC", "40HC", "40RF", "45HC", "20TK")
 _PORTS = ("AAAAA", "XBBBB", "ALL", "ZZZZZ", "unknown")
 _CUSTOMERS = ("C1", "C1", "C1", "C2", "C3", "Z9", "UNKNOWN")
-_NAMES = ("Acme", "acme", "Unknown", 'Ünï, "Ltd"', "😀", "￮")
-_JUNK = (None, "", "  ", "\t", " ", 'say "hi", twice', "two\r\nlines", "line\nfeed", "back\\slash\\", '"')
+_NAMES = ("Acme", "acme", "Unknown", 'Ünï, "Ltd"', "😀", "\uffee")
+_JUNK = (None, "", "  ", "\t", "\u00a0", 'say "hi", twice', "two\r\nlines", "line\nfeed", "back\\slash\\", '"')
 _BAD_TIMES = (
     "2026-02-30 10:00:00",
     "2026-03-01 24:00:00",
@@ -46,7 +46,7 @@ _TIERS = (
 
 
 def awkward_tables(seed, bookings=260):
-    """Rows for `write_tables`, with hot keys, ties, rival rows, overlapping tiers and ids that do not rise with time."""
+    """Rows for `write_tables`, with hot keys, ties, rival rows, overlapping tiers and ids in any order."""
     chance = random.Random(seed)
     pick = chance.choice
 
@@ -59,7 +59,9 @@ def awkward_tables(seed, bookings=260):
         return tuple(map(one, row))
 
     def snapshots(make_rows, junk_rate=0.03):
-        return [row for at in _SNAPSHOT_TIMES for row in snapshot(*(smudge(row, junk_rate) for row in make_rows()), at=at)]
+        return [
+            row for at in _SNAPSHOT_TIMES for row in snapshot(*(smudge(row, junk_rate) for row in make_rows()), at=at)
+        ]
 
     def day():
         return datetime(2026, 1, 1) + timedelta(days=chance.randrange(130))
@@ -76,12 +78,24 @@ def awkward_tables(seed, bookings=260):
             for _ in range(pick((0, 1, 1, 1, 1, 1, 1, 1, 1, 1, 1, 2))):
                 time = pick(_BAD_TIMES + _RARE_TIMES) if chance.random() < 0.04 else str(moment)
                 event_id = f"E{chance.randrange(40) if chance.random() < 0.05 else len(lines)}"
-                lines.append((event_id, container, event_type, time, pick((port, port, pick(_PORTS))), booking, pick(("V1", "V2", "V3"))))
+                lines.append(
+                    (
+                        event_id,
+                        container,
+                        event_type,
+                        time,
+                        pick((port, port, pick(_PORTS))),
+                        booking,
+                        pick(("V1", "V2", "V3")),
+                    )
+                )
     lines += chance.choices(lines, k=80) + [lines[0]] * 60
     events = []
     for raw_id, line in zip(chance.sample(range(-2000, 9000), len(lines)), lines):
         file_no = chance.randrange(len(_FILES))
-        arrival = datetime.fromisoformat(_FILE_DAYS[file_no % len(_FILE_DAYS)]) + timedelta(days=2, microseconds=pick((0, 1)))
+        arrival = datetime.fromisoformat(_FILE_DAYS[file_no % len(_FILE_DAYS)]) + timedelta(
+            days=2, microseconds=pick((0, 1))
+        )
         events.append((raw_id, *smudge(line, 0.01), _FILES[file_no], arrival))
 
     steps = ("raw.load_reference_file:port", "raw.load_reference_file", "rawXload_reference_file:x", "dq.run_checks")
@@ -89,7 +103,9 @@ def awkward_tables(seed, bookings=260):
     for run_id in range(40):
         start = day() + timedelta(microseconds=chance.randrange(10**6))
         end = pick((None, start + timedelta(seconds=chance.uniform(-2, 9))))
-        run_log.append((run_id, pick(steps), start, end, pick((None, 5)), None, 1, pick(("success", "failed", "running")), None))
+        run_log.append(
+            (run_id, pick(steps), start, end, pick((None, 5)), None, 1, pick(("success", "failed", "running")), None)
+        )
 
     return {
         "events": events,
@@ -97,10 +113,16 @@ def awkward_tables(seed, bookings=260):
         "port": snapshots(lambda: [(pick(_PORTS), pick(_NAMES), pick(("XA", "XB"))) for _ in range(5)]),
         "customer": snapshots(lambda: [(pick(_CUSTOMERS), pick(_NAMES), pick(("Toys", "Unknown"))) for _ in range(5)]),
         "vessel": snapshots(lambda: [(pick(("S1", "S2")), pick(_NAMES), "0123456") for _ in range(2)]),
-        "container": snapshots(lambda: [state(box, pick(("2025-06-01", "2026-01-20", "2026-02-30"))) for box in _CONTAINERS]),
-        "container_change": snapshots(lambda: [state(pick((*_CONTAINERS, "STRAY")), str(day().date())) for _ in range(20)]),
+        "container": snapshots(
+            lambda: [state(box, pick(("2025-06-01", "2026-01-20", "2026-02-30"))) for box in _CONTAINERS]
+        ),
+        "container_change": snapshots(
+            lambda: [state(pick((*_CONTAINERS, "STRAY")), str(day().date())) for _ in range(20)]
+        ),
         "voyage": snapshots(
-            lambda: [(voyage, pick(("S1", "S9")), "AAAAA", "XBBBB", str(day()), str(day())) for voyage in ("V1", "V2", "V4")]
+            lambda: [
+                (voyage, pick(("S1", "S9")), "AAAAA", "XBBBB", str(day()), str(day())) for voyage in ("V1", "V2", "V4")
+            ]
         ),
         "shipment": snapshots(
             lambda: [
@@ -109,6 +131,8 @@ def awkward_tables(seed, bookings=260):
             ]
         ),
         "tariff_tier": snapshots(
-            lambda: [*chance.sample(_TIERS, 11), ("DETENTION", "45HC", "2", pick((None, "9")), pick(("3", "3.0", "4")))], 0
+            lambda: [
+                *chance.sample(_TIERS, 11), ("DETENTION", "45HC", "2", pick((None, "9")), pick(("3", "3.0", "4")))
+            ], 0
         ),
     }

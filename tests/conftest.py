@@ -19,7 +19,7 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.log.level": "ERROR",
     }
-    return build_session("local[*]", settings)
+    return build_session("local[*,2]", settings)
 
 
 @pytest.fixture(scope="session")

@@ -25,7 +25,10 @@ def test_charges_worked_out_by_hand(spark, warehouse, tmp_path):
         ("TANK1", "NO TARIFF", "DISC", "2026-03-01 10:00:00"),
         ("UNLISTED", "SETS THE DATE", "LOAD", "2026-06-29 10:00:00"),
     ]
-    events = [event(n, f"E{n}", move, time, container_no=box, booking_ref=booking) for n, (box, booking, move, time) in enumerate(moves)]
+    events = [
+        event(n, f"E{n}", move, time, container_no=box, booking_ref=booking)
+        for n, (box, booking, move, time) in enumerate(moves)
+    ]
     tables = small_fleet() | {"container_change": snapshot(("BOX1", "20DC", "LEASED", "2026-04-01"))}
     layers = Layers(RawFolder(spark, write_tables(tmp_path, events=events, **tables)))
 
@@ -60,7 +63,12 @@ def test_bands_cost_the_same_as_adding_up_any_tiers_day_by_day(spark):
     priced = with_price(clocks, price_bands(constant_rows(spark, REFERENCE_TABLES["tariff_tier"].columns, tiers)))
 
     def cost(tariff, days):
-        return sum(rate for day in range(1, days + 1) for first, last, rate in tariff if first <= day and (last is None or day <= last))
+        return sum(
+            rate
+            for day in range(1, days + 1)
+            for first, last, rate in tariff
+            if first <= day and (last is None or day <= last)
+        )
 
     expected = sorted((name, days, cost(tariff, days)) for name, tariff in tariffs.items() for days in range(-2, 19))
     assert rows_of(priced, "container_type", "charge_days", "charge_usd") == expected

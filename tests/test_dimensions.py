@@ -23,7 +23,9 @@ def test_members_keep_their_keys_and_are_never_deleted(warehouse, tmp_path):
     assert load(warehouse, tmp_path / "b", "port", port=later)[:2] == (1, 1)
     assert load(warehouse, tmp_path / "c", "port", port=later).rows_written == 0
     after = members()
-    assert (after["XAONE"].port_sk, after["XAONE"].port_name, after["XAONE"].updates) == (before["XAONE"].port_sk, "ONE", 1)
+    assert (after["XAONE"].port_sk, after["XAONE"].port_name, after["XAONE"].updates) == (
+        before["XAONE"].port_sk, "ONE", 1
+    )
     assert after["XBTWO"] == before["XBTWO"]
     assert after["UNKNOWN"].port_sk == -1
     assert len({row.port_sk for row in after.values()}) == 4

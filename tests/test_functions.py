@@ -17,7 +17,9 @@ def results_by_text(spark, texts, column):
 
 
 def test_codes_lose_only_plain_outer_spaces(spark):
-    cases = {" ab c ": "AB C", "\tab": "\tAB", "é ": "É ", "it's\\": "IT'S\\", "  ": None, "": None, None: None}
+    cases = {
+        " ab c ": "AB C", "\tab": "\tAB", "é\u00a0": "É\u00a0", "it's\\": "IT'S\\", "  ": None, "": None, None: None
+    }
     assert results_by_text(spark, cases, clean_code("text")) == cases
 
 
@@ -27,7 +29,10 @@ def test_codes_lose_only_plain_outer_spaces(spark):
         ("date", {" 2024-02-29 ": date(2024, 2, 29)}, ["2026-02-29", "2026-1-1", "0000-01-01", "2026-01-01 x", "2026"]),
         (
             "timestamp_ntz",
-            {"2026-03-08 02:30:00": datetime(2026, 3, 8, 2, 30), "9999-12-31 23:59:59": datetime(9999, 12, 31, 23, 59, 59)},
+            {
+                "2026-03-08 02:30:00": datetime(2026, 3, 8, 2, 30),
+                "9999-12-31 23:59:59": datetime(9999, 12, 31, 23, 59, 59),
+            },
             ["2026-03-08 24:00:00", "2026-03-08 02:30", "2026-03-08 02:30:00.5", "2026-03-08 02:30:00\n"],
         ),
         ("int", {"007": 7, "999999999": 999999999}, ["-1", "+1", "1.0", "1000000000", "٣", ""]),
@@ -40,7 +45,14 @@ def test_parsing_accepts_one_spelling(spark, sql_type, accepted, refused):
 
 
 def test_container_numbers(spark):
-    valid = {"CSQU3054383": True, "XXXU0000002": True, "CSQU3054384": False, "CSQU305438": False, "CSQU3054383\n": False, None: False}
+    valid = {
+        "CSQU3054383": True,
+        "XXXU0000002": True,
+        "CSQU3054384": False,
+        "CSQU305438": False,
+        "CSQU3054383\n": False,
+        None: False,
+    }
     digits = {"CSQU305438": 3, "CSQU305438??": 3, "CSQU30543": None, "CSQU-05438": None, None: None}
     stems = {"CSQU 305438-9": "CSQU305438", "CSQU-30543": None}
     assert results_by_text(spark, valid, is_valid_number("text")) == valid
@@ -49,7 +61,13 @@ def test_container_numbers(spark):
 
 
 def test_file_names_mean_the_same_in_columns_and_in_listings(spark):
-    misnamed = ["events_2026-02-30.csv", "events_0000-01-01.csv", "Events_2026-03-01.csv", "events_2026-03-01.csv\n", "events_2026-03-01xcsv"]
+    misnamed = [
+        "events_2026-02-30.csv",
+        "events_0000-01-01.csv",
+        "Events_2026-03-01.csv",
+        "events_2026-03-01.csv\n",
+        "events_2026-03-01xcsv",
+    ]
     cases = {"events_2026-03-01.csv": date(2026, 3, 1)} | dict.fromkeys(misnamed)
     assert results_by_text(spark, cases, file_day("text")) == cases
     assert {name: day_of_file(name) for name in cases} == cases
@@ -62,8 +80,12 @@ def test_boundaries_are_counted_on_the_clock_whatever_the_zone(spark):
         ("2026-01-01 11:00:00", "2026-01-01 10:59:00"),
     ]
     rows = constant_rows(spark, {"a": "timestamp_ntz", "b": "timestamp_ntz"}, spans)
-    counted = rows.select(*(boundaries_between(unit, "a", "b") for unit in ("hour", "minute", "second")), date_key("a"), year_month("a"))
-    assert counted.collect() == [(2, 61, 3601, 20260308, "2026-03"), (0, 59, 3599, 19691231, "1969-12"), (-1, -1, -60, 20260101, "2026-01")]
+    counted = rows.select(
+        *(boundaries_between(unit, "a", "b") for unit in ("hour", "minute", "second")), date_key("a"), year_month("a")
+    )
+    assert counted.collect() == [
+        (2, 61, 3601, 20260308, "2026-03"), (0, 59, 3599, 19691231, "1969-12"), (-1, -1, -60, 20260101, "2026-01")
+    ]
 
 
 def test_ratios_are_rounded_once_and_away_from_zero(spark):

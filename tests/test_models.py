@@ -57,7 +57,10 @@ def test_percentiles_are_values_of_nearly_the_right_rank(spark, folder):
 def test_frequent_keys_are_found_and_rare_ones_are_not(spark, folder):
     events = exact(folder, f"SELECT {', '.join(KEY_FIELDS)} FROM cleaned_events")
     counts = Counter((field, value) for field in KEY_FIELDS for value in events[field].dropna())
-    reported = {(field, value): (rows, total) for field, value, rows, total in reports.approx_frequent_keys(spark, folder).collect()}
+    reported = {
+        (field, value): (rows, total)
+        for field, value, rows, total in reports.approx_frequent_keys(spark, folder).collect()
+    }
     assert {key for key, count in counts.items() if count >= 0.01 * len(events)} <= set(reported)
     for key, (rows, total) in reported.items():
         assert total == len(events)
@@ -76,7 +79,9 @@ def test_drift_equals_the_power_of_the_flow_matrix(spark, awkward):
     )
     containers = last_ports.port_code.value_counts().reindex(ports, fill_value=0)
     shipments = exact(awkward, "FROM staged_shipments")
-    flows = pd.crosstab(shipments.origin_port, shipments.destination_port).reindex(index=ports, columns=ports, fill_value=0)
+    flows = pd.crosstab(shipments.origin_port, shipments.destination_port).reindex(
+        index=ports, columns=ports, fill_value=0
+    )
     flows += np.diag(flows.sum(axis=1) == 0)
     final = containers.to_numpy() / containers.sum() @ np.linalg.matrix_power(flows.div(flows.sum(axis=1), axis=0), 20)
     assert list(drift.containers) == list(containers)
@@ -85,7 +90,9 @@ def test_drift_equals_the_power_of_the_flow_matrix(spark, awkward):
 
 def test_late_returns_are_predicted_better_than_by_customer_alone(spark, large):
     decided = exact(
-        large, "SELECT *, charge_days > 7 AS is_late FROM cycle_charges WHERE charge_type = 'DETENTION' AND start_date + 7 <= as_of_date"
+        large,
+        """SELECT *, charge_days > 7 AS is_late FROM cycle_charges
+           WHERE charge_type = 'DETENTION' AND start_date + 7 <= as_of_date""",
     )
     starts = decided.start_date.astype(str)
     training, held_out = decided[starts < "2026-04-24"], decided[starts >= "2026-05-01"]
@@ -97,13 +104,17 @@ def test_late_returns_are_predicted_better_than_by_customer_alone(spark, large):
 
 
 def test_terminal_stays_are_predicted_better_than_by_port_alone(spark, large):
-    stays = exact(large, "SELECT *, start_date + charge_days - 1 AS end_date FROM cycle_charges WHERE charge_type = 'DEMURRAGE'")
+    stays = exact(
+        large, "SELECT *, start_date + charge_days - 1 AS end_date FROM cycle_charges WHERE charge_type = 'DEMURRAGE'"
+    )
     training = stays[~stays.is_open & (stays.end_date.astype(str) < "2026-05-01")]
     scored = models.terminal_stay_prediction(spark, large).toPandas()
     assert len(scored) == (stays.start_date.astype(str) >= "2026-05-01").sum() == len(scored.merge(stays))
     assert (scored.predicted_days >= 1).all()
     closed = scored[~scored.is_open]
-    by_port = closed.port_code.map(training.groupby("port_code").charge_days.median()).fillna(training.charge_days.median())
+    by_port = closed.port_code.map(training.groupby("port_code").charge_days.median()).fillna(
+        training.charge_days.median()
+    )
     assert (closed.predicted_days - closed.charge_days).abs().mean() < (by_port - closed.charge_days).abs().mean()
 
 
@@ -131,13 +142,21 @@ def test_clusters_are_tighter_than_quartiles_of_detention(spark, large):
 @pytest.mark.parametrize("scale, share_of_error", [("sf0.01", 1.0), ("sf0.1", 0.9)])
 def test_the_forecast_beats_the_recent_mean(spark, data_dir, scale, share_of_error):
     folder = str(data_dir / scale)
-    returns = exact(folder, "SELECT port_code, event_ts::DATE::VARCHAR AS day FROM staged_events WHERE event_type = 'GTIN'")
+    returns = exact(
+        folder, "SELECT port_code, event_ts::DATE::VARCHAR AS day FROM staged_events WHERE event_type = 'GTIN'"
+    )
     forecast = models.empty_return_forecast(spark, folder).toPandas()
     assert len(forecast) == 14 * len(exact(folder, "FROM staged_ports"))
     actual = Counter(zip(returns.port_code, returns.day))
-    assert list(forecast.actual_returns) == [actual[key] for key in zip(forecast.port_code, forecast.forecast_date.astype(str))]
-    recent = forecast.port_code.map(returns[returns.day.between("2026-05-04", "2026-05-31")].port_code.value_counts() / 28)
-    errors = [np.linalg.norm(guess - forecast.actual_returns) for guess in (forecast.forecast_returns, recent.fillna(0))]
+    assert list(forecast.actual_returns) == [
+        actual[key] for key in zip(forecast.port_code, forecast.forecast_date.astype(str))
+    ]
+    recent = forecast.port_code.map(
+        returns[returns.day.between("2026-05-04", "2026-05-31")].port_code.value_counts() / 28
+    )
+    errors = [
+        np.linalg.norm(guess - forecast.actual_returns) for guess in (forecast.forecast_returns, recent.fillna(0))
+    ]
     assert errors[0] < share_of_error * errors[1]
 
 
@@ -146,7 +165,9 @@ def test_models_learn_nothing_from_the_period_they_predict(spark, tmp_path):
     folder = write_tables(tmp_path, events=[event(n, f"E{n}", *move) for n, move in enumerate(moves)], **small_fleet())
     assert rows_of(models.late_return_prediction(spark, folder), "is_late", "late_probability") == [(True, 0.5)]
     assert rows_of(models.terminal_stay_prediction(spark, folder), "charge_days", "predicted_days") == [(19, 1.0)]
-    assert rows_of(models.empty_return_forecast(spark, folder), "actual_returns", "forecast_returns") == [(0, 0)] * 13 + [(1, 0)]
+    assert rows_of(
+        models.empty_return_forecast(spark, folder), "actual_returns", "forecast_returns"
+    ) == [(0, 0)] * 13 + [(1, 0)]
     assert models.customer_behaviour_clusters(spark, folder).isEmpty()
 
 
@@ -159,7 +180,10 @@ def test_a_container_that_moved_on_has_lost_its_scan(spark, tmp_path):
         ("LOST", "DISC", "02-01"),
         ("WAITING", "DISC", "04-01"),
     ]
-    events = [event(n, f"E{n}", move, f"2026-{day} 10:00:00", booking_ref=booking) for n, (booking, move, day) in enumerate(moves)]
+    events = [
+        event(n, f"E{n}", move, f"2026-{day} 10:00:00", booking_ref=booking)
+        for n, (booking, move, day) in enumerate(moves)
+    ]
     events.append(event(9, "E9", "LOAD", "2026-04-06 10:00:00", container_no="TANK1"))
     projection = models.open_exposure_projection(spark, write_tables(tmp_path, events=events, **small_fleet()))
     columns = ("booking_ref", "seen_since", "accrued_usd", "usd_if_scan_lost", "usd_if_still_out", "projected_usd")

@@ -48,7 +48,9 @@ def test_a_hot_key_is_spread_over_tasks(spark, skewed):
 
 def test_ascending_pairs_finds_each_pair_once(spark):
     chance = random.Random(1)
-    lower, upper = ([(chance.choice("ab"), chance.choice((0, 63, chance.randrange(64)))) for _ in range(50)] for _ in "lu")
+    lower, upper = (
+        [(chance.choice("ab"), chance.choice((0, 63, chance.randrange(64)))) for _ in range(50)] for _ in "lu"
+    )
     paired = ascending_pairs(
         constant_rows(spark, {"key": "string", "low": "bigint"}, lower),
         constant_rows(spark, {"key": "string", "high": "bigint"}, upper),
@@ -74,9 +76,13 @@ def test_only_new_and_really_changed_rows_are_written(spark):
 
 def test_levels_are_carried_over_quiet_days(spark):
     first = date(2026, 2, 27)
-    changes = constant_rows(spark, {"key": "string", "day": "date", "step": "int"}, [("a", first, 2), ("a", "2026-03-02", -1)])
+    changes = constant_rows(
+        spark, {"key": "string", "day": "date", "step": "int"}, [("a", first, 2), ("a", "2026-03-02", -1)]
+    )
     levels = daily_levels(changes, ["key"], "day", {"level": "step"}, through=F.expr("DATE '2026-03-03'"))
-    assert rows_of(levels, "day", "level") == [(first + timedelta(days=n), level) for n, level in enumerate([2, 2, 2, 1, 1])]
+    assert rows_of(levels, "day", "level") == [
+        (first + timedelta(days=n), level) for n, level in enumerate([2, 2, 2, 1, 1])
+    ]
 
 
 @pytest.mark.parametrize(

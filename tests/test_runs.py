@@ -27,7 +27,9 @@ def first_night(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("night")
     for day, events in DELIVERIES.items():
         write_csv(folder / "events" / f"events_{day}.csv", schema.EVENT_FIELDS, [row[1:-2] for row in events])
-    inputs = ["--events", str(folder / "events"), "--reference", write_reference_files(folder / "master", small_fleet())]
+    inputs = [
+        "--events", str(folder / "events"), "--reference", write_reference_files(folder / "master", small_fleet())
+    ]
     assert main(["daily", str(folder / "warehouse"), *inputs, "--last-day", "2026-03-12"]) == 0
     return SimpleNamespace(warehouse=Warehouse(spark, str(folder / "warehouse")), inputs=inputs)
 
@@ -67,9 +69,13 @@ def test_one_lost_fact_stops_the_run_before_pricing(loaded):
     assert main(["transform", loaded.root]) == 1
     stopped = reopen(loaded)
     assert charges(stopped) == FIRST_CHARGES
-    assert rows_of(stopped.read(schema.CHECK_RESULTS).where("severity = 'error' AND status = 'fail'"), "check_no") == [(2,)]
+    assert rows_of(
+        stopped.read(schema.CHECK_RESULTS).where("severity = 'error' AND status = 'fail'"), "check_no"
+    ) == [(2,)]
     assert rows_of(stopped.read(schema.QUARANTINE), "issue") == [("no DISC event",)]
-    assert rows_of(stopped.log.read().where("status = 'failed'"), "step_name") == [("dq.run_checks",), ("etl.run_transform",)]
+    assert rows_of(stopped.log.read().where("status = 'failed'"), "step_name") == [
+        ("dq.run_checks",), ("etl.run_transform",)
+    ]
 
 
 def test_corrections_apply_once(loaded):
@@ -97,7 +103,9 @@ def test_a_reset_keeps_only_unknown_members_calendar_and_check_history(loaded):
     emptied = reopen(loaded)
     for table in (schema.DIM_DATE, schema.CHECK_RESULTS):
         assert emptied.parts(table) == loaded.parts(table)
-    for table in (schema.LANDED_EVENTS, schema.FILE_MANIFEST, schema.STAGED_EVENTS, schema.EVENT_FACT, schema.CHARGE_FACT):
+    for table in (
+        schema.LANDED_EVENTS, schema.FILE_MANIFEST, schema.STAGED_EVENTS, schema.EVENT_FACT, schema.CHARGE_FACT
+    ):
         assert not emptied.has_rows(table) and emptied.watermark(table.name) is None
     assert rows_of(emptied.read(schema.OVERWRITING_DIMENSIONS["port"]), "port_sk") == [(-1,)]
 

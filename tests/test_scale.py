@@ -28,7 +28,9 @@ def raw(spark, data_dir):
 
 
 def with_hot(events, **values):
-    columns = (f"IF(raw_id % 3 = 0, {values[name]}, {name}) AS {name}" if name in values else name for name in events.columns)
+    columns = (
+        f"IF(raw_id % 3 = 0, {values[name]}, {name}) AS {name}" if name in values else name for name in events.columns
+    )
     return materialize(events.selectExpr(*columns).repartition(8))
 
 
@@ -52,7 +54,9 @@ def test_an_event_id_sent_endlessly_is_not_gathered(spark, raw, warehouse, hot_i
 
 def test_every_lookup_of_the_fact_splits_its_hot_key(spark, raw):
     layers = Layers(raw)
-    events = with_hot(layers.staged_events, container_no="'XXXU0000002'", booking_ref="NULL", voyage_no="'V1'", port_code="'P1'")
+    events = with_hot(
+        layers.staged_events, container_no="'XXXU0000002'", booking_ref="NULL", voyage_no="'V1'", port_code="'P1'"
+    )
     with settings(spark, AS_IF_LARGE):
         plan = final_plan(layers.resolve(events))
     lookups = [line for line in plan.splitlines() if "LeftOuter" in line]
@@ -70,7 +74,7 @@ def test_grouping_by_container_does_not_stop_the_split(spark, raw):
 def test_a_report_reads_only_the_columns_it_needs(spark, raw):
     with settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
         plan = final_plan(reports.events_by_type(spark, raw.path))
-    assert "ReadSchema: struct<raw_id:bigint,event_id:string,container_no:string,event_type:string,event_ts:string>" in plan
+    assert "struct<raw_id:bigint,event_id:string,container_no:string,event_type:string,event_ts:string>" in plan
 
 
 @pytest.mark.parametrize(

@@ -27,8 +27,12 @@ def test_reasons_apply_in_order_within_and_across_batches(spark, warehouse, tmp_
     }
     raw = RawFolder(spark, write_tables(tmp_path, events=list(outcomes)[::-1]))
     steps = [load_events(warehouse, arrived) for arrived in (raw.before(ARRIVAL), raw, raw)]
-    assert [(step.rows_read, step.rows_inserted, step.rows_rejected) for step in steps] == [(5, 1, 4), (3, 1, 2), (0, 0, 0)]
-    assert rows_of(Layers(raw, warehouse).verdicts, "raw_id", "reject_reason") == list(enumerate(outcomes.values(), start=1))
+    assert [(step.rows_read, step.rows_inserted, step.rows_rejected) for step in steps] == [
+        (5, 1, 4), (3, 1, 2), (0, 0, 0)
+    ]
+    assert rows_of(Layers(raw, warehouse).verdicts, "raw_id", "reject_reason") == list(
+        enumerate(outcomes.values(), start=1)
+    )
     assert (7, " Sound ") in rows_of(warehouse.read(REJECTED_EVENTS), "raw_id", "original.event_id")
 
 
@@ -37,9 +41,13 @@ def test_the_latest_good_reference_row_wins_and_bad_rows_are_kept(spark, warehou
     newer = snapshot(PORT, (" xaone", "Alpha", "xa"), ("xbtwo", " ", "XB"), ("unknown", "Nowhere", "XX"))
     folder = write_tables(tmp_path, port=older + newer)
     assert load_reference_data(warehouse, RawFolder(spark, folder), ["port"]) == [("raw_port", 6, 2, 2, 2)]
-    assert rows_of(warehouse.read(REFERENCE_TABLES["port"].staged)) == [(*PORT, ARRIVAL), ("XBTWO", "Two", "XB", EARLIER)]
+    assert rows_of(warehouse.read(REFERENCE_TABLES["port"].staged)) == [
+        (*PORT, ARRIVAL), ("XBTWO", "Two", "XB", EARLIER)
+    ]
     assert rows_of(warehouse.read(REJECTED_REFERENCE), "original.port_code") == [("unknown",), ("xbtwo",)]
-    assert rows_of(reference_defect_summary(spark, folder)) == [("raw_port", ARRIVAL, name, 1) for name in ("port_code", "port_name")]
+    assert rows_of(reference_defect_summary(spark, folder)) == [
+        ("raw_port", ARRIVAL, name, 1) for name in ("port_code", "port_name")
+    ]
 
 
 @pytest.mark.parametrize("rows", [[PORT, ("XBTWO", None, "XB")], [PORT, PORT]])

@@ -24,7 +24,14 @@ def feed_of(warehouse, folder, *live_tables, **options):
 
 def test_late_events_mend_and_break_cycles(spark, warehouse, tmp_path):
     folder = tmp_path / "feed"
-    command = ["stream", warehouse.root, "--feed", str(folder), "--reference", write_reference_files(tmp_path / "master", small_fleet())]
+    command = [
+        "stream",
+        warehouse.root,
+        "--feed",
+        str(folder),
+        "--reference",
+        write_reference_files(tmp_path / "master", small_fleet()),
+    ]
 
     def state_after(*events):
         deliver(folder, *events)
@@ -41,7 +48,12 @@ def test_late_events_mend_and_break_cycles(spark, warehouse, tmp_path):
         event(1, "E1", "DISC", "2026-03-01 10:00:00", booking_ref="QUIET"),
         event(2, "E2", "DISC", "2026-03-02 10:00:00", booking_ref="BREAKS"),
         event(3, "E3", "GTOT", "2026-03-06 10:00:00", booking_ref="MENDS"),
-    ) == ([("BREAKS", "DEMURRAGE", 5, 0), ("QUIET", "DEMURRAGE", 6, 40)], [("MENDS", "no DISC event")], [], [("with customer", 3)])
+    ) == (
+        [("BREAKS", "DEMURRAGE", 5, 0), ("QUIET", "DEMURRAGE", 6, 40)],
+        [("MENDS", "no DISC event")],
+        [],
+        [("with customer", 3)],
+    )
     assert state_after(
         event(4, "E4", "GTOT", "2026-03-01 10:00:00", booking_ref="BREAKS"),
         event(5, "E5", "DISC", "2026-02-28 10:00:00", booking_ref="MENDS"),

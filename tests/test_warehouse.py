@@ -1,10 +1,13 @@
+import shutil
 from datetime import datetime
+from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 
 from boxclock.operators.rows import constant_rows
 from boxclock.schema import Table
-from boxclock.sources.folders import scratch_folder
+from boxclock.sources.folders import materialized, scratch_folder
 from boxclock.sources.warehouse import Warehouse
 from tests.support import rows_of
 
@@ -24,7 +27,7 @@ def append(warehouse, keys, at=MONDAY):
 
 def test_a_failed_step_leaves_only_a_log_entry(spark, warehouse):
     append(warehouse, ["a"])
-    with pytest.raises(OSError), warehouse.log.step("load") as _, warehouse.transaction() as transaction:
+    with pytest.raises(OSError), warehouse.log.step("load"), warehouse.transaction() as transaction:
         transaction.replace(NOTES, notes(warehouse, ["b"]))
         transaction.advance_watermark("notes", TUESDAY)
         assert rows_of(Warehouse(spark, warehouse.root).log.read(), "status") == [("running",)]
@@ -50,7 +53,9 @@ def test_an_upsert_rewrites_only_the_parts_it_touches(warehouse):
     for keys in ([None, "gone", "new"], ["b"]):
         with warehouse.transaction() as transaction:
             transaction.upsert(NOTES, notes(warehouse, keys, TUESDAY))
-    assert rows_of(warehouse.read(NOTES)) == [*((key, TUESDAY) for key in (None, "b", "gone", "new")), ("settled", MONDAY)]
+    assert rows_of(warehouse.read(NOTES)) == [
+        *((key, TUESDAY) for key in (None, "b", "gone", "new")), ("settled", MONDAY)
+    ]
     assert settled in warehouse.parts(NOTES)
     assert len(warehouse.parts(NOTES)) == 3
 
@@ -72,5 +77,38 @@ def test_a_branch_never_changes_its_origin(spark, warehouse, tmp_path):
     assert rows_of(Warehouse(spark, warehouse.root).read(NOTES), "key") == [("a",), ("b",)]
 
 
-def test_scratch_space_lies_in_the_shared_folder(spark):
-    assert scratch_folder(spark).startswith(spark.conf.get("spark.checkpoint.dir"))
+def test_a_copy_of_a_warehouse_reads_its_own_files(spark, warehouse, tmp_path):
+    append(warehouse, ["a"])
+    copy = Warehouse(spark, str(shutil.copytree(tmp_path / "warehouse", tmp_path / "copy")))
+    assert rows_of(copy.read(NOTES), "key") == [("a",)]
+    assert all("/copy/" in path for path in copy.read(NOTES).inputFiles())
+
+
+def test_only_replaced_folders_are_listed_as_unused(warehouse):
+    append(warehouse, ["a", "b"])
+    (replaced,) = warehouse.parts(NOTES)
+    with warehouse.transaction() as transaction:
+        transaction.upsert(NOTES, notes(warehouse, ["a"]))
+    assert warehouse.unused_folders() == [replaced.path]
+
+
+def test_rows_of_retried_tasks_are_stored_and_counted_once(spark, warehouse):
+    def fail_at_first(rows):
+        yield from rows
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    flaky = spark.sparkContext.parallelize([(str(n), MONDAY) for n in range(50_000)], 2).mapPartitions(fail_at_first)
+    with warehouse.transaction() as transaction:
+        assert transaction.append(NOTES, flaky.toDF(NOTES.ddl)).rows == 50_000
+    assert warehouse.read(NOTES).count() == 50_000
+
+
+def test_scratch_space_lies_in_the_shared_folder_and_is_given_back(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    lasting = Path(scratch_folder(spark))
+    before = set(shared.iterdir())
+    with materialized(spark.range(3)) as rows:
+        assert rows.count() == 3
+        assert len(set(shared.iterdir()) - before) == 1
+    assert lasting in before == set(shared.iterdir())
