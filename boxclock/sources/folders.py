@@ -31,14 +31,14 @@ class Folder:
         """Sorted names of the entries, without hidden ones; none if the folder is missing."""
         if not self._file_system.exists(self._folder):
             return []
-        # One joined string saves several calls into the JVM for every entry.
-        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(
-            self._file_system.listStatus(self._folder)
-        )
-        joined = getattr(self._jvm, "org.apache.commons.lang3.StringUtils").joinWith("\0", paths)
-        names = (path.rpartition("/")[2] for path in joined.split("\0") if path)
+        names = (status.getPath().getName() for status in self._file_system.listStatus(self._folder))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def last_numbered(self) -> str | None:
+        """The greatest name that starts with a digit. Much cheaper than `names` in a large folder."""
+        in_order = self._file_system.globStatus(self._child("[0-9]*"))
+        return in_order[-1].getPath().getName() if in_order else None
+
     def read_bytes(self, name: str, limit: int | None = None) -> bytes:
         """A small file, or the start of any file."""
         stream = self._file_system.open(self._child(name))

@@ -49,7 +49,7 @@ class RunLog:
         self._spark = spark
         self._folder = Folder(spark, path)
         self._lock = threading.Lock()
-        self.last_run_id = max((int(name.partition("-")[0]) for name in self._folder.names()), default=0)
+        self.last_run_id = int((self._folder.last_numbered() or "0").partition("-")[0])
 
     @contextmanager
     def step(self, name: str) -> Iterator[Step]:

@@ -74,8 +74,8 @@ class Warehouse:
         self.log = RunLog(spark, f"{self.root}/run_log")
         self._commits = Folder(spark, f"{self.root}/commits")
         self._lock = threading.Lock()
-        names = self._commits.names()
-        latest = json.loads(self._commits.read_bytes(names[-1])) if names else {"version": 0, "tables": {}, "marks": {}}
+        commit = self._commits.last_numbered()
+        latest = json.loads(self._commits.read_bytes(commit)) if commit else {"version": 0, "tables": {}, "marks": {}}
         self.version: int = latest["version"]
         self._tables = {
             name: [Part(*part).moved(latest["root"], self.root) for part in parts]
