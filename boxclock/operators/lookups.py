@@ -7,6 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Session setting: entries that are computed from at most this many stored bytes are always broadcast.
+SMALL_INPUT_BYTES = "spark.boxclock.smallInputBytes"
+
+_DEFAULT_SMALL_INPUT_BYTES = 1 << 20
+
 MAX_HOT_KEYS = 10_000
 MIN_HOT_ROWS = 50
 
@@ -22,7 +27,7 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows`` to ``entries`` on the key ``on``, in a shape that lets Spark split a hot key.
 
-    Spark broadcasts ``entries`` if it finds them small, and shuffles both sides otherwise. Adaptive
+    Entries are broadcast if their size is known to be small; otherwise both sides are shuffled. Adaptive
     execution then splits oversized partitions, but only if both sides come straight from a shuffle
     and no later operator reuses the join's partitioning. Entries that were just grouped by the key,
     or rows that are grouped by it next, would prevent that. Joining on a copy of the key's first
@@ -38,10 +43,22 @@ def lookup(
         *(f"{name} {equals} {entry_key[name]}" for name in others),
         f"({where})",
     ]
-    joined = rows.join(entries.withColumnsRenamed(entry_key), F.expr(" AND ".join(conditions)), how)
+    joined = rows.join(broadcast_if_small(entries.withColumnsRenamed(entry_key)), F.expr(" AND ".join(conditions)), how)
     return joined.drop(*entry_key.values())
 
 
+def broadcast_if_small(entries: DataFrame) -> DataFrame:
+    """Broadcast entries whose input files are small together; leave the choice to Spark otherwise.
+
+    Spark estimates a join as the product of its inputs. Two small tables joined on a key would
+    thus look huge, and the large side would be shuffled before Spark learns better.
+    """
+    limit = int(entries.sparkSession.conf.get(SMALL_INPUT_BYTES, str(_DEFAULT_SMALL_INPUT_BYTES)))
+    inputs = entries._jdf.queryExecution().analyzed().collectLeaves()
+    input_bytes = sum(int(str(inputs.apply(index).stats().sizeInBytes())) for index in range(inputs.size()))
+    return F.broadcast(entries) if input_bytes <= limit else entries
+
+
 def lookup_counted(rows: DataFrame, entries: DataFrame, key: Sequence[str], count: str, spread_by: str) -> DataFrame:
     """A left `lookup` of entries that have counted, in the column ``count``, the rows with their key.
 
@@ -61,7 +78,10 @@ def lookup_counted(rows: DataFrame, entries: DataFrame, key: Sequence[str], coun
 
 
 def lookup_as_of(rows: DataFrame, versions: DataFrame, on: str, day: str, how: str = "left") -> DataFrame:
-    """Join each row to the version of its key with ``valid_from <= day < valid_to``; a null end is endless."""
+    """Join each row to the version of its key with ``valid_from <= day < valid_to``; a null end is endless.
+
+    A row is compared only with the versions of its own key, of which there is at most one per day.
+    """
     return lookup(rows, versions, on, where=f"valid_from <= {day} AND (valid_to IS NULL OR {day} < valid_to)", how=how)
 
 

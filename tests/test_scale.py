@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from boxclock.definitions import definition
 from boxclock.layers.catalog import Layers
 from boxclock.layers.staging import judge_deliveries, judge_events, stage_events
+from boxclock.operators.lookups import SMALL_INPUT_BYTES
 from boxclock.operators.ordering import MIN_SLICE_ROWS
 from boxclock.reports import queries as reports
 from boxclock.schema import REJECTED_EVENTS, STAGED_EVENTS
@@ -14,6 +15,7 @@ from boxclock.sources.raw import RawFolder
 from tests.support import assert_matches_sql, settings
 
 AS_IF_LARGE = {
+    SMALL_INPUT_BYTES: 0,
     "spark.sql.autoBroadcastJoinThreshold": -1,
     "spark.sql.shuffle.partitions": 32,
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
@@ -46,7 +48,7 @@ def test_an_event_id_sent_endlessly_is_not_gathered(spark, raw, warehouse, hot_i
     history = {"staged": warehouse.read(STAGED_EVENTS), "rejected": warehouse.read(REJECTED_EVENTS)}
     with settings(spark, AS_IF_LARGE):
         assert "row_number(), 1, Partial" in final_plan(stage_events(events))
-    with settings(spark, {"spark.sql.adaptive.enabled": False}):
+    with settings(spark, {SMALL_INPUT_BYTES: 0, "spark.sql.adaptive.enabled": False}):
         for judged in (judge_events(events), judge_deliveries(events, **history)):
             per_task = judged.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count("reject_reason")).collect()
             assert max(rows for _, rows, _ in per_task) < 1.2 * events.count() / 8
@@ -64,6 +66,12 @@ def test_every_lookup_of_the_fact_splits_its_hot_key(spark, raw):
     assert all("skew=true" in line for line in lookups)
 
 
+def test_events_are_not_shuffled_to_meet_small_tables(spark, raw):
+    layers = Layers(raw, lookups=["port", "vessel"])
+    events = with_hot(layers.staged_events)
+    assert "Exchange hashpartitioning(concat(" not in final_plan(layers.resolve(events))
+
+
 def test_grouping_by_container_does_not_stop_the_split(spark, raw):
     layers = Layers(raw, lookups=[])
     events = with_hot(layers.staged_events, container_no="'XXXU0000002'")
