@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boxclock.functions.text import clean_code, parse
-from boxclock.operators.lookups import lookup_counted, with_keys_in
+from boxclock.operators.lookups import lookup, lookup_counted, with_keys_in
 from boxclock.operators.rows import first_per_key, stack
 from boxclock.schema import EVENT_FIELDS, EVENT_TYPES, RAW_EVENTS
 
@@ -77,6 +77,7 @@ def judge_deliveries(raw: DataFrame, *, staged: DataFrame, rejected: DataFrame)
     judged = stack(staged.selectExpr(*arrival, "true AS is_sound"), rejected.selectExpr(*arrival, "false AS is_sound"))
     per_delivery = (
         stack(ids, with_keys_in(judged, ids, ["clean_id"]))
+        .where("loaded_at IS NOT NULL")
         .groupBy("clean_id", "loaded_at")
         .agg(
             F.expr("count(*) AS copies"),
@@ -86,13 +87,16 @@ def judge_deliveries(raw: DataFrame, *, staged: DataFrame, rejected: DataFrame)
     )
     sent_again = (
         per_delivery.groupBy("clean_id")
-        .agg(F.expr("sum(copies) AS all_copies"), F.expr("min(IF(first_is_sound, loaded_at, NULL)) AS staged_at"))
+        .agg(
+            F.expr("sum(copies) AS all_copies"),
+            F.expr("min_by(first_raw_id, IF(first_is_sound, loaded_at, NULL)) AS staged_raw_id"),
+        )
         .where("all_copies > 1")
     )
     keyed = raw.withColumn("clean_id", clean_code("event_id"))
-    ranked = lookup_counted(keyed, per_delivery.where("copies > 1"), ["clean_id", "loaded_at"], "copies", "raw_id")
-    ranked = lookup_counted(ranked, sent_again, ["clean_id"], "all_copies", "raw_id")
-    return _with_verdict(ranked, "raw_id > first_raw_id", "loaded_at > staged_at")
+    repeated = lookup(per_delivery, sent_again, "clean_id", how="inner")
+    ranked = lookup_counted(keyed, repeated, ["clean_id", "loaded_at"], "copies", spread_by="raw_id")
+    return _with_verdict(ranked, "raw_id > first_raw_id", "raw_id <> staged_raw_id")
 
 
 def as_received(rejected: DataFrame) -> DataFrame:

@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 
 def ascending_pairs(
-    lower: DataFrame, upper: DataFrame, key: Sequence[str], lower_value: str, upper_value: str, bits: int
+    lower: DataFrame, upper: DataFrame, key: Sequence[str], lower_value: str, upper_value: str, bits: str
 ) -> DataFrame:
-    """Join rows with equal key and ``lower_value < upper_value``, both integers from 0 below ``2**bits``.
+    """Join rows with equal key and ``lower_value < upper_value``, both integers from 0.
+
+    ``bits`` is SQL for a number of binary digits that is enough for all values of the row's key.
 
     One number is less than another exactly if, at the highest bit where they differ, it has the 0.
     Each lower row is therefore filed under its 0 bits and each upper row under its 1 bits, together
@@ -20,7 +22,7 @@ def ascending_pairs(
 
     def file_under(rows: DataFrame, value: str, bit_value: int) -> DataFrame:
         return (
-            rows.withColumn("bit", F.expr(f"explode(sequence(0, {bits - 1}))"))
+            rows.withColumn("bit", F.expr(f"explode(sequence(0, {bits} - 1))"))
             .where(f"getbit({value}, bit) = {bit_value}")
             .withColumn("bits_above", F.expr(f"shiftright({value}, bit + 1)"))
         )

@@ -204,9 +204,8 @@ def event_fact_correction_merge(spark: SparkSession, path: str) -> DataFrame:
     load_event_fact(warehouse, layers)
     merge = apply_corrections(warehouse, layers)
     action = f"CASE WHEN run_id <> {merge.run_id} THEN 'unchanged' WHEN updates = 0 THEN 'inserted' ELSE 'updated' END"
-    return layers.facts.selectExpr(*schema.FACT_COLUMNS, f"{action} AS merge_action").drop(
-        "container_type", "owner_type"
-    )
+    merged = layers.facts.selectExpr(*schema.FACT_COLUMNS, f"{action} AS merge_action")
+    return merged.drop("container_type", "owner_type")
 
 
 def charge_fact_load(spark: SparkSession, path: str, as_of: date | None = None) -> DataFrame:

@@ -82,11 +82,10 @@ def load_events(warehouse: Warehouse, raw: RawLayer) -> Step:
     return step
 
 
-def store_verdicts(transaction: Transaction, judged: DataFrame, step: Step) -> tuple[Written, Written]:
+def store_verdicts(transaction: Transaction, judged: DataFrame, step: Step) -> None:
     """Append judged rows to the staged and the rejected events, count them for the log and move the watermark."""
     stamped = judged.withColumn("run_id", F.lit(step.run_id))
     staged, rejected = transaction.append_split(stamped, "reject_reason IS NULL", STAGED_EVENTS, REJECTED_EVENTS)
     arrivals = [written.last_arrival for written in (staged, rejected) if written.rows]
     transaction.advance_watermark(STAGED_EVENTS.name, max(arrivals, default=None))
     step.count(staged.rows + rejected.rows, staged.rows, rejected.rows)
-    return staged, rejected

@@ -21,9 +21,6 @@ from boxclock.schema import UNKNOWN
 BOOKING = ("container_no", "booking_ref")
 _BOOKING_VERSION = (*BOOKING, "valid_from")
 
-# Enough for the seconds between any two times of the years 1 to 9999.
-_SECOND_BITS = 39
-
 
 def gate_moves(facts: DataFrame) -> DataFrame:
     """The discharges and gate moves of known containers."""
@@ -104,7 +101,7 @@ def first_early_gate_outs(moves: DataFrame, limit: int = 10) -> DataFrame:
 def contradicting_events(events: DataFrame) -> DataFrame:
     """The events that are part of a contradiction, once per ``problem``, with their side in it as ``is_early``.
 
-    ``second`` is the event's time counted from the booking's first contradicting event.
+    ``second`` is the event's time counted from the booking's first contradicting event, ``span`` that of its last.
     """
     roles = f"""
         stack(2, '{OUT_BEFORE_DISCHARGE}', CASE event_type WHEN 'GTOT' THEN true WHEN 'DISC' THEN false END,
@@ -126,7 +123,7 @@ def contradicting_events(events: DataFrame) -> DataFrame:
     has_partner = "IF(is_early, second < last_late, second > first_early)"
     return (
         lookup(sides, overlaps, [*BOOKING, "problem"], where=has_partner, how="inner")
-        .withColumn("second", F.expr("second - first_early"))
+        .withColumns({"second": F.expr("second - first_early"), "span": F.expr("last_late - first_early")})
         .drop("first_early", "last_late")
     )
 
@@ -135,12 +132,12 @@ def new_contradictions(contradicting: DataFrame) -> DataFrame:
     """One row per contradicting pair among `contradicting_events` in which at least one event ``is_new``."""
 
     def pairs(early_condition: str, late_condition: str) -> DataFrame:
-        key = [*BOOKING, "problem"]
+        key = [*BOOKING, "problem", "span"]
         early, late = (
             contradicting.where(condition).selectExpr(*key, f"event_id AS {side}_event_id", f"second AS {side}_second")
             for side, condition in (("early", early_condition), ("late", late_condition))
         )
-        return ascending_pairs(early, late, key, "early_second", "late_second", _SECOND_BITS)
+        return ascending_pairs(early, late, key, "early_second", "late_second", "length(bin(span))")
 
     return stack(
         pairs("is_early AND is_new", "NOT is_early"), pairs("is_early AND NOT is_new", "NOT is_early AND is_new")

@@ -185,6 +185,13 @@ class Transaction:
         """Leave a table as it is, or create it empty."""
         self.tables[table.name] = self._parts(table)
 
+    def consume(self, table: Table, reader: str) -> tuple[DataFrame, DataFrame]:
+        """The rows of an append-only table that ``reader`` has seen, and the rest, which then count as seen too."""
+        spark, parts, position = self.warehouse.spark, self._parts(table), f"{table.name}.seen_by.{reader}"
+        seen = self.warehouse.mark(position, 0)
+        self.set_mark(position, len(parts))
+        return _read_parts(spark, table, parts[:seen]), _read_parts(spark, table, parts[seen:])
+
     def append(self, table: Table, rows: DataFrame, **measures: str) -> Written:
         return self._add(self._write(table, rows, measures))
 

@@ -2,7 +2,8 @@
 
 All tables of a micro-batch are committed together with its batch id, so a batch that Spark replays
 after a stop changes nothing. There is no event-time watermark: events may be months late and
-none may be dropped. State therefore lives in the warehouse's tables, where reports can read it too.
+none may be dropped. State therefore lives in the warehouse's tables. Reports can read it there,
+and a stream can take over from batch loads.
 """
 
 from __future__ import annotations
@@ -23,14 +24,21 @@ from boxclock.session import run_concurrently
 from boxclock.sources.run_log import Step
 from boxclock.sources.warehouse import Transaction, Warehouse
 
+_LAST_BATCH = "stream.batch_id"
+_CHECKPOINT = "stream.checkpoint"
+
 
 @dataclass(frozen=True)
 class StagedBatch:
-    """A micro-batch after staging. The warehouse still shows the state before it."""
+    """The rows that a live table has yet to take in, and the staged events that it took in ``earlier``.
+
+    The warehouse still shows the state before the batch.
+    """
 
     transaction: Transaction
     layers: Layers
     step: Step
+    earlier: DataFrame
     staged: DataFrame
     rejected: DataFrame
 
@@ -39,7 +47,12 @@ class StagedBatch:
         return self.transaction.warehouse
 
 
-LiveTable = Callable[[StagedBatch], None]
+@dataclass(frozen=True)
+class LiveTable:
+    """An update that runs in every micro-batch. Its progress is stored under its ``name``."""
+
+    name: str
+    update: Callable[[StagedBatch], None]
 
 
 @dataclass(frozen=True)
@@ -48,6 +61,7 @@ class EventFeed:
 
     By default only the first row of an event id can ever be staged. With ``per_delivery``, each
     delivery is judged as a batch of its own, so a later delivery can mend a rejected event.
+    A live table that is new, or was left out for a while, gets all it missed with the next batch.
     """
 
     warehouse: Warehouse
@@ -73,13 +87,13 @@ class EventFeed:
     def process(self, rows: DataFrame, batch_id: int) -> None:
         """Apply one micro-batch to all tables, unless it has been applied before."""
         warehouse = self.warehouse
-        if batch_id <= warehouse.mark("stream.batch_id", -1):
+        if batch_id <= warehouse.mark(_LAST_BATCH, -1):
             return
         with warehouse.log.step("stream.load_batch") as step, warehouse.transaction() as transaction:
-            staged, rejected = store_verdicts(transaction, self._judge(rows), step)
-            batch = StagedBatch(transaction, self.layers, step, staged.read(), rejected.read())
-            run_concurrently(warehouse.spark, (partial(update, batch) for update in self.live_tables))
-            transaction.set_mark("stream.batch_id", batch_id)
+            store_verdicts(transaction, self._judge(rows), step)
+            updates = (partial(self._update, table, transaction, step) for table in self.live_tables)
+            run_concurrently(warehouse.spark, updates)
+            transaction.set_mark(_LAST_BATCH, batch_id)
 
     def _judge(self, rows: DataFrame) -> DataFrame:
         staged, rejected = self.warehouse.read(STAGED_EVENTS), self.warehouse.read(REJECTED_EVENTS)
@@ -87,9 +101,14 @@ class EventFeed:
             return judge_deliveries(rows, staged=staged, rejected=rejected)
         return judge_events(rows, seen=stack(staged.select("event_id"), rejected.select("event_id")))
 
+    def _update(self, table: LiveTable, transaction: Transaction, step: Step) -> None:
+        earlier, staged = transaction.consume(STAGED_EVENTS, table.name)
+        _, rejected = transaction.consume(REJECTED_EVENTS, table.name)
+        table.update(StagedBatch(transaction, self.layers, step, earlier, staged, rejected))
+
     def _checkpoint(self) -> str:
         """The checkpoint is named in the warehouse, so a reset, which forgets the name, restarts the stream too."""
-        if self.warehouse.mark("stream.checkpoint") is None:
+        if self.warehouse.mark(_CHECKPOINT) is None:
             with self.warehouse.transaction() as transaction:
-                transaction.set_mark("stream.checkpoint", f"from-version-{self.warehouse.version}")
-        return f"{self.warehouse.root}/checkpoints/{self.warehouse.mark('stream.checkpoint')}"
+                transaction.set_mark(_CHECKPOINT, f"from-version-{self.warehouse.version}")
+        return f"{self.warehouse.root}/checkpoints/{self.warehouse.mark(_CHECKPOINT)}"

@@ -31,14 +31,13 @@ from boxclock.schema import (
     PORT_ACTIVITY,
     QUARANTINE,
     SEQUENCE_ALERTS,
-    STAGED_EVENTS,
     TRIPS,
     Table,
 )
 from boxclock.session import run_concurrently
 from boxclock.sources.folders import materialized
 from boxclock.sources.warehouse import Warehouse, Written
-from boxclock.streaming.feed import StagedBatch
+from boxclock.streaming.feed import LiveTable, StagedBatch
 
 _STATUS_AFTER = {"LOAD": "at sea", "DISC": "in terminal", "GTOT": "with customer", "GTIN": "empty"}
 _MOVE_COUNTS = {"LOAD": "loads", "DISC": "discharges", "GTOT": "gate_outs", "GTIN": "gate_ins"}
@@ -104,9 +103,8 @@ def update_container_status(batch: StagedBatch) -> None:
 
     def latest(rows: DataFrame) -> DataFrame:
         last = F.expr("max(struct(last_event_ts, last_event_id, status, port_code, booking_ref)) AS last")
-        return rows.groupBy("container_no").agg(last, F.expr("sum(events) AS events")).select(
-            "container_no", "last.*", "events"
-        )
+        per_container = rows.groupBy("container_no").agg(last, F.expr("sum(events) AS events"))
+        return per_container.select("container_no", "last.*", "events")
 
     _accumulate(batch, CONTAINER_STATUS, latest(moves), latest)
 
@@ -147,7 +145,7 @@ def raise_sequence_alerts(batch: StagedBatch) -> None:
         return comparable.selectExpr(*BOOKING, "event_id", "event_type", "event_ts", f"{is_new} AS is_new")
 
     new = moves(batch.staged, is_new=True)
-    partners = with_keys_in(moves(batch.warehouse.read(STAGED_EVENTS), is_new=False), new, BOOKING)
+    partners = with_keys_in(moves(batch.earlier, is_new=False), new, BOOKING)
     with materialized(contradicting_events(stack(new, partners))) as contradicting:
         batch.transaction.append(SEQUENCE_ALERTS, new_contradictions(contradicting))
 
@@ -170,10 +168,13 @@ def _accumulate(
 
 
 LIVE_TABLES = {
-    "facts": update_facts,
-    "charges": update_charges,
-    "container_status": update_container_status,
-    "port_activity": update_port_activity,
-    "file_scores": update_file_scores,
-    "sequence_alerts": raise_sequence_alerts,
+    table.name: table
+    for table in (
+        LiveTable("facts", update_facts),
+        LiveTable("charges", update_charges),
+        LiveTable("container_status", update_container_status),
+        LiveTable("port_activity", update_port_activity),
+        LiveTable("file_scores", update_file_scores),
+        LiveTable("sequence_alerts", raise_sequence_alerts),
+    )
 }

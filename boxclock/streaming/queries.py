@@ -15,8 +15,8 @@ from boxclock.plans.staging import load_reference_data
 from boxclock.session import run_concurrently
 from boxclock.sources.folders import scratch_folder
 from boxclock.sources.warehouse import Warehouse
-from boxclock.streaming import live_tables
-from boxclock.streaming.feed import EventFeed, LiveTable
+from boxclock.streaming.feed import EventFeed
+from boxclock.streaming.live_tables import LIVE_TABLES, live_charges
 from boxclock.streaming.replay import replay
 
 
@@ -30,46 +30,46 @@ def stream_event_staging(spark: SparkSession, path: str) -> DataFrame:
 
 def stream_event_fact_upsert(spark: SparkSession, path: str) -> DataFrame:
     """Keep the event fact current, resolving each event against the dimensions as it arrives."""
-    warehouse = _follow(spark, path, live_tables.update_facts, ["container", *ALL_LOOKUPS], ["shipment", "voyage"])
+    warehouse = _follow(spark, path, "facts", ["container", *ALL_LOOKUPS], ["shipment", "voyage"])
     return warehouse.read(schema.EVENT_FACT).select(*schema.FACT_COLUMNS)
 
 
 def stream_charge_upsert(spark: SparkSession, path: str) -> DataFrame:
     """Keep cycles and their charges current, correcting or withdrawing charges when late events come."""
     dimensions = ["container", "port", "customer", "tariff_tier"]
-    warehouse = _follow(spark, path, live_tables.update_charges, dimensions, ["shipment"])
-    return live_tables.live_charges(warehouse).drop("container_type")
+    warehouse = _follow(spark, path, "charges", dimensions, ["shipment"])
+    return live_charges(warehouse).drop("container_type")
 
 
 def stream_container_status(spark: SparkSession, path: str) -> DataFrame:
     """Track where each container is and what it is doing."""
     return _follow(
-        spark, path, live_tables.update_container_status, ["container", "port"]
+        spark, path, "container_status", ["container", "port"]
     ).read(schema.CONTAINER_STATUS)
 
 
 def stream_port_daily_activity(spark: SparkSession, path: str) -> DataFrame:
     """Count moves per port and event day, with the surplus of empty containers."""
-    return _follow(spark, path, live_tables.update_port_activity, ["port"]).read(schema.PORT_ACTIVITY)
+    return _follow(spark, path, "port_activity", ["port"]).read(schema.PORT_ACTIVITY)
 
 
 def stream_sequence_alerts(spark: SparkSession, path: str) -> DataFrame:
     """Raise an alert as soon as two events of a booking contradict each other."""
-    return _follow(spark, path, live_tables.raise_sequence_alerts).read(schema.SEQUENCE_ALERTS)
+    return _follow(spark, path, "sequence_alerts").read(schema.SEQUENCE_ALERTS)
 
 
 def stream_feed_monitor(spark: SparkSession, path: str) -> DataFrame:
     """Score each arriving file and flag those with too many rejects."""
-    return _follow(spark, path, live_tables.update_file_scores).read(schema.FILE_SCORES)
+    return _follow(spark, path, "file_scores").read(schema.FILE_SCORES)
 
 
 def _follow(
-    spark: SparkSession, path: str, live_table: LiveTable, dimensions: Sequence[str] = (), reference: Sequence[str] = ()
+    spark: SparkSession, path: str, live_table: str, dimensions: Sequence[str] = (), reference: Sequence[str] = ()
 ) -> Warehouse:
     """Store the static tables that the live table needs, so no batch derives them again, and replay the events."""
     warehouse, layers = scratch_load(spark, path, lookups=dimensions)
     loads = [partial(load_reference_data, warehouse, layers.raw, reference)] if reference else []
     loads += [partial(load_dimensions, warehouse, layers, dimensions)] if dimensions else []
     run_concurrently(spark, loads)
-    replay(EventFeed(warehouse, layers, scratch_folder(spark), [live_table]), layers.raw.events())
+    replay(EventFeed(warehouse, layers, scratch_folder(spark), [LIVE_TABLES[live_table]]), layers.raw.events())
     return warehouse

@@ -57,7 +57,7 @@ def test_ascending_pairs_finds_each_pair_once(spark):
         ["key"],
         "low",
         "high",
-        bits=6,
+        bits="6",
     )
     assert rows_of(paired) == sorted((a, low, high) for a, low in lower for b, high in upper if a == b and low < high)
 

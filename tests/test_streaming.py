@@ -6,11 +6,12 @@ from pyspark.errors import StreamingQueryException
 from boxclock import schema
 from boxclock.cli import main
 from boxclock.layers.catalog import Layers
-from boxclock.sources.raw import LandedTables
+from boxclock.plans.staging import load_events
+from boxclock.sources.raw import LandedTables, RawFolder
 from boxclock.sources.warehouse import Warehouse
-from boxclock.streaming.feed import EventFeed
-from boxclock.streaming.live_tables import live_charges, update_file_scores
-from tests.support import event, rows_of, small_fleet, write_reference_files, write_rows
+from boxclock.streaming.feed import EventFeed, LiveTable
+from boxclock.streaming.live_tables import LIVE_TABLES, live_charges
+from tests.support import event, rows_of, small_fleet, write_reference_files, write_rows, write_tables
 
 
 def deliver(folder, *events):
@@ -73,14 +74,23 @@ def test_a_stop_within_a_batch_and_a_replayed_batch_lose_and_double_nothing(spar
     folder = tmp_path / "feed"
     deliver(folder, event(1, "E1"), event(2, "E1"))
     with pytest.raises(StreamingQueryException, match="storage went away"):
-        feed_of(warehouse, folder, update_file_scores, fail).catch_up()
-    feed = feed_of(warehouse, folder, update_file_scores)
+        feed_of(warehouse, folder, LIVE_TABLES["file_scores"], LiveTable("failing", fail)).catch_up()
+    feed = feed_of(warehouse, folder, LIVE_TABLES["file_scores"])
     assert not feed.warehouse.has_rows(schema.STAGED_EVENTS)
     feed.catch_up()
     feed.process(spark.read.parquet(str(folder)), batch_id=0)
     assert rows_of(feed.warehouse.read(schema.FILE_SCORES), "rows_read", "duplicates") == [(2, 1)]
 
 
+def test_a_stream_takes_over_from_a_batch_load(spark, warehouse, tmp_path):
+    load_events(warehouse, RawFolder(spark, write_tables(tmp_path / "raw", events=[event(1, "E1"), event(2, "E1")])))
+    deliver(tmp_path / "feed", event(3, "E1"), event(4, "E2", "GTOT", "2026-03-01 09:00:00"))
+    feed = feed_of(warehouse, tmp_path / "feed", LIVE_TABLES["file_scores"], LIVE_TABLES["sequence_alerts"])
+    feed.catch_up()
+    assert rows_of(feed.warehouse.read(schema.FILE_SCORES), "rows_read", "duplicates") == [(4, 2)]
+    assert rows_of(feed.warehouse.read(schema.SEQUENCE_ALERTS), "early_event_id", "seconds_apart") == [("E2", 3600)]
+
+
 def test_a_cut_inside_a_delivery_changes_no_verdict(warehouse, tmp_path):
     # The time 'soon' is made up to be rejected.
     folder, earlier = tmp_path / "feed", datetime(2026, 3, 2)
