@@ -21,7 +21,7 @@ def usd_total(amount: str = "charge_usd", where: str = "true") -> Column:
 def rounded_ratio(numerator: str, denominator: str, precision: int, scale: int) -> Column:
     """The quotient of two exact numbers, rounded half away from zero; null if the denominator is 0.
 
-    Decimal division rounds once by itself, and rounding that again can be one step off.
+    A decimal quotient is already rounded, and rounding it again can be one step off.
     Integer division has no such intermediate result.
     """
     steps = f"({2 * 10**scale}BD * abs({numerator}) + abs({denominator})) DIV nullif(2BD * abs({denominator}), 0)"

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from boxclock.functions.dates import time_literal
 from boxclock.layers import dimensions
 from boxclock.layers.catalog import Layers
 from boxclock.layers.reference import stage_reference
@@ -26,6 +27,7 @@ from boxclock.schema import (
     Table,
 )
 from boxclock.session import run_concurrently
+from boxclock.sources.folders import materialize
 from boxclock.sources.raw import RawLayer, snapshots
 from boxclock.sources.warehouse import Transaction, Warehouse
 
@@ -63,7 +65,7 @@ def load_dimensions(
                 return add_missing_days(transaction, layers.staged_after(known_until))
             if name == "container":
                 return merge_containers(
-                    transaction, layers.reference("container"), layers.reference("container_change")
+                    transaction, layers.reference("container_change"), layers.reference("container")
                 )
             return merge_members(transaction, name, layers.reference(name))
 
@@ -74,23 +76,25 @@ def load_dimensions(
 
 def replay_member_snapshots(warehouse: Warehouse, raw: RawLayer, name: str) -> None:
     """Merge a table's snapshots one by one, oldest first, so that the dimension records when each member changed."""
-    all_rows = raw.reference(name)
-    for snapshot in snapshots(all_rows) or [all_rows]:
-        with warehouse.log.step(f"dw.load_dimension:{name}") as step, warehouse.transaction() as transaction:
-            changes = merge_members(transaction, name, stage_reference(snapshot, REFERENCE_TABLES[name]))
-            step.count(0, changes.rows_written)
+    _replay(warehouse, raw, name, lambda transaction, staged: merge_members(transaction, name, staged))
 
 
 def replay_container_changes(warehouse: Warehouse, raw: RawLayer) -> None:
     """Apply the change snapshots one by one, oldest first, as the daily loads would have met them."""
-    table = REFERENCE_TABLES["container_change"]
-    containers = stage_reference(raw.reference("container"), REFERENCE_TABLES["container"])
-    all_changes = raw.reference(table.name)
-    for snapshot in snapshots(all_changes) or [all_changes]:
-        with warehouse.log.step("dw.load_dimension:container") as step, warehouse.transaction() as transaction:
-            changes = merge_containers(transaction, containers, stage_reference(snapshot, table))
-            step.count(changes.versions_opened, changes.inserted)
-        containers = containers.limit(0)
+    containers = materialize(stage_reference(raw.reference("container"), REFERENCE_TABLES["container"]))
+    _replay(warehouse, raw, "container_change", partial(merge_containers, containers=containers))
+
+
+def _replay(warehouse: Warehouse, raw: RawLayer, name: str, merge: Callable[[Transaction, DataFrame], Changes]) -> None:
+    """Stage and merge each snapshot alone, going on from the last one merged. No snapshot counts as an empty one."""
+    rows, watermark = raw.reference(name), f"raw.{name}.merged"
+    if merged_until := warehouse.watermark(watermark):
+        rows = rows.where(F.col("loaded_at") >= time_literal(merged_until))
+    for delivered_at, snapshot in (snapshots(rows) or {None: rows}).items():
+        with warehouse.log.step(f"dw.merge_snapshot:{name}") as step, warehouse.transaction() as transaction:
+            changes = merge(transaction, stage_reference(snapshot, REFERENCE_TABLES[name]))
+            transaction.advance_watermark(watermark, delivered_at)
+            step.count(changes.versions_opened, changes.inserted + changes.overwritten)
 
 
 def add_missing_days(transaction: Transaction, events: DataFrame) -> Changes:
@@ -116,7 +120,7 @@ def merge_members(transaction: Transaction, name: str, staged: DataFrame) -> Cha
     return Changes(written.measures["inserted"], written.measures["overwritten"])
 
 
-def merge_containers(transaction: Transaction, containers: DataFrame, changes: DataFrame) -> Changes:
+def merge_containers(transaction: Transaction, changes: DataFrame, containers: DataFrame) -> Changes:
     """Add first versions for new containers, and apply every change dated after a container's current version.
 
     Closed versions are never touched, so a backdated change is ignored.

@@ -84,7 +84,7 @@ def read_run_log(spark: SparkSession, path: str) -> DataFrame:
     return log.read() if log.last_run_id else RawFolder(spark, path).read(RUN_LOG)
 
 
-def snapshots(reference: DataFrame) -> list[DataFrame]:
-    """The deliveries of a raw reference table, oldest first. Only their times are collected."""
+def snapshots(reference: DataFrame) -> dict[datetime, DataFrame]:
+    """The deliveries of a raw reference table by time, oldest first. Only their times are collected."""
     times = sorted(time for (time,) in reference.select("loaded_at").distinct().collect())
-    return [reference.where(F.col("loaded_at") == time_literal(time)) for time in times]
+    return {time: reference.where(F.col("loaded_at") == time_literal(time)) for time in times}

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from boxclock.layers.catalog import Layers
-from boxclock.layers.staging import judge_deliveries, judge_events
+from boxclock.layers.staging import DUPLICATE_IN_BATCH, judge_deliveries, judge_events
 from boxclock.operators.rows import stack
 from boxclock.plans.staging import store_verdicts
 from boxclock.schema import RAW_EVENTS, REJECTED_EVENTS, STAGED_EVENTS
@@ -96,7 +96,10 @@ class EventFeed:
             transaction.set_mark(_LAST_BATCH, batch_id)
 
     def _judge(self, rows: DataFrame) -> DataFrame:
-        staged, rejected = self.warehouse.read(STAGED_EVENTS), self.warehouse.read(REJECTED_EVENTS)
+        staged = self.warehouse.read(STAGED_EVENTS)
+        # Later copies and rows without an id tell nothing new, and there may be very many of them.
+        informative = f"event_id IS NOT NULL AND reject_reason <> '{DUPLICATE_IN_BATCH}'"
+        rejected = self.warehouse.read(REJECTED_EVENTS).where(informative)
         if self.per_delivery:
             return judge_deliveries(rows, staged=staged, rejected=rejected)
         return judge_events(rows, seen=stack(staged.select("event_id"), rejected.select("event_id")))

@@ -43,9 +43,7 @@ def stream_charge_upsert(spark: SparkSession, path: str) -> DataFrame:
 
 def stream_container_status(spark: SparkSession, path: str) -> DataFrame:
     """Track where each container is and what it is doing."""
-    return _follow(
-        spark, path, "container_status", ["container", "port"]
-    ).read(schema.CONTAINER_STATUS)
+    return _follow(spark, path, "container_status", ["container", "port"]).read(schema.CONTAINER_STATUS)
 
 
 def stream_port_daily_activity(spark: SparkSession, path: str) -> DataFrame:

@@ -2,7 +2,7 @@ from datetime import date
 
 from boxclock.definitions import definition
 from boxclock.layers.catalog import Layers
-from boxclock.plans.dimensions import DIMENSIONS, load_dimensions
+from boxclock.plans.dimensions import DIMENSIONS, load_dimensions, replay_container_changes, replay_member_snapshots
 from boxclock.plans.queries import type1_dimension_upsert
 from boxclock.sources.raw import RawFolder
 from tests.support import assert_matches_sql, rows_of, snapshot, write_tables
@@ -56,6 +56,15 @@ def test_history_grows_only_by_real_changes_after_the_current_version(warehouse,
     assert len({version[3] for version in history}) == len(history) == 3
 
 
+def test_replaying_snapshots_again_changes_nothing(spark, warehouse, awkward):
+    def replay():
+        replay_member_snapshots(warehouse, RawFolder(spark, awkward), "tariff_tier")
+        replay_container_changes(warehouse, RawFolder(spark, awkward))
+        return [warehouse.parts(DIMENSIONS[name]) for name in ("tariff_tier", "container")]
+
+    assert replay() == replay()
+
+
 def test_snapshots_of_all_members_are_merged_in_turn(spark, awkward):
     members = type1_dimension_upsert(spark, awkward)
     assert_matches_sql(members.drop("surrogate_key"), awkward, definition("overwritten_members"))
