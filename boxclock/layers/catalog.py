@@ -14,6 +14,7 @@ from boxclock import schema
 from boxclock.functions.dates import date_key, time_literal
 from boxclock.layers import charges, cycles, dimensions, facts, staging
 from boxclock.layers.reference import stage_reference
+from boxclock.operators.lookups import Salting
 from boxclock.operators.rows import stack
 from boxclock.sources.folders import materialize, materialize_measured
 from boxclock.sources.raw import RawFolder, RawLayer, raw_layer_of
@@ -104,23 +105,34 @@ class Layers:
 
     def resolve(self, events: DataFrame) -> DataFrame:
         """Turn staged events into facts."""
+        salting = self.salting(events)
         if "vessel" in self._lookups:
             events = facts.with_vessel(events, self.reference("voyage"), self.dimension("vessel"))
-        return self._locate(self._with_customer(events)).withColumn("date_key", date_key("event_ts"))
+        return self._locate(self._with_customer(events, salting), salting).withColumn("date_key", date_key("event_ts"))
 
     def trips_of(self, events: DataFrame) -> DataFrame:
         """The trips of staged events. A booking has one customer, so that is looked up per trip, not per event."""
-        return self._with_customer(cycles.build_trips(self._locate(events)))
+        trips = cycles.build_trips(self._locate(events, self.salting(events)))
+        return self._with_customer(trips, self.salting(events, spread_by="container_no"))
 
-    def _locate(self, events: DataFrame) -> DataFrame:
+    def salting(self, events: DataFrame, spread_by: str = "event_id") -> Salting:
+        """How to split the hot keys of staged events. Unless those are stored, raw ones are cheaper to sample."""
+        is_cheap = self._is_stored(schema.STAGED_EVENTS)
+        return Salting(events if is_cheap else self._cleaned_events, spread_by)
+
+    @cached_property
+    def _cleaned_events(self) -> DataFrame:
+        return staging.clean_events(self.raw.events())
+
+    def _locate(self, events: DataFrame, salting: Salting) -> DataFrame:
         if "port" in self._lookups:
             events = facts.with_port(events, self.dimension("port"))
-        return facts.with_container_version(events, self.versions)
+        return facts.with_container_version(events, self.versions, salting)
 
-    def _with_customer(self, rows: DataFrame) -> DataFrame:
+    def _with_customer(self, rows: DataFrame, salting: Salting) -> DataFrame:
         if "customer" not in self._lookups:
             return rows
-        return facts.with_customer(rows, self.reference("shipment"), self.dimension("customer"))
+        return facts.with_customer(rows, self.reference("shipment"), self.dimension("customer"), salting)
 
     @property
     def facts(self) -> DataFrame:

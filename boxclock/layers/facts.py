@@ -9,25 +9,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boxclock.operators.lookups import lookup, lookup_as_of
+from boxclock.operators.lookups import Salting, lookup, lookup_as_of
 from boxclock.schema import UNKNOWN, UNKNOWN_DATE, UNKNOWN_KEY
 
 # A re-sent event replaces its fact only if it differs in one of these.
 CORRECTABLE_COLUMNS = ("event_ts", "event_type", "container_no", "valid_from", "port_code")
 
 
-def with_container_version(events: DataFrame, versions: DataFrame) -> DataFrame:
+def with_container_version(events: DataFrame, versions: DataFrame, salting: Salting) -> DataFrame:
     """Add the type and owner that the container had on the event's day."""
-    entries = _entries(
-        versions, "container_sk", "container_no", "container_type", "owner_type", "valid_from", "valid_to"
-    )
-    found = lookup_as_of(events, entries, "container_no", "to_date(event_ts)").withColumns(
+    state = ("container_no", "container_type", "owner_type")
+    entries = _entries(versions, "container_sk", *state, "valid_from", "valid_to")
+    found = lookup_as_of(events, entries, "container_no", "to_date(event_ts)", salting=salting).withColumns(
         {
             "container_no": F.expr("IF(valid_from IS NULL, NULL, container_no)"),
             "valid_from": F.expr(f"coalesce(valid_from, DATE '{UNKNOWN_DATE}')"),
         }
     )
-    return _or_unknown(found.drop("valid_to"), entries, "container_sk", "container_no", "container_type", "owner_type")
+    return _or_unknown(found.drop("valid_to"), entries, "container_sk", *state)
 
 
 def with_port(events: DataFrame, ports: DataFrame) -> DataFrame:
@@ -37,11 +36,11 @@ def with_port(events: DataFrame, ports: DataFrame) -> DataFrame:
     return _or_unknown(found.drop("reported_port"), entries, "port_sk", "port_code")
 
 
-def with_customer(events: DataFrame, shipments: DataFrame, customers: DataFrame) -> DataFrame:
+def with_customer(events: DataFrame, shipments: DataFrame, customers: DataFrame, salting: Salting) -> DataFrame:
     """Add the listed customer of the event's booking. The two hops are joined first, so events move only once."""
-    listed = _entries(customers, "customer_sk", "customer_id")
-    entries = lookup(shipments.select("booking_ref", "customer_id"), listed, "customer_id", how="inner")
-    return _or_unknown(lookup(events, entries, "booking_ref"), entries, "customer_sk", "customer_id")
+    bookings, listed = shipments.select("booking_ref", "customer_id"), _entries(customers, "customer_sk", "customer_id")
+    entries = lookup(bookings, listed, "customer_id", how="inner", salting=Salting(bookings, "booking_ref"))
+    return _or_unknown(lookup(events, entries, "booking_ref", salting=salting), entries, "customer_sk", "customer_id")
 
 
 def with_vessel(events: DataFrame, voyages: DataFrame, vessels: DataFrame) -> DataFrame:
@@ -51,6 +50,11 @@ def with_vessel(events: DataFrame, voyages: DataFrame, vessels: DataFrame) -> Da
     return _or_unknown(lookup(events, entries, "voyage_no"), entries, "vessel_sk", "vessel_id")
 
 
+def of_known_containers(facts: DataFrame) -> DataFrame:
+    """The facts that can be attributed to a container of the fleet."""
+    return facts.where(f"container_no <> '{UNKNOWN}'")
+
+
 def _entries(dimension: DataFrame, surrogate_key: str, *columns: str) -> DataFrame:
     return dimension.selectExpr(*columns, *([surrogate_key] if surrogate_key in dimension.columns else []))
 

@@ -43,5 +43,6 @@ def cluster_customers(habits: DataFrame, clusters: int = 4, seed: int = 0) -> Da
         return habits.withColumn("cluster_no", F.lit(0))
     vectors = VectorAssembler(inputCols=FEATURES, outputCol="unscaled").transform(habits)
     scaled = StandardScaler(inputCol="unscaled", outputCol="features", withMean=True).fit(vectors).transform(vectors)
-    model = KMeans(k=clusters, seed=seed, tol=0.01, predictionCol="cluster_no").fit(scaled)
+    # The block solver fails if there are fewer distinct customers than clusters.
+    model = KMeans(k=clusters, seed=seed, tol=0.01, solver="row", predictionCol="cluster_no").fit(scaled)
     return model.transform(scaled).select(*habits.columns, "cluster_no")

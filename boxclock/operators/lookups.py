@@ -3,17 +3,31 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from boxclock.session import shuffle_partitions
+
 # Session setting: entries that are computed from at most this many stored bytes are always broadcast.
 SMALL_INPUT_BYTES = "spark.boxclock.smallInputBytes"
 
 _DEFAULT_SMALL_INPUT_BYTES = 1 << 20
 
-MAX_HOT_KEYS = 10_000
-MIN_HOT_ROWS = 50
+_SAMPLE_SHARE = 0.02
+_HOT_SHARE = 0.01
+_MAX_SALTS = 4096
+
+_MIN_HOT_ROWS = 50
+_MAX_HOT_KEYS = 10_000
+
+
+class Salting(NamedTuple):
+    """How to split hot keys: cheaply read rows with the same mix of keys, and a column that varies within a key."""
+
+    sample_from: DataFrame
+    spread_by: str
 
 
 def lookup(
@@ -24,51 +38,55 @@ def lookup(
     where: str = "true",
     how: str = "left",
     nulls_match: bool = False,
+    salting: Salting | None = None,
 ) -> DataFrame:
-    """Join ``rows`` to ``entries`` on the key ``on``, in a shape that lets Spark split a hot key.
-
-    Entries are broadcast if their size is known to be small; otherwise both sides are shuffled. Adaptive
-    execution then splits oversized partitions, but only if both sides come straight from a shuffle
-    and no later operator reuses the join's partitioning. Entries that were just grouped by the key,
-    or rows that are grouped by it next, would prevent that. Joining on a copy of the key's first
-    column, which must be text, keeps the join's partitioning apart from that of its neighbours.
+    """Join ``rows`` to ``entries`` on the key ``on``, whose first column is text, and the SQL condition ``where``.
 
-    ``where`` is a further SQL condition over the columns of both sides.
+    Entries that are known to be small are broadcast. Otherwise, with ``salting``, the keys that a
+    sample shows to be hot are salted, and any other skew is left to adaptive execution. That splits
+    a partition only if both sides come straight from a shuffle and no later operator reuses the
+    join's partitioning. Joining on a copy of the key ensures both, even if the entries were just
+    grouped by the key or the rows are grouped by it next.
     """
-    first, *others = key = [on] if isinstance(on, str) else list(on)
-    entry_key = {name: f"entry_{name}" for name in key}
+    first, *others = [on] if isinstance(on, str) else on
+    is_small = _input_is_small(entries)
+    if salting and not is_small:
+        rows, entries = _salt_hot_keys(rows, entries, first, salting)
+        others.append("salt")
+    entry_key = {name: f"entry_{name}" for name in (first, *others)}
     equals = "<=>" if nulls_match else "="
     conditions = [
         f"concat({first}, '') {equals} concat({entry_key[first]}, '')",
         *(f"{name} {equals} {entry_key[name]}" for name in others),
         f"({where})",
     ]
-    joined = rows.join(broadcast_if_small(entries.withColumnsRenamed(entry_key)), F.expr(" AND ".join(conditions)), how)
-    return joined.drop(*entry_key.values())
+    entries = entries.withColumnsRenamed(entry_key)
+    joined = rows.join(F.broadcast(entries) if is_small else entries, F.expr(" AND ".join(conditions)), how)
+    return joined.drop("salt", *entry_key.values())
 
 
-def broadcast_if_small(entries: DataFrame) -> DataFrame:
-    """Broadcast entries whose input files are small together; leave the choice to Spark otherwise.
+def lookup_as_of(
+    rows: DataFrame, versions: DataFrame, on: str, day: str, *, how: str = "left", salting: Salting | None = None
+) -> DataFrame:
+    """Join each row to the version of its key with ``valid_from <= day < valid_to``; a null end is endless.
 
-    Spark estimates a join as the product of its inputs. Two small tables joined on a key would
-    thus look huge, and the large side would be shuffled before Spark learns better.
+    A row is compared only with the versions of its own key, of which there is at most one per day.
     """
-    limit = int(entries.sparkSession.conf.get(SMALL_INPUT_BYTES, str(_DEFAULT_SMALL_INPUT_BYTES)))
-    inputs = entries._jdf.queryExecution().analyzed().collectLeaves()
-    input_bytes = sum(int(str(inputs.apply(index).stats().sizeInBytes())) for index in range(inputs.size()))
-    return F.broadcast(entries) if input_bytes <= limit else entries
+    in_force = f"valid_from <= {day} AND (valid_to IS NULL OR {day} < valid_to)"
+    return lookup(rows, versions, on, where=in_force, how=how, salting=salting)
 
 
 def lookup_counted(rows: DataFrame, entries: DataFrame, key: Sequence[str], count: str, spread_by: str) -> DataFrame:
     """A left `lookup` of entries that have counted, in the column ``count``, the rows with their key.
 
-    The hot keys are then known exactly. Their entries, at most `MAX_HOT_KEYS`, are broadcast, and
+    The hot keys are then known without a sample. A limited number of their entries is broadcast, and
     their rows, like those without a key, travel by ``spread_by`` instead. The other entries should
     be few compared with the rows: they are hashed per partition, so the rows need no sort.
     """
     first, *others = key
     packed = entries.selectExpr(*key, f"struct(* EXCEPT ({', '.join(key)})) AS entry")
-    hot = packed.where(f"entry.{count} >= {MIN_HOT_ROWS}").orderBy(F.desc(f"entry.{count}"), *key).limit(MAX_HOT_KEYS)
+    size = F.col(f"entry.{count}")
+    hot = packed.where(size >= _MIN_HOT_ROWS).orderBy(size.desc(), *key).limit(_MAX_HOT_KEYS)
     routed = rows.join(F.broadcast(hot.withColumnRenamed("entry", "hot_entry")), list(key), "left").selectExpr(
         "*", f"IF(hot_entry IS NULL AND {first} IS NOT NULL, {first}, string({spread_by})) AS route"
     )
@@ -77,14 +95,6 @@ def lookup_counted(rows: DataFrame, entries: DataFrame, key: Sequence[str], coun
     return found.withColumn("entry", F.coalesce("hot_entry", "entry")).select(*rows.columns, "entry.*")
 
 
-def lookup_as_of(rows: DataFrame, versions: DataFrame, on: str, day: str, how: str = "left") -> DataFrame:
-    """Join each row to the version of its key with ``valid_from <= day < valid_to``; a null end is endless.
-
-    A row is compared only with the versions of its own key, of which there is at most one per day.
-    """
-    return lookup(rows, versions, on, where=f"valid_from <= {day} AND (valid_to IS NULL OR {day} < valid_to)", how=how)
-
-
 def with_keys_in(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in ``other``, null being a value."""
     return lookup(rows, other.select(*key).distinct(), key, how="left_semi", nulls_match=True)
@@ -93,3 +103,25 @@ def with_keys_in(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataF
 def without_keys_in(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur in ``other``, null being a value."""
     return lookup(rows, other.select(*key).distinct(), key, how="left_anti", nulls_match=True)
+
+
+def _input_is_small(entries: DataFrame) -> bool:
+    """Whether all that the entries are computed from is small.
+
+    Spark's own estimate of a join is the product of its inputs. Two small tables joined on a key
+    would thus look huge, and the large side would be shuffled before Spark learns better.
+    """
+    limit = int(entries.sparkSession.conf.get(SMALL_INPUT_BYTES, str(_DEFAULT_SMALL_INPUT_BYTES)))
+    inputs = entries._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(inputs.apply(index).stats().sizeInBytes())) for index in range(inputs.size())) <= limit
+
+
+def _salt_hot_keys(rows: DataFrame, entries: DataFrame, key: str, salting: Salting) -> tuple[DataFrame, DataFrame]:
+    """Add ``salt``: rows of a hot or null key get one of many values, and its entries are repeated for each of them."""
+    candidates = salting.sample_from.select(key).sample(_SAMPLE_SHARE, seed=0).freqItems([key], _HOT_SHARE).first()[0]
+    many = min(4 * shuffle_partitions(rows.sparkSession), _MAX_SALTS)
+    salts = F.when(F.isnull(key) | F.col(key).isin(candidates), many).otherwise(1)
+    return (
+        rows.withColumn("salt", F.pmod(F.hash(salting.spread_by), salts)),
+        entries.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1))),
+    )

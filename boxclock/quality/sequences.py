@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from boxclock.functions.dates import boundaries_between, second_index
 from boxclock.layers.cycles import OUT_BEFORE_DISCHARGE, RETURN_BEFORE_OUT, RETURN_WITHOUT_OUT
-from boxclock.operators.lookups import lookup
+from boxclock.operators.lookups import Salting, lookup
 from boxclock.operators.pairs import ascending_pairs
 from boxclock.operators.rows import stack
 from boxclock.schema import UNKNOWN
@@ -61,8 +61,12 @@ def count_impossible(moves: DataFrame) -> DataFrame:
         RETURN_WITHOUT_OUT: "event_type = 'GTIN' AND (lacks_gate_out OR booking_ref IS NULL)",
     }
     counts = ", ".join(f"'{problem}', count_if({condition})" for problem, condition in problems.items())
+    salting = Salting(moves, "event_id")
+    suspects = lookup(moves, broken, BOOKING, salting=salting).where(
+        "lacks_gate_out IS NOT NULL OR booking_ref IS NULL"
+    )
     return (
-        lookup(lookup(moves, broken, BOOKING), _early_gate_outs_by_version(moves), _BOOKING_VERSION)
+        lookup(suspects, _early_gate_outs_by_version(moves), _BOOKING_VERSION)
         .selectExpr(f"map({counts}) AS counts")
         .selectExpr("explode(counts) AS (problem, events)")
     )

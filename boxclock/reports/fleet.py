@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from boxclock.functions.dates import boundaries_between, year_month
 from boxclock.functions.numbers import rounded_ratio
 from boxclock.operators.levels import daily_levels
-from boxclock.operators.lookups import lookup_as_of
+from boxclock.operators.lookups import Salting, lookup_as_of
 from boxclock.operators.ordering import number_rows, with_next_row
 from boxclock.operators.rows import group_with_total, stack
-from boxclock.schema import UNKNOWN
 from boxclock.sources.folders import materialize
 
 _MINUTES_PER_DAY = 1440
@@ -20,16 +19,11 @@ _MINUTES_PER_DAY = 1440
 _SKETCH_BITS = 13
 
 
-def of_known_containers(facts: DataFrame) -> DataFrame:
-    """The facts that can be attributed to a container of the fleet."""
-    return facts.where(F.col("container_no") != UNKNOWN)
-
-
-def event_history(events: DataFrame, versions: DataFrame) -> DataFrame:
+def event_history(events: DataFrame, versions: DataFrame, salting: Salting) -> DataFrame:
     """The numbered moves of every container that has changed type or owner, each with the version valid at the time."""
     changed = versions.where("version_no > 1 OR NOT is_current")
     details = ("event_type", "event_ts", "container_type", "owner_type", "valid_from", "valid_to")
-    moves = lookup_as_of(events, changed, "container_no", "to_date(event_ts)", how="inner")
+    moves = lookup_as_of(events, changed, "container_no", "to_date(event_ts)", how="inner", salting=salting)
     stored = materialize(moves.select("event_id", "container_no", *details))
     numbered = number_rows(stored, "container_no", ["event_ts", "event_id"], "event_no")
     return numbered.select("event_id", "container_no", "event_no", *details)

@@ -11,6 +11,7 @@ from boxclock.layers import marts
 from boxclock.layers.catalog import open_layers
 from boxclock.layers.charges import price_cycles
 from boxclock.layers.cycles import judge_cycles, number_cycles
+from boxclock.layers.facts import of_known_containers
 from boxclock.layers.reference import stage_reference
 from boxclock.operators.rows import stack
 from boxclock.reports import billing, customers, exposure, fleet, loads, stays
@@ -236,13 +237,13 @@ def return_time_curve(spark: SparkSession, path: str) -> DataFrame:
 def container_event_history(spark: SparkSession, path: str) -> DataFrame:
     """The moves of every container whose type or owner changed, each with the version valid at the time."""
     layers = open_layers(spark, path)
-    return fleet.event_history(layers.staged_events, layers.versions)
+    return fleet.event_history(layers.staged_events, layers.versions, layers.salting(layers.staged_events))
 
 
 def container_idle_time(spark: SparkSession, path: str) -> DataFrame:
     """How long empty containers sit between gate-in and their next load."""
     layers = open_layers(spark, path, "port")
-    moves = fleet.of_known_containers(layers.facts).select(
+    moves = of_known_containers(layers.facts).select(
         "container_no", "event_ts", "event_id", "event_type", "port_code"
     )
     return fleet.idle_time(layers.rereadable(moves))
@@ -261,4 +262,4 @@ def voyage_reconciliation(spark: SparkSession, path: str) -> DataFrame:
 
 def approx_active_containers(spark: SparkSession, path: str) -> DataFrame:
     """Estimated distinct containers and bookings by port and month, with totals."""
-    return fleet.approx_activity(fleet.of_known_containers(open_layers(spark, path, "port").facts))
+    return fleet.approx_activity(of_known_containers(open_layers(spark, path, "port").facts))

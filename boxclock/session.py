@@ -17,6 +17,8 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Above 2,000 partitions Spark otherwise reports only average block sizes, which hides skew from it.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Accepted and rejected events are written in one pass, which then needs no sort.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
     # One load compiles several hundred stages, and the next load needs the same ones.

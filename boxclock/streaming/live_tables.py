@@ -15,14 +15,13 @@ from boxclock.functions.container_numbers import is_valid_number
 from boxclock.functions.dates import date_literal, file_day, time_literal
 from boxclock.layers.charges import price_cycles, with_price
 from boxclock.layers.cycles import judge_cycles, merge_trips, quarantined
-from boxclock.layers.facts import with_port
+from boxclock.layers.facts import of_known_containers, with_port
 from boxclock.layers.staging import DUPLICATE_IN_BATCH
 from boxclock.operators.lookups import with_keys_in, without_keys_in
 from boxclock.operators.rows import stack
 from boxclock.plans.facts import merge_facts
 from boxclock.quality.checks import MAX_REJECT_PERCENT
 from boxclock.quality.sequences import BOOKING, contradicting_events, new_contradictions
-from boxclock.reports.fleet import of_known_containers
 from boxclock.schema import (
     CLOSED_CHARGES,
     CONTAINER_STATUS,

@@ -8,6 +8,8 @@ import pytest
 
 from boxclock.definitions import definition
 from boxclock.models import queries as models
+from boxclock.models.clusters import FEATURES, cluster_customers
+from boxclock.operators.rows import constant_rows
 from boxclock.reports import queries as reports
 from boxclock.reports.loads import KEY_FIELDS
 from tests.support import event, rows_of, run_sql, small_fleet, write_tables
@@ -139,6 +141,14 @@ def test_clusters_are_tighter_than_quartiles_of_detention(spark, large):
     assert spread(clustered.cluster_no) <= 0.85 * spread(4 * np.arange(len(habits)) // len(habits))
 
 
+@pytest.mark.parametrize("days", [[3], [3, 3], [3, 9], [3, 3, 3, 3, 9]])
+def test_fewer_distinct_customers_than_clusters_each_get_their_own(spark, days):
+    habits = constant_rows(spark, dict.fromkeys(FEATURES, "double"), [(4, value, 0.5) for value in days])
+    clusters = [number for (number,) in rows_of(cluster_customers(habits), "cluster_no")]
+    assert len(clusters) == len(days)
+    assert len(set(clusters)) == len(set(days))
+
+
 @pytest.mark.parametrize("scale, share_of_error", [("sf0.01", 1.0), ("sf0.1", 0.9)])
 def test_the_forecast_beats_the_recent_mean(spark, data_dir, scale, share_of_error):
     folder = str(data_dir / scale)

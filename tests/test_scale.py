@@ -1,18 +1,21 @@
 """The shape of the plans when nothing is small enough to broadcast and one key holds a third of the rows."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
 from boxclock.definitions import definition
 from boxclock.layers.catalog import Layers
+from boxclock.layers.facts import with_container_version, with_customer
 from boxclock.layers.staging import judge_deliveries, judge_events, stage_events
-from boxclock.operators.lookups import SMALL_INPUT_BYTES
+from boxclock.operators.lookups import SMALL_INPUT_BYTES, Salting
 from boxclock.operators.ordering import MIN_SLICE_ROWS
 from boxclock.reports import queries as reports
 from boxclock.schema import REJECTED_EVENTS, STAGED_EVENTS
 from boxclock.sources.folders import materialize
 from boxclock.sources.raw import RawFolder
-from tests.support import assert_matches_sql, settings
+from tests.support import assert_matches_sql, rows_of, settings, sorted_rows
 
 AS_IF_LARGE = {
     SMALL_INPUT_BYTES: 0,
@@ -54,11 +57,29 @@ def test_an_event_id_sent_endlessly_is_not_gathered(spark, raw, warehouse, hot_i
             assert max(rows for _, rows, _ in per_task) < 1.2 * events.count() / 8
 
 
-def test_every_lookup_of_the_fact_splits_its_hot_key(spark, raw):
+@pytest.mark.parametrize(
+    "hot", [{"container_no": "'XXXU0000002'"}, {"booking_ref": "NULL"}, {"booking_ref": "'BK4000000081'"}]
+)
+def test_salting_spreads_a_hot_key_without_adaptive_execution(spark, raw, hot):
     layers = Layers(raw)
-    events = with_hot(
-        layers.staged_events, container_no="'XXXU0000002'", booking_ref="NULL", voyage_no="'V1'", port_code="'P1'"
-    )
+    events = with_hot(layers.staged_events, **hot)
+
+    def resolve():
+        if "container_no" in hot:
+            return with_container_version(events, layers.versions, Salting(events, "event_id"))
+        return with_customer(
+            events, layers.reference("shipment"), layers.dimension("customer"), Salting(events, "event_id")
+        )
+
+    with settings(spark, AS_IF_LARGE | {"spark.sql.adaptive.enabled": False}):
+        placed = resolve().withColumn("task", F.spark_partition_id()).collect()
+    assert max(Counter(row.task for row in placed).values()) < 0.1 * len(placed)
+    assert sorted_rows(row[:-1] for row in placed) == rows_of(resolve())
+
+
+def test_every_lookup_lets_adaptive_execution_split_what_the_sample_missed(spark, raw):
+    layers = Layers(raw)
+    events = with_hot(layers.staged_events, container_no="'C1'", booking_ref="'B1'", voyage_no="'V1'", port_code="'P1'")
     with settings(spark, AS_IF_LARGE):
         plan = final_plan(layers.resolve(events))
     lookups = [line for line in plan.splitlines() if "LeftOuter" in line]
@@ -74,7 +95,7 @@ def test_events_are_not_shuffled_to_meet_small_tables(spark, raw):
 
 def test_grouping_by_container_does_not_stop_the_split(spark, raw):
     layers = Layers(raw, lookups=[])
-    events = with_hot(layers.staged_events, container_no="'XXXU0000002'")
+    events = with_hot(layers.staged_events, container_no="'C1'")
     with settings(spark, AS_IF_LARGE):
         assert "skew=true" in final_plan(layers.trips_of(events))
 
@@ -93,6 +114,6 @@ def test_a_report_reads_only_the_columns_it_needs(spark, raw):
         (reports.container_idle_time, "container_idle_time"),
     ],
 )
-def test_slicing_the_pool_container_changes_no_result(spark, raw, query, name):
-    with settings(spark, {MIN_SLICE_ROWS: 50}):
+def test_slicing_and_salting_the_pool_container_changes_no_result(spark, raw, query, name):
+    with settings(spark, {MIN_SLICE_ROWS: 50, SMALL_INPUT_BYTES: 0}):
         assert_matches_sql(query(spark, raw.path), raw.path, definition(name))
