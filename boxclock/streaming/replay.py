@@ -7,7 +7,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from boxclock.session import shuffle_partitions
 from boxclock.sources.folders import Folder
 from boxclock.streaming.feed import EventFeed
 
@@ -20,9 +19,8 @@ def replay(feed: EventFeed, events: DataFrame, order: Sequence[str] = ("raw_id",
     spark = events.sparkSession
     # Spark ignores folders that start with an underscore, so the stream sees a file only once it is moved.
     waiting, target = Folder(spark, f"{feed.folder}/_replay"), Folder(spark, feed.folder)
-    events.repartitionByRange(
-        batches * math.ceil(shuffle_partitions(spark) / batches), *order
-    ).write.parquet(waiting.path)
+    ranges_per_batch = math.ceil(max(events.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism) / batches)
+    events.repartitionByRange(batches * ranges_per_batch, *order).write.parquet(waiting.path)
     files = sorted(waiting.names(), key=_partition_number)
     per_batch = math.ceil(len(files) / batches)
     for start in range(0, len(files), per_batch):
