@@ -1,6 +1,6 @@
 """Plain DuckDB SQL that states what each layer and report must contain.
 
-Every ``sql`` folder holds one SELECT per file, which may read other files by name. They favour
+Every ``sql`` folder holds one SELECT per file, which may name other files after FROM or JOIN. They favour
 being obviously right over being fast, and the tests compare the Spark jobs with them. No job runs them.
 """
 

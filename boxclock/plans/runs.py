@@ -19,7 +19,7 @@ from boxclock.plans.staging import load_events, load_reference_data
 from boxclock.reports.loads import step_summary
 from boxclock.session import run_concurrently
 from boxclock.sources.csv_files import list_event_files
-from boxclock.sources.raw import LandedTables, RawLayer, raw_layer_of
+from boxclock.sources.raw import ATTACHED_FOLDER, LandedTables, RawLayer, raw_layer_of
 from boxclock.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -107,7 +107,8 @@ def prepare_event_fact(warehouse: Warehouse, layers: Layers) -> None:
 def reset(warehouse: Warehouse) -> None:
     """Empty every layer and forget what was loaded, so that the next run starts afresh.
 
-    The unknown members, the calendar, the run log and the check history stay. No file is deleted.
+    The unknown members, the calendar, the run log, the check history and an attached raw folder
+    stay. No file is deleted.
     """
     with warehouse.log.step("etl.reset"), warehouse.transaction() as transaction:
 
@@ -115,6 +116,8 @@ def reset(warehouse: Warehouse) -> None:
             transaction.replace(table, warehouse.read(table).where(f"{surrogate_key(table)} = {schema.UNKNOWN_KEY}"))
 
         transaction.clear_all()
+        if source := warehouse.mark(ATTACHED_FOLDER):
+            transaction.set_mark(ATTACHED_FOLDER, source)
         for table in filter(warehouse.has, (schema.DIM_DATE, schema.CHECK_RESULTS)):
             transaction.keep(table)
         emptied = (table for table in DIMENSIONS.values() if table is not schema.DIM_DATE and warehouse.has(table))

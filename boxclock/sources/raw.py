@@ -14,7 +14,7 @@ from boxclock.schema import LANDED_EVENTS, RAW_EVENTS, REFERENCE_TABLES, RUN_LOG
 from boxclock.sources.folders import Folder
 from boxclock.sources.warehouse import Warehouse
 
-_ATTACHED_FOLDER = "raw.folder"
+ATTACHED_FOLDER = "raw.folder"
 
 
 class RawLayer(Protocol):
@@ -69,12 +69,12 @@ class LandedTables:
 def attach_raw_folder(warehouse: Warehouse, path: str) -> None:
     """Make a folder of raw tables the warehouse's raw layer, without copying it."""
     with warehouse.transaction() as transaction:
-        transaction.set_mark(_ATTACHED_FOLDER, Folder(warehouse.spark, path).qualified_path)
+        transaction.set_mark(ATTACHED_FOLDER, Folder(warehouse.spark, path).qualified_path)
 
 
 def raw_layer_of(warehouse: Warehouse) -> RawLayer:
     """The attached folder if there is one, otherwise what file intake has landed."""
-    attached = warehouse.mark(_ATTACHED_FOLDER)
+    attached = warehouse.mark(ATTACHED_FOLDER)
     return RawFolder(warehouse.spark, attached) if attached else LandedTables(warehouse)
 
 

@@ -132,7 +132,9 @@ def awkward_tables(seed, bookings=260):
         ),
         "tariff_tier": snapshots(
             lambda: [
-                *chance.sample(_TIERS, 11), ("DETENTION", "45HC", "2", pick((None, "9")), pick(("3", "3.0", "4")))
-            ], 0
+                *chance.sample(_TIERS, 11),
+                ("DETENTION", "45HC", "2", pick((None, "9")), pick(("3", "3.0", "4"))),
+            ],
+            junk_rate=0,
         ),
     }

@@ -175,9 +175,8 @@ def test_models_learn_nothing_from_the_period_they_predict(spark, tmp_path):
     folder = write_tables(tmp_path, events=[event(n, f"E{n}", *move) for n, move in enumerate(moves)], **small_fleet())
     assert rows_of(models.late_return_prediction(spark, folder), "is_late", "late_probability") == [(True, 0.5)]
     assert rows_of(models.terminal_stay_prediction(spark, folder), "charge_days", "predicted_days") == [(19, 1.0)]
-    assert rows_of(
-        models.empty_return_forecast(spark, folder), "actual_returns", "forecast_returns"
-    ) == [(0, 0)] * 13 + [(1, 0)]
+    forecast = models.empty_return_forecast(spark, folder)
+    assert rows_of(forecast, "actual_returns", "forecast_returns") == [(0, 0)] * 13 + [(1, 0)]
     assert models.customer_behaviour_clusters(spark, folder).isEmpty()
 
 

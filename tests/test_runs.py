@@ -10,7 +10,7 @@ from boxclock.cli import main
 from boxclock.layers.catalog import Layers
 from boxclock.plans.facts import apply_corrections
 from boxclock.plans.marts import register_views
-from boxclock.sources.raw import LandedTables
+from boxclock.sources.raw import LandedTables, attach_raw_folder, raw_layer_of
 from boxclock.sources.warehouse import Warehouse
 from tests.support import event, rows_of, small_fleet, write_csv, write_reference_files
 
@@ -69,9 +69,8 @@ def test_one_lost_fact_stops_the_run_before_pricing(loaded):
     assert main(["transform", loaded.root]) == 1
     stopped = reopen(loaded)
     assert charges(stopped) == FIRST_CHARGES
-    assert rows_of(
-        stopped.read(schema.CHECK_RESULTS).where("severity = 'error' AND status = 'fail'"), "check_no"
-    ) == [(2,)]
+    failed_errors = stopped.read(schema.CHECK_RESULTS).where("severity = 'error' AND status = 'fail'")
+    assert rows_of(failed_errors, "check_no") == [(2,)]
     assert rows_of(stopped.read(schema.QUARANTINE), "issue") == [("no DISC event",)]
     assert rows_of(stopped.log.read().where("status = 'failed'"), "step_name") == [
         ("dq.run_checks",), ("etl.run_transform",)
@@ -110,6 +109,23 @@ def test_a_reset_keeps_only_unknown_members_calendar_and_check_history(loaded):
     assert rows_of(emptied.read(schema.OVERWRITING_DIMENSIONS["port"]), "port_sk") == [(-1,)]
 
 
+def test_a_reset_does_not_forget_where_the_raw_tables_are(warehouse, awkward):
+    attach_raw_folder(warehouse, awkward)
+    assert main(["reset", warehouse.root]) == 0
+    assert raw_layer_of(reopen(warehouse)).path.endswith(awkward)
+
+
+def test_pricing_before_a_clock_starts_fails_the_checks_unless_the_gate_is_off(loaded):
+    assert main(["price", loaded.root, "--as-of", "2026-03-05"]) == 0
+    assert main(["check", loaded.root]) == 1
+    assert main(["check", loaded.root, "--no-gate"]) == 0
+
+
+def test_a_backfill_says_what_it_loaded_and_missed(first_night, loaded, capsys):
+    assert main(["backfill", loaded.root, *first_night.inputs[:2], "--first-day", "2026-03-12"]) == 0
+    assert "1 file(s) loaded, 7 day(s) without a file" in capsys.readouterr().out
+
+
 def test_reports_can_be_written_out(spark, first_night, tmp_path):
     assert main(["report", "run_log_summary", first_night.warehouse.root, "--output", str(tmp_path / "out")]) == 0
     assert ("raw.load_reference_file", 8) in rows_of(spark.read.parquet(str(tmp_path / "out")), "step", "runs")
