@@ -6,7 +6,7 @@ of a valid cycle. A *charge* is a clock whose container type has a tariff.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boxclock.operators.lookups import lookup
@@ -45,7 +45,7 @@ def price_bands(tiers: DataFrame) -> DataFrame:
         inline(array(struct(0 AS first_day, 0 AS change),
                      struct(greatest(from_day, 1) AS first_day, rate AS change),
                      struct(to_day + 1 AS first_day, -rate AS change)))"""
-    by_day = Window.partitionBy(*TARIFF_KEY).orderBy("first_day")
+    by_day = f"(PARTITION BY {', '.join(TARIFF_KEY)} ORDER BY first_day)"
     return (
         tiers.selectExpr("*", "IF(to_day < from_day, 0, rate_usd) AS rate")
         .selectExpr(*TARIFF_KEY, rate_changes)
@@ -53,13 +53,14 @@ def price_bands(tiers: DataFrame) -> DataFrame:
         .repartition(*TARIFF_KEY)
         .groupBy(*TARIFF_KEY, "first_day")
         .agg(F.expr("CAST(sum(change) AS decimal(14,2)) AS change"))
-        .select(
+        .selectExpr(
             *TARIFF_KEY,
             "first_day",
-            (F.lead("first_day").over(by_day) - 1).alias("last_day"),
-            F.sum("change").over(by_day).cast("decimal(14,2)").alias("daily_usd"),
-            F.sum(F.expr("change * first_day")).over(by_day).cast("decimal(25,2)").alias("weighted_changes"),
+            f"lead(first_day) OVER {by_day} - 1 AS last_day",
+            f"CAST(sum(change) OVER {by_day} AS decimal(14,2)) AS daily_usd",
+            f"CAST(sum(change * first_day) OVER {by_day} AS decimal(25,2)) AS weighted_changes",
         )
+        # Each earlier change of rate has applied from its own day up to this band.
         .selectExpr("* EXCEPT (weighted_changes)", "daily_usd * first_day - weighted_changes AS earlier_usd")
     )
 

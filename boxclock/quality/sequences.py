@@ -17,6 +17,7 @@ from boxclock.operators.lookups import Salting, lookup
 from boxclock.operators.pairs import ascending_pairs
 from boxclock.operators.rows import stack
 from boxclock.schema import UNKNOWN
+from boxclock.sources.folders import materialize
 
 BOOKING = ("container_no", "booking_ref")
 _BOOKING_VERSION = (*BOOKING, "valid_from")
@@ -61,12 +62,10 @@ def count_impossible(moves: DataFrame) -> DataFrame:
         RETURN_WITHOUT_OUT: "event_type = 'GTIN' AND (lacks_gate_out OR booking_ref IS NULL)",
     }
     counts = ", ".join(f"'{problem}', count_if({condition})" for problem, condition in problems.items())
-    salting = Salting(moves, "event_id")
-    suspects = lookup(moves, broken, BOOKING, salting=salting).where(
-        "lacks_gate_out IS NOT NULL OR booking_ref IS NULL"
-    )
+    marked = lookup(moves, broken, BOOKING, salting=Salting(moves, "event_id"))
+    suspects = materialize(marked.where("lacks_gate_out IS NOT NULL OR booking_ref IS NULL"))
     return (
-        lookup(suspects, _early_gate_outs_by_version(moves), _BOOKING_VERSION)
+        lookup(suspects, _early_gate_outs_by_version(suspects), _BOOKING_VERSION, salting=Salting(suspects, "event_id"))
         .selectExpr(f"map({counts}) AS counts")
         .selectExpr("explode(counts) AS (problem, events)")
     )
