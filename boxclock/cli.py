@@ -6,7 +6,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,6 +37,8 @@ REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     if function.__module__ == module.__name__ and "path" in inspect.signature(function).parameters
 }
 
+_PARSERS = {"date": date.fromisoformat, "datetime": datetime.fromisoformat, "int": int, "str": str}
+
 
 def _layers(warehouse: Warehouse) -> Layers:
     return Layers(raw_layer_of(warehouse), warehouse)
@@ -102,13 +104,30 @@ def _stream(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 
 def _report(spark: SparkSession, options: argparse.Namespace) -> None:
-    rows = REPORTS[options.name](spark, options.path)
+    report = REPORTS[options.name]
+    rows = report(spark, options.path, **dict(_parameter(report, setting) for setting in options.set))
     if options.output:
         rows.write.parquet(options.output)
     else:
         rows.show(options.rows, truncate=False)
 
 
+def _parameter(report: Callable[..., DataFrame], setting: str) -> tuple[str, object]:
+    name, _, text = setting.partition("=")
+    if name not in (parameters := _own_parameters(report)):
+        raise SystemExit(f"{report.__name__} has no parameter {name!r}")
+    return name, _PARSERS[parameters[name].annotation.removesuffix(" | None")](text)
+
+
+def _own_parameters(report: Callable[..., DataFrame]) -> dict[str, inspect.Parameter]:
+    return dict(list(inspect.signature(report).parameters.items())[2:])
+
+
+def _describe(name: str) -> str:
+    defaults = "".join(f" [{key}={parameter.default}]" for key, parameter in _own_parameters(REPORTS[name]).items())
+    return f"{name}{defaults}\n    {REPORTS[name].__doc__}"
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="boxclock", description="A demurrage and detention warehouse on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -146,10 +165,11 @@ def _parser() -> argparse.ArgumentParser:
         "report",
         help="Run a report, audit, model or drill.",
         formatter_class=argparse.RawDescriptionHelpFormatter,
-        epilog="\n".join(f"{name}\n    {function.__doc__}" for name, function in sorted(REPORTS.items())),
+        epilog="\n".join(map(_describe, sorted(REPORTS))),
     )
     report.add_argument("name", choices=sorted(REPORTS), metavar="name")
     report.add_argument("path", help="a warehouse, or a folder of raw Parquet tables")
+    report.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter listed below")
     report.add_argument("--output", help="write all rows as Parquet to this new folder")
     report.add_argument("--rows", type=int, default=50, help="rows to print when there is no --output")
     return parser

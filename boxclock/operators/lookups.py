@@ -15,6 +15,7 @@ SMALL_INPUT_BYTES = "spark.boxclock.smallInputBytes"
 
 _DEFAULT_SMALL_INPUT_BYTES = 1 << 20
 
+_SALT = "lookup_salt"
 _SAMPLE_SHARE = 0.02
 _HOT_SHARE = 0.01
 _MAX_SALTS = 4096
@@ -52,7 +53,7 @@ def lookup(
     is_small = _input_is_small(entries)
     if salting and not is_small:
         rows, entries = _salt_hot_keys(rows, entries, first, salting)
-        others.append("salt")
+        others.append(_SALT)
     entry_key = {name: f"entry_{name}" for name in (first, *others)}
     equals = "<=>" if nulls_match else "="
     conditions = [
@@ -62,7 +63,7 @@ def lookup(
     ]
     entries = entries.withColumnsRenamed(entry_key)
     joined = rows.join(F.broadcast(entries) if is_small else entries, F.expr(" AND ".join(conditions)), how)
-    return joined.drop("salt", *entry_key.values())
+    return joined.drop(_SALT, *entry_key.values())
 
 
 def lookup_as_of(
@@ -83,6 +84,8 @@ def lookup_counted(rows: DataFrame, entries: DataFrame, key: Sequence[str], coun
     their rows, like those without a key, travel by ``spread_by`` instead. The other entries should
     be few compared with the rows: they are hashed per partition, so the rows need no sort.
     """
+    if _input_is_small(entries):
+        return lookup(rows, entries, key)
     first, *others = key
     packed = entries.selectExpr(*key, f"struct(* EXCEPT ({', '.join(key)})) AS entry")
     size = F.col(f"entry.{count}")
@@ -117,11 +120,11 @@ def _input_is_small(entries: DataFrame) -> bool:
 
 
 def _salt_hot_keys(rows: DataFrame, entries: DataFrame, key: str, salting: Salting) -> tuple[DataFrame, DataFrame]:
-    """Add ``salt``: rows of a hot or null key get one of many values, and its entries are repeated for each of them."""
+    """Add a salt: rows of a hot or null key get one of many values, and its entries are repeated for each of them."""
     candidates = salting.sample_from.select(key).sample(_SAMPLE_SHARE, seed=0).freqItems([key], _HOT_SHARE).first()[0]
     many = min(4 * shuffle_partitions(rows.sparkSession), _MAX_SALTS)
     salts = F.when(F.isnull(key) | F.col(key).isin(candidates), many).otherwise(1)
     return (
-        rows.withColumn("salt", F.pmod(F.hash(salting.spread_by), salts)),
-        entries.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1))),
+        rows.withColumn(_SALT, F.pmod(F.hash(salting.spread_by), salts)),
+        entries.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1))),
     )

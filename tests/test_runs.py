@@ -126,6 +126,13 @@ def test_a_backfill_says_what_it_loaded_and_missed(first_night, loaded, capsys):
     assert "1 file(s) loaded, 7 day(s) without a file" in capsys.readouterr().out
 
 
+def test_a_report_takes_parameters(first_night, capsys):
+    assert main(["report", "charges_as_of_date", first_night.warehouse.root, "--set", "as_of=2026-03-19"]) == 0
+    assert "25.50" in capsys.readouterr().out
+    with pytest.raises(SystemExit, match="no parameter"):
+        main(["report", "charges_as_of_date", first_night.warehouse.root, "--set", "day=2026-03-19"])
+
+
 def test_reports_can_be_written_out(spark, first_night, tmp_path):
     assert main(["report", "run_log_summary", first_night.warehouse.root, "--output", str(tmp_path / "out")]) == 0
     assert ("raw.load_reference_file", 8) in rows_of(spark.read.parquet(str(tmp_path / "out")), "step", "runs")

@@ -1,6 +1,7 @@
 """The shape of the plans when nothing is small enough to broadcast and one key holds a third of the rows."""
 
 from collections import Counter
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -51,10 +52,12 @@ def test_an_event_id_sent_endlessly_is_not_gathered(spark, raw, warehouse, hot_i
     history = {"staged": warehouse.read(STAGED_EVENTS), "rejected": warehouse.read(REJECTED_EVENTS)}
     with settings(spark, AS_IF_LARGE):
         assert "row_number(), 1, Partial" in final_plan(stage_events(events))
-    with settings(spark, {SMALL_INPUT_BYTES: 0, "spark.sql.adaptive.enabled": False}):
-        for judged in (judge_events(events), judge_deliveries(events, **history)):
-            per_task = judged.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count("reject_reason")).collect()
-            assert max(rows for _, rows, _ in per_task) < 1.2 * events.count() / 8
+    for judge in (judge_events, partial(judge_deliveries, **history)):
+        with settings(spark, {SMALL_INPUT_BYTES: 0, "spark.sql.adaptive.enabled": False}):
+            placed = rows_of(judge(events), "raw_id", "reject_reason", F.spark_partition_id())
+        assert max(Counter(task for *_, task in placed).values()) < 1.2 * len(placed) / 8
+        with settings(spark, {SMALL_INPUT_BYTES: 1 << 30}):
+            assert [row[:2] for row in placed] == rows_of(judge(events), "raw_id", "reject_reason")
 
 
 @pytest.mark.parametrize(
