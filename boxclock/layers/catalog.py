@@ -28,8 +28,8 @@ class Layers:
 
     The same report therefore runs on a loaded warehouse or straight on raw tables. ``lookups``
     names the dimensions, besides the container, that derived facts are resolved against; leaving
-    one out saves its join. Trips and what follows from them are worked out once, on first use, so
-    take a new instance after the facts have changed.
+    one out saves its join and omits its column. Trips and what follows from them are worked out
+    once, on first use, so take a new instance after the facts have changed.
     """
 
     def __init__(self, raw: RawLayer, warehouse: Warehouse | None = None, lookups: Collection[str] = ALL_LOOKUPS):
@@ -127,6 +127,8 @@ class Layers:
     def _locate(self, events: DataFrame, salting: Salting) -> DataFrame:
         if "port" in self._lookups:
             events = facts.with_port(events, self.dimension("port"))
+        else:
+            events = events.drop("port_code")
         return facts.with_container_version(events, self.versions, salting)
 
     def _with_customer(self, rows: DataFrame, salting: Salting) -> DataFrame:
@@ -192,7 +194,10 @@ class Layers:
 
 
 def open_layers(spark: SparkSession, path: str, *lookups: str) -> Layers:
-    """The layers at ``path``, which is either a warehouse or a folder of raw tables."""
+    """The layers at ``path``, which is either a warehouse or a folder of raw tables.
+
+    On raw tables, facts and charges have a port, customer or vessel only if it is named in ``lookups``.
+    """
     warehouse = Warehouse(spark, path)
     if warehouse.version:
         return Layers(raw_layer_of(warehouse), warehouse, lookups)
