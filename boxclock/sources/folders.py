@@ -48,11 +48,14 @@ class Folder:
             stream.close()
 
     def add_text(self, name: str, text: str) -> None:
+        self.add_bytes(name, text.encode())
+
+    def add_bytes(self, name: str, content: bytes) -> None:
         """Add a file that appears whole or not at all. Raises `FileExistsError` rather than overwrite one."""
         draft = f".{uuid.uuid4().hex}"
         stream = self._file_system.create(self._child(draft))
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self.move(draft, self, name)
