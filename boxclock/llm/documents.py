@@ -46,6 +46,12 @@ def updated_rows(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select(row.alias("row")).select("row.*")
 
 
+def without_ids(docs: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The rows whose ``doc_id`` does not occur in ``rejected``, null being a value."""
+    ids = rejected.select(F.col("doc_id").alias("rejected_id")).hint("shuffle_hash")
+    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["rejected_id"]), "left_anti")
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: int) -> DataFrame:
     """``doc_id``, ``text`` and ``label`` of at most ``max_rows`` labelled ids, chosen by a hash of the id.
 

@@ -37,6 +37,18 @@ def with_repeated_key(rows: DataFrame, key: Sequence[str], *measures: Column) ->
     return join_counted(rows, store(entries), key)
 
 
+def join_splittable(rows: DataFrame, entries: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on a key whose first column is a long, such that adaptive execution can split a hot key.
+
+    It does so only if both sides come straight from a shuffle and nothing later relies on the join's
+    partitioning. Joining on the inverted key ensures both, even next to aggregates on that key.
+    """
+    first, *others = key
+    inverted = F.bitwise_not(first)
+    by_route = entries.withColumn("route", inverted).drop(first).hint("shuffle_hash")
+    return rows.withColumn("route", inverted).join(by_route, ["route", *others], how).drop("route")
+
+
 def store(rows: DataFrame) -> DataFrame:
     """Write rows to shared scratch space, and let Spark drop the shuffle files that only they needed.
 

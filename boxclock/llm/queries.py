@@ -6,12 +6,39 @@ The tables are ``documents`` (doc_id, text, ...), ``labels`` (doc_id, quality, t
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from boxclock.llm.decontamination import contamination
 from boxclock.llm.documents import labelled_sample, read_table
+from boxclock.llm.jaccard_join import jaccard_components
 from boxclock.llm.licenses import scan_licenses
 from boxclock.llm.line_dedup import dedup_lines
+from boxclock.llm.paragraph_dedup import dedup_paragraphs
+from boxclock.llm.phrase_index import PhraseIndex
+from boxclock.llm.pieces import verified_pieces
 from boxclock.llm.quality import fit_log_ratios, judge_quality
+from boxclock.llm.token_files import read_token_files, write_token_files
+from boxclock.llm.toxicity import fit_toxicity, score_toxicity
+from boxclock.sources.folders import scratch_folder
+
+
+def is_held_out() -> Column:
+    """The third of all ids whose labels are never learned from, so that they can measure the classifier."""
+    return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document with a classifier fitted on the labels that are not held out."""
+    docs = read_table(spark, folder, "documents")
+    model = fit_toxicity(docs, read_table(spark, folder, "labels").where(~is_held_out()))
+    scored = score_toxicity(docs.select("doc_id", "text"), model)
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
+
+
+def paragraph_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Every text without the long paragraphs and passages that an earlier document has too."""
+    return dedup_paragraphs(read_table(spark, folder, "documents").select("doc_id", "text"))
 
 
 def license_scan(spark: SparkSession, folder: str) -> DataFrame:
@@ -19,11 +46,34 @@ def license_scan(spark: SparkSession, folder: str) -> DataFrame:
     return scan_licenses(read_table(spark, folder, "documents"))
 
 
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document consists of 13-word passages of the benchmark."""
+    index = PhraseIndex.build(read_table(spark, folder, "documents"), f"{scratch_folder(spark)}/index")
+    return contamination(index, read_table(spark, folder, "benchmark"))
+
+
+def piece_encoding(spark: SparkSession, folder: str) -> DataFrame:
+    """The SentencePiece ids of every document, and whether they decode to its text."""
+    return verified_pieces(read_table(spark, folder, "documents"))
+
+
 def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the runs of three lines that occurred before."""
     return dedup_lines(read_table(spark, folder, "documents"))
 
 
+def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Group documents that share at least 85% of their four-word shingles."""
+    return jaccard_components(read_table(spark, folder, "documents"), shingle_words=4, threshold=0.85)
+
+
+def token_file_checksums(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the corpus as packed token files, read them back, and give each document's place and checksum."""
+    path = f"{scratch_folder(spark)}/tokens"
+    write_token_files(read_table(spark, folder, "documents"), path, end_id=2)
+    return read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("id_bytes").alias("ids_crc32"))
+
+
 def quality_verdicts(spark: SparkSession, folder: str, max_trusted: int = 200_000) -> DataFrame:
     """Judge every document against the whole corpus and at most ``max_trusted`` documents labelled as good."""
     docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
