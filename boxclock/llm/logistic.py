@@ -1,4 +1,4 @@
-"""Sparse logistic regression with non-negative weights, for a bounded sample of examples with binary features."""
+"""Sparse logistic regression with non-negative weights, for a bounded sample of examples."""
 
 from __future__ import annotations
 
@@ -19,22 +19,23 @@ def sigmoid(logits: np.ndarray | float) -> np.ndarray:
 
 
 def fit_sparse_logistic(
-    present: Sequence[np.ndarray], labels: np.ndarray, costs: np.ndarray, coupling: Coupling
+    columns: Sequence[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, costs: np.ndarray, coupling: Coupling
 ) -> tuple[np.ndarray, float]:
     """The weights ``w >= 0`` and the bias that minimise ``log loss + costs @ w + w @ coupling @ w``.
 
-    ``present`` lists the examples that have each feature. Coordinate descent works on the features in
-    use and the most promising of the others. Half an example of each class keeps the bias finite.
+    ``columns`` has for each feature the examples in which it is not 0, and its values there. Coordinate
+    descent works on the features in use and the most promising of the others. Half an example of each
+    class keeps the bias finite.
     """
-    weights, bias = np.zeros(len(present)), 0.0
+    weights, bias = np.zeros(len(columns)), 0.0
     logits = np.zeros(len(labels))
 
     def slope_and_curvature(feature: int) -> tuple[float, float]:
-        examples, coupled = present[feature], coupling.get(feature, {})
+        (examples, values), coupled = columns[feature], coupling.get(feature, {})
         chances = sigmoid(logits[examples])
         pull = 2 * sum(value * weights[other] for other, value in coupled.items())
-        slope = (chances - labels[examples]).sum() + costs[feature] + pull
-        return slope, chances @ (1 - chances) + 2 * coupled.get(feature, 0.0)
+        slope = (chances - labels[examples]) @ values + costs[feature] + pull
+        return slope, (chances * (1 - chances)) @ values**2 + 2 * coupled.get(feature, 0.0)
 
     active: list[int] = []
     for _ in range(_MAX_PASSES):
@@ -47,7 +48,8 @@ def fit_sparse_logistic(
             for feature in active:
                 step = max(_newton_step(*slope_and_curvature(feature)), -weights[feature])
                 weights[feature] += step
-                logits[present[feature]] += step
+                examples, values = columns[feature]
+                logits[examples] += step * values
         active = np.flatnonzero(weights).tolist()
         unused = sorted((slope_and_curvature(feature)[0], feature) for feature in np.flatnonzero(weights == 0).tolist())
         promising = [feature for slope, feature in unused[: len(active) + 16] if slope < -_TOLERANCE]

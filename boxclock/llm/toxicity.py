@@ -1,21 +1,26 @@
 """A toxicity classifier that is trained not to care which group a sentence mentions.
 
-The model is a sparse logistic regression on the presence of words and word beginnings. Its weights
-are never negative, so no amount of harmless text can hide an insult. Abusive texts often name groups
-of people, and a plain model learns to flag the names. Here each labelled sentence with an identity
-term is paired with copies in which the term is swapped, and the squared change of the logit is added
-to the loss (Garg et al. 2019, "Counterfactual Fairness in Text Classification through Robustness").
+The model is a sparse logistic regression on words and word beginnings. Each such feature has two
+weights, never negative: one for being there at all, which no amount of harmless text dilutes, and one
+for its frequency, for words that are harmless in passing.
+
+Abusive texts often name groups of people, and a plain model learns to flag the names. Here each labelled
+sentence with an identity term is paired with copies in which the term is swapped, and the squared change
+of the logit is added to the loss (Garg et al. 2019, "Counterfactual Fairness in Text Classification
+through Robustness").
 """
 
 from __future__ import annotations
 
 import re
-from collections import defaultdict
-from collections.abc import Sequence
+from collections import Counter, defaultdict
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,20 +44,24 @@ IDENTITY_TERMS = (
     ("autistic", "blind", "deaf", "disabled", "elderly", "local"),
 )
 
-_PREFIX_BYTES = (4, 5, 6)
+_STEM_BYTES = range(3, 13)
+# The share of a text's words at which a feature's frequency is one half.
+_HALF_FREQUENT = 0.01
+_ENTRY = np.dtype([("feature", "<i4"), ("frequency", "<f4")])
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The hashes of the features that count, with their weights."""
+    """The hashes of the features that count, and for each a row with the weights of its presence and frequency."""
 
     features: np.ndarray
     weights: np.ndarray
     bias: float
 
     def scores(self, texts: pa.Array) -> np.ndarray:
-        rows, features = _present(texts, self.features)
-        return sigmoid(self.bias + np.bincount(rows, self.weights[features], len(texts)))
+        rows, features, frequencies = _occurrences(texts, self.features)
+        for_presence, for_frequency = self.weights[features].T
+        return sigmoid(self.bias + np.bincount(rows, for_presence + for_frequency * frequencies, len(texts)))
 
 
 def fit_toxicity(
@@ -68,19 +77,19 @@ def fit_toxicity(
     """Learn ``labels.toxic`` from the whole texts of at most ``max_examples`` labelled documents.
 
     Spark counts all their features, picks the ``max_features`` that speak most for toxicity, and sums
-    up the counterfactual pairs. Only one bit per example and picked feature is collected for the fit.
+    up the counterfactual pairs. Only the picked features of each example are collected for the fit.
     ``sparsity`` weighs the L1 penalty, which is milder for well-attested features, and ``fairness``
     the counterfactual one. Null labels are ignored; without any, every text scores 0.5.
     """
     sample = labelled_sample(docs, labels, "toxic", max_examples).distinct()
-    examples, totals = materialize_measured(
-        sample.select("text", (F.col("label") > 0).cast("long").alias("toxic")), n="count(*)", n_toxic="sum(toxic)"
-    )
+    typed = sample.selectExpr("make_valid_utf8(text) AS text", "bigint(label > 0) AS toxic")
+    examples, totals = materialize_measured(typed, n="count(*)", n_toxic="sum(toxic)")
     features, evidence = _pick_features(examples, totals["n"], totals["n_toxic"] or 0, max_features)
-    present, toxic = _design(examples, features)
+    columns, toxic = _design(examples, features)
     coupling = _counterfactual_coupling(examples, features, identity_terms, fairness)
-    weights, bias = fit_sparse_logistic(present, toxic, sparsity / np.sqrt(evidence), coupling)
-    return ToxicityModel(features[weights > 0], weights[weights > 0], bias)
+    weights, bias = fit_sparse_logistic(columns, toxic, np.repeat(sparsity / np.sqrt(evidence), 2), coupling)
+    in_use = weights.reshape(-1, 2).any(axis=1)
+    return ToxicityModel(features[in_use], weights.reshape(-1, 2)[in_use], bias)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) -> DataFrame:
@@ -96,34 +105,43 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7
         return pa.array(model.scores(texts))
 
     # Without this mark, a later filter on the score would have every text scored twice.
-    scored = docs.withColumn("score", score.asNondeterministic()(text_or_empty()))
+    scored = docs.withColumn("score", score.asNondeterministic()(F.make_valid_utf8(text_or_empty())))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
-def _word_features(words: Words) -> list[np.ndarray]:
-    """Per word, a hash of the whole and of each beginning; beginnings carry a stem over to unseen inflections."""
-    heads = words.heads()
-    return [words.hashes(), *((heads & (1 << 8 * size) - 1 | size << 56) * GOLDEN for size in _PREFIX_BYTES)]
-
-
-def _present(texts: pa.Array, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of a text and one of ``features`` that it has, as indexes."""
-    words = Words.of(texts, ALPHANUMERIC)
-    table = KeyTable(features, np.arange(len(features)), missing=-1)
-    pairs = []
-    for found in map(table.probe, _word_features(words)):
+def _features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Rows and hashes of all words, then of their beginnings by length, which carry a stem over to unseen forms."""
+    words = Words.of(pc.utf8_lower(texts), ALPHANUMERIC)
+    rows = rows_of(np.diff(words.offsets))
+    yield rows, words.hashes()
+    chosen, stems = np.arange(len(rows)), words.heads() & (1 << 8 * (_STEM_BYTES.start - 1)) - 1
+    for size in _STEM_BYTES:
+        goes_on = np.flatnonzero(words.lengths[chosen] > size)
+        chosen = chosen[goes_on]
+        stems = stems[goes_on] * GOLDEN + words.data[words.starts[chosen] + size - 1]
+        yield rows[chosen], stems * GOLDEN
+
+
+def _occurrences(texts: pa.Array, features: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Indexes of each text and of each of ``features`` that it has, with a frequency that levels off towards 1."""
+    table, pairs, kinds = KeyTable(features, np.arange(len(features)), missing=-1), [], list(_features(texts))
+    for rows, hashes in kinds:
+        found = table.probe(hashes)
         hits = np.flatnonzero(found >= 0)
-        pairs.append((np.searchsorted(words.offsets, hits, "right") - 1) << 32 | found[hits])
-    return np.divmod(np.unique(np.concatenate(pairs)), 1 << 32)
+        pairs.append(rows[hits] << 32 | found[hits])
+    distinct, counts = np.unique(np.concatenate(pairs), return_counts=True)
+    rows, found = np.divmod(distinct, 1 << 32)
+    n_words = np.bincount(kinds[0][0])[rows]
+    return rows, found, counts / (counts + _HALF_FREQUENT * n_words)
 
 
 def _pick_features(examples: DataFrame, n: int, n_toxic: int, limit: int) -> tuple[np.ndarray, np.ndarray]:
     """The features most clearly over-represented in toxic texts, and their G statistics."""
 
     def count(batch: pa.RecordBatch) -> dict:
-        words = Words.of(batch["text"], ALPHANUMERIC)
-        kinds = _word_features(words)
-        features, offsets = distinct_in_rows(np.stack(kinds, axis=1).ravel(), words.offsets * len(kinds))
+        rows, hashes = map(np.concatenate, zip(*_features(batch["text"])))
+        by_row = hashes[np.argsort(rows, kind="stable")]
+        features, offsets = distinct_in_rows(by_row, offsets_of(np.bincount(rows, minlength=len(batch))))
         coded = pa.array(features.view(np.int64)).dictionary_encode()
         codes, toxic = coded.indices.to_numpy(), batch["toxic"].to_numpy()[rows_of(np.diff(offsets))]
         counts = np.bincount(2 * codes + toxic, minlength=2 * len(coded.dictionary))
@@ -148,19 +166,24 @@ def _pick_features(examples: DataFrame, n: int, n_toxic: int, limit: int) -> tup
     return features, np.array([row.evidence for row in picked])
 
 
-def _design(examples: DataFrame, features: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
-    """For each feature the examples that have it, and the labels, in an order that partitioning does not affect."""
-    width = len(features) // 8 + 1
+def _design(examples: DataFrame, features: np.ndarray) -> tuple[list[tuple[np.ndarray, np.ndarray]], np.ndarray]:
+    """The two sparse columns of each feature, and the labels, in an order that partitioning does not affect."""
 
-    def pack(batch: pa.RecordBatch) -> dict:
-        bits = np.zeros((len(batch), 8 * width), bool)
-        bits[_present(batch["text"], features)] = True
-        return {"bits": to_binary(np.packbits(bits), offsets_of(np.full(len(batch), width))), "toxic": batch["toxic"]}
+    def sparse_rows(batch: pa.RecordBatch) -> dict:
+        rows, found, frequencies = _occurrences(batch["text"], features)
+        entries = np.rec.fromarrays([found, frequencies], dtype=_ENTRY)
+        offsets = _ENTRY.itemsize * np.searchsorted(rows, np.arange(len(batch) + 1))
+        return {"entries": to_binary(entries.view(np.uint8), offsets), "toxic": batch["toxic"]}
 
-    rows = sorted(map_batches(examples, pack, "bits binary, toxic long").collect())
-    packed = np.frombuffer(b"".join(row.bits for row in rows), np.uint8).reshape(-1, width).T.copy()
-    present = [np.flatnonzero(packed[feature // 8] & 128 >> feature % 8) for feature in range(len(features))]
-    return present, np.array([row.toxic for row in rows], float)
+    collected = sorted(map_batches(examples, sparse_rows, "entries binary, toxic long").collect())
+    entries = np.frombuffer(b"".join(row.entries for row in collected), _ENTRY)
+    rows = rows_of(np.array([len(row.entries) // _ENTRY.itemsize for row in collected], int))
+    by_feature = np.argsort(entries["feature"], kind="stable")
+    columns = []
+    for start, end in pairwise(offsets_of(np.bincount(entries["feature"], minlength=len(features)))):
+        own = by_feature[start:end]
+        columns += (rows[own], np.ones(len(own))), (rows[own], entries["frequency"][own].astype(float))
+    return columns, np.array([row.toxic for row in collected], float)
 
 
 def _counterfactual_coupling(
@@ -187,13 +210,16 @@ def _counterfactual_coupling(
     )
 
     def outer_products(batch: pa.RecordBatch) -> dict:
-        change = np.zeros((len(batch), len(features)), np.int8)
-        change[_present(batch["sentence"], features)] += 1
-        change[_present(batch["swapped"], features)] -= 1
-        changed = np.flatnonzero(change.any(axis=0))
-        products = (change[:, changed].T * batch["weight"].to_numpy()) @ change[:, changed]
-        one, other = np.nonzero(products)
-        return {"one": changed[one], "other": changed[other], "product": products[one, other]}
+        changes = [Counter() for _ in range(len(batch))]
+        for side, sign in (("sentence", 1), ("swapped", -1)):
+            for row, feature, frequency in zip(*(found.tolist() for found in _occurrences(batch[side], features))):
+                changes[row].update({2 * feature: sign, 2 * feature + 1: sign * frequency})
+        products = Counter()
+        for change, weight in zip(changes, batch["weight"].to_pylist()):
+            changed = [(column, amount) for column, amount in change.items() if amount]
+            products.update({(one, other): weight * a * b for one, a in changed for other, b in changed})
+        one, other = np.array(list(products), int).reshape(-1, 2).T
+        return {"one": one, "other": other, "product": np.array(list(products.values()), float)}
 
     summed = map_batches(pairs, outer_products, "one long, other long, product double").groupBy("one", "other")
     coupling = defaultdict(dict)
