@@ -62,7 +62,7 @@ def jaccard_components(
     shingle is one shingle; a null text or one without words is linked with nothing.
 
     Returns for every input row ``doc_id``, ``n_shingles``, ``component_id``, the least id it is
-    connected to, and ``n_links``, the number of other ids it is connected to. Rows that share an id
+    connected to, and ``n_connected``, the number of other ids it is connected to. Rows that share an id
     are one node, linked through any of their texts. A null id has no component. Other columns are ignored.
     """
     if not 0 < threshold <= 1 or shingle_words < 1:
@@ -85,7 +85,7 @@ def jaccard_components(
     components = connected_components(links.union(copies))
     named = sketched.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     return join_splittable(named, components.groupBy("component").count(), ["component"], "left").selectExpr(
-        "node AS doc_id", "n_shingles", "component AS component_id", "coalesce(`count`, 0) AS n_links"
+        "node AS doc_id", "n_shingles", "component AS component_id", "coalesce(`count`, 0) AS n_connected"
     )
 
 
