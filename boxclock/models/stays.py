@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from boxclock.functions.dates import date_literal
 from boxclock.layers.charges import DEMURRAGE, DETENTION, DETENTION_FREE_DAYS
-from boxclock.layers.cycles import LONG_OPEN_DAYS
 from boxclock.models.effects import fit_effects
 from boxclock.sources.folders import materialize
 
@@ -49,9 +48,8 @@ def predict_terminal_stays(charges: DataFrame, score_from: date) -> DataFrame:
             *_KNOWN_AT_START, _WEEKDAY, "is_open", "charge_days"
         )
     )
-    # Abandoned boxes and reset scanner clocks count as long stays, but no longer than that.
     training = stays.where(f"NOT is_open AND date_add(start_date, charge_days - 1) < DATE '{score_from}'").withColumn(
-        "log_days", F.expr(f"ln(least(charge_days, {LONG_OPEN_DAYS}))")
+        "log_days", F.ln("charge_days")
     )
     model = fit_effects(
         training, "log_days", ["port_code", "customer_id", "container_type", "start_weekday"], default=0.0

@@ -17,8 +17,6 @@ from boxclock.operators.rows import constant_rows, first_per_key
 from boxclock.schema import RUN_LOG
 from boxclock.sources.folders import Folder
 
-MAX_MESSAGE_LENGTH = 4000
-
 
 @dataclass
 class Step:
@@ -62,7 +60,7 @@ class RunLog:
             yield step
             step.status = "success"
         except BaseException as error:
-            step.status, step.error_message = "failed", (str(error) or repr(error))[:MAX_MESSAGE_LENGTH]
+            step.status, step.error_message = "failed", str(error) or repr(error)
             raise
         finally:
             step.end_ts = utc_now()
