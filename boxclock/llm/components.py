@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from boxclock.llm.joins import join_splittable
-from boxclock.sources.folders import materialize_measured
+from boxclock.llm.steps import store_measured
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -29,7 +29,7 @@ def connected_components(links: DataFrame) -> DataFrame:
             "parent != least OR grandparent IS NOT NULL AS moved",
         )
         pointing = ["greatest(one, other) AS node", "least(one, other) AS parent", "moved"]
-        stored, measures = materialize_measured(
+        stored, measures = store_measured(
             stepped.where("one != other").selectExpr(*pointing), moved="count_if(moved)"
         )
         edges = stored.drop("moved")

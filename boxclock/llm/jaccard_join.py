@@ -25,8 +25,9 @@ from pyspark.sql import functions as F
 from boxclock.llm import arrays
 from boxclock.llm.components import connected_components
 from boxclock.llm.documents import text_or_empty
-from boxclock.llm.joins import join_splittable, store, with_repeated_key
+from boxclock.llm.joins import join_splittable, with_repeated_key
 from boxclock.llm.linking import Blocking, link_groups, merge_buckets
+from boxclock.llm.steps import store
 from boxclock.llm.words import NON_SPACE, Words, shingles
 from boxclock.llm.workers import map_batches
 

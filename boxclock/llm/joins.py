@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from boxclock.sources.folders import materialize
+from boxclock.llm.steps import store
 
 _MIN_HOT_ROWS = 100
 _MAX_HOT_KEYS = 10_000
@@ -47,14 +47,3 @@ def join_splittable(rows: DataFrame, entries: DataFrame, key: Sequence[str], how
     inverted = F.bitwise_not(first)
     by_route = entries.withColumn("route", inverted).drop(first).hint("shuffle_hash")
     return rows.withColumn("route", inverted).join(by_route, ["route", *others], how).drop("route")
-
-
-def store(rows: DataFrame) -> DataFrame:
-    """Write rows to shared scratch space, and let Spark drop the shuffle files that only they needed.
-
-    Spark removes a shuffle's files once its plan has been garbage-collected. A job that merely waits
-    for tasks makes so little garbage that the files of all its steps would otherwise pile up.
-    """
-    stored = materialize(rows)
-    rows.sparkSession._jvm.System.gc()
-    return stored

@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 
 from boxclock.llm.arrays import from_lists, offsets_of, ranges, reduce_rows
 from boxclock.llm.joins import join_splittable
+from boxclock.llm.steps import store, store_measured
 from boxclock.llm.workers import prepare_workers
-from boxclock.sources.folders import materialize, materialize_measured
 
 # Given the rows of two blocks, a cheap test that tells for one row which other rows are worth verifying.
 Screen = Callable[[pa.RecordBatch], Callable[[int, np.ndarray], np.ndarray]]
@@ -45,7 +45,7 @@ def merge_buckets(collisions: DataFrame) -> DataFrame:
     """
     leaders = collisions.groupBy(F.col("node").alias("owner")).agg(F.min("owner").alias("leader"))
     led = join_splittable(collisions, leaders, ["owner"], "left")
-    return materialize(led.groupBy(F.coalesce("leader", "owner").alias("group"), "node").agg(F.max("size").alias("size")))
+    return store(led.groupBy(F.coalesce("leader", "owner").alias("group"), "node").agg(F.max("size").alias("size")))
 
 
 def link_groups(
@@ -63,7 +63,7 @@ def link_groups(
 
     def links_of(placed: DataFrame) -> DataFrame:
         tiles = join_splittable(_tiles(placed), sets, ["node"]).groupBy("group", "left_block", "right_block")
-        return materialize(tiles.applyInArrow(compare, "group long, node long, root long"))
+        return store(tiles.applyInArrow(compare, "group long, node long, root long"))
 
     load = F.greatest("size", F.lit(blocking.shingles // blocking.sets))
     totals = members.groupBy("group").agg(F.count("*").alias("n"), F.ceil(F.sum(load) / blocking.shingles).alias("blocks"))
@@ -73,7 +73,7 @@ def link_groups(
             "probing_blocks": F.when(F.col("blocks") <= blocking.direct_blocks, F.col("blocks")).otherwise(1),
         }
     )
-    placed, measures = materialize_measured(sized, waiting="count_if(block >= probing_blocks)")
+    placed, measures = store_measured(sized, waiting="count_if(block >= probing_blocks)")
     links = links_of(placed)
     if measures["waiting"]:
         waiting = placed.where("block >= probing_blocks").select("group", "node", load.alias("load"))
@@ -86,7 +86,7 @@ def _strays_first(waiting: DataFrame, links: DataFrame, blocking: Blocking) -> D
     by_root = links.groupBy("group", "root").count()
     hubs = by_root.groupBy("group").agg(F.max(F.struct("count", "root"))["root"].alias("root"))
     core = join_splittable(links, hubs, ["group", "root"]).select("node", "group", F.lit(True).alias("in_core"))
-    marked = materialize(waiting.join(core.distinct(), ["node", "group"], "left").fillna({"in_core": False}))
+    marked = store(waiting.join(core.distinct(), ["node", "group"], "left").fillna({"in_core": False}))
     blocks = marked.groupBy("group").agg(
         F.ceil(F.expr("sum(IF(in_core, 0, load))") / blocking.shingles).alias("probing_blocks"),
         F.ceil(F.expr("sum(IF(in_core, load, 0))") / blocking.shingles).alias("core_blocks"),
