@@ -10,17 +10,21 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from boxclock.functions.dates import utc_now
 from boxclock.layers.catalog import Layers
 from boxclock.models import queries as model_queries
 from boxclock.plans import drills
 from boxclock.plans.checks import QualityGateError, run_checks
+from boxclock.plans.compaction import TARGET_FILE_BYTES, compact
 from boxclock.plans.dimensions import load_dimensions
-from boxclock.plans.facts import apply_corrections, load_charges
+from boxclock.plans.facts import apply_corrections, load_charges, repair_facts
 from boxclock.plans.intake import load_event_files, load_reference_files
+from boxclock.plans.ledger import open_ledger
 from boxclock.plans.marts import ControlTotalError, publish_marts
 from boxclock.plans.runs import reset, run_daily, run_transform
 from boxclock.plans.staging import load_reference_data
 from boxclock.quality import queries as quality_queries
+from boxclock.quality.status import latest_status
 from boxclock.reports import queries as report_queries
 from boxclock.session import build_session
 from boxclock.sources.raw import attach_raw_folder, raw_layer_of
@@ -77,6 +81,28 @@ def _correct(warehouse: Warehouse, _: argparse.Namespace) -> None:
     apply_corrections(warehouse, _layers(warehouse))
 
 
+def _repair(warehouse: Warehouse, _: argparse.Namespace) -> None:
+    """Update the facts that were loaded before their container, port, customer or vessel was known."""
+    step = repair_facts(warehouse, _layers(warehouse))
+    print(f"{step.rows_read} fact(s) examined, {step.rows_inserted} repaired")
+
+
+def _compact(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Merge the small files of every table."""
+    for table in compact(warehouse, options.target_bytes):
+        print(f"{table.table_name}: {table.rows_after} row(s), {table.files_before} -> {table.files_after} file(s)")
+
+
+def _ledger(warehouse: Warehouse, _: argparse.Namespace) -> None:
+    """From now on, record what each run changes in the charges."""
+    open_ledger(warehouse)
+
+
+def _status(warehouse: Warehouse, _: argparse.Namespace) -> None:
+    """Show the latest checks, the outcome of the latest run and the date of the charges."""
+    latest_status(warehouse).show(truncate=False)
+
+
 def _publish(warehouse: Warehouse, _: argparse.Namespace) -> None:
     """Replace the four report marts."""
     publish_marts(warehouse, _layers(warehouse))
@@ -88,8 +114,8 @@ def _reset(warehouse: Warehouse, _: argparse.Namespace) -> None:
 
 
 def _unused(warehouse: Warehouse, _: argparse.Namespace) -> None:
-    """List the folders that no table needs any more."""
-    print(*warehouse.unused_folders(), sep="\n")
+    """List the folders and files that no table needs any more."""
+    print(*warehouse.unused_paths(), sep="\n")
 
 
 def _stream(warehouse: Warehouse, options: argparse.Namespace) -> None:
@@ -105,7 +131,11 @@ def _stream(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 def _report(spark: SparkSession, options: argparse.Namespace) -> None:
     report = REPORTS[options.name]
-    rows = report(spark, options.path, **dict(_parameter(report, setting) for setting in options.set))
+    values = {"now": utc_now()} if "now" in _own_parameters(report) else {}
+    values.update(_parameter(report, setting) for setting in options.set)
+    if missing := [name for name, parameter in _own_parameters(report).items() if _is_day(parameter) and name not in values]:
+        raise SystemExit(f"{options.name} needs --set {missing[0]}=YYYY-MM-DD")
+    rows = report(spark, options.path, **values)
     if options.output:
         rows.write.parquet(options.output)
     else:
@@ -123,9 +153,17 @@ def _own_parameters(report: Callable[..., DataFrame]) -> dict[str, inspect.Param
     return dict(list(inspect.signature(report).parameters.items())[2:])
 
 
+def _is_day(parameter: inspect.Parameter) -> bool:
+    """No fixed day suits every warehouse, so the command line always asks for it."""
+    return parameter.annotation in ("date", "datetime")
+
+
 def _describe(name: str) -> str:
-    defaults = "".join(f" [{key}={parameter.default}]" for key, parameter in _own_parameters(REPORTS[name]).items())
-    return f"{name}{defaults}\n    {REPORTS[name].__doc__}"
+    parameters = "".join(
+        f" {key}=YYYY-MM-DD" if _is_day(parameter) else f" [{key}={parameter.default}]"
+        for key, parameter in _own_parameters(REPORTS[name]).items()
+    )
+    return f"{name}{parameters}\n    {REPORTS[name].__doc__}"
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -157,6 +195,10 @@ def _parser() -> argparse.ArgumentParser:
     for sub in (check, price):
         sub.add_argument("--as-of", **day, help="where open clocks stop; by default the day of the latest event")
     command("correct", _correct)
+    command("repair", _repair)
+    command("compact", _compact).add_argument("--target-bytes", type=int, default=TARGET_FILE_BYTES, help="per file")
+    command("ledger", _ledger)
+    command("status", _status)
     command("publish", _publish)
     command("reset", _reset)
     command("unused", _unused)

@@ -25,7 +25,8 @@ def definition(name: str, **replacements: str) -> str:
         part = pending.pop()
         selects[part] = replacements.get(part) or _FILES[part].read_text()
         mentioned = re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", selects[part])
-        needed = [other for other in mentioned if other != part and (other in _FILES or other in replacements)]
+        own = {part, *re.findall(r"(\w+) AS MATERIALIZED", selects[part])}
+        needed = [other for other in mentioned if other not in own and (other in _FILES or other in replacements)]
         order.add(part, *needed)
         pending += [other for other in needed if other not in selects]
     clauses = ",\n".join(f"{part} AS MATERIALIZED (\n{selects[part]}\n)" for part in order.static_order())

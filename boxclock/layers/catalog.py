@@ -3,25 +3,31 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Collection
-from datetime import date, datetime
+from dataclasses import replace
+from datetime import date
 from functools import cached_property
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from boxclock import schema
-from boxclock.functions.dates import date_key, time_literal
+from boxclock.functions.dates import date_key, date_literal
 from boxclock.layers import charges, cycles, dimensions, facts, staging
 from boxclock.layers.reference import stage_reference
-from boxclock.operators.lookups import Salting
+from boxclock.operators.lookups import Salting, with_keys_in, without_keys_in
 from boxclock.operators.rows import stack
 from boxclock.sources.folders import materialize, materialize_measured
 from boxclock.sources.raw import RawFolder, RawLayer, raw_layer_of
-from boxclock.sources.warehouse import Warehouse
+from boxclock.sources.warehouse import Arrival, Warehouse
 
 ALL_LOOKUPS = ("port", "customer", "vessel")
 
+# Marks of a stream: the last micro-batch that it applied, and the latest event that its charges have seen.
+LAST_STREAM_BATCH = "stream.batch_id"
+LATEST_LIVE_EVENT = f"{schema.TRIPS.name}.event_ts"
+
+_SKEWED_KEYS = ("container_no", "booking_ref")
+
 
 class Layers:
     """Each layer is read from ``warehouse`` if it is stored there, and otherwise derived from the layer below.
@@ -29,7 +35,8 @@ class Layers:
     The same report therefore runs on a loaded warehouse or straight on raw tables. ``lookups``
     names the dimensions, besides the container, that derived facts are resolved against; leaving
     one out saves its join and omits its column. Trips and what follows from them are worked out
-    once, on first use, so take a new instance after the facts have changed.
+    once, on first use, so take a new instance after the facts have changed. Once a stream keeps
+    the charges, its trips and charges are served instead of those of the last batch load.
     """
 
     def __init__(self, raw: RawLayer, warehouse: Warehouse | None = None, lookups: Collection[str] = ALL_LOOKUPS):
@@ -37,6 +44,7 @@ class Layers:
         self._warehouse = warehouse
         self._lookups = lookups
         self._derived: dict[str, DataFrame] = {}
+        self._holds_facts = False
 
     def _is_stored(self, table: schema.Table) -> bool:
         return self._warehouse is not None and self._warehouse.has(table)
@@ -48,6 +56,11 @@ class Layers:
             self._derived[table.name] = derive()
         return self._derived[table.name]
 
+    @property
+    def is_live(self) -> bool:
+        """Whether a stream has taken over the charges."""
+        return self._warehouse is not None and self._warehouse.has_rows(schema.TRIPS)
+
     def reference(self, name: str) -> DataFrame:
         """The staged rows of a reference table."""
         table = schema.REFERENCE_TABLES[name]
@@ -57,11 +70,11 @@ class Layers:
     def staged_events(self) -> DataFrame:
         return self._layer(schema.STAGED_EVENTS, lambda: staging.stage_events(self.raw.events()))
 
-    def staged_after(self, watermark: datetime | None) -> DataFrame:
+    def staged_after(self, watermark: Arrival | None) -> DataFrame:
         """The staged events that arrived after a watermark."""
         if self._is_stored(schema.STAGED_EVENTS):
             return self._warehouse.read(schema.STAGED_EVENTS, watermark)
-        return self.staged_events.where(F.col("loaded_at") > time_literal(watermark) if watermark else F.lit(True))
+        return self.staged_events.where(watermark.is_before_row()) if watermark else self.staged_events
 
     @property
     def rejected_events(self) -> DataFrame:
@@ -83,6 +96,12 @@ class Layers:
             self._derived[schema.REJECTED_EVENTS.name] = verdicts.where("reject_reason IS NOT NULL")
         return self
 
+    def resolved_once(self) -> Layers:
+        """These layers, with the facts kept in scratch space unless they are stored."""
+        if not self._is_stored(schema.EVENT_FACT):
+            self._derived[schema.EVENT_FACT.name], self._holds_facts = materialize(self.facts), True
+        return self
+
     def dimension(self, name: str) -> DataFrame:
         """The ports, customers, vessels or tariff tiers, with the unknown member where there is one."""
         table = schema.OVERWRITING_DIMENSIONS[name]
@@ -112,17 +131,18 @@ class Layers:
 
     def trips_of(self, events: DataFrame) -> DataFrame:
         """The trips of staged events. A booking has one customer, so that is looked up per trip, not per event."""
-        trips = cycles.build_trips(self._locate(events, self.salting(events)))
-        return self._with_customer(trips, self.salting(events, spread_by="container_no"))
+        salting = self.salting(events)
+        trips = cycles.build_trips(self._locate(events, salting))
+        return self._with_customer(trips, replace(salting, spread_by="container_no"))
 
-    def salting(self, events: DataFrame, spread_by: str = "event_id") -> Salting:
+    def salting(self, events: DataFrame) -> Salting:
         """How to split the hot keys of staged events. Unless those are stored, raw ones are cheaper to sample."""
         is_cheap = self._is_stored(schema.STAGED_EVENTS)
-        return Salting(events if is_cheap else self._cleaned_events, spread_by)
+        return Salting(events, "event_id", _SKEWED_KEYS) if is_cheap else self._salting_by_raw_events
 
     @cached_property
-    def _cleaned_events(self) -> DataFrame:
-        return staging.clean_events(self.raw.events())
+    def _salting_by_raw_events(self) -> Salting:
+        return Salting(staging.clean_events(self.raw.events()), "event_id", _SKEWED_KEYS)
 
     def _locate(self, events: DataFrame, salting: Salting) -> DataFrame:
         if "port" in self._lookups:
@@ -140,13 +160,25 @@ class Layers:
     def facts(self) -> DataFrame:
         return self._layer(schema.EVENT_FACT, lambda: self.resolve(self.staged_events))
 
+    @property
+    def unstaged_facts(self) -> DataFrame:
+        """The ids of the facts that a correction inserted, and that no staged event accounts for."""
+        if not self._is_stored(schema.CORRECTION_INSERTS):
+            return self.raw.events().select("event_id").limit(0)
+        inserted, key = self._warehouse.read(schema.CORRECTION_INSERTS).select("event_id").distinct(), ["event_id"]
+        return without_keys_in(inserted, with_keys_in(self.staged_events, inserted, key), key)
+
     def rereadable(self, fact_subset: DataFrame) -> DataFrame:
         """Make some rows and columns of the facts cheap to read more than once."""
         return fact_subset if self._is_stored(schema.EVENT_FACT) else materialize(fact_subset)
 
     @cached_property
     def _measured_trips(self) -> tuple[DataFrame, dict[str, Any]]:
-        is_resolved = self._is_stored(schema.EVENT_FACT)
+        if self.is_live:
+            stored = self._warehouse.read(schema.TRIPS)
+            totals = stored.selectExpr(*(f"{sql} AS {name}" for name, sql in cycles.TRIP_TOTALS.items()))
+            return stored, totals.first().asDict()
+        is_resolved = self._holds_facts or self._is_stored(schema.EVENT_FACT)
         trips = cycles.build_trips(self.facts) if is_resolved else self.trips_of(self.staged_events)
         return materialize_measured(trips, **cycles.TRIP_TOTALS)
 
@@ -181,16 +213,37 @@ class Layers:
     def price_bands(self) -> DataFrame:
         return charges.price_bands(self.dimension("tariff_tier"))
 
+    @property
+    def priced_tiers(self) -> DataFrame:
+        """The tariff behind `charges`. It differs from the present one if rates have changed since they were stored."""
+        is_priced = self._is_stored(schema.PRICED_TIERS)
+        return self._warehouse.read(schema.PRICED_TIERS) if is_priced else self.dimension("tariff_tier")
+
+    @property
+    def priced_bands(self) -> DataFrame:
+        return charges.price_bands(self.priced_tiers)
+
     @property
     def charges(self) -> DataFrame:
         """The charges, for uses that need no ``cycle_no``; deriving it would take another shuffle."""
-        if self._is_stored(schema.CHARGE_FACT):
-            return self.numbered_charges
+        if self.is_live or self._is_stored(schema.CHARGE_FACT):
+            return stored_charges(self._warehouse)
         return charges.price_cycles(self.cycles, self.price_bands)
 
     @property
     def numbered_charges(self) -> DataFrame:
-        return self._layer(schema.CHARGE_FACT, lambda: charges.price_cycles(self.numbered_cycles, self.price_bands))
+        """The charges with ``cycle_no``. One late event can renumber many, so live charges are numbered on reading."""
+        if self._is_stored(schema.CHARGE_FACT) and not self.is_live:
+            return stored_charges(self._warehouse)
+        return charges.price_cycles(self.numbered_cycles, self.priced_bands)
+
+
+def stored_charges(warehouse: Warehouse) -> DataFrame:
+    """The charges that a warehouse holds: those of the stream once there is one, else those of the last batch load."""
+    if not warehouse.has_rows(schema.TRIPS):
+        return warehouse.read(schema.CHARGE_FACT).select(*schema.CHARGE_COLUMNS)
+    live = stack(warehouse.read(schema.CLOSED_CHARGES), warehouse.read(schema.OPEN_CHARGES))
+    return live.withColumn("as_of_date", date_literal(warehouse.watermark(LATEST_LIVE_EVENT).date()))
 
 
 def open_layers(spark: SparkSession, path: str, *lookups: str) -> Layers:

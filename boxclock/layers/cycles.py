@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from boxclock.functions.dates import date_literal
 from boxclock.operators.ordering import number_rows
-from boxclock.schema import UNKNOWN
+from boxclock.schema import CHARGE_SURROGATE_KEYS, UNKNOWN, UNKNOWN_KEY
 
 NO_DISCHARGE = "no DISC event"
 OUT_BEFORE_DISCHARGE = "GTOT before DISC"
@@ -43,6 +43,7 @@ _MERGES = {
     "disc_ts": "min(disc_ts)",
     "gtot_ts": "min(gtot_ts)",
     "gtin_ts": "min(gtin_ts)",
+    "first_event_ts": "min(first_event_ts)",
     "last_event_ts": "max(last_event_ts)",
     "gate_events": "sum(gate_events)",
     "valid_from": "max(valid_from)",
@@ -50,17 +51,23 @@ _MERGES = {
     "owner_type": "max_by(owner_type, valid_from)",
     "customer_id": f"max(nullif(customer_id, '{UNKNOWN}'))",
     "port_code": f"max(nullif(port_code, '{UNKNOWN}'))",
+    "container_sk": "max_by(container_sk, valid_from)",
+    "customer_sk": f"coalesce(max_by(customer_sk, nullif(customer_id, '{UNKNOWN}')), {UNKNOWN_KEY})",
+    "port_sk": f"coalesce(max_by(port_sk, nullif(port_code, '{UNKNOWN}')), {UNKNOWN_KEY})",
 }
 
+_KNOWN_AT_DISCHARGE = ("container_type", "owner_type", "customer_id", "port_code", *CHARGE_SURROGATE_KEYS)
+
 
 def build_trips(facts: DataFrame, *also_by: str) -> DataFrame:
     """One row per container and booking: the first time of each move, and what was known at discharge."""
-    known = [name for name in ("container_type", "owner_type", "customer_id", "port_code") if name in facts.columns]
+    known = [name for name in _KNOWN_AT_DISCHARGE if name in facts.columns]
     one_per_fact = facts.selectExpr(
         *also_by,
         "container_no",
         "booking_ref",
         *(f"IF(event_type = '{move}', event_ts, NULL) AS {move.lower()}_ts" for move in ("DISC", "GTOT", "GTIN")),
+        "event_ts AS first_event_ts",
         "event_ts AS last_event_ts",
         "IF(event_type = 'LOAD', 0, 1) AS gate_events",
         "IF(event_type = 'DISC', valid_from, NULL) AS valid_from",

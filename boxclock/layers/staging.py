@@ -105,8 +105,9 @@ def as_received(rejected: DataFrame) -> DataFrame:
 
 
 def corrections(rejected: DataFrame) -> DataFrame:
-    """Re-sent events, cleaned: per event id the last sound row that was rejected as a copy within its batch."""
-    latest = first_per_key(rejected.where(F.col("reject_reason") == DUPLICATE_IN_BATCH), "event_id", F.desc("raw_id"))
+    """Re-sent events, cleaned: per event id the last sound row that was rejected as a copy."""
+    copies = rejected.where(F.col("reject_reason").isin(DUPLICATE_IN_BATCH, DUPLICATE_OF_LOADED))
+    latest = first_per_key(copies, "event_id", F.desc("raw_id"))
     return clean_events(as_received(latest).drop("reject_reason"))
 
 

@@ -9,8 +9,6 @@ from boxclock.operators.rows import stack
 from boxclock.schema import UNKNOWN
 from boxclock.sources.folders import materialize
 
-_TRIPS_PER_WRITE = 5
-
 
 def fleet_positions(facts: DataFrame, ports: DataFrame) -> DataFrame:
     """For each port, the containers last seen there and their share of all located containers."""
@@ -44,15 +42,20 @@ def lanes(shipments: DataFrame, ports: DataFrame) -> DataFrame:
 
 
 def project_drift(positions: DataFrame, port_lanes: DataFrame, trips: int = 20) -> DataFrame:
-    """Add ``final_share``: each port's share of the fleet after moving it along the lanes ``trips`` times."""
-    positions, port_lanes = materialize(positions), materialize(port_lanes)
-    shares = positions.selectExpr("port_code", "start_share AS final_share")
-    for trip in range(trips):
-        if trip and trip % _TRIPS_PER_WRITE == 0:
-            shares = materialize(shares)
-        shares = (
-            shares.join(port_lanes, F.expr("port_code = origin_port"))
-            .groupBy(F.col("destination_port").alias("port_code"))
-            .agg(F.expr("sum(final_share * fraction) AS final_share"))
-        )
-    return positions.join(shares, "port_code")
+    """Add ``final_share``: each port's share of the fleet after moving it along the lanes ``trips`` times.
+
+    The lanes are squared again and again, so the number of joins follows the binary digits of ``trips``.
+    """
+    positions, leap = materialize(positions), materialize(port_lanes)
+    shares = positions.selectExpr("'' AS origin_port", "port_code AS destination_port", "start_share AS fraction")
+    for digit in range(trips.bit_length()):
+        leap = materialize(_one_after_another(leap, leap)) if digit else leap
+        if trips >> digit & 1:
+            shares = _one_after_another(shares, leap)
+    return positions.join(shares.selectExpr("destination_port AS port_code", "fraction AS final_share"), "port_code")
+
+
+def _one_after_another(first: DataFrame, second: DataFrame) -> DataFrame:
+    onward = second.selectExpr("origin_port AS via", "destination_port", "fraction AS onward")
+    both = first.withColumnRenamed("destination_port", "via").join(onward, "via")
+    return both.groupBy("origin_port", "destination_port").agg(F.expr("sum(fraction * onward) AS fraction"))

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boxclock.operators.lookups import lookup
+from boxclock.operators.lookups import Salting, lookup
 from boxclock.sources.folders import materialize
 
 
@@ -18,12 +18,13 @@ class AdditiveEffects:
 
     mean: float
     effects: Mapping[str, DataFrame]
+    salting: Salting
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add the column ``prediction``."""
         rows = rows.withColumn("prediction", F.lit(self.mean))
         for factor, effects in self.effects.items():
-            rows = lookup(rows, effects, factor)
+            rows = lookup(rows, effects, factor, salting=self.salting)
             rows = rows.withColumn("prediction", F.expr("prediction + coalesce(effect, 0)")).drop("effect")
         return rows
 
@@ -37,9 +38,9 @@ def fit_effects(
     close to the mean. Without training rows the model predicts ``default``.
     """
     mean = training.agg(F.avg(target)).first()[0]
-    model = AdditiveEffects(default if mean is None else mean, {})
+    model = AdditiveEffects(default if mean is None else mean, {}, Salting(training, "struct(*)", factors))
     shrunken_residual = F.expr(f"sum({target} - prediction) / (count(*) + {prior_rows}) AS effect")
     for factor in factors:
         effects = materialize(model.predict(training).groupBy(factor).agg(shrunken_residual))
-        model = AdditiveEffects(model.mean, {**model.effects, factor: effects})
+        model = replace(model, effects={**model.effects, factor: effects})
     return model

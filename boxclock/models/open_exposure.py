@@ -2,81 +2,155 @@
 
 A clock stays open for one of two reasons: the container is really still out, or it moved and the
 scan was lost. In the first case the charge will grow further; in the second it is overstated already.
+
+Every length that closed clocks of similar customers have had is a possible outcome. It is weighted by
+how well it fits the container's next sighting, or the lack of one: the *turnaround* from the end of
+a clock to the start of the next trip is known from the closed clocks too.
 """
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from boxclock.layers.charges import TARIFF_KEY, with_price
-from boxclock.operators.lookups import lookup
-from boxclock.reports.stays import survival_curve
+from boxclock.layers.charges import price_cycles, with_price
+from boxclock.layers.cycles import build_trips, judge_cycles
+from boxclock.models.effects import fit_effects
+from boxclock.operators.lookups import Salting, lookup
+from boxclock.operators.ordering import with_next_row
+from boxclock.sources.folders import materialize
+
+# A customer is slow if the logarithm of its days is on average this much above everyone's.
+_SLOW_EFFECT = 0.25
+# A turnaround that never occurred counts as this fraction of one that occurred once.
+_UNSEEN_TURNAROUND = 0.01
+# The share of containers that are never seen again after a trip.
+_RETIRED_SHARE = 0.02
+
+_CHARGE = ("container_no", "booking_ref", "charge_type")
+# All that an outlook depends on. The calendar and the tariff bound its values, not the size of the fleet.
+_CASE = ("charge_type", "container_type", "is_slow", "is_pool", "seen_since", "known_days")
 
 
-def last_sightings(trips: DataFrame) -> DataFrame:
-    """When each container was last seen, leaving out pool numbers.
+def with_next_sighting(trips: DataFrame) -> DataFrame:
+    """Add ``next_seen``, the later day on which the container's next trip began, and ``is_pool``.
 
     One box cannot be on two trips at once. A number whose completed cycles add up to more days than
     lie between them stands for many boxes, so seeing it again says nothing about any one of them.
     """
-    completed_days = "IF(disc_ts <= gtin_ts, datediff(to_date(gtin_ts), to_date(disc_ts)), 0)"
-    return (
-        trips.groupBy("container_no")
-        .agg(
-            F.expr("max(last_event_ts) AS last_seen_ts"),
-            F.expr(f"sum({completed_days}) AS busy_days"),
-            F.expr("datediff(to_date(max(last_event_ts)), to_date(min(disc_ts))) AS known_days"),
+    busy_days = "sum(IF(disc_ts <= gtin_ts, datediff(to_date(gtin_ts), to_date(disc_ts)), 0))"
+    known_days = "datediff(to_date(max(last_event_ts)), to_date(min(disc_ts)))"
+    pools = trips.groupBy("container_no").agg(F.expr(f"{busy_days} > {known_days} AS is_pool")).where("is_pool")
+    followed = with_next_row(trips, "container_no", ["last_event_ts", "booking_ref"], carried=["first_event_ts"])
+    flagged = lookup(followed, pools, "container_no", salting=Salting(trips, "booking_ref")).fillna({"is_pool": False})
+    next_day = F.to_date("next_row.first_event_ts")
+    return flagged.withColumn("next_seen", F.when(~F.col("is_pool") & (next_day > F.to_date("last_event_ts")), next_day))
+
+
+def project_open_charges(trips: DataFrame, as_of: date | None, bands: DataFrame) -> DataFrame:
+    """Each open charge with the chance that its closing scan was lost, and its final cost.
+
+    ``projected_usd`` is the median outcome, the best guess for a single charge. ``expected_usd`` is the
+    mean, which is the one to add up. Without a closed clock to learn from, both are the accrued amount.
+    """
+    charges = materialize(
+        price_cycles(judge_cycles(with_next_sighting(trips), as_of), bands).selectExpr(
+            *_CHARGE,
+            *("container_type", "customer_id", "port_code", "start_date", "charge_days", "charge_usd", "is_open", "is_pool"),
+            "next_seen IS NOT NULL AS seen_since",
+            "coalesce(datediff(next_seen, start_date) + 1, charge_days) AS known_days",
         )
-        .where("busy_days <= known_days")
-        .select("container_no", "last_seen_ts")
+    )
+    classed = _with_habit(charges)
+    still_open = materialize(classed.where("is_open"))
+    outcomes = _weighted_outcomes(still_open.select(*_CASE).distinct(), classed.where("NOT is_open"), charges)
+    outlook = _summed_up(with_price(outcomes, bands, days="final_days", name="usd"))
+    return lookup(still_open, outlook, _CASE).selectExpr(
+        *_CHARGE,
+        *("customer_id", "port_code", "start_date", "charge_days", "charge_usd AS accrued_usd", "seen_since"),
+        "IF(seen_since, 1D, coalesce(lost_share, 0D)) AS lost_scan_probability",
+        "IF(lost_scan_probability > 0.5, 'lost scan', 'still out') AS assessment",
+        *(
+            f"CAST(coalesce({name}, charge_usd) AS decimal(12,2)) AS {name}"
+            for name in ("usd_if_scan_lost", "usd_if_still_out", "projected_usd", "expected_usd")
+        ),
     )
 
 
-def outlook_by_age(charges: DataFrame, bands: DataFrame) -> DataFrame:
-    """For each tariff and age of an open clock: how likely its scan is lost, and its mean cost either way.
+def backtest(known_facts: DataFrame, as_of: date | None, bands: DataFrame, final_charges: DataFrame) -> DataFrame:
+    """Project from ``known_facts`` alone, beside ``true_usd``: what each charge came to, if it has closed since."""
+    projected = project_open_charges(materialize(build_trips(known_facts)), as_of, bands)
+    outcomes = final_charges.where("NOT is_open").selectExpr(*_CHARGE, "charge_usd AS true_usd")
+    return lookup(projected, outcomes, _CHARGE, nulls_match=True).selectExpr(
+        *_CHARGE, "accrued_usd", "true_usd", "double(greatest(projected_usd, 0)) AS projected_usd"
+    )
 
-    The survival curve levels off at the share of clocks that never get their closing scan. Of the
-    clocks still open at some age, that share is lost, and the others end as older closed ones did.
-    """
-    by_age = Window.partitionBy(*TARIFF_KEY).orderBy("day_no")
-    older = by_age.rowsBetween(1, Window.unboundedFollowing)
-    whole_curve = by_age.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ending_cost = F.col("share_ending") * F.col("day_usd")
+
+def _with_habit(charges: DataFrame) -> DataFrame:
+    keyed = charges.withColumn("account", F.concat_ws(" ", "customer_id", "charge_type"))
+    closed = keyed.where("NOT is_open").withColumn("log_days", F.ln("charge_days"))
+    model = fit_effects(closed, "log_days", ["charge_type", "account"], default=0.0)
+    rated = lookup(keyed, model.effects["account"], "account", salting=model.salting)
+    return rated.withColumn("is_slow", F.expr(f"coalesce(effect, 0) > {_SLOW_EFFECT}"))
+
+
+def _weighted_outcomes(cases: DataFrame, closed: DataFrame, charges: DataFrame) -> DataFrame:
+    """Each case with every ``final_days`` that it can have, and a ``weight`` in proportion to its chance."""
+    lengths = closed.groupBy("charge_type", "is_slow", F.col("charge_days").alias("final_days")).count()
+    seen = charges.where("seen_since")
+    # An open clock of a container that has moved on has certainly lost its scan.
+    loss_rates = seen.groupBy("charge_type").agg(F.expr("count_if(is_open) / count(*) AS loss_rate"))
+    fit = f"""CASE WHEN turnaround < 0 THEN IF(seen_since, 0, 1)
+                   WHEN seen_since THEN coalesce(turned_around, 0) + {_UNSEEN_TURNAROUND}
+                   WHEN is_pool THEN loss_rate
+                   ELSE loss_rate * (coalesce(share_slower, 0) + {_RETIRED_SHARE}) END"""
+    return (
+        cases.join(lengths, ["charge_type", "is_slow"])
+        .withColumn("turnaround", F.expr("known_days - final_days"))
+        .join(_turnarounds(seen.where("NOT is_open")), ["charge_type", "turnaround"], "left")
+        .join(loss_rates, "charge_type", "left")
+        .withColumn("weight", F.expr(f"double(`count` * {fit})"))
+        .where("weight > 0")
+    )
+
+
+def _turnarounds(closed_and_seen: DataFrame) -> DataFrame:
+    """For every number of days up to the longest turnaround: how many took just that long, and what share longer."""
+    in_order = "(PARTITION BY charge_type ORDER BY days)"
+    counted = closed_and_seen.groupBy("charge_type", F.expr("known_days - charge_days AS days")).agg(F.expr("count(*) AS n"))
     return (
-        with_price(survival_curve(charges), bands, days="day_no", name="day_usd")
-        .withColumn("share_ending", F.lag("share_remaining", default=1.0).over(by_age) - F.col("share_remaining"))
-        .select(
-            *TARIFF_KEY,
-            F.col("day_no").alias("charge_days"),
-            F.try_divide(F.min("share_remaining").over(whole_curve), "share_remaining").alias("lost_by_age"),
-            F.try_divide(F.sum(ending_cost).over(by_age), F.sum("share_ending").over(by_age)).alias("usd_if_lost"),
-            F.try_divide(F.sum(ending_cost).over(older), F.sum("share_ending").over(older)).alias("usd_if_out"),
+        counted.selectExpr(
+            "*",
+            f"coalesce(lag(days) OVER {in_order} + 1, 0) AS since_previous",
+            f"sum(n) OVER {in_order} - n AS quicker",
+            "sum(n) OVER (PARTITION BY charge_type) AS total",
+        )
+        .withColumn("turnaround", F.explode(F.sequence("since_previous", "days")))
+        .selectExpr(
+            "charge_type",
+            "turnaround",
+            "IF(turnaround = days, n, 0) AS turned_around",
+            "1 - (quicker + turned_around) / total AS share_slower",
         )
     )
 
 
-def project_open_charges(charges: DataFrame, trips: DataFrame, bands: DataFrame) -> DataFrame:
-    """Each open charge with the chance that its closing scan was lost, and its expected final cost.
+def _summed_up(outcomes: DataFrame) -> DataFrame:
+    def mean_cost(condition: str) -> str:
+        return f"sum(weight * usd) FILTER (WHERE {condition}) / sum(weight) FILTER (WHERE {condition})"
 
-    A container that was seen on a later day under another booking has certainly moved on.
-    ``charges`` must still have their trip's ``last_event_ts``.
-    """
-    sighted = lookup(charges.where("is_open"), last_sightings(trips), "container_no")
-    return lookup(sighted, outlook_by_age(charges, bands), [*TARIFF_KEY, "charge_days"]).selectExpr(
-        "container_no",
-        "booking_ref",
-        "charge_type",
-        "customer_id",
-        "port_code",
-        "start_date",
-        "charge_days",
-        "charge_usd AS accrued_usd",
-        "coalesce(to_date(last_seen_ts) > to_date(last_event_ts), false) AS seen_since",
-        "IF(seen_since, 1D, lost_by_age) AS lost_scan_probability",
-        "IF(lost_scan_probability > 0.5, 'lost scan', 'still out') AS assessment",
-        "CAST(coalesce(usd_if_lost, charge_usd) AS decimal(12,2)) AS usd_if_scan_lost",
-        "CAST(coalesce(usd_if_out, charge_usd) AS decimal(12,2)) AS usd_if_still_out",
-        """CAST(lost_scan_probability * usd_if_scan_lost + (1 - lost_scan_probability) * usd_if_still_out
-                AS decimal(12,2)) AS projected_usd""",
+    case = Window.partitionBy(*_CASE)
+    past_half = 2 * F.sum("weight").over(case.orderBy("final_days")) >= F.sum("weight").over(case)
+    return (
+        outcomes.withColumn("past_half", past_half)
+        .groupBy(*_CASE)
+        .agg(
+            F.expr("sum(IF(turnaround >= 0, weight, 0)) / sum(weight) AS lost_share"),
+            F.expr(f"{mean_cost('turnaround >= 0')} AS usd_if_scan_lost"),
+            F.expr(f"{mean_cost('turnaround < 0')} AS usd_if_still_out"),
+            F.expr("min_by(usd, final_days) FILTER (WHERE past_half) AS projected_usd"),
+            F.expr(f"{mean_cost('true')} AS expected_usd"),
+        )
     )

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from boxclock.functions.dates import date_literal
 from boxclock.layers.catalog import open_layers
-from boxclock.layers.charges import price_cycles
 from boxclock.models import clusters, drift, open_exposure, returns, stays
 
 
@@ -44,5 +45,12 @@ def fleet_drift_by_port(spark: SparkSession, path: str, trips: int = 20) -> Data
 def open_exposure_projection(spark: SparkSession, path: str) -> DataFrame:
     """What each open charge will finally cost, telling boxes that are still out from lost gate scans."""
     layers = open_layers(spark, path, "port", "customer")
-    bands = layers.price_bands
-    return open_exposure.project_open_charges(price_cycles(layers.cycles, bands), layers.trips, bands)
+    return open_exposure.project_open_charges(layers.trips, layers.as_of, layers.price_bands)
+
+
+def open_exposure_hindsight(spark: SparkSession, path: str, days_back: int = 60) -> DataFrame:
+    """The projection as it would have been some days ago, beside what those charges have come to."""
+    layers = open_layers(spark, path, "port", "customer").resolved_once()
+    as_of = layers.as_of and layers.as_of - timedelta(days=days_back)
+    known = layers.facts.where(F.to_date("event_ts") <= date_literal(as_of))
+    return open_exposure.backtest(known, as_of, layers.priced_bands, layers.charges)

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from typing import NamedTuple
+from dataclasses import dataclass, field
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boxclock.session import shuffle_partitions
@@ -23,12 +25,29 @@ _MAX_SALTS = 4096
 _MIN_HOT_ROWS = 50
 _MAX_HOT_KEYS = 10_000
 
+_PREFIX_LENGTHS = (2, 4, 6, 7, 8, 9, 10, 12)
+_MAX_PREFIXES = 64
+_FILTER_WORDS = 1 << 20
 
-class Salting(NamedTuple):
-    """How to split hot keys: cheaply read rows with the same mix of keys, and a column that varies within a key."""
+
+@dataclass(frozen=True)
+class Salting:
+    """How to split hot keys: cheaply read rows with the same mix of keys, and SQL for a value that varies within a key.
+
+    The first lookup that needs it samples the rows, for all of ``keys`` at once. Copies share what it found.
+    """
 
     sample_from: DataFrame
     spread_by: str
+    keys: Sequence[str] = ()
+    _found: dict[str, list] = field(default_factory=dict, repr=False)
+
+    def hot_values(self, key: str) -> list:
+        if key not in self._found:
+            keys = list({key, *self.keys})
+            sample = self.sample_from.select(*keys).sample(_SAMPLE_SHARE, seed=0)
+            self._found.update(zip(keys, sample.freqItems(keys, _HOT_SHARE).first()))
+        return self._found[key]
 
 
 def lookup(
@@ -41,7 +60,7 @@ def lookup(
     nulls_match: bool = False,
     salting: Salting | None = None,
 ) -> DataFrame:
-    """Join ``rows`` to ``entries`` on the key ``on``, whose first column is text, and the SQL condition ``where``.
+    """Join ``rows`` to ``entries`` on the key ``on``, whose first column is compared as text, and the SQL condition ``where``.
 
     Entries that are known to be small are broadcast. Otherwise, with ``salting``, the keys that a
     sample shows to be hot are salted, and any other skew is left to adaptive execution. That splits
@@ -98,9 +117,19 @@ def lookup_counted(rows: DataFrame, entries: DataFrame, key: Sequence[str], coun
     return found.withColumn("entry", F.coalesce("hot_entry", "entry")).select(*rows.columns, "entry.*")
 
 
-def with_keys_in(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key occurs in ``other``, null being a value."""
-    return lookup(rows, other.select(*key).distinct(), key, how="left_semi", nulls_match=True)
+def with_keys_in(rows: DataFrame, other: DataFrame, key: Sequence[str], salting: Salting | None = None) -> DataFrame:
+    """The rows whose key occurs in ``other``, null being a value.
+
+    This is how a batch finds its rows in a long history. The beginnings of its keys are pushed into
+    the scan, which then skips the Parquet row groups that hold other ranges. A Bloom filter drops
+    nearly all other rows before the shuffle. Neither changes the result.
+    """
+    keys = other.select(*key)
+    if not _input_is_small(rows):
+        rows = rows.where(_begins_like_any(keys, key[0]))
+        if not _input_is_small(keys):
+            rows = _bloom_filtered(rows, keys)
+    return lookup(rows, keys.distinct(), key, how="left_semi", nulls_match=True, salting=salting)
 
 
 def without_keys_in(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -108,6 +137,30 @@ def without_keys_in(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> Da
     return lookup(rows, other.select(*key).distinct(), key, how="left_anti", nulls_match=True)
 
 
+def _begins_like_any(keys: DataFrame, name: str) -> Column:
+    """A condition that all keys meet, from their longest beginnings of which there are only a few."""
+    beginnings = keys.selectExpr(name, f"explode(array{_PREFIX_LENGTHS}) AS length").selectExpr(
+        "length", f"left({name}, length) AS prefix"
+    )
+    shortest = beginnings.distinct().orderBy("length").limit(_MAX_PREFIXES + 1).collect()
+    incomplete = {row.length for row in shortest[_MAX_PREFIXES:]}
+    length = max({row.length for row in shortest} - incomplete, default=None)
+    if length is None:
+        return F.lit(bool(shortest))
+    prefixes = (row.prefix for row in shortest if row.length == length)
+    return reduce(or_, (F.isnull(name) if prefix is None else F.col(name).startswith(prefix) for prefix in prefixes))
+
+
+def _bloom_filtered(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that may have one of the keys. Each key sets four bits in one of a fixed number of 64-bit words."""
+    hashed = f"xxhash64({', '.join(keys.columns)})"
+    word = F.expr(f"pmod({hashed} >> 24, {_FILTER_WORDS})")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int({hashed} >> {shift} & 63))" for shift in range(0, 24, 6)))
+    words = keys.groupBy(word.alias("filter_word")).agg(F.bit_or(bits).alias("filter_bits"))
+    may_occur = (word == F.col("filter_word")) & (bits.bitwiseAND(F.col("filter_bits")) == bits)
+    return rows.join(F.broadcast(words), may_occur, "left_semi")
+
+
 def _input_is_small(entries: DataFrame) -> bool:
     """Whether all that the entries are computed from is small.
 
@@ -121,10 +174,9 @@ def _input_is_small(entries: DataFrame) -> bool:
 
 def _salt_hot_keys(rows: DataFrame, entries: DataFrame, key: str, salting: Salting) -> tuple[DataFrame, DataFrame]:
     """Add a salt: rows of a hot or null key get one of many values, and its entries are repeated for each of them."""
-    candidates = salting.sample_from.select(key).sample(_SAMPLE_SHARE, seed=0).freqItems([key], _HOT_SHARE).first()[0]
     many = min(4 * shuffle_partitions(rows.sparkSession), _MAX_SALTS)
-    salts = F.when(F.isnull(key) | F.col(key).isin(candidates), many).otherwise(1)
+    salts = F.when(F.isnull(key) | F.col(key).isin(salting.hot_values(key)), many).otherwise(1)
     return (
-        rows.withColumn(_SALT, F.pmod(F.hash(salting.spread_by), salts)),
+        rows.withColumn(_SALT, F.pmod(F.hash(F.expr(salting.spread_by)), salts)),
         entries.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1))),
     )

@@ -1,7 +1,7 @@
 """``row_number`` and ``lead`` for keys that are too large for one task.
 
-A plain window sends all rows of a key to one task. If a sample shows a key that is larger than
-its fair share, cut rows are picked inside each such key, and the window runs over the slices
+A plain window sends all rows of a key to one task. From one sample, cut rows are picked inside
+each key that is larger than its fair share, and the window runs over the slices
 between them. Cuts follow the whole sort order, so rows that share a timestamp are split too.
 Samples only balance the work: any cuts give the same result.
 
@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from boxclock.session import shuffle_partitions
+from boxclock.sources.folders import materialize_measured
 
 # Session setting: keys with fewer rows than this are never cut.
 MIN_SLICE_ROWS = "spark.boxclock.minSliceRows"
@@ -28,9 +29,10 @@ _SAMPLES_PER_SLICE = 16
 
 def number_rows(rows: DataFrame, key: str, order: Sequence[str], name: str) -> DataFrame:
     """Add ``name``: the row's position within its key, from 1, by ``order`` ascending with nulls first."""
-    sliced = _slice_large_keys(rows, key, order)
-    if sliced is None:
+    cuts, found = materialize_measured(_cuts(rows, key, order), large_keys="count(*)")
+    if not found["large_keys"]:
         return rows.withColumn(name, F.row_number().over(Window.partitionBy(key).orderBy(*order)).cast("bigint"))
+    sliced = _slice(rows, key, order, cuts)
     earlier_slices = Window.partitionBy(key).orderBy("slice_no").rowsBetween(Window.unboundedPreceding, -1)
     # Only keys with cuts have a slice number, so there are at most two offsets per cut.
     offsets = (
@@ -50,42 +52,37 @@ def with_next_row(rows: DataFrame, key: str, order: Sequence[str], carried: Sequ
     """Add ``next_row``: a struct of the ``order`` and ``carried`` columns of the key's following row, or null."""
     columns = [*order, *carried]
     following = F.lead(F.struct(*columns))
-    sliced = _slice_large_keys(rows, key, columns)
-    if sliced is None:
-        return rows.withColumn("next_row", following.over(Window.partitionBy(key).orderBy(*columns)))
+    sliced = _slice(rows, key, columns, _cuts(rows, key, columns))
     # A cut is itself the first row of its slice, so it is what follows the last row of the slice before.
     within_slice = following.over(Window.partitionBy(key, "slice_no").orderBy(*columns))
     return sliced.select(*rows.columns, F.coalesce(within_slice, "next_cut").alias("next_row"))
 
 
-def _slice_large_keys(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame | None:
-    """Add ``is_cut``, ``slice_no`` (the key's cuts up to the row) and ``next_cut``; None if no key is large."""
-    spark = rows.sparkSession
-    slices = min(shuffle_partitions(spark) * _SLICES_PER_PARTITION, _MAX_SLICES)
-    min_rows = int(spark.conf.get(MIN_SLICE_ROWS, str(_DEFAULT_MIN_SLICE_ROWS)))
-    rate = min(1.0, _SAMPLES_PER_SLICE / min_rows)
-    sizes = rows.sample(rate, seed=0).groupBy(key).count()
-    total, largest = (int((count or 0) / rate) for count in sizes.selectExpr("sum(count)", "max(count)").first())
-    slice_rows = max(min_rows, total // slices)
-    if largest <= slice_rows:
-        return None
-    max_cuts = 2 * slices
-    cuts = _cuts(rows, key, order, slice_rows, max_cuts)
+def _max_cuts(rows: DataFrame) -> int:
+    return min(shuffle_partitions(rows.sparkSession) * _SLICES_PER_PARTITION, _MAX_SLICES) - 1
+
+
+def _slice(rows: DataFrame, key: str, order: Sequence[str], cuts: DataFrame) -> DataFrame:
+    """Add ``is_cut``, ``slice_no`` (the key's cuts up to the row) and ``next_cut``."""
     sliced = rows.join(F.broadcast(cuts), key, "left").withColumn("slice_no", F.expr("IF(cuts IS NULL, NULL, 0)"))
     # A binary search with one projection per halving, which keeps it inside generated code.
-    for step in (1 << bit for bit in reversed(range(max_cuts.bit_length()))):
+    for step in (1 << bit for bit in reversed(range(_max_cuts(rows).bit_length()))):
         reached = f"get(cuts, slice_no + {step - 1}) <= struct({', '.join(order)})"
         sliced = sliced.withColumn("slice_no", F.expr(f"slice_no + IF({reached}, {step}, 0)"))
     return sliced.selectExpr("* EXCEPT (cuts)", "cuts IS NOT NULL AS is_cut", "get(cuts, slice_no) AS next_cut")
 
 
-def _cuts(rows: DataFrame, key: str, order: Sequence[str], slice_rows: int, max_cuts: int) -> DataFrame:
-    """The sorted cut rows of each key that is larger than a slice; never more than ``max_cuts`` in all."""
+def _cuts(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """The sorted cut rows of each key that is larger than a slice; never more than `_max_cuts` in all.
+
+    The sample has a bounded size, so slices grow with the input once that bound is reached.
+    """
+    slice_rows = int(rows.sparkSession.conf.get(MIN_SLICE_ROWS, str(_DEFAULT_MIN_SLICE_ROWS)))
     sample = (
         rows.select(key, F.struct(*order).alias("cut"), F.xxhash64(key, *order).alias("draw"))
         .where(f"draw % {max(1, slice_rows // _SAMPLES_PER_SLICE)} = 0")
         .orderBy("draw", key, "cut")
-        .limit(max_cuts * _SAMPLES_PER_SLICE)
+        .limit(_max_cuts(rows) * _SAMPLES_PER_SLICE)
     )
     return (
         sample.withColumn("position", F.row_number().over(Window.partitionBy(key).orderBy("cut")))

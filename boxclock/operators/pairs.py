@@ -7,9 +7,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from boxclock.operators.lookups import lookup_counted
+from boxclock.operators.rows import stack
+from boxclock.session import shuffle_partitions
+
 
 def ascending_pairs(
-    lower: DataFrame, upper: DataFrame, key: Sequence[str], lower_value: str, upper_value: str, bits: str
+    lower: DataFrame,
+    upper: DataFrame,
+    key: Sequence[str],
+    lower_value: str,
+    upper_value: str,
+    bits: str,
+    tile_rows: int = 2000,
 ) -> DataFrame:
     """Join rows with equal key and ``lower_value < upper_value``, both integers from 0.
 
@@ -18,6 +28,7 @@ def ascending_pairs(
     One number is less than another exactly if, at the highest bit where they differ, it has the 0.
     Each lower row is therefore filed under its 0 bits and each upper row under its 1 bits, together
     with the bits above. An equi-join on these cells meets every wanted pair once and no other pair.
+    A large cell is cut into tiles of about ``tile_rows`` by ``tile_rows``, which go to different tasks.
     """
 
     def file_under(rows: DataFrame, value: str, bit_value: int) -> DataFrame:
@@ -28,4 +39,27 @@ def ascending_pairs(
         )
 
     cell = [*key, "bit", "bits_above"]
-    return file_under(lower, lower_value, 0).join(file_under(upper, upper_value, 1), cell).drop("bit", "bits_above")
+    sides = {"lower": file_under(lower, lower_value, 0), "upper": file_under(upper, upper_value, 1)}
+    large_cells = (
+        stack(*(rows.select(*cell, F.lit(side).alias("side")) for side, rows in sides.items()))
+        .groupBy(*cell)
+        .agg(
+            F.expr("count(*) AS cell_rows"),
+            *(F.expr(f"count_if(side = '{side}') DIV {tile_rows} + 1 AS {side}_strips") for side in sides),
+        )
+        .where(f"cell_rows > {tile_rows}")
+    )
+
+    def tiled(side: str, other: str) -> DataFrame:
+        rows = sides[side]
+        row_hash = f"hash({', '.join(rows.columns)})"
+        placed = lookup_counted(rows, large_cells, cell, "cell_rows", spread_by=row_hash).selectExpr(
+            *rows.columns,
+            f"pmod({row_hash}, coalesce({side}_strips, 1)) AS {side}_strip",
+            f"explode(sequence(0, coalesce({other}_strips, 1) - 1)) AS {other}_strip",
+        )
+        # A fixed number of partitions, as adaptive execution would merge tiles by their input, which is tiny.
+        return placed.repartition(shuffle_partitions(rows.sparkSession), *tile)
+
+    tile = [*cell, "lower_strip", "upper_strip"]
+    return tiled("lower", "upper").join(tiled("upper", "lower"), tile).drop(*tile[len(key) :])

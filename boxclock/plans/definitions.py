@@ -2,6 +2,7 @@
 
 from boxclock.definitions import definition
 from boxclock.quality.checks import CHECKS
+from boxclock.schema import REFERENCE_TABLES
 
 _EARLY_EVENTS = "SELECT * FROM raw_container_event WHERE loaded_at < '2026-06-02'"
 _EARLY_CHECK = "SELECT TIMESTAMP '2026-06-01 02:00'"
@@ -12,7 +13,7 @@ _IN_TWO_BATCHES = {
 }
 
 _CORRECTIONS = """
-SELECT DISTINCT ON (event_id) * FROM event_verdicts WHERE reject_reason = 'duplicate in batch' ORDER BY raw_id DESC
+SELECT DISTINCT ON (event_id) * FROM event_verdicts WHERE reject_reason LIKE 'duplicate%' ORDER BY raw_id DESC
 """
 
 NO_CHARGES = "SELECT * FROM cycle_charges LIMIT 0"
@@ -87,3 +88,77 @@ SELECT label AS table_name, early.row_count AS rows_before, (label = 'dw.dim_con
        whole.row_count AS rows_after_reload
 FROM early JOIN whole USING (label)
 """
+
+
+def _oldest(*names: str) -> dict[str, str]:
+    return {f"raw_{name}": f"FROM main.raw_{name} QUALIFY loaded_at = min(loaded_at) OVER ()" for name in names}
+
+
+_FACTS_WITH_CORRECTIONS = f"""
+WITH loaded AS ({definition("event_facts", **_IN_TWO_BATCHES)}),
+     written AS (
+         FROM ({definition("event_facts", staged_events=_CORRECTIONS, **_IN_TWO_BATCHES)})
+         ANTI JOIN loaded USING (event_id, event_ts, event_type, container_no, valid_from, port_code)
+     )
+FROM written UNION ALL FROM loaded ANTI JOIN written USING (event_id)
+"""
+
+_NIGHTS = (
+    {"raw_events": _EARLY_EVENTS, **_oldest("tariff_tier")},
+    {**_IN_TWO_BATCHES, **_oldest("tariff_tier")},
+    _IN_TWO_BATCHES,
+    {**_IN_TWO_BATCHES, "priced_facts": _FACTS_WITH_CORRECTIONS},
+)
+
+_AUDITED = "SELECT *, (SELECT sum(mismatches) > 0 FROM charge_formula_check) AS stops_later_runs FROM cycle_charges"
+
+_CHARGES_BY_NIGHT = " UNION ALL ".join(
+    f"SELECT {run_no} AS run_no, * FROM ({definition('audited', audited=_AUDITED, **night)})"
+    for run_no, night in enumerate(_NIGHTS, start=1)
+)
+
+LEDGER_ENTRIES = f"""
+WITH nights AS MATERIALIZED ({_CHARGES_BY_NIGHT})
+SELECT run_no + is_old AS run_no, container_no, booking_ref, charge_type, customer_id,
+       sum(is_old * charge_usd)::DECIMAL(12, 2) AS old_usd, sum((1 - is_old) * charge_usd)::DECIMAL(12, 2) AS new_usd,
+       (new_usd - old_usd)::DECIMAL(12, 2) AS change_usd
+FROM nights, unnest([0, 1]) AS sides(is_old)
+WHERE nights.run_no + is_old <= coalesce((SELECT min(run_no) FROM nights WHERE stops_later_runs), {len(_NIGHTS)})
+GROUP BY 1, 2, 3, 4, 5
+HAVING old_usd <> new_usd
+"""
+
+_OLD_MASTER_DATA = _oldest(*REFERENCE_TABLES)
+_OLD_CONTAINERS = definition("staged_containers", **_OLD_MASTER_DATA)
+
+_VERSIONS_IN_TWO_STEPS = definition(
+    "container_history_incremental",
+    staged_containers=f"""
+        WITH known AS ({_OLD_CONTAINERS})
+        FROM known UNION ALL FROM ({definition("staged_containers")}) ANTI JOIN known USING (container_no)""",
+    good_changes=f"""
+        SELECT * REPLACE (TIMESTAMP '2000-01-01' AS loaded_at)
+        FROM ({definition("staged_changes", **_OLD_MASTER_DATA)}) SEMI JOIN ({_OLD_CONTAINERS}) USING (container_no)
+        UNION ALL SELECT * REPLACE (TIMESTAMP '2000-01-02' AS loaded_at) FROM ({definition("staged_changes")})""",
+)
+
+REPAIRED_FACTS = f"""
+SELECT fact.*, (fact.container_no, fact.valid_from) <> (loaded.container_no, loaded.valid_from) AS version_changed,
+       fact.port_code <> loaded.port_code AS port_changed, fact.customer_id <> loaded.customer_id AS customer_changed,
+       fact.vessel_id <> loaded.vessel_id AS vessel_changed
+FROM ({definition("event_facts", container_versions=_VERSIONS_IN_TWO_STEPS)}) fact
+JOIN ({definition("event_facts", **_OLD_MASTER_DATA)}) loaded USING (event_id)
+"""
+
+CHARGES_WITH_VERSIONS = definition(
+    "traced",
+    traced="""
+    SELECT c.container_no, cycle_no, charge_type, charge_usd, strftime(start_date, '%Y%m%d')::INTEGER AS date_key,
+           v.valid_from, v.valid_to, v.container_type AS version_type, v.owner_type, c.customer_id, c.port_code,
+           start_date AS full_date
+    FROM cycle_charges c
+    JOIN event_facts f ON f.container_no = c.container_no AND f.booking_ref IS NOT DISTINCT FROM c.booking_ref
+    JOIN container_versions v ON v.container_no = f.container_no AND v.valid_from = f.valid_from
+    WHERE f.event_type = 'DISC'
+    QUALIFY row_number() OVER (PARTITION BY c.container_no, cycle_no, charge_type ORDER BY v.valid_from DESC) = 1""",
+)

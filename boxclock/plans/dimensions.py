@@ -61,7 +61,7 @@ def load_dimensions(
         def load(name: str) -> Changes:
             if name == "date":
                 # The days of events that are facts already were added before those facts were loaded.
-                known_until = warehouse.watermark(EVENT_FACT.name) if warehouse.has_rows(DIM_DATE) else None
+                known_until = warehouse.progress(EVENT_FACT) if warehouse.has_rows(DIM_DATE) else None
                 return add_missing_days(transaction, layers.staged_after(known_until))
             if name == "container":
                 return merge_containers(

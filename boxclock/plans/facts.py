@@ -3,23 +3,39 @@
 from __future__ import annotations
 
 from datetime import date, datetime
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boxclock.functions.dates import date_literal
+from boxclock import schema
+from boxclock.functions.dates import date_key, date_literal
 from boxclock.layers.catalog import Layers
 from boxclock.layers.charges import price_cycles
 from boxclock.layers.facts import CORRECTABLE_COLUMNS
 from boxclock.layers.staging import corrections
 from boxclock.operators.lookups import with_keys_in
 from boxclock.operators.merge import changed_rows
+from boxclock.plans.dimensions import add_missing_days
+from boxclock.plans.ledger import post_changes
 from boxclock.schema import CHARGE_FACT, EVENT_FACT
-from boxclock.sources.folders import materialize
+from boxclock.session import run_concurrently
+from boxclock.sources.folders import materialize, materialized
 from boxclock.sources.run_log import Step
-from boxclock.sources.warehouse import Transaction, Warehouse
-
+from boxclock.sources.warehouse import Arrival, Transaction, Warehouse, Written
+
+# The name under which batch loads and the stream share their progress through the staged events.
+FACT_READER = "facts"
+
+# What a repair can change in a fact, by the flag that reports it.
+_REPAIRABLE = {
+    "version_changed": "struct(container_no, valid_from)",
+    "port_changed": "port_code",
+    "customer_changed": "customer_id",
+    "vessel_changed": "vessel_id",
+}
+_SENT_CODES = ("container_no", "port_code")
 _LATEST_EVENT = f"{EVENT_FACT.name}.event_ts"
 
 
@@ -39,42 +55,97 @@ def load_facts(warehouse: Warehouse, layers: Layers, arrived_before: datetime |
     ``arrived_before`` holds later arrivals back for a following run.
     """
     with warehouse.log.step("dw.load_fact_container_event") as step, warehouse.transaction() as transaction:
-        events = layers.staged_after(warehouse.watermark(EVENT_FACT.name))
+        events = layers.staged_after(warehouse.progress(EVENT_FACT))
         if arrived_before:
             events = events.where(f"loaded_at < TIMESTAMP_NTZ '{arrived_before}'")
         is_late = f"event_ts < TIMESTAMP_NTZ '{warehouse.watermark(_LATEST_EVENT) or datetime.min}'"
-        read, late, last_arrival = events.selectExpr("count(*)", f"count_if({is_late})", "max(loaded_at)").first()
+        totals = events.selectExpr("count(*)", f"count_if({is_late})", "max(struct(loaded_at, raw_id))")
+        read, late, last_arrival = totals.first()
         transaction.keep(EVENT_FACT)
-        inserted = merge_facts(transaction, layers, events, step.run_id) if read else 0
-        watermark = transaction.advance_watermark(EVENT_FACT.name, last_arrival)
+        inserted = _inserted(merge_facts(transaction, layers, events, step.run_id)) if read else 0
+        watermark = transaction.advance_progress(EVENT_FACT, last_arrival and Arrival(*last_arrival))
+        if not arrived_before:
+            transaction.consume(schema.STAGED_EVENTS, FACT_READER)
         step.count(read, inserted)
-    return FactLoad(read, inserted, late, watermark)
+    return FactLoad(read, inserted, late, watermark and watermark.loaded_at)
 
 
 def apply_corrections(warehouse: Warehouse, layers: Layers) -> Step:
-    """Treat re-sent events as corrections of the stored facts. Applying them again changes nothing."""
+    """Treat re-sent events as corrections of the stored facts. Applying them again changes nothing.
+
+    An event of which staging rejected every copy gets its fact this way. It is noted, so that the checks allow for it.
+    """
     with warehouse.log.step("dw.correct_fact_container_event") as step, warehouse.transaction() as transaction:
         resent = materialize(corrections(layers.rejected_events))
-        step.count(resent.count(), merge_facts(transaction, layers, resent, step.run_id))
+        written = merge_facts(transaction, layers, resent, step.run_id)
+        if _inserted(written):
+            transaction.append(schema.CORRECTION_INSERTS, written.read().where("updates = 0"))
+        if written.rows and warehouse.has(schema.DIM_DATE):
+            add_missing_days(transaction, written.read())
+        step.count(resent.count(), _inserted(written))
     return step
 
 
-def merge_facts(transaction: Transaction, layers: Layers, events: DataFrame, run_id: int) -> int:
-    """Upsert staged events into the fact on their id, writing only real changes. Returns the number of new facts."""
-    # Narrowing the stored facts first lets a small batch be broadcast, so the fact is scanned but not shuffled.
+def merge_facts(transaction: Transaction, layers: Layers, events: DataFrame, run_id: int) -> Written:
+    """Upsert staged events into the fact on their id, writing only real changes."""
     stored = with_keys_in(transaction.warehouse.read(EVENT_FACT), events, EVENT_FACT.key)
-    rows = changed_rows(stored, layers.resolve(events), EVENT_FACT.key, CORRECTABLE_COLUMNS)
+    rows = changed_rows(stored, _resolve(layers, events), EVENT_FACT.key, CORRECTABLE_COLUMNS)
     written = transaction.upsert(
         EVENT_FACT, rows.withColumn("run_id", F.lit(run_id)), overwrites="updates > 0", latest_event="max(event_ts)"
     )
     transaction.advance_watermark(_LATEST_EVENT, written.measures["latest_event"])
-    return written.rows - written.measures["overwritten"]
+    return written
+
+
+def repair_facts(warehouse: Warehouse, layers: Layers) -> Step:
+    """Look up the members of all stored facts again, and update those that were loaded before theirs were known.
+
+    Only the changed facts are written. ``dw.fact_repair`` records what changed in each. Repairing again changes nothing.
+    """
+    with warehouse.log.step("dw.repair_fact_container_event") as step, warehouse.transaction() as transaction:
+        stored = warehouse.read(EVENT_FACT)
+        events = stored.selectExpr(
+            *(name for name in schema.EVENT_FIELDS if name not in _SENT_CODES),
+            *(f"coalesce(unlisted_{name}, {name}) AS {name}" for name in _SENT_CODES),
+            *("source_file", "loaded_at", "updates + 1 AS updates", f"{step.run_id} AS run_id"),
+            *(f"{member} AS {flag}" for flag, member in _REPAIRABLE.items()),
+        )
+        flags = {flag: F.expr(f"{flag} <> {member}") for flag, member in _REPAIRABLE.items()}
+        with materialized(_resolve(layers, events).withColumns(flags).where(" OR ".join(flags))) as changed:
+            transaction.append(schema.FACT_REPAIRS, changed)
+            step.count(stored.count(), transaction.upsert(EVENT_FACT, changed).rows)
+    return step
 
 
 def load_charges(warehouse: Warehouse, layers: Layers, as_of: date | None = None) -> Step:
-    """Replace the charge table. Open clocks run to ``as_of``, by default the day of the latest fact."""
+    """Replace the charge table. Open clocks run to ``as_of``, by default the day of the latest fact.
+
+    The tiers that priced the charges, and the ledger if one is kept, change together with them. A
+    charge has the surrogate keys of those dimensions that are stored.
+    """
+    if layers.is_live:
+        raise RuntimeError("a stream keeps the charges of this warehouse; reset it to go back to batch loads")
     with warehouse.log.step("dw.load_dd_charge") as step, warehouse.transaction() as transaction:
-        cycles = layers.numbered_cycles.withColumn("as_of_date", date_literal(as_of or layers.as_of))
-        written = transaction.replace(CHARGE_FACT, price_cycles(cycles, layers.price_bands))
+
+        def price() -> Written:
+            cycles = layers.numbered_cycles.withColumn("as_of_date", date_literal(as_of or layers.as_of))
+            keys = {name: F.lit(None) for name in schema.CHARGE_SURROGATE_KEYS if name not in cycles.columns}
+            charges = price_cycles(cycles, layers.price_bands).withColumns(keys | {"date_key": date_key("start_date")})
+            return transaction.replace(CHARGE_FACT, charges)
+
+        keep_tiers = partial(transaction.replace, schema.PRICED_TIERS, layers.dimension("tariff_tier"))
+        written, _ = run_concurrently(warehouse.spark, [price, keep_tiers])
+        if warehouse.has(schema.CHARGE_LEDGER):
+            post_changes(transaction, warehouse.read(CHARGE_FACT), written.read(), step.run_id)
         step.count(layers.trip_totals["cycles"], written.rows, layers.trip_totals["cycles_with_issue"])
     return step
+
+
+def _resolve(layers: Layers, events: DataFrame) -> DataFrame:
+    """The facts of staged events, with the codes that were sent wherever they found no member."""
+    facts = layers.resolve(events.withColumns({f"unlisted_{name}": F.col(name) for name in _SENT_CODES}))
+    return facts.withColumns({f"unlisted_{name}": F.nullif(f"unlisted_{name}", name) for name in _SENT_CODES})
+
+
+def _inserted(written: Written) -> int:
+    return written.rows - written.measures["overwritten"]

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from boxclock import schema
 from boxclock.layers.catalog import ALL_LOOKUPS, Layers
 from boxclock.layers.staging import as_received
+from boxclock.operators.lookups import Salting, lookup
 from boxclock.operators.rows import constant_rows, stack
 from boxclock.plans.checks import replace_quarantine, run_checks
 from boxclock.plans.dimensions import (
@@ -21,9 +22,9 @@ from boxclock.plans.dimensions import (
     replay_member_snapshots,
     surrogate_key,
 )
-from boxclock.plans.facts import apply_corrections, load_charges, load_facts
+from boxclock.plans.facts import apply_corrections, load_charges, load_facts, repair_facts
 from boxclock.plans.marts import publish_marts, register_views
-from boxclock.plans.runs import TRANSFORM_STEP, load_event_fact, prepare_event_fact, run_transform
+from boxclock.plans.runs import load_event_fact, prepare_event_fact, run_transform
 from boxclock.plans.staging import ReferenceCounts, load_events, load_reference_data
 from boxclock.quality.checks import latest_run
 from boxclock.quality.queries import CHECK_TIME
@@ -45,7 +46,7 @@ def warehouse_transform_run(spark: SparkSession, path: str, now: datetime = CHEC
     """Run all six steps and return their audit rows."""
     warehouse = Warehouse.temporary(spark)
     run_transform(warehouse, RawFolder(spark, path), now)
-    steps = warehouse.log.read().where(F.col("step_name") != TRANSFORM_STEP)
+    steps = warehouse.log.read().where(F.col("step_name") != schema.TRANSFORM_STEP)
     return steps.selectExpr(
         "int(run_id - 1) AS step_no", "step_name", "rows_read", "rows_inserted", "rows_rejected", "status"
     )
@@ -208,11 +209,40 @@ def event_fact_correction_merge(spark: SparkSession, path: str) -> DataFrame:
     return merged.drop("container_type", "owner_type")
 
 
+def late_master_data_repair(spark: SparkSession, path: str) -> DataFrame:
+    """Load the fact against the oldest master data, bring that up to date, and return the facts after their repair."""
+    warehouse, layers = scratch_load(spark, path)
+    load_event_fact(warehouse, Layers(RawFolder(spark, path, oldest_only=schema.REFERENCE_TABLES), warehouse))
+    prepare_event_fact(warehouse, layers)
+    repair_facts(warehouse, layers)
+    repairs = warehouse.read(schema.FACT_REPAIRS).drop("run_id")
+    return layers.facts.select(*schema.FACT_COLUMNS).join(repairs, "event_id", "left").fillna(False)
+
+
 def charge_fact_load(spark: SparkSession, path: str, as_of: date | None = None) -> DataFrame:
     """Price every container cycle, with open exposure up to the as-of date, and return the stored charges."""
     warehouse, layers = scratch_load(spark, path, ["port", "customer"])
     load_charges(warehouse, layers, as_of)
-    return warehouse.read(schema.CHARGE_FACT)
+    return layers.numbered_charges
+
+
+def charge_dimension_keys(spark: SparkSession, path: str) -> DataFrame:
+    """Store the charges with their dimensions, and follow each charge's four keys to the rows they stand for."""
+    warehouse, layers = scratch_load(spark, path, ["port", "customer"])
+    load_dimensions(warehouse, layers, [name for name in DIMENSIONS if name != "vessel"])
+    load_charges(warehouse, layers)
+    attributes = {
+        "container": ("valid_from", "valid_to", "container_type AS version_type", "owner_type"),
+        "customer": ("customer_id",),
+        "port": ("port_code",),
+        "date": ("full_date",),
+    }
+    keys = [surrogate_key(DIMENSIONS[name]) for name in attributes]
+    traced = warehouse.read(schema.CHARGE_FACT).select(*schema.CHARGE_FACT.key, "charge_usd", *keys)
+    salting = Salting(traced, "struct(container_no, cycle_no)", keys)
+    for key, (name, columns) in zip(keys, attributes.items()):
+        traced = lookup(traced, warehouse.read(DIMENSIONS[name]).selectExpr(key, *columns), key, salting=salting)
+    return traced
 
 
 # Quality

@@ -12,9 +12,11 @@ from pyspark.sql import Row
 from boxclock import schema
 from boxclock.layers.catalog import ALL_LOOKUPS, Layers
 from boxclock.plans.checks import CheckTally, run_checks
+from boxclock.plans.compaction import compact_if_due
 from boxclock.plans.dimensions import DIMENSIONS, load_dimensions, surrogate_key
 from boxclock.plans.facts import load_charges, load_facts
 from boxclock.plans.intake import load_event_files, load_reference_files
+from boxclock.plans.ledger import RUN_NUMBER
 from boxclock.plans.staging import load_events, load_reference_data
 from boxclock.reports.loads import step_summary
 from boxclock.session import run_concurrently
@@ -24,8 +26,6 @@ from boxclock.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
-TRANSFORM_STEP = "etl.run_transform"
-
 
 @dataclass(frozen=True)
 class RunReport:
@@ -72,19 +72,22 @@ def run_transform(warehouse: Warehouse, raw: RawLayer | None = None, now: dateti
     """Turn the raw layer, by default the warehouse's own, into staging, dimensions, facts, checks and charges.
 
     The checks come before pricing, so that a failed error check leaves the earlier charges in
-    place; the charges that they audit are thus those of the run before. After any failure, call
-    this again: finished increments are not loaded twice.
+    place; the charges that they audit are thus those of the run before, by the tariff of that
+    run. After any failure, call this again: finished increments are not loaded twice.
     """
     raw = raw or raw_layer_of(warehouse)
     layers = Layers(raw, warehouse)
-    with warehouse.log.step(TRANSFORM_STEP):
-        warehouse.create(schema.CHARGE_FACT)
+    with warehouse.log.step(schema.TRANSFORM_STEP):
+        with warehouse.transaction() as transaction:
+            transaction.keep(schema.CHARGE_FACT)
+            transaction.set_mark(RUN_NUMBER, warehouse.mark(RUN_NUMBER, 0) + 1)
         load_reference_data(warehouse, raw)
         load_events(warehouse, raw)
         load_dimensions(warehouse, layers)
         load_facts(warehouse, layers)
         checks = run_checks(warehouse, layers, now)
         load_charges(warehouse, layers)
+    compact_if_due(warehouse)
     return checks
 
 
@@ -96,8 +99,14 @@ def load_event_fact(warehouse: Warehouse, layers: Layers) -> None:
 
 def prepare_event_fact(warehouse: Warehouse, layers: Layers) -> None:
     """Stage the events and, meanwhile, store the tables that they will be resolved against."""
+    run_concurrently(
+        warehouse.spark, [partial(load_events, warehouse, layers.raw), partial(load_lookup_tables, warehouse, layers)]
+    )
+
+
+def load_lookup_tables(warehouse: Warehouse, layers: Layers) -> None:
+    """Store the dimensions, shipments and voyages that events are resolved against."""
     loads = (
-        partial(load_events, warehouse, layers.raw),
         partial(load_reference_data, warehouse, layers.raw, ["shipment", "voyage"]),
         partial(load_dimensions, warehouse, layers, ["container", *ALL_LOOKUPS]),
     )

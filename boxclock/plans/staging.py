@@ -72,8 +72,8 @@ def load_reference_data(
 def load_events(warehouse: Warehouse, raw: RawLayer) -> Step:
     """Stage, as one batch, the raw events that arrived after the watermark, and move the watermark with them."""
     with warehouse.log.step(EVENT_STAGING_STEP) as step, warehouse.transaction() as transaction:
-        watermark = warehouse.watermark(STAGED_EVENTS.name)
-        batch = raw.events(arrived_after=watermark)
+        watermark = warehouse.progress(STAGED_EVENTS)
+        batch = raw.events(after=watermark)
         if watermark and batch.isEmpty():
             step.count(0, 0)
         else:
@@ -86,6 +86,5 @@ def store_verdicts(transaction: Transaction, judged: DataFrame, step: Step) -> N
     """Append judged rows to the staged and the rejected events, count them for the log and move the watermark."""
     stamped = judged.withColumn("run_id", F.lit(step.run_id))
     staged, rejected = transaction.append_split(stamped, "reject_reason IS NULL", STAGED_EVENTS, REJECTED_EVENTS)
-    arrivals = [written.last_arrival for written in (staged, rejected) if written.rows]
-    transaction.advance_watermark(STAGED_EVENTS.name, max(arrivals, default=None))
+    transaction.advance_progress(STAGED_EVENTS, staged.last_arrival, rejected.last_arrival)
     step.count(staged.rows + rejected.rows, staged.rows, rejected.rows)

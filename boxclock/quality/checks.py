@@ -26,6 +26,7 @@ from boxclock.schema import UNKNOWN
 
 ERROR = "error"
 WARNING = "warning"
+CLOSES_GATE = f"severity = '{ERROR}' AND status = 'fail'"
 
 MAX_REJECT_PERCENT = 2
 MAX_FEED_AGE_HOURS = 24
@@ -44,7 +45,7 @@ class Check:
 # A check's number is its position here, from 1.
 CHECKS = (
     Check("every raw event is staged or rejected", ERROR, "abs(raw_events - staged_events - rejected_events)"),
-    Check("every staged event has a fact", ERROR, "abs(staged_events - facts)"),
+    Check("every staged event has a fact", ERROR, "abs(staged_events + unstaged_facts - facts)"),
     Check("no event has two facts", ERROR, "facts - fact_ids"),
     Check("every charge lasts at least a day", ERROR, "charges_under_a_day"),
     Check("charges agree with the three-tier formula", ERROR, "formula_mismatches"),
@@ -76,7 +77,8 @@ def measure_layers(layers: Layers, now: datetime, as_of: date | None) -> DataFra
             "count(DISTINCT event_id) AS fact_ids",
             f"count_if(port_code = '{UNKNOWN}') AS unknown_ports",
         ),
-        with_formula_amount(layers.charges, layers.dimension("tariff_tier")).selectExpr(
+        layers.unstaged_facts.selectExpr("count(*) AS unstaged_facts"),
+        with_formula_amount(layers.charges, layers.priced_tiers).selectExpr(
             "count_if(charge_days < 1) AS charges_under_a_day",
             "count_if(formula_usd <> charge_usd) AS formula_mismatches",
         ),

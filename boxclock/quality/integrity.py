@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,7 +9,7 @@ from boxclock.functions.dates import file_day
 from boxclock.layers.catalog import Layers
 from boxclock.layers.charges import TARIFF_KEY, clocks
 from boxclock.layers.dimensions import CALENDAR_END, CALENDAR_START
-from boxclock.operators.lookups import lookup
+from boxclock.operators.lookups import Salting, lookup
 from boxclock.operators.rows import side_by_side, stack
 from boxclock.schema import REFERENCE_TABLES, UNKNOWN
 
@@ -40,16 +38,23 @@ def history_integrity(versions: DataFrame) -> DataFrame:
     )
 
 
-def reconcile_facts(staged: DataFrame, facts: DataFrame) -> DataFrame:
-    """One row: events lost between staging and the fact, failed lookups by dimension, and late arrivals."""
+def reconcile_facts(staged: DataFrame, facts: DataFrame, unstaged: DataFrame) -> DataFrame:
+    """One row: events lost between staging and the fact, failed lookups by dimension, and late arrivals.
+
+    ``unstaged`` lists the facts that rightly have no staged event.
+    """
     members = {"container": "container_no", "port": "port_code", "customer": "customer_id", "vessel": "vessel_id"}
     fact_counts = facts.agg(
         F.expr("count(*) AS fact_rows"),
         *(F.expr(f"count_if({column} = '{UNKNOWN}') AS unknown_{name}") for name, column in members.items()),
         F.count_if(F.to_date("event_ts") < file_day("source_file")).alias("late_events"),
     )
-    return side_by_side(staged.selectExpr("count(*) AS staged_events"), fact_counts).selectExpr(
-        "staged_events", "fact_rows", "staged_events - fact_rows AS rows_lost", "* EXCEPT (staged_events, fact_rows)"
+    sources = (staged.selectExpr("count(*) AS staged_events"), unstaged.selectExpr("count(*) AS unstaged"))
+    return side_by_side(*sources, fact_counts).selectExpr(
+        "staged_events",
+        "fact_rows",
+        "staged_events + unstaged - fact_rows AS rows_lost",
+        "* EXCEPT (staged_events, unstaged, fact_rows)",
     )
 
 
@@ -76,62 +81,49 @@ def row_counts(layers: Layers) -> DataFrame:
 
 def key_integrity(layers: Layers) -> DataFrame:
     """One row per primary or foreign key, with the rows examined and those that violate it."""
-    ports, customers, vessels = (layers.dimension(name) for name in ("port", "customer", "vessel"))
-    containers, voyages = layers.reference("container"), layers.reference("voyage")
-    members = {"port": (ports, ["port_code"]), "customer": (customers, ["customer_id"])}
+    port, customer, vessel = (
+        layers.dimension(name).select(*REFERENCE_TABLES[name].key) for name in ("port", "customer", "vessel")
+    )
+    version, container = layers.versions.select("container_no", "valid_from"), layers.versions.select("container_no")
+    facts, charges = layers.facts, layers.numbered_charges
+    off_calendar = f"count_if(to_date(event_ts) NOT BETWEEN '{CALENDAR_START}' AND '{CALENDAR_END}')"
+
+    def unlisted(child: str, parent: str) -> DataFrame:
+        listed = layers.reference(parent).select(*REFERENCE_TABLES[parent].key)
+        return _orphans(f"{child.removeprefix('container_')}_{parent}", layers.reference(child), listed)
+
     return stack(
-        _violations(
-            layers.facts,
-            {
-                **members,
-                "vessel": (vessels, ["vessel_id"]),
-                "version": (layers.versions, ["container_no", "valid_from"]),
-            },
-            fact_key="count(*) - count(DISTINCT event_id)",
-            fact_members="count_if(no_version OR no_port OR no_customer OR no_vessel)",
-            fact_calendar=f"count_if(to_date(event_ts) NOT BETWEEN '{CALENDAR_START}' AND '{CALENDAR_END}')",
-        ),
-        _violations(
-            layers.numbered_charges,
-            {**members, "container": (layers.versions, ["container_no"])},
-            charge_key="count(*) - count(DISTINCT container_no, cycle_no, charge_type)",
-            charge_members="count_if(no_container OR no_port OR no_customer)",
-        ),
-        _violations(
-            clocks(layers.cycles),
-            {"tariff": (layers.dimension("tariff_tier"), TARIFF_KEY)},
-            clock_tariff="count_if(no_tariff)",
-        ),
-        _violations(
-            layers.reference("shipment"),
-            {
-                "customer": (layers.reference("customer"), ["customer_id"]),
-                "container": (containers, ["container_no"]),
-                "voyage": (voyages, ["voyage_no"]),
-            },
-            shipment_customer="count_if(no_customer)",
-            shipment_container="count_if(no_container)",
-            shipment_voyage="count_if(no_voyage)",
-        ),
-        _violations(
-            voyages, {"vessel": (layers.reference("vessel"), ["vessel_id"])}, voyage_vessel="count_if(no_vessel)"
-        ),
-        _violations(
-            layers.reference("container_change"),
-            {"container": (containers, ["container_no"])},
-            change_container="count_if(no_container)",
-        ),
+        _counts(facts, "count(*)", fact_key="count(*) - count(DISTINCT event_id)", fact_calendar=off_calendar),
+        _counts(charges, "count(*)", charge_key="count(*) - count(DISTINCT container_no, cycle_no, charge_type)"),
+        _orphans("fact_members", facts, version, customer, vessel, port),
+        _orphans("charge_members", charges, container, customer, port),
+        _orphans("clock_tariff", clocks(layers.cycles), layers.dimension("tariff_tier").select(*TARIFF_KEY)),
+        *(unlisted("shipment", parent) for parent in ("customer", "container", "voyage")),
+        unlisted("voyage", "vessel"),
+        unlisted("container_change", "container"),
     )
 
 
-def _violations(rows: DataFrame, parents: Mapping[str, tuple[DataFrame, Sequence[str]]], **checks: str) -> DataFrame:
-    """Run several checks in one pass. They are SQL aggregates, and may use a flag ``no_<name>`` for each parent."""
-    for name, (parent, key) in parents.items():
-        listed = parent.select(*key).distinct().withColumn(f"no_{name}", F.lit(False))
-        rows = lookup(rows, listed, key).fillna({f"no_{name}": True})
+def _orphans(check: str, rows: DataFrame, *parent_keys: DataFrame) -> DataFrame:
+    """Count the rows that lack any of these parents, which have just their key columns.
+
+    Rows are counted by their combination of keys before they meet a parent, so a hot key is a single
+    row. With several parents it can still be one row per combination, and is salted.
+    """
+    keys = [name for parent in parent_keys for name in parent.columns]
+    counted = rows.groupBy(*keys).agg(F.expr("count(*) AS n_rows"), F.expr("false AS is_orphan"))
+    salting = Salting(rows, f"struct({', '.join(keys)})", keys) if len(parent_keys) > 1 else None
+    for parent in parent_keys:
+        found = lookup(counted, parent.distinct().withColumn("is_listed", F.lit(True)), parent.columns, salting=salting)
+        counted = found.withColumn("is_orphan", F.expr("is_orphan OR is_listed IS NULL")).drop("is_listed")
+    return _counts(counted, "coalesce(sum(n_rows), 0)", **{check: "coalesce(sum(IF(is_orphan, n_rows, 0)), 0)"})
+
+
+def _counts(rows: DataFrame, rows_checked: str, **checks: str) -> DataFrame:
+    """One row per check, from a single pass of SQL aggregates."""
     counts = ", ".join(f"'{name}', {sql}" for name, sql in checks.items())
     return (
-        rows.selectExpr("count(*) AS rows_checked", f"map({counts}) AS counts")
+        rows.selectExpr(f"{rows_checked} AS rows_checked", f"map({counts}) AS counts")
         .selectExpr("rows_checked", "explode(counts) AS (check_name, violations)")
         .select("check_name", "rows_checked", "violations")
     )

@@ -7,19 +7,27 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from boxclock.functions.dates import utc_now
 from boxclock.layers.catalog import ALL_LOOKUPS, open_layers
 from boxclock.layers.cycles import long_open
 from boxclock.layers.reference import bad_rows
 from boxclock.operators.rows import group_with_total, stack
-from boxclock.quality import checks, container_numbers, integrity, prices, sequences
+from boxclock.quality import checks, container_numbers, integrity, prices, sequences, status
 from boxclock.schema import REFERENCE_TABLES
+from boxclock.sources.warehouse import Warehouse
 
-# The time at which the feed's age is judged unless another is given: the nightly run after the last delivery.
+# The time at which an extract of raw tables is checked unless another is given: the night after its last delivery.
 CHECK_TIME = datetime(2026, 6, 30, 2)
 
 
-def quality_scorecard(spark: SparkSession, path: str, now: datetime = CHECK_TIME) -> DataFrame:
-    """The headline of data quality: checks passed and failed by severity, and cycles in quarantine."""
+def warehouse_status(spark: SparkSession, path: str) -> DataFrame:
+    """A warehouse's latest check run: which check stopped it, and how old the charges in the reports are."""
+    return status.latest_status(Warehouse(spark, path))
+
+
+def quality_scorecard(spark: SparkSession, path: str, now: datetime | None = None) -> DataFrame:
+    """Checks passed and failed by severity, and cycles in quarantine. A warehouse's feed is judged by the clock."""
+    now = now or (utc_now() if Warehouse(spark, path).version else CHECK_TIME)
     layers = open_layers(spark, path, "port").judged_once()
     return checks.scorecard(checks.evaluate_checks(layers, now), layers.quarantine)
 
@@ -52,12 +60,12 @@ def layer_row_counts(spark: SparkSession, path: str) -> DataFrame:
 def fact_reconciliation(spark: SparkSession, path: str) -> DataFrame:
     """The event fact against staging, with failed lookups and late arrivals."""
     layers = open_layers(spark, path, *ALL_LOOKUPS)
-    return integrity.reconcile_facts(layers.staged_events, layers.facts)
+    return integrity.reconcile_facts(layers.staged_events, layers.facts, layers.unstaged_facts)
 
 
 def key_integrity_report(spark: SparkSession, path: str) -> DataFrame:
     """Violations of the primary and foreign keys that the storage does not enforce."""
-    return integrity.key_integrity(open_layers(spark, path, *ALL_LOOKUPS))
+    return integrity.key_integrity(open_layers(spark, path, *ALL_LOOKUPS).resolved_once())
 
 
 def container_history_integrity(spark: SparkSession, path: str) -> DataFrame:
@@ -75,13 +83,13 @@ def reference_defect_summary(spark: SparkSession, path: str) -> DataFrame:
 def charge_formula_check(spark: SparkSession, path: str) -> DataFrame:
     """Every charge audited against an independent three-tier formula."""
     layers = open_layers(spark, path)
-    return prices.formula_audit(layers.charges, layers.dimension("tariff_tier"))
+    return prices.formula_audit(layers.charges, layers.priced_tiers)
 
 
 def charge_spot_checks(spark: SparkSession, path: str) -> DataFrame:
     """A real charge for each of a few test cases, beside the expected amount."""
     layers = open_layers(spark, path)
-    return prices.spot_checks(layers.numbered_charges, layers.dimension("tariff_tier"))
+    return prices.spot_checks(layers.numbered_charges, layers.priced_tiers)
 
 
 def container_number_validation(spark: SparkSession, path: str) -> DataFrame:
@@ -97,8 +105,7 @@ def container_number_repair(spark: SparkSession, path: str) -> DataFrame:
 
 def impossible_sequences(spark: SparkSession, path: str) -> DataFrame:
     """Counts of physically impossible event sequences."""
-    layers = open_layers(spark, path)
-    return sequences.count_impossible(layers.rereadable(sequences.gate_moves(layers.facts)))
+    return sequences.count_impossible(sequences.gate_moves(open_layers(spark, path).facts))
 
 
 def early_gate_out_pairs(spark: SparkSession, path: str) -> DataFrame:

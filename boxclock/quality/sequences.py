@@ -15,12 +15,12 @@ from boxclock.functions.dates import boundaries_between, second_index
 from boxclock.layers.cycles import OUT_BEFORE_DISCHARGE, RETURN_BEFORE_OUT, RETURN_WITHOUT_OUT
 from boxclock.operators.lookups import Salting, lookup
 from boxclock.operators.pairs import ascending_pairs
-from boxclock.operators.rows import stack
+from boxclock.operators.rows import constant_rows, stack
 from boxclock.schema import UNKNOWN
-from boxclock.sources.folders import materialize
 
 BOOKING = ("container_no", "booking_ref")
 _BOOKING_VERSION = (*BOOKING, "valid_from")
+_MOVES = ("disc", "gtot", "gtin")
 
 
 def gate_moves(facts: DataFrame) -> DataFrame:
@@ -30,45 +30,65 @@ def gate_moves(facts: DataFrame) -> DataFrame:
     )
 
 
-def _time_bounds(moves: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Per key the first and the last time of each move, as ``first_disc``, ``last_disc`` and so on."""
-    bounds = [
-        F.expr(f"{extreme}(IF(event_type = '{move}', event_ts, NULL)) AS {end}_{move.lower()}")
-        for move in ("DISC", "GTOT", "GTIN")
-        for end, extreme in (("first", "min"), ("last", "max"))
+def _scans_by_version(moves: DataFrame) -> DataFrame:
+    """Per booking and version the number, first and last time of each move: ``n_disc``, ``first_disc`` and so on."""
+    measures = [
+        F.expr(f"{function}(IF(event_type = '{move.upper()}', event_ts, NULL)) AS {measure}_{move}")
+        for move in _MOVES
+        for measure, function in (("n", "count"), ("first", "min"), ("last", "max"))
     ]
-    return moves.where("booking_ref IS NOT NULL").groupBy(*key).agg(*bounds)
+    return moves.groupBy(*_BOOKING_VERSION).agg(*measures)
 
 
-def _early_gate_outs_by_version(moves: DataFrame) -> DataFrame:
-    return (
-        _time_bounds(moves, _BOOKING_VERSION)
-        .where("first_gtot < last_disc")
-        .selectExpr(*_BOOKING_VERSION, "first_gtot AS first_gtot_of_version")
-    )
+def _scans_after(move: str, bound: str) -> str:
+    """SQL for the number of scans of ``move`` after the first of ``bound``; null if their extremes do not tell."""
+    return f"""CASE WHEN booking_ref IS NULL OR (first_{bound} < last_{move}) IS NOT TRUE THEN 0
+                    WHEN first_{bound} < first_{move} THEN n_{move}
+                    WHEN n_{move} = 2 THEN 1 END"""
 
 
 def count_impossible(moves: DataFrame) -> DataFrame:
-    """Per problem, the `gate_moves` that show it. A move without a booking has no partners."""
-    broken = (
-        _time_bounds(moves, BOOKING)
-        .withColumn("lacks_gate_out", F.expr("first_gtot IS NULL AND first_gtin IS NOT NULL"))
-        .where("first_gtot < last_disc OR first_gtin < last_gtot OR lacks_gate_out")
+    """Per problem, the `gate_moves` that show it. A move without a booking has no partners.
+
+    One pass of aggregates settles every booking, unless it has three or more scans of a move on both
+    sides of the next move. Only for those are the moves read again.
+    """
+    versions = _scans_by_version(moves).withColumn("same_version", F.expr(_scans_after("disc", "gtot")))
+    merges = (("n", "sum"), ("first", "min"), ("last", "max"))
+    bookings = versions.groupBy(*BOOKING).agg(
+        *(F.expr(f"{merge}({measure}_{move}) AS {measure}_{move}") for move in _MOVES for measure, merge in merges),
+        F.expr("sum(same_version) AS same_version"),
+        F.expr("bool_or(same_version IS NULL) AS has_open_version"),
     )
+    late_discharges, late_gate_outs = _scans_after("disc", "gtot"), _scans_after("gtot", "gtin")
+    *settled, without_gate_out = bookings.selectExpr(
+        f"struct(sum({late_discharges}), bool_or({late_discharges} IS NULL))",
+        "struct(sum(same_version), bool_or(has_open_version))",
+        f"struct(sum({late_gate_outs}), bool_or({late_gate_outs} IS NULL))",
+        "sum(IF(n_gtot = 0 OR booking_ref IS NULL, n_gtin, 0))",
+    ).first()
+
+    def count_one_by_one(summary: DataFrame, key: Sequence[str], move: str, bound: str) -> int:
+        bounds = summary.where(f"{_scans_after(move, bound)} IS NULL").select(*key, f"first_{bound}")
+        return _scans_after_bound(moves, bounds, key, move, bound).count()
+
     problems = {
-        OUT_BEFORE_DISCHARGE: "event_type = 'DISC' AND first_gtot < event_ts",
-        f"{OUT_BEFORE_DISCHARGE}, same version": "event_type = 'DISC' AND first_gtot_of_version < event_ts",
-        RETURN_BEFORE_OUT: "event_type = 'GTOT' AND first_gtin < event_ts",
-        RETURN_WITHOUT_OUT: "event_type = 'GTIN' AND (lacks_gate_out OR booking_ref IS NULL)",
+        OUT_BEFORE_DISCHARGE: (bookings, BOOKING, "disc", "gtot"),
+        f"{OUT_BEFORE_DISCHARGE}, same version": (versions, _BOOKING_VERSION, "disc", "gtot"),
+        RETURN_BEFORE_OUT: (bookings, BOOKING, "gtot", "gtin"),
     }
-    counts = ", ".join(f"'{problem}', count_if({condition})" for problem, condition in problems.items())
-    marked = lookup(moves, broken, BOOKING, salting=Salting(moves, "event_id"))
-    suspects = materialize(marked.where("lacks_gate_out IS NOT NULL OR booking_ref IS NULL"))
-    return (
-        lookup(suspects, _early_gate_outs_by_version(suspects), _BOOKING_VERSION, salting=Salting(suspects, "event_id"))
-        .selectExpr(f"map({counts}) AS counts")
-        .selectExpr("explode(counts) AS (problem, events)")
-    )
+    counts = [
+        (problem, (count or 0) + (count_one_by_one(*second_look) if is_open else 0))
+        for (problem, second_look), (count, is_open) in zip(problems.items(), settled)
+    ]
+    counts.append((RETURN_WITHOUT_OUT, without_gate_out or 0))
+    return constant_rows(moves.sparkSession, {"problem": "string", "events": "bigint"}, counts)
+
+
+def _scans_after_bound(moves: DataFrame, bounds: DataFrame, key: Sequence[str], move: str, bound: str) -> DataFrame:
+    scans = moves.where(F.col("event_type") == move.upper())
+    is_late = f"first_{bound} < event_ts"
+    return lookup(scans, bounds, key, where=is_late, how="left_semi", salting=Salting(scans, "event_id"))
 
 
 def first_early_gate_outs(moves: DataFrame, limit: int = 10) -> DataFrame:
@@ -77,14 +97,9 @@ def first_early_gate_outs(moves: DataFrame, limit: int = 10) -> DataFrame:
     Every discharge after its booking's first gate-out has a pair, so the first ``limit`` of these
     discharges hold the first ``limit`` pairs, and only they are paired up.
     """
+    early = _scans_by_version(moves).where("first_gtot < last_disc").select(*_BOOKING_VERSION, "first_gtot")
     discharges = (
-        lookup(
-            moves.where("event_type = 'DISC'"),
-            _early_gate_outs_by_version(moves),
-            _BOOKING_VERSION,
-            where="first_gtot_of_version < event_ts",
-            how="left_semi",
-        )
+        _scans_after_bound(moves, early, _BOOKING_VERSION, "disc", "gtot")
         .selectExpr(*_BOOKING_VERSION, "event_id AS disc_event_id", "event_ts AS disc_ts")
         .orderBy("disc_ts", "disc_event_id")
         .limit(limit)
@@ -101,7 +116,7 @@ def first_early_gate_outs(moves: DataFrame, limit: int = 10) -> DataFrame:
     )
 
 
-def contradicting_events(events: DataFrame) -> DataFrame:
+def contradicting_events(events: DataFrame, salting: Salting) -> DataFrame:
     """The events that are part of a contradiction, once per ``problem``, with their side in it as ``is_early``.
 
     ``second`` is the event's time counted from the booking's first contradicting event, ``span`` that of its last.
@@ -125,7 +140,7 @@ def contradicting_events(events: DataFrame) -> DataFrame:
     )
     has_partner = "IF(is_early, second < last_late, second > first_early)"
     return (
-        lookup(sides, overlaps, [*BOOKING, "problem"], where=has_partner, how="inner")
+        lookup(sides, overlaps, [*BOOKING, "problem"], where=has_partner, how="inner", salting=salting)
         .withColumns({"second": F.expr("second - first_early"), "span": F.expr("last_late - first_early")})
         .drop("first_early", "last_late")
     )

@@ -15,8 +15,9 @@ from boxclock.layers.facts import of_known_containers
 from boxclock.layers.reference import stage_reference
 from boxclock.operators.rows import stack
 from boxclock.reports import billing, customers, exposure, fleet, loads, stays
-from boxclock.schema import REFERENCE_TABLES
-from boxclock.sources.raw import read_run_log
+from boxclock.schema import CHARGE_LEDGER, REFERENCE_TABLES
+from boxclock.sources.raw import oldest_snapshot, read_run_log
+from boxclock.sources.warehouse import Warehouse
 
 # The feed and the loads
 
@@ -170,27 +171,30 @@ def slowest_customers(spark: SparkSession, path: str, watch_list_file: str | Non
 def charge_tier_lines(spark: SparkSession, path: str) -> DataFrame:
     """Each billable charge as invoice lines, one per tariff tier."""
     layers = open_layers(spark, path, "customer")
-    return billing.tier_lines(layers.numbered_charges, layers.dimension("tariff_tier"))
+    return billing.tier_lines(layers.numbered_charges, layers.priced_tiers)
 
 
 def daily_charge_accrual(spark: SparkSession, path: str) -> DataFrame:
     """Charges spread over the days on which they were earned."""
     layers = open_layers(spark, path, "port")
-    return billing.daily_accrual(layers.charges, layers.price_bands)
+    return billing.daily_accrual(layers.charges, layers.priced_bands)
 
 
 def open_exposure_ageing(spark: SparkSession, path: str) -> DataFrame:
     """Each customer's open exposure by age, and what one more day will add."""
     layers = open_layers(spark, path, "customer")
-    return billing.open_ageing(layers.charges, layers.price_bands)
+    return billing.open_ageing(layers.charges, layers.priced_bands)
+
+
+def charge_ledger(spark: SparkSession, path: str, first_run: int = 0) -> DataFrame:
+    """What each run of a warehouse that keeps a ledger has changed in the charges."""
+    return Warehouse(spark, path).read(CHARGE_LEDGER).where(F.col("run_no") >= first_run)
 
 
 def tariff_change_impact(spark: SparkSession, path: str) -> DataFrame:
     """What each customer pays under the present tariff compared with the oldest one on record."""
     layers = open_layers(spark, path, "customer")
-    tariffs = layers.raw.reference("tariff_tier")
-    oldest = tariffs.where(F.col("loaded_at") == tariffs.agg(F.min("loaded_at")).scalar())
-    old_tiers = stage_reference(oldest, REFERENCE_TABLES["tariff_tier"])
+    old_tiers = stage_reference(oldest_snapshot(layers.raw.reference("tariff_tier")), REFERENCE_TABLES["tariff_tier"])
     return billing.tariff_impact(layers.cycles, old_tiers, layers.dimension("tariff_tier"))
 
 

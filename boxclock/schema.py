@@ -129,6 +129,9 @@ REFERENCE_TABLES = {
 
 # Landing and load control
 
+# The logged step that encloses a whole run.
+TRANSFORM_STEP = "etl.run_transform"
+
 RAW_EVENTS = Table("raw.container_event", {"raw_id": "bigint"} | _text(*EVENT_FIELDS) | _LINEAGE, ("raw_id",))
 
 LANDED_EVENTS = Table(RAW_EVENTS.name, {**RAW_EVENTS.columns, "line_no": "bigint"}, RAW_EVENTS.key)
@@ -239,40 +242,69 @@ FACT_COLUMNS = {
 }
 
 # Business keys are stored beside the surrogate keys, so that readers need no join back to a large dimension.
+# Where a lookup failed, the code that was sent is kept, so that the fact can be repaired once the member is known.
 EVENT_FACT = Table(
     "dw.fact_container_event",
     FACT_COLUMNS
+    | _text("unlisted_container_no", "unlisted_port_code")
     | _columns("bigint", "container_sk", "port_sk", "customer_sk", "vessel_sk", "updates", "run_id")
     | _LINEAGE,
     ("event_id",),
 )
 
+# Events that got their fact from a correction, because staging had rejected every copy of them.
+CORRECTION_INSERTS = Table("dw.correction_insert", {"event_id": "string", "run_id": "bigint"}, ("event_id",))
+
+FACT_REPAIRS = Table(
+    "dw.fact_repair",
+    {"run_id": "bigint", "event_id": "string"}
+    | _columns("boolean", "version_changed", "port_changed", "customer_changed", "vessel_changed"),
+    ("event_id", "run_id"),
+)
+
 _GATE_TIMES = _columns("timestamp_ntz", "disc_ts", "gtot_ts", "gtin_ts")
 
 TRIPS = Table(
     "dw.trip",
     _text("container_no", "booking_ref")
     | _GATE_TIMES
-    | {"last_event_ts": "timestamp_ntz", "gate_events": "bigint", "valid_from": "date"}
+    | _columns("timestamp_ntz", "first_event_ts", "last_event_ts")
+    | {"gate_events": "bigint", "valid_from": "date"}
     | _text("container_type", "owner_type", "customer_id", "port_code"),
     ("container_no", "booking_ref"),
 )
 
+CHARGE_COLUMNS = {
+    "container_no": "string",
+    "cycle_no": "int",
+    **_text("charge_type", "booking_ref", "container_type", "owner_type", "customer_id", "port_code"),
+    "start_date": "date",
+    "charge_days": "int",
+    "is_open": "boolean",
+    "charge_usd": "decimal(12,2)",
+    "as_of_date": "date",
+}
+
+CHARGE_SURROGATE_KEYS = ("container_sk", "customer_sk", "port_sk")
+
 CHARGE_FACT = Table(
     "dw.fact_dd_charge",
-    {
-        "container_no": "string",
-        "cycle_no": "int",
-        **_text("charge_type", "booking_ref", "container_type", "owner_type", "customer_id", "port_code"),
-        "start_date": "date",
-        "charge_days": "int",
-        "is_open": "boolean",
-        "charge_usd": "decimal(12,2)",
-        "as_of_date": "date",
-    },
+    CHARGE_COLUMNS | _columns("bigint", *CHARGE_SURROGATE_KEYS) | {"date_key": "int", "valid_from": "date"},
     ("container_no", "cycle_no", "charge_type"),
 )
 
+# The tariff as it stood when the stored charges were priced.
+PRICED_TIERS = Table("dw.priced_tariff_tier", REFERENCE_TABLES["tariff_tier"].columns, REFERENCE_TABLES["tariff_tier"].key)
+
+CHARGE_LEDGER = Table(
+    "dw.charge_ledger",
+    {"run_no": "int"}
+    | _text("container_no", "booking_ref", "charge_type", "customer_id")
+    | _columns("decimal(12,2)", "old_usd", "new_usd", "change_usd")
+    | {"run_id": "bigint"},
+    ("run_id", "container_no", "booking_ref", "charge_type", "customer_id"),
+)
+
 # Data quality
 
 CHECK_RESULTS = Table(
@@ -329,7 +361,7 @@ MARTS = (EXPOSURE_MART, CALENDAR_MART, QUALITY_MART, QUARANTINE_MART)
 # Live tables, which the stream keeps current
 
 _LIVE_CHARGE = (
-    _text("container_no", "booking_ref", "charge_type", "container_type", "customer_id", "port_code")
+    _text("container_no", "booking_ref", "charge_type", "container_type", "owner_type", "customer_id", "port_code")
     | {name: CHARGE_FACT.columns[name] for name in ("start_date", "charge_days", "is_open", "charge_usd")}
 )
 
@@ -370,3 +402,12 @@ SEQUENCE_ALERTS = Table(
     _text("early_event_id", "late_event_id", "problem", "container_no", "booking_ref") | {"seconds_apart": "bigint"},
     ("early_event_id", "late_event_id"),
 )
+
+STORED_TABLES = (
+    *(LANDED_EVENTS, FILE_MANIFEST, *(table.raw for table in REFERENCE_TABLES.values())),
+    *(STAGED_EVENTS, REJECTED_EVENTS, REJECTED_REFERENCE, *(table.staged for table in REFERENCE_TABLES.values())),
+    *(DIM_DATE, DIM_CONTAINER, *OVERWRITING_DIMENSIONS.values()),
+    *(EVENT_FACT, CORRECTION_INSERTS, FACT_REPAIRS, CHARGE_FACT, PRICED_TIERS, CHARGE_LEDGER),
+    *(CHECK_RESULTS, QUARANTINE, *MARTS),
+    *(TRIPS, OPEN_CHARGES, CLOSED_CHARGES, CONTAINER_STATUS, PORT_ACTIVITY, FILE_SCORES, SEQUENCE_ALERTS),
+)

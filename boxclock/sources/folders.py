@@ -29,10 +29,14 @@ class Folder:
 
     def names(self) -> list[str]:
         """Sorted names of the entries, without hidden ones; none if the folder is missing."""
+        return sorted(self.sizes())
+
+    def sizes(self) -> dict[str, int]:
+        """The length in bytes of each of the `names`."""
         if not self._file_system.exists(self._folder):
-            return []
-        names = (status.getPath().getName() for status in self._file_system.listStatus(self._folder))
-        return sorted(name for name in names if not name.startswith((".", "_")))
+            return {}
+        sizes = {status.getPath().getName(): status.getLen() for status in self._file_system.listStatus(self._folder)}
+        return {name: size for name, size in sizes.items() if not name.startswith((".", "_"))}
 
     def last_numbered(self) -> str | None:
         """The greatest name that starts with a digit. Much cheaper than `names` in a large folder."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass, replace
 from datetime import datetime
 from typing import Protocol
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from boxclock.functions.dates import time_literal
 from boxclock.schema import LANDED_EVENTS, RAW_EVENTS, REFERENCE_TABLES, RUN_LOG, Table
 from boxclock.sources.folders import Folder
-from boxclock.sources.warehouse import Warehouse
+from boxclock.sources.warehouse import Arrival, Warehouse
 
 ATTACHED_FOLDER = "raw.folder"
 
@@ -20,8 +21,8 @@ ATTACHED_FOLDER = "raw.folder"
 class RawLayer(Protocol):
     """Where a load finds its input."""
 
-    def events(self, arrived_after: datetime | None = None) -> DataFrame:
-        """Raw events, optionally only those with a later ``loaded_at``."""
+    def events(self, after: Arrival | None = None) -> DataFrame:
+        """Raw events, optionally only those that arrived later."""
 
     def reference(self, name: str) -> DataFrame:
         """All snapshots of a reference table."""
@@ -32,18 +33,21 @@ class RawFolder:
     """Tables landed by another system: ``raw_container_event.parquet``, ``raw_port.parquet`` and so on.
 
     They are read in place and never changed. ``feed`` stands in for the folder's events, if given.
+    The reference tables named in ``oldest_only`` show only their first snapshot.
     """
 
     spark: SparkSession
     path: str
     feed: DataFrame | None = None
+    oldest_only: Collection[str] = ()
 
-    def events(self, arrived_after: datetime | None = None) -> DataFrame:
+    def events(self, after: Arrival | None = None) -> DataFrame:
         events = self.read(RAW_EVENTS) if self.feed is None else self.feed
-        return events if arrived_after is None else events.where(F.col("loaded_at") > time_literal(arrived_after))
+        return events if after is None else events.where(after.is_before_row())
 
     def reference(self, name: str) -> DataFrame:
-        return self.read(REFERENCE_TABLES[name].raw)
+        rows = self.read(REFERENCE_TABLES[name].raw)
+        return oldest_snapshot(rows) if name in self.oldest_only else rows
 
     def before(self, moment: datetime) -> RawFolder:
         """The same tables with only the events that had arrived before ``moment``."""
@@ -59,8 +63,8 @@ class LandedTables:
 
     warehouse: Warehouse
 
-    def events(self, arrived_after: datetime | None = None) -> DataFrame:
-        return self.warehouse.read(LANDED_EVENTS, arrived_after).drop("line_no")
+    def events(self, after: Arrival | None = None) -> DataFrame:
+        return self.warehouse.read(LANDED_EVENTS, after).drop("line_no")
 
     def reference(self, name: str) -> DataFrame:
         return self.warehouse.read(REFERENCE_TABLES[name].raw)
@@ -84,6 +88,11 @@ def read_run_log(spark: SparkSession, path: str) -> DataFrame:
     return log.read() if log.last_run_id else RawFolder(spark, path).read(RUN_LOG)
 
 
+def oldest_snapshot(reference: DataFrame) -> DataFrame:
+    """The first delivery of a raw reference table."""
+    return reference.where(F.col("loaded_at") == reference.agg(F.min("loaded_at")).scalar())
+
+
 def snapshots(reference: DataFrame) -> dict[datetime, DataFrame]:
     """The deliveries of a raw reference table by time, oldest first. Only their times are collected."""
     times = sorted(time for (time,) in reference.select("loaded_at").distinct().collect())

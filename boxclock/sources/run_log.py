@@ -20,7 +20,7 @@ from boxclock.sources.folders import Folder
 
 @dataclass
 class Step:
-    """One row of the log."""
+    """One row of the log. ``details`` are further figures, which only its file shows."""
 
     run_id: int
     step_name: str
@@ -31,6 +31,7 @@ class Step:
     rows_rejected: int | None = None
     status: str = "running"
     error_message: str | None = None
+    details: dict[str, int] | None = None
 
     def count(self, read: int, inserted: int, rejected: int = 0) -> None:
         self.rows_read, self.rows_inserted, self.rows_rejected = read, inserted, rejected
@@ -43,11 +44,11 @@ class RunLog:
     whose process died stays 'running'.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, after_run_id: int = 0):
         self._spark = spark
         self._folder = Folder(spark, path)
         self._lock = threading.Lock()
-        self.last_run_id = int((self._folder.last_numbered() or "0").partition("-")[0])
+        self.last_run_id = max(int((self._folder.last_numbered() or "0").partition("-")[0]), after_run_id)
 
     @contextmanager
     def step(self, name: str) -> Iterator[Step]:
@@ -68,7 +69,7 @@ class RunLog:
 
     def read(self) -> DataFrame:
         """The latest state of every step."""
-        if not self.last_run_id:
+        if self._folder.last_numbered() is None:
             return constant_rows(self._spark, RUN_LOG.columns, [])
         records = self._spark.read.schema(RUN_LOG.ddl).json(self._folder.path)
         return first_per_key(records, "run_id", F.desc_nulls_last("end_ts"))

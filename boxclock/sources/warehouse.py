@@ -4,6 +4,9 @@ Spark writes each batch of rows to a new folder. A small JSON commit file then l
 every table, together with the watermarks. Readers follow the latest commit, so rows of an
 unfinished step are invisible, and a restart finds rows and watermarks in agreement. One
 application writes to a warehouse at a time. Nothing is ever deleted.
+
+Removing or overwriting a row only notes its file and position in a side table, which readers
+anti-join. Once there are too many such notes to broadcast, just the files they name are rewritten.
 """
 
 from __future__ import annotations
@@ -11,36 +14,58 @@ from __future__ import annotations
 import json
 import threading
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime
 from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from boxclock.functions.dates import time_literal
-from boxclock.operators.lookups import with_keys_in, without_keys_in
+from boxclock.operators.lookups import with_keys_in
 from boxclock.operators.rows import constant_rows
 from boxclock.schema import Table
 from boxclock.sources.folders import Folder, scratch_folder
 from boxclock.sources.run_log import RunLog
 
+# Session setting: a table with more removed rows than this has the files that hold them rewritten.
+MAX_REMOVED_ROWS = "spark.boxclock.maxRemovedRows"
 
-class Part(NamedTuple):
-    """One folder of a table. Its path holds its ``id``; ``last_arrival`` lets incremental steps skip it unopened."""
+_DEFAULT_MAX_REMOVED_ROWS = 250_000
+_PLACE = {"file_name": "string", "row_index": "bigint"}
 
-    id: str
-    path: str
-    last_arrival: str | None
 
-    def moved(self, old_root: str, new_root: str) -> Part:
-        """The same part after its warehouse was moved or copied."""
-        return self._replace(path=self.path.replace(f"{old_root}/tables/", f"{new_root}/tables/", 1))
+class Arrival(NamedTuple):
+    """A place in the order in which events land. The time alone is not enough, as a delivery may land in halves."""
+
+    loaded_at: datetime
+    raw_id: int
+
+    @classmethod
+    def from_json(cls, stored: Sequence | None) -> Arrival | None:
+        return stored and cls(datetime.fromisoformat(stored[0]), stored[1])
+
+    def to_json(self) -> list:
+        return [self.loaded_at.isoformat(), self.raw_id]
 
+    def is_before_row(self) -> Column:
+        time, row_time = time_literal(self.loaded_at), F.col("loaded_at")
+        return (row_time > time) | (row_time == time) & (F.col("raw_id") > self.raw_id)
 
-_PART_ID = "regexp_extract(_metadata.file_path, '.*([0-9a-f]{32})/', 1) AS part"
+
+class Part(NamedTuple):
+    """One folder of a table, without the ``retired`` files, whose rows have been written elsewhere.
+
+    Its last `Arrival` and ``run_id``, where the table has them, let incremental steps skip it unopened.
+    """
+
+    path: str
+    rows_written: int = 0
+    last_arrival: list | None = None
+    last_run: int | None = None
+    retired: list[str] | None = None
 
 
 @dataclass(frozen=True)
@@ -50,12 +75,15 @@ class Written:
     spark: SparkSession
     table: Table
     part: Part
-    rows: int
     measures: Mapping[str, Any]
 
     @property
-    def last_arrival(self) -> datetime | None:
-        return self.part.last_arrival and datetime.fromisoformat(self.part.last_arrival)
+    def rows(self) -> int:
+        return self.part.rows_written
+
+    @property
+    def last_arrival(self) -> Arrival | None:
+        return Arrival.from_json(self.part.last_arrival)
 
     @property
     def parts(self) -> list[Part]:
@@ -64,6 +92,9 @@ class Written:
     def read(self) -> DataFrame:
         return _read_parts(self.spark, self.table, self.parts)
 
+    def files(self) -> dict[str, int]:
+        return _files(self.spark, self.part)
+
 
 class Warehouse:
     """The tables under ``root`` as of the latest commit when it was opened, plus the commits made through it."""
@@ -71,17 +102,17 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = Folder(spark, root).qualified_path
-        self.log = RunLog(spark, f"{self.root}/run_log")
         self._commits = Folder(spark, f"{self.root}/commits")
         self._lock = threading.Lock()
         commit = self._commits.last_numbered()
         latest = json.loads(self._commits.read_bytes(commit)) if commit else {"version": 0, "tables": {}, "marks": {}}
         self.version: int = latest["version"]
         self._tables = {
-            name: [Part(*part).moved(latest["root"], self.root) for part in parts]
+            name: [Part(path.replace(f"{latest['root']}/tables/", f"{self.root}/tables/", 1), *rest) for path, *rest in parts]
             for name, parts in latest["tables"].items()
         }
         self._marks: dict[str, Any] = latest["marks"]
+        self.log = RunLog(spark, f"{self.root}/run_log", after_run_id=latest.get("last_run_id", 0))
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Warehouse:
@@ -92,17 +123,23 @@ class Warehouse:
         return table.name in self._tables
 
     def has_rows(self, table: Table) -> bool:
+        """Whether rows were stored since the table was last emptied; some or all may have been removed again."""
         return bool(self.parts(table))
 
     def parts(self, table: Table) -> list[Part]:
         return self._tables.get(table.name, [])
 
-    def read(self, table: Table, arrived_after: datetime | None = None) -> DataFrame:
-        """A table's rows, optionally only those with a later ``loaded_at``. A table never written is empty."""
-        if arrived_after is None:
-            return _read_parts(self.spark, table, self.parts(table))
-        newer = [part for part in self.parts(table) if datetime.fromisoformat(part.last_arrival) > arrived_after]
-        return _read_parts(self.spark, table, newer).where(F.col("loaded_at") > time_literal(arrived_after))
+    def files(self, table: Table) -> dict[str, int]:
+        """The size of each data file of a table. Spark gives every file a name of its own."""
+        return {name: size for part in self.parts(table) for name, size in _files(self.spark, part).items()}
+
+    def read(self, table: Table, after: Arrival | None = None) -> DataFrame:
+        """A table's rows, optionally only those that arrived later. A table never written is empty."""
+        parts, removals = self.parts(table), self.parts(removals_of(table))
+        if after is None:
+            return _read_parts(self.spark, table, parts, removals)
+        newer = [part for part in parts if Arrival.from_json(part.last_arrival) > after]
+        return _read_parts(self.spark, table, newer, removals).where(after.is_before_row())
 
     def mark(self, name: str, default: Any = None) -> Any:
         """A value committed by `Transaction.set_mark`."""
@@ -112,6 +149,10 @@ class Warehouse:
         """A time committed by `Transaction.advance_watermark`."""
         return datetime.fromisoformat(self._marks[name]) if name in self._marks else None
 
+    def progress(self, table: Table) -> Arrival | None:
+        """The last arrival that has been loaded into a table, as committed by `Transaction.advance_progress`."""
+        return Arrival.from_json(self.mark(f"{table.name}.progress"))
+
     def create(self, table: Table) -> None:
         """Add a table without rows, unless it exists."""
         if not self.has(table):
@@ -134,21 +175,24 @@ class Warehouse:
             tables = tables | transaction.tables
             marks = ({} if transaction.clears_all else self._marks) | transaction.marks
             version = self.version + 1
-            state = json.dumps({"version": version, "root": self.root, "tables": tables, "marks": marks})
-            self._commits.add_text(f"{version:010d}.json", state)
+            state = {"version": version, "root": self.root, "last_run_id": self.log.last_run_id}
+            self._commits.add_text(f"{version:010d}.json", json.dumps(state | {"tables": tables, "marks": marks}))
             self.version, self._tables, self._marks = version, tables, marks
 
-    def unused_folders(self) -> list[str]:
-        """Folders of replaced rows and failed steps. Only running jobs and branches may still need them."""
-        used = {name for parts in self._tables.values() for part in parts for name in part.path.split("/")}
+    def unused_paths(self) -> list[str]:
+        """Folders and files of replaced rows and failed steps. Only running jobs and branches may still need them."""
+        own = [part for parts in self._tables.values() for part in parts if part.path.startswith(f"{self.root}/")]
+        used = {name for part in own for name in part.path.split("/")}
         tables = (f"{self.root}/tables/{name}" for name in Folder(self.spark, f"{self.root}/tables").names())
-        return [f"{table}/{name}" for table in tables for name in Folder(self.spark, table).names() if name not in used]
+        folders = [f"{table}/{name}" for table in tables for name in Folder(self.spark, table).names() if name not in used]
+        return folders + [f"{part.path}/{name}" for part in own for name in part.retired or ()]
 
     def branch(self, root: str) -> Warehouse:
         """A new warehouse that starts with this one's tables, without copying them, and then goes its own way."""
         branch = Warehouse(self.spark, root)
         if branch.version:
             raise FileExistsError(f"{root} already holds a warehouse")
+        branch.log.last_run_id = self.log.last_run_id
         with branch.transaction() as transaction:
             transaction.tables.update(self._tables)
             transaction.marks.update(self._marks)
@@ -167,7 +211,7 @@ class Transaction:
         self.marks: dict[str, Any] = {}
         self.clears_all = False
 
-    def set_mark(self, name: str, value: int | str) -> None:
+    def set_mark(self, name: str, value: int | str | list | None) -> None:
         self.marks[name] = value
 
     def advance_watermark(self, name: str, moment: datetime | None) -> datetime | None:
@@ -177,6 +221,13 @@ class Transaction:
             self.set_mark(name, latest.isoformat())
         return latest
 
+    def advance_progress(self, table: Table, *arrivals: Arrival | None) -> Arrival | None:
+        """Move a table's `Warehouse.progress` forward, never back, and return where it then stands."""
+        latest = max(filter(None, (self.warehouse.progress(table), *arrivals)), default=None)
+        if latest is not None:
+            self.set_mark(f"{table.name}.progress", latest.to_json())
+        return latest
+
     def clear_all(self) -> None:
         """Empty every table and drop every mark that this transaction does not set or keep."""
         self.clears_all = True
@@ -184,53 +235,48 @@ class Transaction:
     def keep(self, table: Table) -> None:
         """Leave a table as it is, or create it empty."""
         self.tables[table.name] = self._parts(table)
+        if removals := self._parts(removals_of(table)):
+            self.tables[removals_of(table).name] = removals
 
     def consume(self, table: Table, reader: str) -> tuple[DataFrame, DataFrame]:
-        """The rows of an append-only table that ``reader`` has seen, and the rest, which then count as seen too."""
+        """The rows of an append-only table that ``reader`` has seen, and the rest, which then count as seen too.
+
+        They are told apart by ``run_id``, which rises from load to load and survives compaction.
+        """
         spark, parts, position = self.warehouse.spark, self._parts(table), f"{table.name}.seen_by.{reader}"
         seen = self.warehouse.mark(position, 0)
-        self.set_mark(position, len(parts))
-        return _read_parts(spark, table, parts[:seen]), _read_parts(spark, table, parts[seen:])
+        newer = [part for part in parts if part.last_run > seen]
+        self.set_mark(position, max((part.last_run for part in newer), default=seen))
+        earlier = _read_parts(spark, table, parts if seen else []).where(f"run_id <= {seen}")
+        return earlier, _read_parts(spark, table, newer).where(f"run_id > {seen}")
 
     def append(self, table: Table, rows: DataFrame, **measures: str) -> Written:
         return self._add(self._write(table, rows, measures))
 
     def replace(self, table: Table, rows: DataFrame, **measures: str) -> Written:
-        self.tables[table.name] = []
+        self._start_over(table, [])
         return self.append(table, rows, **measures)
 
     def append_split(self, rows: DataFrame, condition: str, met: Table, not_met: Table) -> tuple[Written, Written]:
         """In one pass, append the rows that meet a never-null condition to one table and the rest to another."""
-        part_id, path = self._new_folder(met)
+        path = self._new_folder(met)
         measures = _part_measures(met, "met") | _part_measures(not_met, "NOT met")
         columns = {**met.columns, **not_met.columns, "met": "boolean"}
         observed = _save(rows.withColumn("met", F.expr(condition)), columns, path, measures, partition_by=["met"])
         return (
-            self._add(self._written(met, part_id, f"{path}/met=true", observed)),
-            self._add(self._written(not_met, part_id, f"{path}/met=false", observed)),
+            self._add(self._written(met, f"{path}/met=true", observed)),
+            self._add(self._written(not_met, f"{path}/met=false", observed)),
         )
 
     def remove(self, table: Table, keys: DataFrame, key: Sequence[str] | None = None) -> None:
-        """Take out the rows whose key occurs in ``keys``.
-
-        Only the parts that hold such a row are rewritten. They are not merged, so a part whose
-        rows have settled is never touched again.
-        """
-        spark, key = self.warehouse.spark, key or table.key
-        touched = parts = self._parts(table)
-        if len(parts) > 1:
-            hits = with_keys_in(_read_parts(spark, table, parts).selectExpr(*key, _PART_ID), keys, key)
-            hit_ids = {part_id for (part_id,) in hits.select("part").distinct().collect()}
-            touched = [part for part in parts if part.id in hit_ids]
-        self.tables[table.name] = [part for part in parts if part not in touched]
-        if touched:
-            _, path = self._new_folder(table)
-            others = without_keys_in(_read_parts(spark, table, touched).selectExpr("*", _PART_ID), keys, key)
-            others.write.partitionBy("part").parquet(path)
-            remaining = set(Folder(spark, path).names())
-            self.tables[table.name] += [
-                part._replace(path=f"{path}/part={part.id}") for part in touched if f"part={part.id}" in remaining
-            ]
+        """Take out the rows whose key occurs in ``keys``, at a cost that follows their number."""
+        spark, removals = self.warehouse.spark, removals_of(table)
+        self.keep(table)
+        if self._parts(table):
+            placed = _read_placed(spark, table, self._parts(table), self._parts(removals))
+            self.append(removals, with_keys_in(placed, keys, key or table.key))
+        if not _are_few(spark, self._parts(removals)):
+            self.rewrite(table)
 
     def upsert(self, table: Table, rows: DataFrame, overwrites: str = "true", **measures: str) -> Written:
         """Add rows in place of the stored rows with their keys.
@@ -243,38 +289,93 @@ class Transaction:
             self.remove(table, written.read().where(overwrites))
         return self._add(written)
 
+    def rewrite(self, table: Table, names: Collection[str] = (), target_bytes: int | None = None) -> Written:
+        """Write the rows of the named files, and of all files with removed rows, to a new folder.
+
+        With ``target_bytes`` they are merged into files of about that size, never more than before,
+        and sorted by key, so that a later search for some keys can skip most of them.
+        """
+        spark, removals = self.warehouse.spark, self._parts(removals_of(table))
+        holed = _read_parts(spark, removals_of(table), removals).select("file_name").distinct().collect()
+        names, kept, sizes = {*names, *(row.file_name for row in holed)}, [], {}
+        for part in self._parts(table):
+            files = _files(spark, part)
+            chosen = sorted(names & files.keys())
+            sizes |= {f"{part.path}/{name}": files[name] for name in chosen}
+            if len(chosen) < len(files):
+                kept.append(part._replace(retired=[*(part.retired or ()), *chosen] or None))
+        rows = _read_parts(spark, table, [Part(path) for path in sizes], removals)
+        if target_bytes:
+            n_files, order = max(min(sum(sizes.values()) // target_bytes, len(sizes)), 1), table.key or rows.columns[:1]
+            rows = rows.repartitionByRange(n_files, *order).sortWithinPartitions(*order)
+        self._start_over(table, kept)
+        return self.append(table, rows)
+
     def _parts(self, table: Table) -> list[Part]:
         return self.tables.get(table.name, self.warehouse.parts(table))
 
-    def _new_folder(self, table: Table) -> tuple[str, str]:
-        part_id = uuid.uuid4().hex
-        return part_id, f"{self.warehouse.root}/tables/{table.name}/{part_id}"
+    def _start_over(self, table: Table, intact: list[Part]) -> None:
+        self.tables[table.name] = intact
+        if self._parts(removals_of(table)):
+            self.tables[removals_of(table).name] = []
+
+    def _new_folder(self, table: Table) -> str:
+        return f"{self.warehouse.root}/tables/{table.name}/{uuid.uuid4().hex}"
 
     def _write(self, table: Table, rows: DataFrame, measures: Mapping[str, str]) -> Written:
-        part_id, path = self._new_folder(table)
-        observed = _save(rows, table.columns, path, {**_part_measures(table, "true"), **measures})
-        return self._written(table, part_id, path, observed)
+        path = self._new_folder(table)
+        return self._written(table, path, _save(rows, table.columns, path, _part_measures(table, "true") | measures))
 
-    def _written(self, table: Table, part_id: str, path: str, observed: Mapping[str, Any]) -> Written:
-        last_arrival = observed.get(f"{table.name} last arrival")
-        part = Part(part_id, path, last_arrival and last_arrival.isoformat())
-        return Written(self.warehouse.spark, table, part, observed[f"{table.name} rows"], observed)
+    def _written(self, table: Table, path: str, observed: Mapping[str, Any]) -> Written:
+        rows, arrival, run = (observed.get(f"{table.name} {measure}") for measure in ("rows", "arrival", "run"))
+        part = Part(path, rows, arrival and Arrival(*arrival).to_json(), run)
+        return Written(self.warehouse.spark, table, part, observed)
 
     def _add(self, written: Written) -> Written:
         self.tables[written.table.name] = self._parts(written.table) + written.parts
         return written
 
 
-def _read_parts(spark: SparkSession, table: Table, parts: Sequence[Part]) -> DataFrame:
+def removals_of(table: Table) -> Table:
+    """The side table with the places of the rows that have been removed from a table but are still in its files."""
+    return Table(f"{table.name}.removed", _PLACE)
+
+
+def _are_few(spark: SparkSession, removals: Sequence[Part]) -> bool:
+    limit = int(spark.conf.get(MAX_REMOVED_ROWS, str(_DEFAULT_MAX_REMOVED_ROWS)))
+    return sum(part.rows_written for part in removals) <= limit
+
+
+def _files(spark: SparkSession, part: Part) -> dict[str, int]:
+    retired = set(part.retired or ())
+    return {name: size for name, size in Folder(spark, part.path).sizes().items() if name not in retired}
+
+
+def _read_parts(spark: SparkSession, table: Table, parts: Sequence[Part], removals: Sequence[Part] = ()) -> DataFrame:
     if not parts:
         return constant_rows(spark, table.columns, [])
+    if removals or any(part.retired for part in parts):
+        return _read_placed(spark, table, parts, removals).drop(*_PLACE)
     return spark.read.schema(table.ddl).parquet(*(part.path for part in parts))
 
 
+def _read_placed(spark: SparkSession, table: Table, parts: Sequence[Part], removals: Sequence[Part]) -> DataFrame:
+    """The rows with their file and position. Spark skips the retired files by name, without opening them."""
+    stored = spark.read.schema(table.ddl).parquet(*(part.path for part in parts))
+    retired = [name for part in parts for name in part.retired or ()]
+    rows = stored.select("*", *(f"_metadata.{name}" for name in _PLACE)).where(~F.col("file_name").isin(retired))
+    if not removals:
+        return rows
+    removed = _read_parts(spark, removals_of(table), removals)
+    return rows.join(F.broadcast(removed) if _are_few(spark, removals) else removed, list(_PLACE), "left_anti")
+
+
 def _part_measures(table: Table, condition: str) -> dict[str, str]:
     measures = {f"{table.name} rows": f"count_if({condition})"}
-    if "loaded_at" in table.columns:
-        measures[f"{table.name} last arrival"] = f"max(IF({condition}, loaded_at, NULL))"
+    if "raw_id" in table.columns:
+        measures[f"{table.name} arrival"] = f"max(IF({condition}, struct(loaded_at, raw_id), NULL))"
+    if "run_id" in table.columns:
+        measures[f"{table.name} run"] = f"max(IF({condition}, run_id, NULL))"
     return measures
 
 

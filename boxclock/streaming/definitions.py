@@ -1,4 +1,4 @@
-"""The SQL definition of staging when every delivery is a batch of its own."""
+"""SQL definitions of the results when every delivery is a batch of its own."""
 
 from boxclock.definitions import definition
 
@@ -6,3 +6,9 @@ DELIVERY_OUTCOMES = f"""
 SELECT raw_id, event_id, outcome
 FROM ({definition("event_staging_incremental", batched_events="SELECT *, loaded_at AS batch_no FROM cleaned_events")})
 """
+
+_BATCH_THEN_DELIVERIES = "SELECT *, if(loaded_at < '2026-06-02', '-infinity', loaded_at) AS batch_no FROM cleaned_events"
+
+EXPOSURE_AFTER_TAKEOVER = definition(
+    "exposure_rows", batched_events=_BATCH_THEN_DELIVERIES, event_verdicts="SELECT * FROM batch_verdicts"
+)

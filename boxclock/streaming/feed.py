@@ -15,16 +15,16 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from boxclock.layers.catalog import Layers
+from boxclock.layers.catalog import LAST_STREAM_BATCH, Layers
 from boxclock.layers.staging import DUPLICATE_IN_BATCH, judge_deliveries, judge_events
 from boxclock.operators.rows import stack
+from boxclock.plans.compaction import compact_if_due
 from boxclock.plans.staging import store_verdicts
 from boxclock.schema import RAW_EVENTS, REJECTED_EVENTS, STAGED_EVENTS
 from boxclock.session import run_concurrently
 from boxclock.sources.run_log import Step
 from boxclock.sources.warehouse import Transaction, Warehouse
 
-_LAST_BATCH = "stream.batch_id"
 _CHECKPOINT = "stream.checkpoint"
 
 
@@ -87,13 +87,14 @@ class EventFeed:
     def process(self, rows: DataFrame, batch_id: int) -> None:
         """Apply one micro-batch to all tables, unless it has been applied before."""
         warehouse = self.warehouse
-        if batch_id <= warehouse.mark(_LAST_BATCH, -1):
+        if batch_id <= warehouse.mark(LAST_STREAM_BATCH, -1):
             return
         with warehouse.log.step("stream.load_batch") as step, warehouse.transaction() as transaction:
             store_verdicts(transaction, self._judge(rows), step)
             updates = (partial(self._update, table, transaction, step) for table in self.live_tables)
             run_concurrently(warehouse.spark, updates)
-            transaction.set_mark(_LAST_BATCH, batch_id)
+            transaction.set_mark(LAST_STREAM_BATCH, batch_id)
+        compact_if_due(warehouse)
 
     def _judge(self, rows: DataFrame) -> DataFrame:
         staged = self.warehouse.read(STAGED_EVENTS)

@@ -7,19 +7,22 @@ and gives the same final table wherever the feed is cut into batches.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boxclock.functions.container_numbers import is_valid_number
 from boxclock.functions.dates import date_literal, file_day, time_literal
+from boxclock.layers.catalog import LATEST_LIVE_EVENT
 from boxclock.layers.charges import price_cycles, with_price
 from boxclock.layers.cycles import judge_cycles, merge_trips, quarantined
 from boxclock.layers.facts import of_known_containers, with_port
 from boxclock.layers.staging import DUPLICATE_IN_BATCH
-from boxclock.operators.lookups import with_keys_in, without_keys_in
+from boxclock.operators.lookups import Salting, with_keys_in, without_keys_in
 from boxclock.operators.rows import stack
-from boxclock.plans.facts import merge_facts
+from boxclock.plans.dimensions import add_missing_days
+from boxclock.plans.facts import FACT_READER, merge_facts
 from boxclock.quality.checks import MAX_REJECT_PERCENT
 from boxclock.quality.sequences import BOOKING, contradicting_events, new_contradictions
 from boxclock.schema import (
@@ -28,6 +31,7 @@ from boxclock.schema import (
     FILE_SCORES,
     OPEN_CHARGES,
     PORT_ACTIVITY,
+    PRICED_TIERS,
     QUARANTINE,
     SEQUENCE_ALERTS,
     TRIPS,
@@ -35,7 +39,7 @@ from boxclock.schema import (
 )
 from boxclock.session import run_concurrently
 from boxclock.sources.folders import materialized
-from boxclock.sources.warehouse import Warehouse, Written
+from boxclock.sources.warehouse import Written
 from boxclock.streaming.feed import LiveTable, StagedBatch
 
 _STATUS_AFTER = {"LOAD": "at sea", "DISC": "in terminal", "GTOT": "with customer", "GTIN": "empty"}
@@ -43,8 +47,9 @@ _MOVE_COUNTS = {"LOAD": "loads", "DISC": "discharges", "GTOT": "gate_outs", "GTI
 
 
 def update_facts(batch: StagedBatch) -> None:
-    """Upsert the batch into the event fact."""
-    merge_facts(batch.transaction, batch.layers, batch.staged, batch.step.run_id)
+    """Upsert the batch into the event fact, and add the calendar days that it needs."""
+    merge = partial(merge_facts, batch.transaction, batch.layers, batch.staged, batch.step.run_id)
+    run_concurrently(batch.warehouse.spark, [merge, partial(add_missing_days, batch.transaction, batch.staged)])
 
 
 def update_charges(batch: StagedBatch) -> None:
@@ -52,18 +57,21 @@ def update_charges(batch: StagedBatch) -> None:
 
     A trip that turns broken loses its charges and enters the quarantine, and the other way round.
     Open charges grow with the as-of date, so they have a table of their own that is re-priced
-    in every batch, while closed ones are rewritten only where touched.
+    in every batch, while closed ones are replaced only where touched. A new tariff touches all.
     """
-    transaction, bands = batch.transaction, batch.layers.price_bands
-    written = _accumulate(batch, TRIPS, batch.layers.trips_of(batch.staged), merge_trips, latest="max(last_event_ts)")
-    latest = transaction.advance_watermark(f"{TRIPS.name}.event_ts", written.measures["latest"])
+    transaction, warehouse, bands = batch.transaction, batch.warehouse, batch.layers.price_bands
+    merge = partial(_accumulate, batch, TRIPS, batch.layers.trips_of(batch.staged), merge_trips, latest="max(last_event_ts)")
+    written, has_new_tariff = run_concurrently(warehouse.spark, [merge, partial(_adopt_tariff, batch)])
+    latest = transaction.advance_watermark(LATEST_LIVE_EVENT, written.measures["latest"])
     as_of = latest and latest.date()
     touched = written.read()
+    if has_new_tariff and warehouse.has_rows(TRIPS):
+        touched = stack(touched, without_keys_in(warehouse.read(TRIPS), touched, TRIPS.key))
     cycles = judge_cycles(touched, as_of)
     charges = price_cycles(cycles, bands)
 
     def update_open() -> None:
-        untouched = without_keys_in(batch.warehouse.read(OPEN_CHARGES), touched, TRIPS.key).drop("charge_usd")
+        untouched = without_keys_in(warehouse.read(OPEN_CHARGES), touched, TRIPS.key).drop("charge_usd")
         longer = untouched.withColumn("charge_days", F.datediff(date_literal(as_of), "start_date") + 1)
         transaction.replace(OPEN_CHARGES, stack(charges.where("is_open"), with_price(longer, bands)))
 
@@ -71,20 +79,18 @@ def update_charges(batch: StagedBatch) -> None:
         transaction.remove(table, touched, TRIPS.key)
         transaction.append(table, rows)
 
+    closed = partial(replace_touched, CLOSED_CHARGES, charges.where("NOT is_open"))
     broken = quarantined(cycles).withColumn("detected_at", time_literal(batch.step.start_ts))
-    run_concurrently(
-        batch.warehouse.spark,
-        [
-            update_open,
-            lambda: replace_touched(CLOSED_CHARGES, charges.where("NOT is_open")),
-            lambda: replace_touched(QUARANTINE, broken),
-        ],
-    )
+    run_concurrently(warehouse.spark, [update_open, closed, partial(replace_touched, QUARANTINE, broken)])
 
 
-def live_charges(warehouse: Warehouse) -> DataFrame:
-    """All charges that `update_charges` keeps, open and closed."""
-    return stack(warehouse.read(CLOSED_CHARGES), warehouse.read(OPEN_CHARGES))
+def _adopt_tariff(batch: StagedBatch) -> bool:
+    """Record the present tiers as those that price the charges, and tell whether that is a change."""
+    tiers, priced = batch.layers.dimension("tariff_tier").select(*PRICED_TIERS.columns), batch.warehouse.read(PRICED_TIERS)
+    is_change = not stack(tiers, priced).groupBy(*PRICED_TIERS.columns).count().where("count = 1").isEmpty()
+    if is_change:
+        batch.transaction.replace(PRICED_TIERS, tiers)
+    return is_change
 
 
 def update_container_status(batch: StagedBatch) -> None:
@@ -144,8 +150,9 @@ def raise_sequence_alerts(batch: StagedBatch) -> None:
         return comparable.selectExpr(*BOOKING, "event_id", "event_type", "event_ts", f"{is_new} AS is_new")
 
     new = moves(batch.staged, is_new=True)
-    partners = with_keys_in(moves(batch.earlier, is_new=False), new, BOOKING)
-    with materialized(contradicting_events(stack(new, partners))) as contradicting:
+    salting = Salting(new, "event_id")
+    partners = with_keys_in(moves(batch.earlier, is_new=False), new, BOOKING, salting)
+    with materialized(contradicting_events(stack(new, partners), salting)) as contradicting:
         batch.transaction.append(SEQUENCE_ALERTS, new_contradictions(contradicting))
 
 
@@ -169,7 +176,7 @@ def _accumulate(
 LIVE_TABLES = {
     table.name: table
     for table in (
-        LiveTable("facts", update_facts),
+        LiveTable(FACT_READER, update_facts),
         LiveTable("charges", update_charges),
         LiveTable("container_status", update_container_status),
         LiveTable("port_activity", update_port_activity),

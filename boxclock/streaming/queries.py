@@ -3,20 +3,25 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from boxclock import schema
-from boxclock.layers.catalog import ALL_LOOKUPS
+from boxclock.functions.dates import time_literal
+from boxclock.layers.catalog import ALL_LOOKUPS, stored_charges
 from boxclock.plans.dimensions import load_dimensions
-from boxclock.plans.queries import scratch_load
+from boxclock.plans.marts import publish_marts, read_mart
+from boxclock.plans.queries import ARRIVAL_CUTS, scratch_load
+from boxclock.plans.runs import run_transform
 from boxclock.plans.staging import load_reference_data
 from boxclock.session import run_concurrently
 from boxclock.sources.folders import scratch_folder
 from boxclock.sources.warehouse import Warehouse
 from boxclock.streaming.feed import EventFeed
-from boxclock.streaming.live_tables import LIVE_TABLES, live_charges
+from boxclock.streaming.live_tables import LIVE_TABLES
 from boxclock.streaming.replay import replay
 
 
@@ -38,7 +43,7 @@ def stream_charge_upsert(spark: SparkSession, path: str) -> DataFrame:
     """Keep cycles and their charges current, correcting or withdrawing charges when late events come."""
     dimensions = ["container", "port", "customer", "tariff_tier"]
     warehouse = _follow(spark, path, "charges", dimensions, ["shipment"])
-    return live_charges(warehouse).drop("container_type")
+    return stored_charges(warehouse).select(*schema.OPEN_CHARGES.columns).drop("container_type", "owner_type")
 
 
 def stream_container_status(spark: SparkSession, path: str) -> DataFrame:
@@ -61,6 +66,17 @@ def stream_feed_monitor(spark: SparkSession, path: str) -> DataFrame:
     return _follow(spark, path, "file_scores").read(schema.FILE_SCORES)
 
 
+def stream_warehouse_takeover(spark: SparkSession, path: str, cut: datetime = ARRIVAL_CUTS[-1]) -> DataFrame:
+    """Load the history before ``cut`` in batch, let a stream carry on, and read the exposure mart as a report does."""
+    warehouse, layers = scratch_load(spark, path)
+    run_transform(warehouse, layers.raw.before(cut))
+    publish_marts(warehouse, layers)
+    tables = [LIVE_TABLES["facts"], LIVE_TABLES["charges"]]
+    feed = EventFeed(warehouse, layers, scratch_folder(spark), tables, per_delivery=True)
+    replay(feed, layers.raw.events().where(F.col("loaded_at") >= time_literal(cut)), order=["loaded_at", "raw_id"])
+    return read_mart(Warehouse(spark, warehouse.root), schema.EXPOSURE_MART)
+
+
 def _follow(
     spark: SparkSession, path: str, live_table: str, dimensions: Sequence[str] = (), reference: Sequence[str] = ()
 ) -> Warehouse:

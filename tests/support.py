@@ -2,6 +2,7 @@
 
 import csv
 import math
+import re
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
@@ -87,13 +88,19 @@ def write_reference_files(folder, tables):
 
 
 def run_sql(folder, sql):
-    """The column names and rows that DuckDB gives for a statement over a folder of raw tables."""
+    """The columns with their types, and the rows, that DuckDB gives for a statement over a folder of raw tables."""
     with duckdb.connect() as connection:
         for table in _TABLES.values():
             name = table.name.replace(".", "_")
             connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
         result = connection.sql(sql)
-        return result.columns, result.fetchall()
+        return dict(zip(result.columns, map(str, result.types))), result.fetchall()
+
+
+def comparable_type(name):
+    """A Spark or DuckDB type in Spark's words. The two widen sums differently, so a decimal keeps only its scale."""
+    name = re.sub(r"decimal\(\d+", "decimal(*", name.lower())
+    return {"varchar": "string", "integer": "int", "hugeint": "bigint", "timestamp": "timestamp_ntz"}.get(name, name)
 
 
 def sorted_rows(rows):
@@ -107,10 +114,13 @@ def rows_of(frame, *columns):
     return sorted_rows(frame.select(*columns or "*").collect())
 
 
-def assert_matches_sql(frame, folder, sql):
-    """Same columns and same rows, in any order. Only floating-point values may differ, in their last digits."""
+def assert_matches_sql(frame, folder, sql, may_be_empty=False):
+    """Same columns, types and rows, in any order. Only floating-point values may differ, in their last digits."""
     columns, rows = run_sql(folder, sql)
-    assert frame.columns == columns
+    assert [(name, comparable_type(kind)) for name, kind in frame.dtypes] == [
+        (name, comparable_type(kind)) for name, kind in columns.items()
+    ]
+    assert rows or may_be_empty
     actual, expected = rows_of(frame), sorted_rows(rows)
     assert len(actual) == len(expected)
     for got, wanted in zip(actual, expected):

@@ -1,13 +1,16 @@
 """Estimates against exact figures, and models against held-out outcomes and simple rules."""
 
 from collections import Counter
+from decimal import Decimal
 
 import numpy as np
 import pandas as pd
 import pytest
 
 from boxclock.definitions import definition
+from boxclock.layers.catalog import open_layers
 from boxclock.models import queries as models
+from boxclock.models.open_exposure import backtest
 from boxclock.models.clusters import FEATURES, cluster_customers
 from boxclock.operators.rows import constant_rows
 from boxclock.reports import queries as reports
@@ -27,7 +30,7 @@ def folder(request):
 
 def exact(folder, sql):
     columns, rows = run_sql(folder, definition("wanted", wanted=sql))
-    return pd.DataFrame(rows, columns=columns)
+    return pd.DataFrame(rows, columns=list(columns))
 
 
 def test_distinct_estimates_are_close_at_every_level(spark, folder):
@@ -187,17 +190,33 @@ def test_a_container_that_moved_on_has_lost_its_scan(spark, tmp_path):
         ("SLOW", "DISC", "01-10"),
         ("SLOW", "GTOT", "01-19"),
         ("LOST", "DISC", "02-01"),
-        ("WAITING", "DISC", "04-01"),
+        ("WAITING", "DISC", "02-23"),
     ]
     events = [
         event(n, f"E{n}", move, f"2026-{day} 10:00:00", booking_ref=booking)
         for n, (booking, move, day) in enumerate(moves)
     ]
-    events.append(event(9, "E9", "LOAD", "2026-04-06 10:00:00", container_no="TANK1"))
+    events.append(event(9, "E9", "LOAD", "2026-02-28 10:00:00", container_no="TANK1"))
     projection = models.open_exposure_projection(spark, write_tables(tmp_path, events=events, **small_fleet()))
     columns = ("booking_ref", "seen_since", "accrued_usd", "usd_if_scan_lost", "usd_if_still_out", "projected_usd")
-    # A quarter of the clocks end on day 2 at no cost, three eighths on day 10 at 200, and three eighths never.
+    # Closed clocks took 2 days at no cost and 10 days at 200, and the box was next seen 8 and 13 days later.
+    # It is seen on day 23 of the open clock, which fits only the second. On day 6, most of the chance lies ahead.
     assert rows_of(projection.where("charge_type = 'DEMURRAGE'"), *columns) == [
-        ("LOST", True, 4600, 120, 4600, 120),
-        ("WAITING", False, 40, 0, 200, 100),
+        ("LOST", True, 1640, Decimal("198.04"), 1640, 200),
+        ("WAITING", False, 40, 0, 200, 200),
     ]
+
+
+def test_the_projection_beats_the_accrued_amount_on_hidden_scans(spark, data_dir):
+    layers = open_layers(spark, str(data_dir / "sf0.01"), "port", "customer").resolved_once()
+    is_hidden = "event_type = 'GTIN' AND crc32(booking_ref) % 20 = 0"
+    scored = backtest(layers.facts.where(f"({is_hidden}) IS NOT TRUE"), layers.as_of, layers.price_bands, layers.charges)
+    errors = (f"avg(abs(true_usd - {guess}))" for guess in ("projected_usd", "double(accrued_usd)", "0D"))
+    hidden, projected, accrued, nothing = scored.selectExpr("count(true_usd)", *errors).first()
+    assert hidden > 300 and projected < 0.8 * min(accrued, nothing)
+
+
+def test_hindsight_sets_an_earlier_projection_beside_the_outcome(spark, tmp_path):
+    events = [event(1, "E1", "DISC", "2026-03-01 10:00:00"), event(2, "E2", "GTOT", "2026-03-12 10:00:00")]
+    folder = write_tables(tmp_path, events=events, **small_fleet())
+    assert rows_of(models.open_exposure_hindsight(spark, folder, days_back=5)) == [("BOX1", "B1", "DEMURRAGE", 80, 360, 80)]

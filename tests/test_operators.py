@@ -46,7 +46,8 @@ def test_a_hot_key_is_spread_over_tasks(spark, skewed):
     assert max(per_task.values()) < 0.4 * per_task.total()
 
 
-def test_ascending_pairs_finds_each_pair_once(spark):
+@pytest.mark.parametrize("tile_rows", [3, 2000])
+def test_ascending_pairs_finds_each_pair_once(spark, tile_rows):
     chance = random.Random(1)
     lower, upper = (
         [(chance.choice("ab"), chance.choice((0, 63, chance.randrange(64)))) for _ in range(50)] for _ in "lu"
@@ -58,6 +59,7 @@ def test_ascending_pairs_finds_each_pair_once(spark):
         "low",
         "high",
         bits="6",
+        tile_rows=tile_rows,
     )
     assert rows_of(paired) == sorted((a, low, high) for a, low in lower for b, high in upper if a == b and low < high)
 

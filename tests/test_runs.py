@@ -105,7 +105,7 @@ def test_a_reset_keeps_only_unknown_members_calendar_and_check_history(loaded):
     for table in (
         schema.LANDED_EVENTS, schema.FILE_MANIFEST, schema.STAGED_EVENTS, schema.EVENT_FACT, schema.CHARGE_FACT
     ):
-        assert not emptied.has_rows(table) and emptied.watermark(table.name) is None
+        assert not emptied.has_rows(table) and emptied.progress(table) is None
     assert rows_of(emptied.read(schema.OVERWRITING_DIMENSIONS["port"]), "port_sk") == [(-1,)]
 
 

@@ -5,12 +5,12 @@ from pyspark.errors import StreamingQueryException
 
 from boxclock import schema
 from boxclock.cli import main
-from boxclock.layers.catalog import Layers
+from boxclock.layers.catalog import Layers, stored_charges
 from boxclock.plans.staging import load_events
 from boxclock.sources.raw import LandedTables, RawFolder
 from boxclock.sources.warehouse import Warehouse
 from boxclock.streaming.feed import EventFeed, LiveTable
-from boxclock.streaming.live_tables import LIVE_TABLES, live_charges
+from boxclock.streaming.live_tables import LIVE_TABLES
 from tests.support import event, rows_of, small_fleet, write_reference_files, write_rows, write_tables
 
 
@@ -39,7 +39,7 @@ def test_late_events_mend_and_break_cycles(spark, warehouse, tmp_path):
         assert main(command) == 0
         live = Warehouse(spark, warehouse.root)
         return (
-            rows_of(live_charges(live), "booking_ref", "charge_type", "charge_days", "charge_usd"),
+            rows_of(stored_charges(live), "booking_ref", "charge_type", "charge_days", "charge_usd"),
             rows_of(live.read(schema.QUARANTINE), "booking_ref", "issue"),
             rows_of(live.read(schema.SEQUENCE_ALERTS), "early_event_id", "late_event_id"),
             rows_of(live.read(schema.CONTAINER_STATUS), "status", "events"),

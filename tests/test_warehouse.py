@@ -6,12 +6,14 @@ import pytest
 from pyspark import TaskContext
 
 from boxclock.operators.rows import constant_rows
+from boxclock.plans.compaction import compact
 from boxclock.schema import Table
 from boxclock.sources.folders import materialized, scratch_folder
-from boxclock.sources.warehouse import Warehouse
-from tests.support import rows_of
+from boxclock.sources.warehouse import MAX_REMOVED_ROWS, Arrival, Warehouse
+from tests.support import rows_of, settings
 
 NOTES = Table("test.note", {"key": "string", "loaded_at": "timestamp_ntz"}, ("key",))
+ARRIVALS = Table("test.arrival", {"loaded_at": "timestamp_ntz", "raw_id": "bigint", "run_id": "bigint"}, ("raw_id",))
 MONDAY, TUESDAY = datetime(2026, 3, 2), datetime(2026, 3, 3)
 
 
@@ -46,26 +48,76 @@ def test_a_second_writer_cannot_overwrite_a_commit(spark, warehouse):
     assert rows_of(Warehouse(spark, warehouse.root).read(NOTES), "key") == [("a",)]
 
 
-def test_an_upsert_rewrites_only_the_parts_it_touches(warehouse):
+def append_in_many_files(warehouse, rows=4000, files=20):
+    many = warehouse.spark.range(0, rows, numPartitions=files).selectExpr("string(id) AS key", f"'{MONDAY}' AS loaded_at")
+    with warehouse.transaction() as transaction:
+        transaction.append(NOTES, many)
+
+
+def upsert(warehouse, keys):
+    with warehouse.transaction() as transaction:
+        transaction.upsert(NOTES, notes(warehouse, keys, TUESDAY))
+
+
+@pytest.mark.parametrize("max_removed", [0, 100])
+def test_an_upsert_replaces_just_its_keys(spark, warehouse, max_removed):
     for keys in (["settled"], ["b", None], ["gone"]):
         append(warehouse, keys)
     settled = warehouse.parts(NOTES)[0]
-    for keys in ([None, "gone", "new"], ["b"]):
-        with warehouse.transaction() as transaction:
-            transaction.upsert(NOTES, notes(warehouse, keys, TUESDAY))
-    assert rows_of(warehouse.read(NOTES)) == [
+    with settings(spark, {MAX_REMOVED_ROWS: max_removed}):
+        for keys in ([None, "gone", "new"], ["b", "new"]):
+            upsert(warehouse, keys)
+    assert rows_of(Warehouse(spark, warehouse.root).read(NOTES)) == [
         *((key, TUESDAY) for key in (None, "b", "gone", "new")), ("settled", MONDAY)
     ]
     assert settled in warehouse.parts(NOTES)
-    assert len(warehouse.parts(NOTES)) == 3
 
 
-def test_an_incremental_read_opens_only_newer_parts(warehouse):
-    append(warehouse, ["a"], MONDAY)
-    append(warehouse, ["b"], TUESDAY)
-    newer = warehouse.read(NOTES, arrived_after=MONDAY)
-    assert rows_of(newer, "key") == [("b",)]
-    assert all(warehouse.parts(NOTES)[1].id in path for path in newer.inputFiles())
+def test_a_few_updates_rewrite_no_file_and_many_only_their_own(spark, warehouse):
+    append_in_many_files(warehouse)
+    loaded = warehouse.files(NOTES).keys()
+    with settings(spark, {MAX_REMOVED_ROWS: 3}):
+        upsert(warehouse, ["7", "2100", "3999"])
+        assert loaded < warehouse.files(NOTES).keys()
+        assert sum(part.rows_written for part in warehouse.parts(NOTES)) == 4003
+        upsert(warehouse, ["8"])
+    assert len(loaded & warehouse.files(NOTES).keys()) == 17
+    assert rows_of(warehouse.read(NOTES).groupBy("loaded_at").count()) == [(MONDAY, 3996), (TUESDAY, 4)]
+
+
+def test_compaction_follows_size_and_happens_once(warehouse):
+    append_in_many_files(warehouse)
+    upsert(warehouse, ["7", "new"])
+    rows, target = rows_of(warehouse.read(NOTES)), sum(warehouse.files(NOTES).values()) // 3
+    assert compact(warehouse, target, [NOTES]) == [("test.note", 4001, 4001, 22, 3)]
+    files = warehouse.files(NOTES)
+    assert compact(warehouse, target, [NOTES]) == [("test.note", 4001, 4001, 3, 3)]
+    assert (warehouse.files(NOTES), rows_of(warehouse.read(NOTES))) == (files, rows)
+
+
+def test_incremental_reads_open_only_newer_parts_and_survive_compaction(spark, warehouse):
+    def arrive(*rows):
+        with warehouse.transaction() as transaction:
+            transaction.append(ARRIVALS, constant_rows(spark, ARRIVALS.columns, rows))
+
+    def consume():
+        with warehouse.transaction() as transaction:
+            return [rows_of(rows, "raw_id") for rows in transaction.consume(ARRIVALS, "reader")]
+
+    arrive((MONDAY, 5, 1))
+    assert consume() == [[], [(5,)]]
+    arrive((MONDAY, 6, 2), (TUESDAY, 1, 2))
+    assert all(warehouse.parts(ARRIVALS)[1].path[-32:] in path for path in warehouse.read(ARRIVALS, Arrival(MONDAY, 5)).inputFiles())
+    compact(warehouse, tables=[ARRIVALS])
+    assert rows_of(warehouse.read(ARRIVALS, Arrival(MONDAY, 5)), "raw_id") == [(1,), (6,)]
+    assert consume() == [[(5,)], [(1,), (6,)]]
+    assert consume() == [[(1,), (5,), (6,)], []]
+
+
+def test_a_long_error_message_is_logged_whole(warehouse):
+    with pytest.raises(OSError), warehouse.log.step("load"):
+        raise OSError("x" * 10_000 + " caused by this")
+    assert warehouse.log.read().first().error_message.endswith("caused by this")
 
 
 def test_a_branch_never_changes_its_origin(spark, warehouse, tmp_path):
@@ -84,12 +136,14 @@ def test_a_copy_of_a_warehouse_reads_its_own_files(spark, warehouse, tmp_path):
     assert all("/copy/" in path for path in copy.read(NOTES).inputFiles())
 
 
-def test_only_replaced_folders_are_listed_as_unused(warehouse):
-    append(warehouse, ["a", "b"])
-    (replaced,) = warehouse.parts(NOTES)
-    with warehouse.transaction() as transaction:
-        transaction.upsert(NOTES, notes(warehouse, ["a"]))
-    assert warehouse.unused_folders() == [replaced.path]
+def test_only_replaced_folders_and_files_are_listed_as_unused(spark, warehouse):
+    append_in_many_files(warehouse, rows=4, files=2)
+    (replaced,), first_file = warehouse.parts(NOTES), min(warehouse.files(NOTES))
+    with settings(spark, {MAX_REMOVED_ROWS: 0}):
+        upsert(warehouse, ["0"])
+        assert warehouse.unused_paths()[-1] == f"{replaced.path}/{first_file}"
+        upsert(warehouse, ["2"])
+    assert [path for path in warehouse.unused_paths() if ".removed" not in path] == [replaced.path]
 
 
 def test_rows_of_retried_tasks_are_stored_and_counted_once(spark, warehouse):
