@@ -9,6 +9,8 @@ or go together. Rows with a null id are never taken for near duplicates. An empt
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,7 @@ from boxclock.llm.pieces import verified_pieces
 from boxclock.llm.queries import is_held_out
 from boxclock.llm.steps import store
 from boxclock.llm.toxicity import fit_toxicity, score_toxicity
+from boxclock.session import build_session
 from boxclock.sources.folders import scratch_folder
 
 
@@ -74,3 +77,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, decontaminate and encode a corpus.")
+    parser.add_argument("folder", help="holds documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the token ids")
+    options = parser.parse_args()
+    run(build_session(), options.folder).write.parquet(options.output)
