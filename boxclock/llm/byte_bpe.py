@@ -22,15 +22,16 @@ from boxclock.llm.workers import read_tokenizer_file
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 _WORDS_PER_CALL = 256
-_MAY_END_WHITE_SPACE = np.isin(np.arange(256), [chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()])
+_WHITE_SPACE = [chr(code) for code in range(0x3001) if chr(code).isspace()]
+_MAY_END_WHITE_SPACE = np.isin(np.arange(256), [character.encode()[-1] for character in _WHITE_SPACE])
 
 
 def read_byte_bpe(path: str) -> bytes:
     """The content of a tokenizer file. Raises `ValueError` if its texts cannot be encoded word by word."""
     definition = read_tokenizer_file(path)
     settings = json.loads(definition)
-    splitter = settings["pre_tokenizer"] or {}
-    is_plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True) and not splitter["add_prefix_space"]
+    splitter = {"use_regex": True} | (settings["pre_tokenizer"] or {})
+    is_plain = splitter.items() >= {("type", "ByteLevel"), ("use_regex", True), ("add_prefix_space", False)}
     reaches_over_space = any(
         token["lstrip"] or token["rstrip"] or token["content"].split() != [token["content"]]
         for token in settings["added_tokens"]

@@ -115,7 +115,8 @@ def _sketch(shingle_words: int, bands: _SizeBands, batch: pa.RecordBatch) -> dic
     sizes = np.diff(offsets)
     band = np.searchsorted(bands.limits, sizes)
     below = np.maximum(band - 1, 0)
-    reaches_below = (band > 0) & (sizes * bands.threshold.numerator <= bands.limits[below] * bands.threshold.denominator)
+    smallest_partner = -(-sizes * bands.threshold.numerator // bands.threshold.denominator)
+    reaches_below = (band > 0) & (smallest_partner <= bands.limits[below])
     return {
         "node": batch["node"],
         "n_shingles": sizes,
@@ -130,7 +131,9 @@ def _sketch(shingle_words: int, bands: _SizeBands, batch: pa.RecordBatch) -> dic
 def _lane_keys(values: np.ndarray, sizes: np.ndarray, band: np.ndarray, bands: _SizeBands) -> pa.ListArray:
     """Sketch sorted sets, and hash band, number and content of as many first lanes as each set needs."""
     lane_offsets = arrays.offsets_of(bands.lanes[band])
-    lane = np.repeat(lane_offsets[:-1], sizes) + ((values >> 34).view(np.int64) * np.repeat(bands.lanes[band], sizes) >> 30)
+    # The top bits of a hash choose its lane, so the hashes of a lane lie side by side.
+    lane = (values >> 34).view(np.int64) * np.repeat(bands.lanes[band], sizes) >> 30
+    lane += np.repeat(lane_offsets[:-1], sizes)
     starts = arrays.run_starts(lane)
     contents = np.zeros(lane_offsets[-1], np.uint64)
     contents[lane[starts]] = np.bitwise_xor.reduceat(values, starts)

@@ -66,7 +66,8 @@ def link_groups(
         return store(tiles.applyInArrow(compare, "group long, node long, root long"))
 
     load = F.greatest("size", F.lit(blocking.shingles // blocking.sets))
-    totals = members.groupBy("group").agg(F.count("*").alias("n"), F.ceil(F.sum(load) / blocking.shingles).alias("blocks"))
+    blocks = F.ceil(F.sum(load) / blocking.shingles)
+    totals = members.groupBy("group").agg(F.count("*").alias("n"), blocks.alias("blocks"))
     sized = join_splittable(members, totals.where("n > 1").drop("n"), ["group"]).withColumns(
         {
             "block": F.pmod(F.xxhash64("node"), F.col("blocks")),

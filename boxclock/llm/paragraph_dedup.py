@@ -28,6 +28,7 @@ from boxclock.llm.linking import Blocking, link_groups, merge_buckets
 from boxclock.llm.steps import store
 from boxclock.llm.words import NON_SPACE, Words, shingles, window_hashes
 from boxclock.llm.workers import map_batches
+from boxclock.operators.rows import stack
 
 _CANDIDATES = """doc_id long, text_hash long,
     paragraphs array<struct<node: long, start: long, end: long, shingles: array<long>, bands: array<long>>>,
@@ -67,6 +68,7 @@ def dedup_paragraphs(docs: DataFrame, repeats: Repeats = Repeats(), blocking: Bl
     """
     rows = with_findings(docs, repeated_spans(docs, repeats, blocking))
     text, spans = F.col("row.text"), F.coalesce("removed_spans", F.array())
+    lengths = F.transform(spans, lambda span: span["end"] - span["start"])
 
     def remaining(data: Column) -> Column:
         starts = F.concat(F.array(F.lit(0)), spans["end"])
@@ -77,7 +79,7 @@ def dedup_paragraphs(docs: DataFrame, repeats: Repeats = Repeats(), blocking: Bl
         rows,
         text=F.when(F.size(spans) == 0, text).otherwise(F.array_join(let(text.cast("binary"), remaining), "")),
         removed_spans=spans,
-        removed_bytes=F.aggregate(spans, F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"]),
+        removed_bytes=F.aggregate(lengths, F.lit(0).cast("long"), lambda total, length: total + length),
     )
 
 
@@ -87,13 +89,14 @@ def repeated_spans(docs: DataFrame, repeats: Repeats = Repeats(), blocking: Bloc
     signed = store(map_batches(texts.drop("text_hash"), partial(_join_keys, repeats), "doc_id long, keys array<long>"))
     colliding = with_repeated_key(signed.selectExpr("explode(keys) AS key", "doc_id"), ["key"])
     shared = store(colliding.repartition("doc_id").groupBy("doc_id").agg(F.collect_list("key").alias("shared_keys")))
-    candidates = store(map_batches(join_splittable(texts, shared, ["doc_id"]), partial(_candidates, repeats), _CANDIDATES))
+    suspects = join_splittable(texts, shared, ["doc_id"])
+    candidates = store(map_batches(suspects, partial(_candidates, repeats), _CANDIDATES))
 
     windows = candidates.select(*DOCUMENT_KEY, F.inline("windows"))
     passages = with_repeated_key(windows, ["hash"], F.min("doc_id").alias("first_doc"))
     paragraphs = _clustered(candidates.select(*DOCUMENT_KEY, F.inline("paragraphs")), repeats, blocking)
-    later = [found.where("doc_id > first_doc").select(*DOCUMENT_KEY, "start", "end") for found in (passages, paragraphs)]
-    return store(_merged(later[0].union(later[1])))
+    later = stack(passages, paragraphs).where("doc_id > first_doc").select(*DOCUMENT_KEY, "start", "end")
+    return store(_merged(later))
 
 
 def _clustered(paragraphs: DataFrame, repeats: Repeats, blocking: Blocking) -> DataFrame:

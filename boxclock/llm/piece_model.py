@@ -36,7 +36,7 @@ class PieceModel:
         self.pieces: list[str] = [entry[_PIECE_TEXT].decode() for entry in entries]
         self.scores: list[float] = [struct.unpack("<f", entry.get(_PIECE_SCORE, bytes(4)))[0] for entry in entries]
         self.kinds: list[int] = [entry.get(_PIECE_KIND, Kind.NORMAL) for entry in entries]
-        self.normal_ids = {piece: number for number, piece in enumerate(self.pieces) if self.kinds[number] == Kind.NORMAL}
+        self.normal_ids = {self.pieces[n]: n for n, kind in enumerate(self.kinds) if kind == Kind.NORMAL}
         self.byte_ids = {int(self.pieces[n][1:-1], 16): n for n, kind in enumerate(self.kinds) if kind == Kind.BYTE}
         self.unknown_id = self.kinds.index(Kind.UNKNOWN)
         self.unknown_surface: bytes = trainer.get(_UNKNOWN_SURFACE, " \N{DOUBLE QUESTION MARK} ".encode())

@@ -45,7 +45,8 @@ class Segmenter:
         letters = self._character_hashes[self._characters("".join(model.normal_ids))]
         letters_after = np.repeat(lengths - 1, lengths) - ranges(0, lengths)
         self._hashes = self._character_hashes.copy()
-        self._hashes[normal] = reduce_rows(np.add, letters * GOLDEN ** letters_after.view(np.uint64), offsets_of(lengths))
+        terms = letters * GOLDEN ** letters_after.view(np.uint64)
+        self._hashes[normal] = reduce_rows(np.add, terms, offsets_of(lengths))
         inner_pairs = np.unique((letters[:-1] * GOLDEN + letters[1:])[letters_after[:-1] > 0])
         self._inner_pairs = KeyTable(inner_pairs, np.ones(len(inner_pairs)), missing=0)
 
@@ -101,7 +102,7 @@ class Segmenter:
         return ends, last_piece[ends]
 
     def _search(self, letters: np.ndarray, last_piece: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> None:
-        """Replace each character's own id in ``last_piece`` by that of the piece with which the best path ends there."""
+        """Replace each character's id in ``last_piece`` by that of the last piece of the best path up to it."""
         starts = starts[np.argsort(-lengths.astype(np.int16), kind="stable")]
         still_going = len(starts) - np.cumsum(np.bincount(lengths))[:-1]
         best = np.zeros(len(letters))

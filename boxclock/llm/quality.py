@@ -87,7 +87,8 @@ def judge_quality(docs: DataFrame, log_ratios: Sequence[float], min_log_ratio: f
         docs.select("doc_id", text_or_empty().alias("text"))
         .withColumn("words", _words(text))
         .select("*", F.inline(F.array(let(_word_hashes(words), gram_measures))))
-        .select("doc_id", *(count.cast("long").alias(name) for name, count in counts.items()), "n_repeat_words", "weight")
+        .withColumns({name: count.cast("long") for name, count in counts.items()})
+        .select("doc_id", *counts, "n_repeat_words", "weight")
     )
     n_words, weight = F.col("n_words"), F.col("weight")
     n_grams = F.greatest(2 * n_words - 1, F.lit(1))

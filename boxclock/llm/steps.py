@@ -27,7 +27,7 @@ def store_measured(rows: DataFrame, **measures: str) -> tuple[DataFrame, dict[st
 
 @contextmanager
 def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """By default Spark keeps a shuffle until its plan happens to be garbage-collected, so those of all steps pile up."""
+    """By default a shuffle stays until its plan happens to be garbage-collected, so those of all steps pile up."""
     before = spark.conf.get(_FREES_SHUFFLES)
     spark.conf.set(_FREES_SHUFFLES, "true")
     try:

@@ -186,7 +186,8 @@ def _edited(text: str, start: int, end: int, edits: list[tuple[int, int, str]])
 def _running_totals(texts: pa.Array, definition: bytes) -> tuple[np.ndarray, np.ndarray]:
     """The characters and the tokens before each word of a batch, and the words' offsets by text."""
     words, ids, offsets = load_byte_bpe(definition).encode_words(texts)
-    return np.stack([offsets_of(lengths.to_numpy()) for lengths in (pc.utf8_length(words), ids.value_lengths())]), offsets
+    chars, tokens = pc.utf8_length(words).to_numpy(), ids.value_lengths().to_numpy()
+    return np.stack([offsets_of(chars), offsets_of(tokens)]), offsets
 
 
 def _summed(leaves: np.ndarray, n_leaves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -39,7 +39,8 @@ def odd_rows():
 
 
 def documents(spark, rows, clashing=False):
-    columns = {"doc_id": pa.array([row[0] for row in rows], pa.int64()), "text": pa.array([row[1] for row in rows], "str")}
+    ids, texts = ([row[place] for row in rows] for place in range(2))
+    columns = {"doc_id": pa.array(ids, pa.int64()), "text": pa.array(texts, pa.string())}
     docs = spark.createDataFrame(pa.table(columns)).repartition(3)
     return docs.withColumns(dict.fromkeys(CLASHING_NAMES, F.lit("mine"))) if clashing else docs
 

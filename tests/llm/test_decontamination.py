@@ -26,11 +26,12 @@ def test_phrase_and_proximity_matches_equal_brute_force(spark, as_on_a_cluster,
     chance = random.Random(slop)
 
     def text(most):
-        return " ".join(chance.choices(["the", "The,", "of", "cat", "é", "rare"], [5, 5, 6, 3, 2, 1], k=chance.randrange(most)))
+        words = ["the", "The,", "of", "cat", "é", "rare"]
+        return " ".join(chance.choices(words, [5, 5, 6, 3, 2, 1], k=chance.randrange(most)))
 
     rows = [(number, text(25)) for number in range(120)]
     phrases = [(number, text(6)) for number in range(40)] + [(40, "the unheard"), (41, None)]
-    asked = spark.createDataFrame(phrases * 2, "query_id long, text string").withColumn("terms", terms_of(F.col("text")))
+    asked = spark.createDataFrame(phrases * 2, ["query_id", "text"]).withColumn("terms", terms_of(F.col("text")))
     found = PhraseIndex.build(documents(spark, rows), str(tmp_path / "index")).find(asked, slop)
     assert rows_of(found, "query_id", "doc_id", "first_word", "last_word") == sorted(
         (str(query_id), doc_id, *span)
@@ -42,7 +43,8 @@ def test_phrase_and_proximity_matches_equal_brute_force(spark, as_on_a_cluster,
 
 def test_hit_words_items_and_the_verdict(spark, tmp_path):
     item = prose(1, 20)
-    items = [(10, " ".join(item)), (9, " ".join(item[5:18])), (9, "Short item!"), (None, "nameless"), (3, None), (4, "")]
+    items = [(10, " ".join(item)), (9, " ".join(item[5:18])), (9, "Short item!")]
+    items += [(None, "nameless"), (3, None), (4, "")]
     texts = {
         1: item + prose(2, 380),
         2: item + prose(3, 381),
@@ -50,7 +52,8 @@ def test_hit_words_items_and_the_verdict(spark, tmp_path):
         4: ["short", "ITEM", "x", "short-item"],
         5: ["nameless"],
     }
-    index = PhraseIndex.build(documents(spark, [(key, " ".join(words)) for key, words in texts.items()]), f"{tmp_path}/i")
+    rows = [(doc_id, " ".join(words)) for doc_id, words in texts.items()]
+    index = PhraseIndex.build(documents(spark, rows), str(tmp_path / "index"))
     benchmark = spark.createDataFrame(items, ITEMS).withColumns({"terms": F.lit(1), "start": F.lit(2)})
     result = contamination(index, benchmark)
     assert rows_of(result.drop("items_sha256")) == [
@@ -69,7 +72,8 @@ def test_every_odd_row_is_measured_alone(spark, tmp_path):
     items = [(1, " ".join(terms(rows[7][1])[-15:])), (2, "spam " * 14), (3, "same row"), (4, "İ K")]
     index = PhraseIndex.build(documents(spark, rows, clashing=True), str(tmp_path / "index"))
     hits = {9004: 2, 9006: 30_000, 9007: 15, 9100: 2}
-    assert rows_of(contamination(index, spark.createDataFrame(items, ITEMS)), "doc_id", "n_words", "n_hit") == sorted_rows(
+    result = contamination(index, spark.createDataFrame(items, ITEMS))
+    assert rows_of(result, "doc_id", "n_words", "n_hit") == sorted_rows(
         (doc_id, len(terms(text)), hits.get(doc_id, 0)) for doc_id, text in rows
     )
 

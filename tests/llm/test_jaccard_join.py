@@ -43,7 +43,11 @@ def families(seed):
 
 @pytest.mark.parametrize(
     ("size", "threshold", "blocking"),
-    [(4, "0.85", Blocking(sets=16, direct_blocks=100)), (5, "0.8", Blocking(sets=6, direct_blocks=1)), (2, "0.5", Blocking())],
+    [
+        (4, "0.85", Blocking(sets=16, direct_blocks=100)),
+        (5, "0.8", Blocking(sets=6, direct_blocks=1)),
+        (2, "0.5", Blocking()),
+    ],
 )
 def test_equals_brute_force(spark, as_on_a_cluster, size, threshold, blocking):
     rows = families(size)
@@ -74,7 +78,8 @@ def test_an_empty_table(spark):
 
 
 def test_the_sample_matches_its_definition(spark, sample):
-    corpus.assert_matches_corpus_sql(queries.near_duplicate_components(spark, sample), sample, definitions.JACCARD_COMPONENTS)
+    found = queries.near_duplicate_components(spark, sample)
+    corpus.assert_matches_corpus_sql(found, sample, definitions.JACCARD_COMPONENTS)
 
 
 def test_components_of_chains_stars_and_random_links(spark):

@@ -26,8 +26,11 @@ def brute_force(rows, repeats):
     for (doc_id, start, end), first in least_connected([place for place, _ in paragraphs], links).items():
         if first[0] < doc_id:
             removed[doc_id].update(range(start, end))
-    kept = {doc_id: bytes(b for at, b in enumerate(text.encode()) if at not in removed[doc_id]) for doc_id, text in rows}
-    return sorted((doc_id, kept[doc_id].decode(), len(removed[doc_id])) for doc_id in kept)
+    return [
+        (key, bytes(byte for at, byte in enumerate(text.encode()) if at not in gone).decode(), len(gone))
+        for key, text in sorted(rows)
+        for gone in [removed[key]]
+    ]
 
 
 def test_a_reworded_paragraph_and_a_pasted_passage_go(spark):

@@ -37,13 +37,15 @@ def test_ids_equal_the_librarys_and_decode_again(spark, library):
     runs = [letter * length + "x" for letter in " a=" for length in (*range(1, 40), 255, 256, 257, 1000)]
     rows = [*enumerate(random_texts(parts, 3000) + runs), *odd_rows()]
     result = decode_pieces(encode_pieces(documents(spark, rows, clashing=True)))
-    expected = [(doc_id, ids, len(ids), text or "", "mine") for doc_id, text in rows for ids in [library.encode(text or "")]]
+    encoded = [(doc_id, text or "", library.encode(text or "")) for doc_id, text in rows]
+    expected = [(doc_id, ids, len(ids), text, "mine") for doc_id, text, ids in encoded]
     assert rows_of(result, "doc_id", "piece_ids", "n_pieces", "decoded", "words") == sorted_rows(expected)
 
 
 def test_the_word_mark_itself_is_encoded_like_a_space(spark, library):
     text = "a▁ b ▁▁c▁"
-    assert rows_of(verified_pieces(documents(spark, [(1, text)])), "piece_ids", "round_trip") == [(library.encode(text), False)]
+    result = verified_pieces(documents(spark, [(1, text)]))
+    assert rows_of(result, "piece_ids", "round_trip") == [(library.encode(text), False)]
 
 
 def test_a_unigram_model_gets_the_path_with_the_best_score(spark, tmp_path, model_content, library):
@@ -73,8 +75,9 @@ def test_decoding_any_ids(spark, library):
     lists = [[1, 272, 2], [35, 272], [0, 272], [], [1]] + [chance.choices(usable, k=6) for _ in range(300)]
     odd = {-1: (None, ""), -2: ([None, -5, 32_000], " ⁇ " * 3), -3: ([258], "�")}
     cases = odd | {number: (ids, library.decode(ids)) for number, ids in enumerate(lists)}
-    encoded = spark.createDataFrame([(key, ids) for key, (ids, _) in cases.items()], "doc_id long, piece_ids array<int>")
-    assert rows_of(decode_pieces(encoded), "doc_id", "decoded") == sorted((key, text) for key, (_, text) in cases.items())
+    rows = [(key, ids) for key, (ids, _) in cases.items()]
+    decoded = decode_pieces(spark.createDataFrame(rows, "doc_id long, piece_ids array<int>"))
+    assert rows_of(decoded, "doc_id", "decoded") == sorted((key, text) for key, (_, text) in cases.items())
 
 
 def test_the_word_cache_stays_right_while_it_forgets():

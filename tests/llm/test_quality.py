@@ -45,7 +45,8 @@ def test_ratios_are_those_of_the_two_multinomials(spark):
 @pytest.mark.parametrize(("ratio", "kept"), [(-0.05, True), (-0.05001, False)])
 def test_a_tie_with_the_threshold_is_kept_at_any_length(spark, ratio, kept):
     rows = [(length, " ".join(prose(length, length))) for length in (9, 10, 7000)]
-    assert rows_of(judge_quality(documents(spark, rows), [ratio]), "doc_id", "kept") == [(9, False), (10, kept), (7000, kept)]
+    judged = judge_quality(documents(spark, rows), [ratio])
+    assert rows_of(judged, "doc_id", "kept") == [(9, False), (10, kept), (7000, kept)]
 
 
 def test_without_trusted_text_or_any_text_all_ratios_are_zero(spark):
@@ -58,7 +59,8 @@ def test_held_out_accuracy(spark, data_dir):
     docs, labels = (read_table(spark, str(data_dir / "sf0.1"), name) for name in ("documents", "labels"))
     trusted = labelled_sample(docs, labels.where("quality = 1 AND doc_id % 2 = 0"), "quality", 10_000)
     judged = judge_quality(docs.where("doc_id % 2 = 1").repartition(4), fit_log_ratios(trusted, docs.repartition(4)))
-    kept = dict(judged.join(labels, "doc_id").selectExpr("quality", "int(kept)").groupBy("quality").avg("kept").collect())
+    by_label = judged.join(labels, "doc_id").selectExpr("quality", "int(kept)").groupBy("quality")
+    kept = dict(by_label.avg("kept").collect())
     assert kept[1] > 0.96 and kept[0] < 0.05
 
 

@@ -15,7 +15,8 @@ from boxclock.llm.token_files import read_token_files, read_token_slices, write_
 from tests.llm.corpus import documents, odd_rows, prose, sample_rows
 from tests.support import rows_of, sorted_rows
 
-RUNS = st.tuples(st.integers(0, 64).flatmap(lambda bits: st.integers(0, 2**bits - 1)), st.sampled_from([1, 1, 2, 7, 130]))
+VALUES = st.integers(0, 64).flatmap(lambda bits: st.integers(0, 2**bits - 1))
+RUNS = st.tuples(VALUES, st.sampled_from([1, 1, 2, 7, 130]))
 BLOCKS = st.lists(RUNS, max_size=12).map(lambda runs: [value for value, count in runs for _ in range(count)])
 
 
@@ -23,7 +24,8 @@ BLOCKS = st.lists(RUNS, max_size=12).map(lambda runs: [value for value, count in
 @settings(deadline=None, database=None, derandomize=True)
 def test_any_blocks_unpack_together_and_alone(blocks):
     values = [value for block in blocks for value in block]
-    words, offsets = simple8b.pack(np.array(values, np.uint64), offsets_of(np.array([len(block) for block in blocks], int)))
+    lengths = np.array([len(block) for block in blocks], int)
+    words, offsets = simple8b.pack(np.array(values, np.uint64), offsets_of(lengths))
     assert simple8b.unpack(words)[0].tolist() == values
     assert [simple8b.unpack(words[start:end])[0].tolist() for start, end in zip(offsets, offsets[1:])] == blocks
 

@@ -22,7 +22,8 @@ def edits_of(*edits):
 
 def random_edits(chance, text):
     starts = sorted(chance.randint(0, len(text)) for _ in range(chance.randrange(6)))
-    ends = [min(start + chance.choice([0, 1, 1, 5, 200]), limit) for start, limit in zip(starts, [*starts[1:], len(text)])]
+    limits = [*starts[1:], len(text)]
+    ends = [min(start + chance.choice([0, 1, 1, 5, 200]), limit) for start, limit in zip(starts, limits)]
     sizes = chance.choices([0, 1, 2, 900], [8, 8, 4, 1], k=len(starts))
     return [(start, end, "".join(chance.choices(PARTS, k=size))) for start, end, size in zip(starts, ends, sizes)]
 
@@ -59,7 +60,9 @@ def test_a_small_edit_of_a_very_long_text_encodes_little(spark):
 
 
 def test_overlapping_tied_stray_and_null_edits(spark, whole_text_ids):
-    edits = edits_of((8, 99, "!"), (2, 5, "A"), (4, 6, None), None, (None, 1, "no"), (-3, -1, "<"), (7, 0, "x"), (7, 7, "y"))
+    edits = edits_of(
+        (8, 99, "!"), (2, 5, "A"), (4, 6, None), None, (None, 1, "no"), (-3, -1, "<"), (7, 0, "x"), (7, 7, "y")
+    )
     edited = apply_edits(count_tokens(documents(spark, [(1, "0123456789")])), edits)
     assert rows_of(edited, "text", "n_tokens") == [("<01A6xy7!", len(whole_text_ids("<01A6xy7!")))]
 

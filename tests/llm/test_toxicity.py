@@ -81,7 +81,8 @@ def test_the_solver_reaches_the_optimum():
 
 def test_held_out_accuracy(spark, data_dir):
     folder = str(data_dir / "sf0.1")
-    held_out = queries.toxicity_scores(spark, folder).where("held_out").join(read_table(spark, folder, "labels"), "doc_id")
+    scored = queries.toxicity_scores(spark, folder)
+    held_out = scored.where("held_out").join(read_table(spark, folder, "labels"), "doc_id")
     caught, flagged, toxic = held_out.selectExpr("sum(predicted * toxic)", "sum(predicted)", "sum(toxic)").first()
     f1_score = 2 * caught / (flagged + toxic)
     assert f1_score > 0.95
