@@ -131,9 +131,10 @@ def _stream(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 def _report(spark: SparkSession, options: argparse.Namespace) -> None:
     report = REPORTS[options.name]
-    values = {"now": utc_now()} if "now" in _own_parameters(report) else {}
+    parameters = _own_parameters(report)
+    values = {"now": utc_now()} if "now" in parameters else {}
     values.update(_parameter(report, setting) for setting in options.set)
-    if missing := [name for name, parameter in _own_parameters(report).items() if _is_day(parameter) and name not in values]:
+    if missing := [name for name, parameter in parameters.items() if _is_day(parameter) and name not in values]:
         raise SystemExit(f"{options.name} needs --set {missing[0]}=YYYY-MM-DD")
     rows = report(spark, options.path, **values)
     if options.output:

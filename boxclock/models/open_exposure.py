@@ -46,7 +46,8 @@ def with_next_sighting(trips: DataFrame) -> DataFrame:
     followed = with_next_row(trips, "container_no", ["last_event_ts", "booking_ref"], carried=["first_event_ts"])
     flagged = lookup(followed, pools, "container_no", salting=Salting(trips, "booking_ref")).fillna({"is_pool": False})
     next_day = F.to_date("next_row.first_event_ts")
-    return flagged.withColumn("next_seen", F.when(~F.col("is_pool") & (next_day > F.to_date("last_event_ts")), next_day))
+    has_moved_on = ~F.col("is_pool") & (next_day > F.to_date("last_event_ts"))
+    return flagged.withColumn("next_seen", F.when(has_moved_on, next_day))
 
 
 def project_open_charges(trips: DataFrame, as_of: date | None, bands: DataFrame) -> DataFrame:
@@ -58,7 +59,8 @@ def project_open_charges(trips: DataFrame, as_of: date | None, bands: DataFrame)
     charges = materialize(
         price_cycles(judge_cycles(with_next_sighting(trips), as_of), bands).selectExpr(
             *_CHARGE,
-            *("container_type", "customer_id", "port_code", "start_date", "charge_days", "charge_usd", "is_open", "is_pool"),
+            *("container_type", "customer_id", "port_code", "is_pool"),
+            *("start_date", "charge_days", "charge_usd", "is_open"),
             "next_seen IS NOT NULL AS seen_since",
             "coalesce(datediff(next_seen, start_date) + 1, charge_days) AS known_days",
         )
@@ -119,7 +121,8 @@ def _weighted_outcomes(cases: DataFrame, closed: DataFrame, charges: DataFrame)
 def _turnarounds(closed_and_seen: DataFrame) -> DataFrame:
     """For every number of days up to the longest turnaround: how many took just that long, and what share longer."""
     in_order = "(PARTITION BY charge_type ORDER BY days)"
-    counted = closed_and_seen.groupBy("charge_type", F.expr("known_days - charge_days AS days")).agg(F.expr("count(*) AS n"))
+    days = F.expr("known_days - charge_days AS days")
+    counted = closed_and_seen.groupBy("charge_type", days).agg(F.expr("count(*) AS n"))
     return (
         counted.selectExpr(
             "*",

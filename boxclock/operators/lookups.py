@@ -60,7 +60,7 @@ def lookup(
     nulls_match: bool = False,
     salting: Salting | None = None,
 ) -> DataFrame:
-    """Join ``rows`` to ``entries`` on the key ``on``, whose first column is compared as text, and the SQL condition ``where``.
+    """Join ``rows`` to ``entries`` on the key ``on`` and the SQL condition ``where``.
 
     Entries that are known to be small are broadcast. Otherwise, with ``salting``, the keys that a
     sample shows to be hot are salted, and any other skew is left to adaptive execution. That splits

@@ -4,10 +4,10 @@ from boxclock.definitions import definition
 from boxclock.quality.checks import CHECKS
 from boxclock.schema import REFERENCE_TABLES
 
-_EARLY_EVENTS = "SELECT * FROM raw_container_event WHERE loaded_at < '2026-06-02'"
+EARLY_EVENTS = "SELECT * FROM raw_container_event WHERE loaded_at < '2026-06-02'"
 _EARLY_CHECK = "SELECT TIMESTAMP '2026-06-01 02:00'"
 
-_IN_TWO_BATCHES = {
+IN_TWO_BATCHES = {
     "batched_events": "SELECT *, loaded_at >= '2026-06-02' AS batch_no FROM cleaned_events",
     "event_verdicts": "SELECT * FROM batch_verdicts",
 }
@@ -26,7 +26,7 @@ FROM ({definition("check_results")})
 """
 
 LATEST_CHECK_RUN = f"""
-WITH earlier AS ({definition("check_results", raw_events=_EARLY_EVENTS, check_time=_EARLY_CHECK)}),
+WITH earlier AS ({definition("check_results", raw_events=EARLY_EVENTS, check_time=_EARLY_CHECK)}),
      latest AS ({definition("check_results")})
 SELECT latest.*, TIMESTAMP '2026-06-30 02:00' AS run_ts, earlier.failed_rows AS previous_failed_rows,
        row_number() OVER (ORDER BY latest.failed_rows DESC, check_no)::INTEGER AS list_position
@@ -47,8 +47,8 @@ FROM (FROM written UNION ALL SELECT *, 'unchanged' FROM loaded ANTI JOIN written
 """
 
 INCREMENTAL_TOTALS = f"""
-WITH early AS ({definition("warehouse_totals", raw_events=_EARLY_EVENTS)}),
-     ungated AS ({definition("warehouse_totals", **_IN_TWO_BATCHES)}),
+WITH early AS ({definition("warehouse_totals", raw_events=EARLY_EVENTS)}),
+     ungated AS ({definition("warehouse_totals", **IN_TWO_BATCHES)}),
      at_once AS ({definition("warehouse_totals")}),
      gated AS (
          SELECT * REPLACE (coalesce((SELECT charge_rows FROM early WHERE stops_next_run), charge_rows) AS charge_rows,
@@ -82,7 +82,7 @@ UNION ALL SELECT 'dq.quarantine_cycle', count(*) FROM cycle_quarantine
 """
 
 TABLES_AROUND_REFRESH = f"""
-WITH early AS ({definition("refreshed", refreshed=_REFRESHED_TABLES, raw_events=_EARLY_EVENTS)}),
+WITH early AS ({definition("refreshed", refreshed=_REFRESHED_TABLES, raw_events=EARLY_EVENTS)}),
      whole AS ({definition("refreshed", refreshed=_REFRESHED_TABLES)})
 SELECT label AS table_name, early.row_count AS rows_before, (label = 'dw.dim_container')::BIGINT AS rows_after_reset,
        whole.row_count AS rows_after_reload
@@ -95,19 +95,19 @@ def _oldest(*names: str) -> dict[str, str]:
 
 
 _FACTS_WITH_CORRECTIONS = f"""
-WITH loaded AS ({definition("event_facts", **_IN_TWO_BATCHES)}),
+WITH loaded AS ({definition("event_facts", **IN_TWO_BATCHES)}),
      written AS (
-         FROM ({definition("event_facts", staged_events=_CORRECTIONS, **_IN_TWO_BATCHES)})
+         FROM ({definition("event_facts", staged_events=_CORRECTIONS, **IN_TWO_BATCHES)})
          ANTI JOIN loaded USING (event_id, event_ts, event_type, container_no, valid_from, port_code)
      )
 FROM written UNION ALL FROM loaded ANTI JOIN written USING (event_id)
 """
 
 _NIGHTS = (
-    {"raw_events": _EARLY_EVENTS, **_oldest("tariff_tier")},
-    {**_IN_TWO_BATCHES, **_oldest("tariff_tier")},
-    _IN_TWO_BATCHES,
-    {**_IN_TWO_BATCHES, "priced_facts": _FACTS_WITH_CORRECTIONS},
+    {"raw_events": EARLY_EVENTS, **_oldest("tariff_tier")},
+    {**IN_TWO_BATCHES, **_oldest("tariff_tier")},
+    IN_TWO_BATCHES,
+    {**IN_TWO_BATCHES, "priced_facts": _FACTS_WITH_CORRECTIONS},
 )
 
 _AUDITED = "SELECT *, (SELECT sum(mismatches) > 0 FROM charge_formula_check) AS stops_later_runs FROM cycle_charges"

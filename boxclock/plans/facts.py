@@ -65,7 +65,7 @@ def load_facts(warehouse: Warehouse, layers: Layers, arrived_before: datetime |
         inserted = _inserted(merge_facts(transaction, layers, events, step.run_id)) if read else 0
         watermark = transaction.advance_progress(EVENT_FACT, last_arrival and Arrival(*last_arrival))
         if not arrived_before:
-            transaction.consume(schema.STAGED_EVENTS, FACT_READER)
+            transaction.mark_seen(schema.STAGED_EVENTS, FACT_READER)
         step.count(read, inserted)
     return FactLoad(read, inserted, late, watermark and watermark.loaded_at)
 
@@ -100,7 +100,8 @@ def merge_facts(transaction: Transaction, layers: Layers, events: DataFrame, run
 def repair_facts(warehouse: Warehouse, layers: Layers) -> Step:
     """Look up the members of all stored facts again, and update those that were loaded before theirs were known.
 
-    Only the changed facts are written. ``dw.fact_repair`` records what changed in each. Repairing again changes nothing.
+    Only the changed facts are written, and ``dw.fact_repair`` records what changed in each.
+    Repairing again changes nothing.
     """
     with warehouse.log.step("dw.repair_fact_container_event") as step, warehouse.transaction() as transaction:
         stored = warehouse.read(EVENT_FACT)

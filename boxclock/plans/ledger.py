@@ -24,6 +24,15 @@ def open_ledger(warehouse: Warehouse) -> None:
             step.count(posted, posted)
 
 
+def reverse_all(transaction: Transaction, run_id: int) -> None:
+    """Carry a ledger, if one is kept, over a reset: its entries stay, and new ones take back every charge."""
+    warehouse = transaction.warehouse
+    if warehouse.has(CHARGE_LEDGER):
+        charges = warehouse.read(CHARGE_FACT)
+        post_changes(transaction, charges, charges.limit(0), run_id)
+        transaction.set_mark(RUN_NUMBER, warehouse.mark(RUN_NUMBER, 0))
+
+
 def post_changes(transaction: Transaction, old: DataFrame, new: DataFrame, run_id: int) -> int:
     """Append an entry for each amount that differs. A charge that changes customer credits one and debits the other."""
     sides = stack(

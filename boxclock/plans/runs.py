@@ -16,7 +16,7 @@ from boxclock.plans.compaction import compact_if_due
 from boxclock.plans.dimensions import DIMENSIONS, load_dimensions, surrogate_key
 from boxclock.plans.facts import load_charges, load_facts
 from boxclock.plans.intake import load_event_files, load_reference_files
-from boxclock.plans.ledger import RUN_NUMBER
+from boxclock.plans.ledger import RUN_NUMBER, reverse_all
 from boxclock.plans.staging import load_events, load_reference_data
 from boxclock.reports.loads import step_summary
 from boxclock.session import run_concurrently
@@ -116,15 +116,16 @@ def load_lookup_tables(warehouse: Warehouse, layers: Layers) -> None:
 def reset(warehouse: Warehouse) -> None:
     """Empty every layer and forget what was loaded, so that the next run starts afresh.
 
-    The unknown members, the calendar, the run log, the check history and an attached raw folder
-    stay. No file is deleted.
+    The unknown members, the calendar, the run log, the check history, the ledger and an attached
+    raw folder stay. No file is deleted.
     """
-    with warehouse.log.step("etl.reset"), warehouse.transaction() as transaction:
+    with warehouse.log.step("etl.reset") as step, warehouse.transaction() as transaction:
 
         def keep_unknown_member(table: schema.Table) -> None:
             transaction.replace(table, warehouse.read(table).where(f"{surrogate_key(table)} = {schema.UNKNOWN_KEY}"))
 
         transaction.clear_all()
+        reverse_all(transaction, step.run_id)
         if source := warehouse.mark(ATTACHED_FOLDER):
             transaction.set_mark(ATTACHED_FOLDER, source)
         for table in filter(warehouse.has, (schema.DIM_DATE, schema.CHECK_RESULTS)):

@@ -294,7 +294,7 @@ CHARGE_FACT = Table(
 )
 
 # The tariff as it stood when the stored charges were priced.
-PRICED_TIERS = Table("dw.priced_tariff_tier", REFERENCE_TABLES["tariff_tier"].columns, REFERENCE_TABLES["tariff_tier"].key)
+PRICED_TIERS = Table("dw.priced_tariff_tier", REFERENCE_TABLES["tariff_tier"].columns)
 
 CHARGE_LEDGER = Table(
     "dw.charge_ledger",

@@ -107,8 +107,10 @@ class Warehouse:
         commit = self._commits.last_numbered()
         latest = json.loads(self._commits.read_bytes(commit)) if commit else {"version": 0, "tables": {}, "marks": {}}
         self.version: int = latest["version"]
+        # The warehouse may have been moved or copied since.
+        written_under = f"{latest.get('root')}/tables/"
         self._tables = {
-            name: [Part(path.replace(f"{latest['root']}/tables/", f"{self.root}/tables/", 1), *rest) for path, *rest in parts]
+            name: [Part(path.replace(written_under, f"{self.root}/tables/", 1), *rest) for path, *rest in parts]
             for name, parts in latest["tables"].items()
         }
         self._marks: dict[str, Any] = latest["marks"]
@@ -184,8 +186,9 @@ class Warehouse:
         own = [part for parts in self._tables.values() for part in parts if part.path.startswith(f"{self.root}/")]
         used = {name for part in own for name in part.path.split("/")}
         tables = (f"{self.root}/tables/{name}" for name in Folder(self.spark, f"{self.root}/tables").names())
-        folders = [f"{table}/{name}" for table in tables for name in Folder(self.spark, table).names() if name not in used]
-        return folders + [f"{part.path}/{name}" for part in own for name in part.retired or ()]
+        folders = ((table, name) for table in tables for name in Folder(self.spark, table).names() if name not in used)
+        files = ((part.path, name) for part in own for name in part.retired or ())
+        return [f"{parent}/{name}" for parent, name in (*folders, *files)]
 
     def branch(self, root: str) -> Warehouse:
         """A new warehouse that starts with this one's tables, without copying them, and then goes its own way."""
@@ -238,17 +241,24 @@ class Transaction:
         if removals := self._parts(removals_of(table)):
             self.tables[removals_of(table).name] = removals
 
-    def consume(self, table: Table, reader: str) -> tuple[DataFrame, DataFrame]:
-        """The rows of an append-only table that ``reader`` has seen, and the rest, which then count as seen too.
+    def mark_seen(self, table: Table, reader: str) -> int:
+        """Count all rows of an append-only table as seen by ``reader``, and return the last ``run_id`` it had seen.
 
-        They are told apart by ``run_id``, which rises from load to load and survives compaction.
+        A row's ``run_id`` rises from load to load and, unlike its folder, survives compaction.
         """
-        spark, parts, position = self.warehouse.spark, self._parts(table), f"{table.name}.seen_by.{reader}"
+        position = f"{table.name}.seen_by.{reader}"
         seen = self.warehouse.mark(position, 0)
-        newer = [part for part in parts if part.last_run > seen]
-        self.set_mark(position, max((part.last_run for part in newer), default=seen))
-        earlier = _read_parts(spark, table, parts if seen else []).where(f"run_id <= {seen}")
-        return earlier, _read_parts(spark, table, newer).where(f"run_id > {seen}")
+        self.set_mark(position, max([seen, *(part.last_run for part in self._parts(table))]))
+        return seen
+
+    def consume(self, table: Table, reader: str) -> tuple[DataFrame, DataFrame]:
+        """The rows that ``reader`` has seen, and the rest, which then count as seen too."""
+        spark, parts, seen = self.warehouse.spark, self._parts(table), self.mark_seen(table, reader)
+        earlier, newer = parts if seen else [], [part for part in parts if part.last_run > seen]
+        return (
+            _read_parts(spark, table, earlier).where(f"run_id <= {seen}"),
+            _read_parts(spark, table, newer).where(f"run_id > {seen}"),
+        )
 
     def append(self, table: Table, rows: DataFrame, **measures: str) -> Written:
         return self._add(self._write(table, rows, measures))

@@ -7,7 +7,9 @@ SELECT raw_id, event_id, outcome
 FROM ({definition("event_staging_incremental", batched_events="SELECT *, loaded_at AS batch_no FROM cleaned_events")})
 """
 
-_BATCH_THEN_DELIVERIES = "SELECT *, if(loaded_at < '2026-06-02', '-infinity', loaded_at) AS batch_no FROM cleaned_events"
+_BATCH_THEN_DELIVERIES = """
+SELECT *, if(loaded_at < '2026-06-02', '-infinity', loaded_at) AS batch_no FROM cleaned_events
+"""
 
 EXPOSURE_AFTER_TAKEOVER = definition(
     "exposure_rows", batched_events=_BATCH_THEN_DELIVERIES, event_verdicts="SELECT * FROM batch_verdicts"

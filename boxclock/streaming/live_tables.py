@@ -60,7 +60,8 @@ def update_charges(batch: StagedBatch) -> None:
     in every batch, while closed ones are replaced only where touched. A new tariff touches all.
     """
     transaction, warehouse, bands = batch.transaction, batch.warehouse, batch.layers.price_bands
-    merge = partial(_accumulate, batch, TRIPS, batch.layers.trips_of(batch.staged), merge_trips, latest="max(last_event_ts)")
+    new_trips = batch.layers.trips_of(batch.staged)
+    merge = partial(_accumulate, batch, TRIPS, new_trips, merge_trips, latest="max(last_event_ts)")
     written, has_new_tariff = run_concurrently(warehouse.spark, [merge, partial(_adopt_tariff, batch)])
     latest = transaction.advance_watermark(LATEST_LIVE_EVENT, written.measures["latest"])
     as_of = latest and latest.date()
@@ -86,7 +87,8 @@ def update_charges(batch: StagedBatch) -> None:
 
 def _adopt_tariff(batch: StagedBatch) -> bool:
     """Record the present tiers as those that price the charges, and tell whether that is a change."""
-    tiers, priced = batch.layers.dimension("tariff_tier").select(*PRICED_TIERS.columns), batch.warehouse.read(PRICED_TIERS)
+    priced = batch.warehouse.read(PRICED_TIERS)
+    tiers = batch.layers.dimension("tariff_tier").select(*priced.columns)
     is_change = not stack(tiers, priced).groupBy(*PRICED_TIERS.columns).count().where("count = 1").isEmpty()
     if is_change:
         batch.transaction.replace(PRICED_TIERS, tiers)

@@ -13,10 +13,11 @@ from boxclock.plans import drills
 from boxclock.plans import queries as loads
 from boxclock.plans.checks import QualityGateError, run_checks
 from boxclock.plans.compaction import MAX_NEW_PARTS
+from boxclock.plans.dimensions import load_dimensions
 from boxclock.plans.facts import apply_corrections, load_charges, repair_facts
 from boxclock.plans.ledger import open_ledger
 from boxclock.plans.marts import publish_marts, read_mart
-from boxclock.plans.runs import load_event_fact, load_lookup_tables, run_transform
+from boxclock.plans.runs import load_event_fact, load_lookup_tables, reset, run_transform
 from boxclock.quality import queries as quality
 from boxclock.reports import queries as reports
 from boxclock.sources.raw import RawFolder, attach_raw_folder, raw_layer_of
@@ -61,7 +62,8 @@ def deliver(warehouse, folder, events=(), **reference):
 
 
 def ledger(warehouse):
-    return rows_of(reports.charge_ledger(warehouse.spark, warehouse.root), "run_no", "charge_type", "old_usd", "new_usd")
+    entries = reports.charge_ledger(warehouse.spark, warehouse.root)
+    return rows_of(entries, "run_no", "charge_type", "old_usd", "new_usd")
 
 
 def test_the_second_half_of_a_delivery_reaches_staging_and_the_fact(loaded, tmp_path):
@@ -98,6 +100,11 @@ def test_a_fact_inserted_by_a_correction_passes_the_gate_and_hides_no_loss(spark
     assert run_checks(loaded, layers_of(loaded)).error_checks_failed == 0
 
 
+def test_a_reset_keeps_the_ledger_and_takes_its_charges_back(loaded):
+    reset(loaded)
+    assert ledger(loaded) == [(1, "DEMURRAGE", 0, 360), (1, "DEMURRAGE", 360, 0)]
+
+
 def test_late_master_data_repairs_only_its_facts_and_only_once(loaded, tmp_path):
     master = {"container": [("NEW1", "20DC", "OWN", "2025-01-01")], "port": [("XBNEW", "New Port", "XB")]}
     deliver(loaded, tmp_path, **master)
@@ -114,7 +121,8 @@ def test_the_status_names_the_check_that_stopped_the_run(spark, loaded, warehous
     assert main(["transform", loaded.root]) == 1
     version = Warehouse(spark, loaded.root).version
     first, *others = quality.warehouse_status(spark, loaded.root).collect()
-    assert (first.check_no, first.closes_gate, first.run_status, first.charges_as_of) == (2, True, "failed", date(2026, 3, 12))
+    assert (first.check_no, first.closes_gate, first.run_status) == (2, True, "failed")
+    assert first.charges_as_of == date(2026, 3, 12)
     assert [(row.severity, row.closes_gate) for row in others] == [("error", False)] * 4 + [("warning", False)] * 9
     assert main(["status", loaded.root]) == 0 and "every staged event has a fact" in capsys.readouterr().out
     assert Warehouse(spark, loaded.root).version == version
@@ -153,6 +161,16 @@ def test_reports_and_marts_follow_a_stream_whose_updates_rewrite_no_file(spark,
         load_charges(loaded, layers_of(loaded))
 
 
+def test_a_new_rate_reprices_what_the_stream_had_closed(spark, loaded, tmp_path):
+    feed = EventFeed(loaded, layers_of(loaded), "unused", [LIVE_TABLES["charges"]])
+    nothing = spark.createDataFrame([], schema.RAW_EVENTS.ddl)
+    feed.process(nothing, 0)
+    deliver(loaded, tmp_path, tariff_tier=[("DEMURRAGE", "20DC", "6", "10", "45")])
+    load_dimensions(loaded, Layers(raw_layer_of(loaded)), ["tariff_tier"])
+    feed.process(nothing, 1)
+    assert rows_of(layers_of(loaded).charges, "charge_type", "charge_usd") == [("DEMURRAGE", 385), ("DETENTION", 0)]
+
+
 def test_a_stream_keeps_its_parts_few_and_still_rejects_an_old_copy(spark, warehouse):
     feed = EventFeed(warehouse, layers_of(warehouse), "unused", [LIVE_TABLES["file_scores"]])
     with settings(spark, {MAX_NEW_PARTS: 2}):
@@ -167,7 +185,7 @@ def test_compaction_between_monthly_loads_changes_no_count(spark, awkward):
     for row in result.values():
         assert row.rows_before == row.rows_after < row.rows_final == row.distinct_keys
         assert row.files_after == 1 < row.files_before
-    staged, rejected, facts = (result[table.name].rows_final for table in (schema.STAGED_EVENTS, schema.REJECTED_EVENTS, schema.EVENT_FACT))
+    facts, staged, rejected = (result[name].rows_final for name in sorted(result))
     assert (staged + rejected, facts) == (RawFolder(spark, awkward).events().count(), staged)
 
 

@@ -210,7 +210,8 @@ def test_a_container_that_moved_on_has_lost_its_scan(spark, tmp_path):
 def test_the_projection_beats_the_accrued_amount_on_hidden_scans(spark, data_dir):
     layers = open_layers(spark, str(data_dir / "sf0.01"), "port", "customer").resolved_once()
     is_hidden = "event_type = 'GTIN' AND crc32(booking_ref) % 20 = 0"
-    scored = backtest(layers.facts.where(f"({is_hidden}) IS NOT TRUE"), layers.as_of, layers.price_bands, layers.charges)
+    known = layers.facts.where(f"({is_hidden}) IS NOT TRUE")
+    scored = backtest(known, layers.as_of, layers.price_bands, layers.charges)
     errors = (f"avg(abs(true_usd - {guess}))" for guess in ("projected_usd", "double(accrued_usd)", "0D"))
     hidden, projected, accrued, nothing = scored.selectExpr("count(true_usd)", *errors).first()
     assert hidden > 300 and projected < 0.8 * min(accrued, nothing)
@@ -219,4 +220,5 @@ def test_the_projection_beats_the_accrued_amount_on_hidden_scans(spark, data_dir
 def test_hindsight_sets_an_earlier_projection_beside_the_outcome(spark, tmp_path):
     events = [event(1, "E1", "DISC", "2026-03-01 10:00:00"), event(2, "E2", "GTOT", "2026-03-12 10:00:00")]
     folder = write_tables(tmp_path, events=events, **small_fleet())
-    assert rows_of(models.open_exposure_hindsight(spark, folder, days_back=5)) == [("BOX1", "B1", "DEMURRAGE", 80, 360, 80)]
+    scored = models.open_exposure_hindsight(spark, folder, days_back=5)
+    assert rows_of(scored) == [("BOX1", "B1", "DEMURRAGE", 80, 360, 80)]

@@ -70,7 +70,7 @@ def test_broken_keys_are_noticed(spark, warehouse, tmp_path):
     load_charges(warehouse, layers)
     with warehouse.transaction() as transaction:
         transaction.append(EVENT_FACT, layers.facts)
-        transaction.append(CHARGE_FACT, layers.charges)
+        transaction.append(CHARGE_FACT, warehouse.read(CHARGE_FACT))
         transaction.remove(OVERWRITING_DIMENSIONS["port"], layers.facts)
     violated = rows_of(key_integrity(layers).where("violations > 0"))
     assert violated == [("charge_key", 2, 1), ("charge_members", 2, 2), ("fact_key", 2, 1), ("fact_members", 2, 2)]

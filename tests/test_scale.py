@@ -10,8 +10,10 @@ from boxclock.definitions import definition
 from boxclock.layers.catalog import Layers
 from boxclock.layers.facts import with_container_version, with_customer
 from boxclock.layers.staging import judge_deliveries, judge_events, stage_events
-from boxclock.operators.lookups import SMALL_INPUT_BYTES, Salting
+from boxclock.models.effects import fit_effects
+from boxclock.operators.lookups import SMALL_INPUT_BYTES, Salting, with_keys_in
 from boxclock.operators.ordering import MIN_SLICE_ROWS
+from boxclock.operators.pairs import ascending_pairs
 from boxclock.reports import queries as reports
 from boxclock.schema import REJECTED_EVENTS, STAGED_EVENTS
 from boxclock.sources.folders import materialize
@@ -46,6 +48,60 @@ def final_plan(frame):
     return execution.executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def metric_total(frame, node_name, metric):
+    """Run a plan, and add up one metric over the nodes whose name starts like this."""
+    execution = frame._jdf.queryExecution()
+    execution.toRdd().count()
+    total, nodes = 0, [execution.executedPlan().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName().startswith(node_name):
+            total += node.metrics().apply(metric).value()
+        children = [node.children().apply(index) for index in range(node.children().size())]
+        nodes += [node.plan()] if node.nodeName().endswith("QueryStage") else children
+    return total
+
+
+def event_ids(spark, *bounds):
+    return materialize(spark.range(*bounds, numPartitions=8).selectExpr("format_string('EV%07d', id) AS event_id"))
+
+
+def test_a_batch_shuffles_no_more_against_ten_times_the_history(spark):
+    scattered = event_ids(spark, 0, 10_000_000, 1999)
+    with settings(spark, AS_IF_LARGE):
+        found = [with_keys_in(event_ids(spark, size), scattered, ["event_id"]) for size in (50_000, 500_000)]
+        short, long = (metric_total(rows, "Exchange", "shuffleBytesWritten") for rows in found)
+        assert [rows.count() for rows in found] == [26, 251]
+    assert long < 1.2 * short
+
+
+def test_a_batch_reads_only_the_history_around_its_keys(spark):
+    recent_and_one_old = event_ids(spark, 399_000, 401_000).union(event_ids(spark, 17, 18))
+    with settings(spark, AS_IF_LARGE):
+        found = with_keys_in(event_ids(spark, 400_000), recent_and_one_old, ["event_id"])
+        assert metric_total(found, "Scan", "numOutputRows") < 60_000
+        assert found.count() == 1001
+
+
+def test_the_pairs_of_one_hot_booking_are_spread_over_many_tasks(spark):
+    lower, upper = (
+        materialize(spark.range(600).selectExpr("'hot' AS key", f"{value}L AS {side}", f"id AS {side}_id"))
+        for side, value in (("low", 0), ("high", 1))
+    )
+    with settings(spark, AS_IF_LARGE):
+        pairs = ascending_pairs(lower, upper, ["key"], "low", "high", bits="1", tile_rows=50)
+        per_task = [count for _, count in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 600 * 600 and max(per_task) < 0.1 * sum(per_task)
+
+
+def test_a_model_spreads_its_largest_account(spark):
+    rows = materialize(spark.range(30_000).selectExpr("string(IF(id % 3 = 0, 0, id)) AS account", "double(id) AS days"))
+    with settings(spark, AS_IF_LARGE | {"spark.sql.adaptive.enabled": False}):
+        predicted = fit_effects(rows, "days", ["account"], default=0.0).predict(rows)
+        placed = rows_of(predicted, F.spark_partition_id(), "prediction")
+    assert max(Counter(task for task, _ in placed).values()) < 0.1 * len(placed)
+
+
 @pytest.mark.parametrize("hot_id", ["'EV1'", "NULL"])
 def test_an_event_id_sent_endlessly_is_not_gathered(spark, raw, warehouse, hot_id):
     events = with_hot(raw.events(), event_id=hot_id)

@@ -49,7 +49,8 @@ def test_a_second_writer_cannot_overwrite_a_commit(spark, warehouse):
 
 
 def append_in_many_files(warehouse, rows=4000, files=20):
-    many = warehouse.spark.range(0, rows, numPartitions=files).selectExpr("string(id) AS key", f"'{MONDAY}' AS loaded_at")
+    numbers = warehouse.spark.range(0, rows, numPartitions=files)
+    many = numbers.selectExpr("string(id) AS key", f"'{MONDAY}' AS loaded_at")
     with warehouse.transaction() as transaction:
         transaction.append(NOTES, many)
 
@@ -107,7 +108,8 @@ def test_incremental_reads_open_only_newer_parts_and_survive_compaction(spark, w
     arrive((MONDAY, 5, 1))
     assert consume() == [[], [(5,)]]
     arrive((MONDAY, 6, 2), (TUESDAY, 1, 2))
-    assert all(warehouse.parts(ARRIVALS)[1].path[-32:] in path for path in warehouse.read(ARRIVALS, Arrival(MONDAY, 5)).inputFiles())
+    opened = warehouse.read(ARRIVALS, Arrival(MONDAY, 5)).inputFiles()
+    assert {Path(path).parent.name for path in opened} == {Path(warehouse.parts(ARRIVALS)[1].path).name}
     compact(warehouse, tables=[ARRIVALS])
     assert rows_of(warehouse.read(ARRIVALS, Arrival(MONDAY, 5)), "raw_id") == [(1,), (6,)]
     assert consume() == [[(5,)], [(1,), (6,)]]
