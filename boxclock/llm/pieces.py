@@ -6,6 +6,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -15,7 +16,7 @@ from boxclock.llm.documents import text_or_empty
 from boxclock.llm.piece_model import WORD_MARK, Kind, PieceModel, keeping_spaces
 from boxclock.llm.piece_viterbi import Segmenter
 from boxclock.llm.word_cache import WordCache, cut_texts
-from boxclock.llm.workers import prepare_workers, read_tokenizer_file
+from boxclock.llm.workers import map_batches, prepare_workers, read_tokenizer_file
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
@@ -57,8 +58,20 @@ def verified_pieces(docs: DataFrame, model_file: str = DEFAULT_MODEL) -> DataFra
 
     They do not where the model's normalisation changes a text, or where it contains the word mark itself.
     """
-    decoded = decode_pieces(encode_pieces(docs.select("doc_id", "text"), model_file), model_file)
-    return decoded.select("doc_id", "piece_ids", "n_pieces", (F.col("decoded") == text_or_empty()).alias("round_trip"))
+    content = _read_model(docs, model_file)
+
+    # Both directions run in one function, as chaining the two operators would take two Python workers per task.
+    def encode_and_decode(batch: pa.RecordBatch) -> dict:
+        ids = _encoder(content).encode(batch["text"])
+        return {
+            "doc_id": batch["doc_id"],
+            "piece_ids": ids,
+            "n_pieces": ids.value_lengths().cast(pa.int64()),
+            "round_trip": pc.equal(_decoder(content).decode(ids), batch["text"].cast(pa.binary())),
+        }
+
+    texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8(text_or_empty()).alias("text"))
+    return map_batches(texts, encode_and_decode, "doc_id long, piece_ids array<int>, n_pieces long, round_trip boolean")
 
 
 def _read_model(rows: DataFrame, model_file: str) -> bytes:

@@ -47,4 +47,6 @@ class WordCache:
         while self._words.nbytes + self._ids.nbytes > self._max_bytes:
             kept = np.sort(np.argsort(self._uses, kind="stable")[len(self._uses) // 2 + 1 :])
             self._words, self._ids, self._uses = self._words.take(kept), self._ids.take(kept), self._uses[kept]
+        # Arrow's allocator would otherwise hold on to the cache's earlier copies.
+        pa.default_memory_pool().release_unused()
         return ids
