@@ -27,7 +27,9 @@ _SLOW_EFFECT = 0.25
 # A turnaround that never occurred counts as this fraction of one that occurred once.
 _UNSEEN_TURNAROUND = 0.01
 # The share of containers that are never seen again after a trip.
-_RETIRED_SHARE = 0.02
+_RETIRED_SHARE = 0.002
+# A length that few clocks have had time to reach counts at most this many times.
+_MAX_CENSORING_WEIGHT = 5
 
 _CHARGE = ("container_no", "booking_ref", "charge_type")
 # All that an outlook depends on. The calendar and the tariff bound its values, not the size of the fleet.
@@ -61,13 +63,14 @@ def project_open_charges(trips: DataFrame, as_of: date | None, bands: DataFrame)
             *_CHARGE,
             *("container_type", "customer_id", "port_code", "is_pool"),
             *("start_date", "charge_days", "charge_usd", "is_open"),
+            "datediff(as_of_date, start_date) + 1 AS age",
             "next_seen IS NOT NULL AS seen_since",
             "coalesce(datediff(next_seen, start_date) + 1, charge_days) AS known_days",
         )
     )
     classed = _with_habit(charges)
     still_open = materialize(classed.where("is_open"))
-    outcomes = _weighted_outcomes(still_open.select(*_CASE).distinct(), classed.where("NOT is_open"), charges)
+    outcomes = _weighted_outcomes(still_open.select(*_CASE).distinct(), _lengths(classed), charges)
     outlook = _summed_up(with_price(outcomes, bands, days="final_days", name="usd"))
     return lookup(still_open, outlook, _CASE).selectExpr(
         *_CHARGE,
@@ -98,9 +101,25 @@ def _with_habit(charges: DataFrame) -> DataFrame:
     return rated.withColumn("is_slow", F.expr(f"coalesce(effect, 0) > {_SLOW_EFFECT}"))
 
 
-def _weighted_outcomes(cases: DataFrame, closed: DataFrame, charges: DataFrame) -> DataFrame:
+def _lengths(classed: DataFrame) -> DataFrame:
+    """How ``common`` each length is, by charge type and habit.
+
+    Long clocks are under-counted, as few began early enough to have ended yet, so they are weighted up.
+    They are also rare, so each length is spread over a quarter more or less.
+    """
+    group = ("charge_type", "is_slow")
+    marks = "stack(2, charge_days, int(NOT is_open), 0, age, 0, 1) AS (days, ended, aged)"
+    by_day = classed.selectExpr(*group, marks).groupBy(*group, "days").sum("ended", "aged")
+    all_clocks = F.sum("sum(aged)").over(Window.partitionBy(*group))
+    old_enough = F.sum("sum(aged)").over(Window.partitionBy(*group).orderBy(F.desc("days")))
+    weight = F.col("sum(ended)") * F.least(F.try_divide(all_clocks, old_enough), F.lit(_MAX_CENSORING_WEIGHT))
+    spread = by_day.withColumn("common", weight).where("common > 0").selectExpr("*", "explode(sequence(-8, 8)) AS step")
+    final_days = F.expr("days + days * step DIV 32 AS final_days")
+    return spread.groupBy(*group, final_days).agg(F.expr("sum(common) AS common"))
+
+
+def _weighted_outcomes(cases: DataFrame, lengths: DataFrame, charges: DataFrame) -> DataFrame:
     """Each case with every ``final_days`` that it can have, and a ``weight`` in proportion to its chance."""
-    lengths = closed.groupBy("charge_type", "is_slow", F.col("charge_days").alias("final_days")).count()
     seen = charges.where("seen_since")
     # An open clock of a container that has moved on has certainly lost its scan.
     loss_rates = seen.groupBy("charge_type").agg(F.expr("count_if(is_open) / count(*) AS loss_rate"))
@@ -113,7 +132,7 @@ def _weighted_outcomes(cases: DataFrame, closed: DataFrame, charges: DataFrame)
         .withColumn("turnaround", F.expr("known_days - final_days"))
         .join(_turnarounds(seen.where("NOT is_open")), ["charge_type", "turnaround"], "left")
         .join(loss_rates, "charge_type", "left")
-        .withColumn("weight", F.expr(f"double(`count` * {fit})"))
+        .withColumn("weight", F.expr(f"common * {fit}"))
         .where("weight > 0")
     )
 

@@ -200,10 +200,11 @@ def test_a_container_that_moved_on_has_lost_its_scan(spark, tmp_path):
     projection = models.open_exposure_projection(spark, write_tables(tmp_path, events=events, **small_fleet()))
     columns = ("booking_ref", "seen_since", "accrued_usd", "usd_if_scan_lost", "usd_if_still_out", "projected_usd")
     # Closed clocks took 2 days at no cost and 10 days at 200, and the box was next seen 8 and 13 days later.
+    # The 10 days are spread over 8 to 12 in the ratio 2 : 3 : 7 : 3 : 2, which costs 3680 / 17 on average.
     # It is seen on day 23 of the open clock, which fits only the second. On day 6, most of the chance lies ahead.
     assert rows_of(projection.where("charge_type = 'DEMURRAGE'"), *columns) == [
-        ("LOST", True, 1640, Decimal("198.04"), 1640, 200),
-        ("WAITING", False, 40, 0, 200, 200),
+        ("LOST", True, 1640, Decimal("196.89"), 1640, 200),
+        ("WAITING", False, 40, 0, Decimal("216.47"), 200),
     ]
 
 
