@@ -26,7 +26,7 @@ from boxclock.llm import arrays
 from boxclock.llm.components import connected_components
 from boxclock.llm.documents import text_or_empty
 from boxclock.llm.joins import join_splittable, with_repeated_key
-from boxclock.llm.linking import Blocking, link_groups, merge_buckets
+from boxclock.llm.linking import Blocking, RowTest, link_groups, merge_buckets
 from boxclock.llm.steps import store
 from boxclock.llm.words import NON_SPACE, Words, shingles
 from boxclock.llm.workers import map_batches
@@ -145,7 +145,7 @@ def _lane_keys(values: np.ndarray, sizes: np.ndarray, band: np.ndarray, bands: _
     return arrays.to_lists(keys, arrays.offsets_of(needed))
 
 
-def _hamming_screen(threshold: Fraction, rows: pa.RecordBatch):
+def _hamming_screen(threshold: Fraction, rows: pa.RecordBatch) -> RowTest:
     values, offsets = arrays.from_lists(rows["shingles"])
     sizes = np.diff(offsets)
     width = max(1 << int(_FINE_BITS_PER_SHINGLE * sizes.mean()).bit_length(), 64)

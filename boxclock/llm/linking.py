@@ -24,8 +24,9 @@ from boxclock.llm.joins import join_splittable
 from boxclock.llm.steps import store, store_measured
 from boxclock.llm.workers import prepare_workers
 
-# Given the rows of two blocks, a cheap test that tells for one row which other rows are worth verifying.
-Screen = Callable[[pa.RecordBatch], Callable[[int, np.ndarray], np.ndarray]]
+# A cheap test that tells for one row which other rows are worth verifying, and what makes it for two blocks.
+RowTest = Callable[[int, np.ndarray], np.ndarray]
+Screen = Callable[[pa.RecordBatch], RowTest]
 
 
 class Blocking(NamedTuple):

@@ -112,7 +112,8 @@ class _Decoder:
             return piece.replace(WORD_MARK, " ").encode() if is_text else special.get(number, b"")
 
         opening = [piece.removeprefix(WORD_MARK) if model.adds_prefix else piece for piece in model.pieces]
-        self._surfaces = pa.array([surface(*entry) for pieces in (model.pieces, opening) for entry in enumerate(pieces)])
+        entries = (*enumerate(model.pieces), *enumerate(opening))
+        self._surfaces = pa.array([surface(number, piece) for number, piece in entries])
         self._is_control, self._unknown_id = np.array(model.kinds) == Kind.CONTROL, model.unknown_id
 
     def decode(self, lists: pa.Array) -> pa.Array:

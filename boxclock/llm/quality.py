@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -137,5 +137,5 @@ def _repeat_words(pairs: Column) -> Column:
     return let(F.transform(starts, lambda start: F.xxhash64(pairs[start], pairs[start + 2], pairs[start + 3])), count)
 
 
-def _sum(values: Column, term=lambda value: value) -> Column:
+def _sum(values: Column, term: Callable[[Column], Column] = lambda value: value) -> Column:
     return F.aggregate(values, F.lit(0).cast("long"), lambda total, value: total + term(value))
