@@ -29,7 +29,9 @@ from boxclock.llm.steps import store
 from boxclock.llm.words import NON_SPACE, Words, shingles, window_hashes
 from boxclock.llm.workers import map_batches
 from boxclock.operators.rows import stack
+from boxclock.sources.folders import materialized
 
+_SIGNED = "doc_id long, text_hash long, n_bytes int, keys array<long>"
 _CANDIDATES = """doc_id long, text_hash long,
     paragraphs array<struct<node: long, start: long, end: long, shingles: array<long>, bands: array<long>>>,
     windows array<struct<hash: long, start: long, end: long>>"""
@@ -86,8 +88,9 @@ def dedup_paragraphs(docs: DataFrame, repeats: Repeats = Repeats(), blocking: Bl
 def repeated_spans(docs: DataFrame, repeats: Repeats = Repeats(), blocking: Blocking = Blocking()) -> DataFrame:
     """The sorted, disjoint ``removed_spans`` of each document that `dedup_paragraphs` changes."""
     texts = keyed_texts(docs).withColumn("doc_id", F.col("doc_id").cast("long")).dropna()
-    signed = store(map_batches(texts.drop("text_hash"), partial(_join_keys, repeats), "doc_id long, keys array<long>"))
-    colliding = with_repeated_key(signed.selectExpr("explode(keys) AS key", "doc_id"), ["key"])
+    signed = _signed(texts, repeats)
+    keys = signed.where("doc_id = first_doc").selectExpr("explode(keys) AS key", "doc_id")
+    colliding = with_repeated_key(keys, ["key"])
     shared = store(colliding.repartition("doc_id").groupBy("doc_id").agg(F.collect_list("key").alias("shared_keys")))
     suspects = join_splittable(texts, shared, ["doc_id"])
     candidates = store(map_batches(suspects, partial(_candidates, repeats), _CANDIDATES))
@@ -95,10 +98,20 @@ def repeated_spans(docs: DataFrame, repeats: Repeats = Repeats(), blocking: Bloc
     windows = candidates.select(*DOCUMENT_KEY, F.inline("windows"))
     passages = with_repeated_key(windows, ["hash"], F.min("doc_id").alias("first_doc"))
     paragraphs = _clustered(candidates.select(*DOCUMENT_KEY, F.inline("paragraphs")), repeats, blocking)
-    later = stack(passages, paragraphs).where("doc_id > first_doc").select(*DOCUMENT_KEY, "start", "end")
+    whole_texts = signed.selectExpr(*DOCUMENT_KEY, "first_doc", "0L AS start", "n_bytes AS end")
+    later = stack(whole_texts, passages, paragraphs).where("doc_id > first_doc").select(*DOCUMENT_KEY, "start", "end")
     return store(_merged(later))
 
 
+def _signed(texts: DataFrame, repeats: Repeats) -> DataFrame:
+    """The join ``keys`` of each text that is long enough, and the ``first_doc`` with that very text."""
+    same_text = ["text_hash", "keys_hash"]
+    with materialized(map_batches(texts, partial(_join_keys, repeats), _SIGNED)) as stored:
+        signed = stored.where("size(keys) > 0").withColumn("keys_hash", F.xxhash64("keys"))
+        originals = signed.groupBy(*same_text).agg(F.min("doc_id").alias("first_doc"))
+        return store(join_splittable(signed, originals, same_text))
+
+
 def _clustered(paragraphs: DataFrame, repeats: Repeats, blocking: Blocking) -> DataFrame:
     """Add the ``first_doc`` of each paragraph's cluster. Paragraphs with equal shingles are a single node."""
     sets = paragraphs.select("node", "shingles", "bands").distinct()
@@ -176,7 +189,8 @@ def _join_keys(repeats: Repeats, batch: pa.RecordBatch) -> dict:
     places = np.concatenate([np.repeat(signed.paragraph_starts, signed.bands.shape[1]), signed.window_starts[changes]])
     order = np.argsort(places, kind="stable")
     per_text = arrays.distinct_in_rows(keys[order], np.searchsorted(places[order], signed.words.offsets))
-    return {"doc_id": batch["doc_id"], "keys": arrays.to_lists(*per_text)}
+    document = {name: batch[name] for name in DOCUMENT_KEY}
+    return document | {"n_bytes": pc.binary_length(batch["text"]), "keys": arrays.to_lists(*per_text)}
 
 
 def _candidates(repeats: Repeats, batch: pa.RecordBatch) -> dict:

@@ -17,6 +17,8 @@ def brute_force(rows, repeats):
     for doc_id, text in sorted(rows):
         data = text.encode().lower()
         words = list(re.finditer(rb"\S+", data))
+        if len(words) >= repeats.min_words and first_seen.setdefault(text, doc_id) < doc_id:
+            removed[doc_id].update(range(len(data)))
         for window in zip(*(words[offset:] for offset in range(repeats.min_words))):
             if first_seen.setdefault(tuple(word[0] for word in window), doc_id) < doc_id:
                 removed[doc_id].update(range(window[0].start(), window[-1].end()))
