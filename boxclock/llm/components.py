@@ -20,8 +20,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     one, other = (F.col(name).cast("long") for name in links.columns)
     edges = links.where(one != other).select(F.greatest(one, other).alias("node"), F.least(one, other).alias("parent"))
     while True:
-        by_node = edges.repartition("node").distinct()
-        by_node = by_node.withColumn("least", F.min("parent").over(Window.partitionBy("node")))
+        # Many nodes can hand up the same link, so repeats must go before the links of a node are gathered.
+        by_node = edges.distinct().withColumn("least", F.min("parent").over(Window.partitionBy("node")))
         above = by_node.where("parent = least").selectExpr("node AS parent", "least AS grandparent")
         stepped = join_splittable(by_node, above, ["parent"], "left").selectExpr(
             "IF(parent = least, node, least) AS one",
