@@ -22,6 +22,7 @@ from boxclock.llm.arrays import from_lists, offsets_of, ranges, rows_of, run_sta
 from boxclock.llm.documents import text_or_empty
 from boxclock.llm.words import ALPHANUMERIC, Words
 from boxclock.llm.workers import prepare_workers
+from boxclock.operators.lookups import lookup
 from boxclock.sources.folders import materialize
 
 # Each segment has one row per term, and one row without a term that says where its documents start.
@@ -74,7 +75,7 @@ class PhraseIndex:
 
         frequencies = lists().groupBy("term").agg(F.sum("frequency").alias("frequency"))
         rarest = F.min(F.struct("frequency", "term"))["term"].alias("term")
-        anchored = materialize(uses.join(frequencies, "term", "left").groupBy("query_id", "terms").agg(rarest))
+        anchored = materialize(lookup(uses, frequencies, "term").groupBy("query_id", "terms").agg(rarest))
         probes = self._read().select("segment", "term").join(anchored, "term").drop("term")
 
         def search(segment: pa.Table, its_queries: pa.Table) -> pa.Table:
@@ -137,10 +138,10 @@ def _search_segment(segment: pa.Table, queries: pa.Table, slop: int) -> pa.Table
 
     rarest_first = np.lexsort((postings.sizes[terms], rows_of(np.diff(offsets))))
     work = np.cumsum(postings.sizes[terms[rarest_first[offsets[:-1]]]]) // _CANDIDATES_AT_ONCE
-    found = [
-        _shortest_matches(postings, terms, offsets, *_intersect(postings, terms, offsets, rarest_first, some, slop), slop)
-        for some in np.split(np.arange(len(queries)), run_starts(work)[1:])
-    ]
+    found = []
+    for some in np.split(np.arange(len(queries)), run_starts(work)[1:]):
+        candidates = _intersect(postings, terms, offsets, rarest_first, some, slop)
+        found.append(_shortest_matches(postings, terms, offsets, *candidates, slop))
     query, first, last = np.concatenate(found, axis=1)
     row = np.searchsorted(doc_starts, first, "right") - 1
     query, first, last, row = np.stack([query, first, last, row])[:, last < doc_starts[row + 1]]
@@ -162,7 +163,8 @@ def _intersect(
     """Where each query would start, going by its rarest term, if all its terms stand about where they should."""
     lengths, anchor = np.diff(offsets), rarest_first[offsets[query]]
     sizes = postings.sizes[terms[anchor]]
-    start = postings.positions[ranges(postings.offsets[terms[anchor]], sizes)] - np.repeat(anchor - offsets[query], sizes)
+    anchored_at = postings.positions[ranges(postings.offsets[terms[anchor]], sizes)]
+    start = anchored_at - np.repeat(anchor - offsets[query], sizes)
     query, rank = np.repeat(query, sizes), 1
     while rank < lengths[query].max(initial=0):
         term = rarest_first[offsets[query] + np.minimum(rank, lengths[query] - 1)]
