@@ -24,7 +24,7 @@ from boxclock.llm import arrays
 from boxclock.llm.components import connected_components
 from boxclock.llm.documents import DOCUMENT_KEY, keyed_texts, let, updated_rows, with_findings
 from boxclock.llm.joins import join_splittable, with_repeated_key
-from boxclock.llm.linking import Blocking, link_groups, merge_buckets
+from boxclock.llm.linking import Blocking, RowTest, link_groups, merge_buckets
 from boxclock.llm.steps import store
 from boxclock.llm.words import NON_SPACE, Words, shingles, window_hashes
 from boxclock.llm.workers import map_batches
@@ -228,6 +228,6 @@ def _candidates(repeats: Repeats, batch: pa.RecordBatch) -> dict:
     return {"doc_id": batch["doc_id"], "text_hash": batch["text_hash"], "paragraphs": paragraphs, "windows": windows}
 
 
-def _band_screen(rows: pa.RecordBatch):
+def _band_screen(rows: pa.RecordBatch) -> RowTest:
     bands = arrays.from_lists(rows["bands"])[0].reshape(len(rows), -1)
     return lambda row, others: (bands[others] == bands[row]).any(axis=1)
