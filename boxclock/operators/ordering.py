@@ -49,13 +49,16 @@ def number_rows(rows: DataFrame, key: str, order: Sequence[str], name: str) -> D
 
 
 def with_next_row(rows: DataFrame, key: str, order: Sequence[str], carried: Sequence[str] = ()) -> DataFrame:
-    """Add ``next_row``: a struct of the ``order`` and ``carried`` columns of the key's following row, or null."""
+    """Add ``next_row``: a struct of the ``order`` and ``carried`` columns of the key's following row, or of nulls.
+
+    The struct is put together after the window. Made before it, it would be shuffled beside its own columns.
+    """
     columns = [*order, *carried]
-    following = F.lead(F.struct(*columns))
     sliced = _slice(rows, key, columns, _cuts(rows, key, columns))
+    within_slice = Window.partitionBy(key, "slice_no").orderBy(*columns)
     # A cut is itself the first row of its slice, so it is what follows the last row of the slice before.
-    within_slice = following.over(Window.partitionBy(key, "slice_no").orderBy(*columns))
-    return sliced.select(*rows.columns, F.coalesce(within_slice, "next_cut").alias("next_row"))
+    following = (F.expr(f"lead({name}, 1, next_cut.{name})").over(within_slice).alias(name) for name in columns)
+    return sliced.select(*rows.columns, F.struct(*following).alias("next_row"))
 
 
 def _max_cuts(rows: DataFrame) -> int:

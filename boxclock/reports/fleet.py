@@ -31,10 +31,18 @@ def event_history(events: DataFrame, versions: DataFrame, salting: Salting) -> D
 
 def idle_time(facts: DataFrame) -> DataFrame:
     """How long containers wait between an empty return and a load that directly follows it, by port and overall."""
+    moves = facts.selectExpr(
+        "container_no",
+        "event_ts",
+        "event_id",
+        "event_type = 'LOAD' AS is_load",
+        "IF(event_type = 'GTIN', port_code, NULL) AS return_port",
+    )
+    minutes = boundaries_between("minute", "event_ts", "next_row.event_ts")
     periods = (
-        with_next_row(facts, "container_no", ["event_ts", "event_id"], carried=["event_type"])
-        .where("event_type = 'GTIN' AND next_row.event_type = 'LOAD'")
-        .select("port_code", boundaries_between("minute", "event_ts", "next_row.event_ts").alias("minutes"))
+        with_next_row(moves, "container_no", ["event_ts", "event_id"], carried=["is_load"])
+        .where("return_port IS NOT NULL AND next_row.is_load")
+        .select(F.col("return_port").alias("port_code"), minutes.alias("minutes"))
     )
     return group_with_total(
         periods,
@@ -99,9 +107,8 @@ def approx_activity(facts: DataFrame) -> DataFrame:
     """
     counted = {"approx_containers": "container_no", "approx_bookings": "booking_ref"}
     cells = facts.groupBy("port_code", year_month("event_ts").alias("year_month")).agg(
-        F.expr("count(*) AS events"), *(
-            F.hll_sketch_agg(column, _SKETCH_BITS).alias(name) for name, column in counted.items()
-        )
+        F.expr("count(*) AS events"),
+        *(F.hll_sketch_agg(column, _SKETCH_BITS).alias(name) for name, column in counted.items()),
     )
     return cells.cube("port_code", "year_month").agg(
         F.sum("events").alias("events"), *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted)
