@@ -17,10 +17,25 @@ from boxclock.operators.lookups import Salting, lookup
 from boxclock.operators.pairs import ascending_pairs
 from boxclock.operators.rows import constant_rows, stack
 from boxclock.schema import UNKNOWN
+from boxclock.sources.folders import materialized
 
 BOOKING = ("container_no", "booking_ref")
 _BOOKING_VERSION = (*BOOKING, "valid_from")
 _MOVES = ("disc", "gtot", "gtin")
+_MEASURES = {
+    "n": ("count", "event_ts"),
+    "first": ("min", "event_ts"),
+    "last": ("max", "event_ts"),
+    "oldest": ("min", "valid_from"),
+    "newest": ("max", "valid_from"),
+}
+
+# For each problem: what partners have in common, the move that is counted, and the one that it must not follow.
+_OUT_OF_ORDER = {
+    OUT_BEFORE_DISCHARGE: (BOOKING, "disc", "gtot"),
+    f"{OUT_BEFORE_DISCHARGE}, same version": (_BOOKING_VERSION, "disc", "gtot"),
+    RETURN_BEFORE_OUT: (BOOKING, "gtot", "gtin"),
+}
 
 
 def gate_moves(facts: DataFrame) -> DataFrame:
@@ -30,14 +45,14 @@ def gate_moves(facts: DataFrame) -> DataFrame:
     )
 
 
-def _scans_by_version(moves: DataFrame) -> DataFrame:
-    """Per booking and version the number, first and last time of each move: ``n_disc``, ``first_disc`` and so on."""
+def _scan_summary(moves: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Per key the number, extreme times and extreme versions of each move: ``n_disc``, ``first_disc`` and so on."""
     measures = [
-        F.expr(f"{function}(IF(event_type = '{move.upper()}', event_ts, NULL)) AS {measure}_{move}")
+        F.expr(f"{function}(IF(event_type = '{move.upper()}', {column}, NULL)) AS {measure}_{move}")
         for move in _MOVES
-        for measure, function in (("n", "count"), ("first", "min"), ("last", "max"))
+        for measure, (function, column) in _MEASURES.items()
     ]
-    return moves.groupBy(*_BOOKING_VERSION).agg(*measures)
+    return moves.groupBy(*key).agg(*measures)
 
 
 def _scans_after(move: str, bound: str) -> str:
@@ -47,45 +62,45 @@ def _scans_after(move: str, bound: str) -> str:
                     WHEN n_{move} = 2 THEN 1 END"""
 
 
+def _settled_count(key: Sequence[str], move: str, bound: str) -> str:
+    """SQL for the `_scans_after` within ``key``, from the summary of a whole booking; null if that does not tell."""
+    in_booking = _scans_after(move, bound)
+    if key == BOOKING:
+        return in_booking
+    return f"""CASE WHEN {in_booking} = 0 OR newest_{bound} < oldest_{move} OR newest_{move} < oldest_{bound} THEN 0
+                    WHEN oldest_{bound} = newest_{move} AND oldest_{move} = newest_{bound} THEN {in_booking} END"""
+
+
 def count_impossible(moves: DataFrame) -> DataFrame:
     """Per problem, the `gate_moves` that show it. A move without a booking has no partners.
 
-    One pass of aggregates settles every booking, unless it has three or more scans of a move on both
-    sides of the next move. Only for those are the moves read again.
+    One aggregate settles every booking, unless the repeated scans of a move lie on both sides of the next
+    move or of a change of version. Only for such bookings are the moves read again, once for all problems.
     """
-    versions = _scans_by_version(moves).withColumn("same_version", F.expr(_scans_after("disc", "gtot")))
-    merges = (("n", "sum"), ("first", "min"), ("last", "max"))
-    bookings = versions.groupBy(*BOOKING).agg(
-        *(F.expr(f"{merge}({measure}_{move}) AS {measure}_{move}") for move in _MOVES for measure, merge in merges),
-        F.expr("sum(same_version) AS same_version"),
-        F.expr("bool_or(same_version IS NULL) AS has_open_version"),
+    counts = ", ".join(_settled_count(*rule) for rule in _OUT_OF_ORDER.values())
+    bookings = _scan_summary(moves, BOOKING).selectExpr(
+        *BOOKING,
+        f"array({counts}) AS counts",
+        "IF(n_gtot = 0 OR booking_ref IS NULL, n_gtin, 0) AS without_gate_out",
     )
-    late_discharges, late_gate_outs = _scans_after("disc", "gtot"), _scans_after("gtot", "gtin")
-    *settled, without_gate_out = bookings.selectExpr(
-        f"struct(sum({late_discharges}), bool_or({late_discharges} IS NULL))",
-        "struct(sum(same_version), bool_or(has_open_version))",
-        f"struct(sum({late_gate_outs}), bool_or({late_gate_outs} IS NULL))",
-        "sum(IF(n_gtot = 0 OR booking_ref IS NULL, n_gtin, 0))",
+    each_count = [F.col("counts")[number] for number in range(len(_OUT_OF_ORDER))]
+    is_settled = F.isnotnull(sum(each_count))
+    *totals, without_gate_out, unsettled = bookings.agg(
+        *(F.sum(F.when(is_settled, count)) for count in each_count), F.sum("without_gate_out"), F.count_if(~is_settled)
     ).first()
-
-    def count_one_by_one(summary: DataFrame, key: Sequence[str], move: str, bound: str) -> int:
-        bounds = summary.where(f"{_scans_after(move, bound)} IS NULL").select(*key, f"first_{bound}")
-        return _scans_after_bound(moves, bounds, key, move, bound).count()
-
-    problems = {
-        OUT_BEFORE_DISCHARGE: (bookings, BOOKING, "disc", "gtot"),
-        f"{OUT_BEFORE_DISCHARGE}, same version": (versions, _BOOKING_VERSION, "disc", "gtot"),
-        RETURN_BEFORE_OUT: (bookings, BOOKING, "gtot", "gtin"),
-    }
-    counts = [
-        (problem, (count or 0) + (count_one_by_one(*second_look) if is_open else 0))
-        for (problem, second_look), (count, is_open) in zip(problems.items(), settled)
-    ]
-    counts.append((RETURN_WITHOUT_OUT, without_gate_out or 0))
-    return constant_rows(moves.sparkSession, {"problem": "string", "events": "bigint"}, counts)
-
-
-def _scans_after_bound(moves: DataFrame, bounds: DataFrame, key: Sequence[str], move: str, bound: str) -> DataFrame:
+    events = {problem: total or 0 for problem, total in zip(_OUT_OF_ORDER, totals)}
+    events[RETURN_WITHOUT_OUT] = without_gate_out or 0
+    if unsettled:
+        suspects, salting = bookings.where(~is_settled).select(*BOOKING), Salting(moves, "event_id")
+        with materialized(lookup(moves, suspects, BOOKING, how="left_semi", salting=salting)) as their_moves:
+            for problem, rule in _OUT_OF_ORDER.items():
+                events[problem] += _late_scans(their_moves, *rule).count()
+    return constant_rows(moves.sparkSession, {"problem": "string", "events": "bigint"}, events.items())
+
+
+def _late_scans(moves: DataFrame, key: Sequence[str], move: str, bound: str) -> DataFrame:
+    """The scans of ``move`` that follow the first scan of ``bound`` with the same key."""
+    bounds = _scan_summary(moves, key).where(f"first_{bound} < last_{move}").select(*key, f"first_{bound}")
     scans = moves.where(F.col("event_type") == move.upper())
     is_late = f"first_{bound} < event_ts"
     return lookup(scans, bounds, key, where=is_late, how="left_semi", salting=Salting(scans, "event_id"))
@@ -97,9 +112,8 @@ def first_early_gate_outs(moves: DataFrame, limit: int = 10) -> DataFrame:
     Every discharge after its booking's first gate-out has a pair, so the first ``limit`` of these
     discharges hold the first ``limit`` pairs, and only they are paired up.
     """
-    early = _scans_by_version(moves).where("first_gtot < last_disc").select(*_BOOKING_VERSION, "first_gtot")
     discharges = (
-        _scans_after_bound(moves, early, _BOOKING_VERSION, "disc", "gtot")
+        _late_scans(moves, _BOOKING_VERSION, "disc", "gtot")
         .selectExpr(*_BOOKING_VERSION, "event_id AS disc_event_id", "event_ts AS disc_ts")
         .orderBy("disc_ts", "disc_event_id")
         .limit(limit)
