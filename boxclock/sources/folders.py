@@ -4,13 +4,17 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+# While `materialize_result` runs a job, this gathers the removal of the job's intermediate tables.
+_JOB_CLEANUP: ContextVar[ExitStack | None] = ContextVar("job_cleanup", default=None)
+
 
 class Folder:
     """A folder, for listing names and for small metadata files. Table data never passes through here."""
@@ -104,11 +108,34 @@ def scratch_folder(spark: SparkSession) -> str:
     return _ScratchFolder(spark).path
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession) -> Iterator[str]:
+    """As `scratch_folder`, but only for a block."""
+    folder = _ScratchFolder(spark)
+    try:
+        yield folder.path
+    finally:
+        folder.remove()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Write rows to shared scratch space and read them back, so they are computed once and outlive any executor."""
+    if cleanup := _JOB_CLEANUP.get():
+        return cleanup.enter_context(materialized(rows))
     return _ScratchFolder(rows.sparkSession).hold(rows)
 
 
+def materialize_result(job: Callable[[], DataFrame]) -> DataFrame:
+    """Run a job, `materialize` its result, and give back the space of all that it materialized in this thread."""
+    with ExitStack() as cleanup:
+        enclosing = _JOB_CLEANUP.set(cleanup)
+        try:
+            result = job()
+        finally:
+            _JOB_CLEANUP.reset(enclosing)
+        return materialize(result)
+
+
 def materialize_measured(rows: DataFrame, **measures: str) -> tuple[DataFrame, dict[str, Any]]:
     """As `materialize`, and compute SQL aggregates over the rows in the same pass."""
     observation = Observation()

@@ -8,7 +8,7 @@ from pyspark import TaskContext
 from boxclock.operators.rows import constant_rows
 from boxclock.plans.compaction import compact
 from boxclock.schema import Table
-from boxclock.sources.folders import materialized, scratch_folder
+from boxclock.sources.folders import materialize, materialize_result, materialized, scratch_folder, temporary_folder
 from boxclock.sources.warehouse import MAX_REMOVED_ROWS, Arrival, Warehouse
 from tests.support import rows_of, settings
 
@@ -168,3 +168,22 @@ def test_scratch_space_lies_in_the_shared_folder_and_is_given_back(spark):
         assert rows.count() == 3
         assert len(set(shared.iterdir()) - before) == 1
     assert lasting in before == set(shared.iterdir())
+
+
+def test_a_job_leaves_only_its_result_and_a_failed_one_nothing(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+
+    def doubled():
+        return materialize(spark.range(3)).selectExpr("2 * id AS id")
+
+    def failing():
+        with temporary_folder(spark):
+            materialize_result(doubled)
+            raise OSError("made up for the test")
+
+    with pytest.raises(OSError, match="made up"):
+        materialize_result(failing)
+    assert set(shared.iterdir()) == before
+    assert rows_of(materialize_result(lambda: materialize_result(doubled).where("id > 0"))) == [(2,), (4,)]
+    assert len(set(shared.iterdir()) - before) == 1
