@@ -17,7 +17,7 @@ from boxclock.plans import drills
 from boxclock.plans.checks import QualityGateError, run_checks
 from boxclock.plans.compaction import TARGET_FILE_BYTES, compact
 from boxclock.plans.dimensions import load_dimensions
-from boxclock.plans.facts import apply_corrections, load_charges, repair_facts
+from boxclock.plans.facts import LiveWarehouseError, apply_corrections, load_charges, repair_facts
 from boxclock.plans.intake import load_event_files, load_reference_files
 from boxclock.plans.ledger import open_ledger
 from boxclock.plans.marts import ControlTotalError, publish_marts
@@ -219,7 +219,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if input is missing, the quality gate closes or a mart does not tie."""
+    """Run one command. The exit status is 1 if a load cannot start, the quality gate closes or a mart does not tie."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(message)s")
     spark = SparkSession.getActiveSession() or build_session()
@@ -228,7 +228,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
             _report(spark, options)
         else:
             options.action(Warehouse(spark, options.warehouse), options)
-    except (FileNotFoundError, QualityGateError, ControlTotalError) as error:
+    except (FileNotFoundError, LiveWarehouseError, QualityGateError, ControlTotalError) as error:
         logger.error("%s", error)
         return 1
     return 0

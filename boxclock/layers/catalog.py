@@ -26,6 +26,9 @@ ALL_LOOKUPS = ("port", "customer", "vessel")
 LAST_STREAM_BATCH = "stream.batch_id"
 LATEST_LIVE_EVENT = f"{schema.TRIPS.name}.event_ts"
 
+# The mark by which a correction or repair tells a stream that its trips no longer agree with the facts.
+FACTS_REVISED = f"{schema.EVENT_FACT.name}.revised"
+
 _SKEWED_KEYS = ("container_no", "booking_ref")
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from boxclock import schema
 from boxclock.functions.dates import date_key, date_literal
-from boxclock.layers.catalog import Layers
+from boxclock.layers.catalog import FACTS_REVISED, Layers
 from boxclock.layers.charges import price_cycles
 from boxclock.layers.facts import CORRECTABLE_COLUMNS
 from boxclock.layers.staging import corrections
@@ -39,6 +39,13 @@ _SENT_CODES = ("container_no", "port_code")
 _LATEST_EVENT = f"{EVENT_FACT.name}.event_ts"
 
 
+class LiveWarehouseError(RuntimeError):
+    """A batch load was started on a warehouse whose charges a stream keeps."""
+
+    def __init__(self):
+        super().__init__("a stream keeps the charges of this warehouse; reset it to go back to batch loads")
+
+
 class FactLoad(NamedTuple):
     """What one fact load did. ``late_rows`` happened before the latest event that was stored already."""
 
@@ -74,14 +81,17 @@ def apply_corrections(warehouse: Warehouse, layers: Layers) -> Step:
     """Treat re-sent events as corrections of the stored facts. Applying them again changes nothing.
 
     An event of which staging rejected every copy gets its fact this way. It is noted, so that the checks allow for it.
+    The charges follow with the next run or micro-batch.
     """
     with warehouse.log.step("dw.correct_fact_container_event") as step, warehouse.transaction() as transaction:
         resent = materialize(corrections(layers.rejected_events))
         written = merge_facts(transaction, layers, resent, step.run_id)
         if _inserted(written):
             transaction.append(schema.CORRECTION_INSERTS, written.read().where("updates = 0"))
-        if written.rows and warehouse.has(schema.DIM_DATE):
-            add_missing_days(transaction, written.read())
+        if written.rows:
+            transaction.set_mark(FACTS_REVISED, True)
+            if warehouse.has(schema.DIM_DATE):
+                add_missing_days(transaction, written.read())
         step.count(resent.count(), _inserted(written))
     return step
 
@@ -101,7 +111,7 @@ def repair_facts(warehouse: Warehouse, layers: Layers) -> Step:
     """Look up the members of all stored facts again, and update those that were loaded before theirs were known.
 
     Only the changed facts are written, and ``dw.fact_repair`` records what changed in each.
-    Repairing again changes nothing.
+    Repairing again changes nothing. The charges follow with the next run or micro-batch.
     """
     with warehouse.log.step("dw.repair_fact_container_event") as step, warehouse.transaction() as transaction:
         stored = warehouse.read(EVENT_FACT)
@@ -114,7 +124,10 @@ def repair_facts(warehouse: Warehouse, layers: Layers) -> Step:
         flags = {flag: F.expr(f"{flag} <> {member}") for flag, member in _REPAIRABLE.items()}
         with materialized(_resolve(layers, events).withColumns(flags).where(" OR ".join(flags))) as changed:
             transaction.append(schema.FACT_REPAIRS, changed)
-            step.count(stored.count(), transaction.upsert(EVENT_FACT, changed).rows)
+            repaired = transaction.upsert(EVENT_FACT, changed).rows
+        if repaired:
+            transaction.set_mark(FACTS_REVISED, True)
+        step.count(stored.count(), repaired)
     return step
 
 
@@ -125,7 +138,7 @@ def load_charges(warehouse: Warehouse, layers: Layers, as_of: date | None = None
     charge has the surrogate keys of those dimensions that are stored.
     """
     if layers.is_live:
-        raise RuntimeError("a stream keeps the charges of this warehouse; reset it to go back to batch loads")
+        raise LiveWarehouseError
     with warehouse.log.step("dw.load_dd_charge") as step, warehouse.transaction() as transaction:
 
         def price() -> Written:

@@ -5,21 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from boxclock.layers.catalog import stored_charges
 from boxclock.operators.rows import stack
-from boxclock.schema import CHARGE_FACT, CHARGE_LEDGER
+from boxclock.schema import CHARGE_LEDGER
 from boxclock.sources.warehouse import Transaction, Warehouse
 
-# The mark that counts the transform runs that have been started.
-RUN_NUMBER = "etl.run_no"
-
+_RUN_NUMBER = "etl.run_no"
 _BILLED_ITEM = ("container_no", "booking_ref", "charge_type", "customer_id")
 
 
+def start_run(transaction: Transaction) -> None:
+    """Give the entries from here on the next ``run_no``. A run is a transform, or one micro-batch of a stream."""
+    transaction.set_mark(_RUN_NUMBER, _run_number(transaction) + 1)
+
+
 def open_ledger(warehouse: Warehouse) -> None:
     """Keep the ledger from now on. It opens with the charges that are stored, so its entries always sum to them."""
     if not warehouse.has(CHARGE_LEDGER):
         with warehouse.log.step("dw.open_charge_ledger") as step, warehouse.transaction() as transaction:
-            charges = warehouse.read(CHARGE_FACT)
+            charges = stored_charges(warehouse)
             posted = post_changes(transaction, charges.limit(0), charges, step.run_id)
             step.count(posted, posted)
 
@@ -28,9 +32,9 @@ def reverse_all(transaction: Transaction, run_id: int) -> None:
     """Carry a ledger, if one is kept, over a reset: its entries stay, and new ones take back every charge."""
     warehouse = transaction.warehouse
     if warehouse.has(CHARGE_LEDGER):
-        charges = warehouse.read(CHARGE_FACT)
+        charges = stored_charges(warehouse)
         post_changes(transaction, charges, charges.limit(0), run_id)
-        transaction.set_mark(RUN_NUMBER, warehouse.mark(RUN_NUMBER, 0))
+        transaction.set_mark(_RUN_NUMBER, _run_number(transaction))
 
 
 def post_changes(transaction: Transaction, old: DataFrame, new: DataFrame, run_id: int) -> int:
@@ -45,8 +49,12 @@ def post_changes(transaction: Transaction, old: DataFrame, new: DataFrame, run_i
         .selectExpr(
             "*",
             "new_usd - old_usd AS change_usd",
-            f"{transaction.warehouse.mark(RUN_NUMBER, 0)} AS run_no",
+            f"{_run_number(transaction)} AS run_no",
             f"{run_id} AS run_id",
         )
     )
     return transaction.append(CHARGE_LEDGER, entries).rows
+
+
+def _run_number(transaction: Transaction) -> int:
+    return transaction.marks.get(_RUN_NUMBER, transaction.warehouse.mark(_RUN_NUMBER, 0))

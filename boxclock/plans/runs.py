@@ -14,9 +14,9 @@ from boxclock.layers.catalog import ALL_LOOKUPS, Layers
 from boxclock.plans.checks import CheckTally, run_checks
 from boxclock.plans.compaction import compact_if_due
 from boxclock.plans.dimensions import DIMENSIONS, load_dimensions, surrogate_key
-from boxclock.plans.facts import load_charges, load_facts
+from boxclock.plans.facts import LiveWarehouseError, load_charges, load_facts
 from boxclock.plans.intake import load_event_files, load_reference_files
-from boxclock.plans.ledger import RUN_NUMBER, reverse_all
+from boxclock.plans.ledger import reverse_all, start_run
 from boxclock.plans.staging import load_events, load_reference_data
 from boxclock.reports.loads import step_summary
 from boxclock.session import run_concurrently
@@ -51,7 +51,9 @@ def run_daily(
     now: datetime | None = None,
 ) -> RunReport:
     """Take delivered CSV files through every layer to priced charges. Without new files, no result changes."""
-    spark, previous_run_id = warehouse.spark, warehouse.log.last_run_id
+    spark, previous_run_id, raw = warehouse.spark, warehouse.log.last_run_id, LandedTables(warehouse)
+    if Layers(raw, warehouse).is_live:
+        raise LiveWarehouseError
     if not any(day <= (last_day or day) for day in list_event_files(spark, events_folder, warn=False)):
         raise FileNotFoundError(f"no event file to load in {events_folder}")
     run_concurrently(
@@ -61,7 +63,7 @@ def run_daily(
             partial(load_event_files, warehouse, events_folder, last_day=last_day),
         ],
     )
-    checks = run_transform(warehouse, LandedTables(warehouse), now)
+    checks = run_transform(warehouse, raw, now)
     steps = step_summary(warehouse.log.read(), after_run_id=previous_run_id).collect()
     report = RunReport(sorted(steps, key=lambda row: row.first_run_id), checks)
     logger.info("daily run finished\n%s", report)
@@ -77,10 +79,12 @@ def run_transform(warehouse: Warehouse, raw: RawLayer | None = None, now: dateti
     """
     raw = raw or raw_layer_of(warehouse)
     layers = Layers(raw, warehouse)
+    if layers.is_live:
+        raise LiveWarehouseError
     with warehouse.log.step(schema.TRANSFORM_STEP):
         with warehouse.transaction() as transaction:
             transaction.keep(schema.CHARGE_FACT)
-            transaction.set_mark(RUN_NUMBER, warehouse.mark(RUN_NUMBER, 0) + 1)
+            start_run(transaction)
         load_reference_data(warehouse, raw)
         load_events(warehouse, raw)
         load_dimensions(warehouse, layers)

@@ -155,6 +155,10 @@ class Warehouse:
         """The last arrival that has been loaded into a table, as committed by `Transaction.advance_progress`."""
         return Arrival.from_json(self.mark(f"{table.name}.progress"))
 
+    def last_seen(self, table: Table, reader: str) -> int:
+        """The last ``run_id`` of a table that ``reader`` has seen, as committed by `Transaction.mark_seen`."""
+        return self.mark(f"{table.name}.seen_by.{reader}", 0)
+
     def create(self, table: Table) -> None:
         """Add a table without rows, unless it exists."""
         if not self.has(table):
@@ -246,9 +250,8 @@ class Transaction:
 
         A row's ``run_id`` rises from load to load and, unlike its folder, survives compaction.
         """
-        position = f"{table.name}.seen_by.{reader}"
-        seen = self.warehouse.mark(position, 0)
-        self.set_mark(position, max([seen, *(part.last_run for part in self._parts(table))]))
+        seen = self.warehouse.last_seen(table, reader)
+        self.set_mark(f"{table.name}.seen_by.{reader}", max([seen, *(part.last_run for part in self._parts(table))]))
         return seen
 
     def consume(self, table: Table, reader: str) -> tuple[DataFrame, DataFrame]:

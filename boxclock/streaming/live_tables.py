@@ -7,6 +7,7 @@ and gives the same final table wherever the feed is cut into batches.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -14,26 +15,30 @@ from pyspark.sql import functions as F
 
 from boxclock.functions.container_numbers import is_valid_number
 from boxclock.functions.dates import date_literal, file_day, time_literal
-from boxclock.layers.catalog import LATEST_LIVE_EVENT
+from boxclock.layers.catalog import FACTS_REVISED, LATEST_LIVE_EVENT, stored_charges
 from boxclock.layers.charges import price_cycles, with_price
-from boxclock.layers.cycles import judge_cycles, merge_trips, quarantined
+from boxclock.layers.cycles import build_trips, judge_cycles, merge_trips, quarantined
 from boxclock.layers.facts import of_known_containers, with_port
 from boxclock.layers.staging import DUPLICATE_IN_BATCH
 from boxclock.operators.lookups import Salting, with_keys_in, without_keys_in
 from boxclock.operators.rows import stack
 from boxclock.plans.dimensions import add_missing_days
 from boxclock.plans.facts import FACT_READER, merge_facts
+from boxclock.plans.ledger import post_changes, start_run
 from boxclock.quality.checks import MAX_REJECT_PERCENT
 from boxclock.quality.sequences import BOOKING, contradicting_events, new_contradictions
 from boxclock.schema import (
+    CHARGE_LEDGER,
     CLOSED_CHARGES,
     CONTAINER_STATUS,
+    EVENT_FACT,
     FILE_SCORES,
     OPEN_CHARGES,
     PORT_ACTIVITY,
     PRICED_TIERS,
     QUARANTINE,
     SEQUENCE_ALERTS,
+    STAGED_EVENTS,
     TRIPS,
     Table,
 )
@@ -53,36 +58,69 @@ def update_facts(batch: StagedBatch) -> None:
 
 
 def update_charges(batch: StagedBatch) -> None:
-    """Merge the batch into the stored trips, then re-judge and re-price those it touched.
+    """Merge the batch into the stored trips, re-judge and re-price those it touched, and post to a kept ledger.
 
     A trip that turns broken loses its charges and enters the quarantine, and the other way round.
     Open charges grow with the as-of date, so they have a table of their own that is re-priced
-    in every batch, while closed ones are replaced only where touched. A new tariff touches all.
+    in every batch, while closed ones are replaced only where touched. A new tariff touches all,
+    and so does the first batch after a takeover, a correction or a repair.
     """
     transaction, warehouse, bands = batch.transaction, batch.warehouse, batch.layers.price_bands
-    new_trips = batch.layers.trips_of(batch.staged)
-    merge = partial(_accumulate, batch, TRIPS, new_trips, merge_trips, latest="max(last_event_ts)")
-    written, has_new_tariff = run_concurrently(warehouse.spark, [merge, partial(_adopt_tariff, batch)])
-    latest = transaction.advance_watermark(LATEST_LIVE_EVENT, written.measures["latest"])
-    as_of = latest and latest.date()
-    touched = written.read()
-    if has_new_tariff and warehouse.has_rows(TRIPS):
+    starts_over = not warehouse.has_rows(TRIPS) or warehouse.mark(FACTS_REVISED, False)
+    update_trips = partial(_rebuild_trips if starts_over else _extend_trips, batch)
+    (touched, latest), has_new_tariff = run_concurrently(warehouse.spark, [update_trips, partial(_adopt_tariff, batch)])
+    if has_new_tariff and not starts_over:
         touched = stack(touched, without_keys_in(warehouse.read(TRIPS), touched, TRIPS.key))
+    touches_all, as_of = starts_over or has_new_tariff, latest and latest.date()
     cycles = judge_cycles(touched, as_of)
     charges = price_cycles(cycles, bands)
 
-    def update_open() -> None:
+    def update_open() -> Written:
+        if touches_all:
+            return transaction.replace(OPEN_CHARGES, charges.where("is_open"))
         untouched = without_keys_in(warehouse.read(OPEN_CHARGES), touched, TRIPS.key).drop("charge_usd")
         longer = untouched.withColumn("charge_days", F.datediff(date_literal(as_of), "start_date") + 1)
-        transaction.replace(OPEN_CHARGES, stack(charges.where("is_open"), with_price(longer, bands)))
+        return transaction.replace(OPEN_CHARGES, stack(charges.where("is_open"), with_price(longer, bands)))
 
-    def replace_touched(table: Table, rows: DataFrame) -> None:
+    def replace_touched(table: Table, rows: DataFrame) -> Written:
+        if touches_all:
+            return transaction.replace(table, rows)
         transaction.remove(table, touched, TRIPS.key)
-        transaction.append(table, rows)
+        return transaction.append(table, rows)
 
     closed = partial(replace_touched, CLOSED_CHARGES, charges.where("NOT is_open"))
     broken = quarantined(cycles).withColumn("detected_at", time_literal(batch.step.start_ts))
-    run_concurrently(warehouse.spark, [update_open, closed, partial(replace_touched, QUARANTINE, broken)])
+    *priced, _ = run_concurrently(warehouse.spark, [update_open, closed, partial(replace_touched, QUARANTINE, broken)])
+    if warehouse.has(CHARGE_LEDGER):
+        replaced = stored_charges(warehouse) if touches_all else _open_or_touched_charges(batch, touched)
+        start_run(transaction)
+        post_changes(transaction, replaced, stack(*(written.read() for written in priced)), batch.step.run_id)
+
+
+def _extend_trips(batch: StagedBatch) -> tuple[DataFrame, datetime | None]:
+    """Merge the batch into the stored trips. Gives those that it touched, and the time of the latest event of all."""
+    written = _accumulate(batch, TRIPS, batch.layers.trips_of(batch.staged), merge_trips, latest="max(last_event_ts)")
+    return written.read(), batch.transaction.advance_watermark(LATEST_LIVE_EVENT, written.measures["latest"])
+
+
+def _rebuild_trips(batch: StagedBatch) -> tuple[DataFrame, datetime | None]:
+    """Build all trips anew from the facts, which alone show corrections, and from the events that have none yet."""
+    transaction, warehouse = batch.transaction, batch.warehouse
+    last_loaded = warehouse.last_seen(STAGED_EVENTS, FACT_READER)
+    trips = batch.layers.trips_of(stack(batch.earlier, batch.staged).where(f"run_id > {last_loaded}"))
+    if warehouse.has_rows(EVENT_FACT):
+        trips = merge_trips(stack(trips, build_trips(warehouse.read(EVENT_FACT))))
+    written = transaction.replace(TRIPS, trips, latest="max(last_event_ts)")
+    transaction.set_mark(FACTS_REVISED, False)
+    # A correction can move the latest event back, so the mark is set rather than advanced.
+    if latest := written.measures["latest"]:
+        transaction.set_mark(LATEST_LIVE_EVENT, latest.isoformat())
+    return written.read(), latest
+
+
+def _open_or_touched_charges(batch: StagedBatch, touched: DataFrame) -> DataFrame:
+    closed = with_keys_in(batch.warehouse.read(CLOSED_CHARGES), touched, TRIPS.key)
+    return stack(batch.warehouse.read(OPEN_CHARGES), closed)
 
 
 def _adopt_tariff(batch: StagedBatch) -> bool:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from boxclock import schema
 from boxclock.cli import main
 from boxclock.layers.catalog import Layers
+from boxclock.operators.rows import constant_rows
 from boxclock.plans import definitions as load_sql
 from boxclock.plans import drills
 from boxclock.plans import queries as loads
@@ -66,6 +67,11 @@ def ledger(warehouse):
     return rows_of(entries, "run_no", "charge_type", "old_usd", "new_usd")
 
 
+def stream_batch(warehouse, *events):
+    feed = EventFeed(warehouse, layers_of(warehouse), "unused", [LIVE_TABLES["facts"], LIVE_TABLES["charges"]])
+    feed.process(constant_rows(warehouse.spark, schema.RAW_EVENTS.columns, events), batch_id=warehouse.version)
+
+
 def test_the_second_half_of_a_delivery_reaches_staging_and_the_fact(loaded, tmp_path):
     deliver(loaded, tmp_path, [event(6, "E5", "GTIN", "2026-03-20 10:00:00")])
     load_event_fact(loaded, layers_of(loaded))
@@ -169,6 +175,33 @@ def test_a_new_rate_reprices_what_the_stream_had_closed(spark, loaded, tmp_path)
     load_dimensions(loaded, Layers(raw_layer_of(loaded)), ["tariff_tier"])
     feed.process(nothing, 1)
     assert rows_of(layers_of(loaded).charges, "charge_type", "charge_usd") == [("DEMURRAGE", 385), ("DETENTION", 0)]
+    assert ledger(loaded) == [(1, "DEMURRAGE", 0, 360), (3, "DEMURRAGE", 360, 385)]
+
+
+def test_the_ledger_follows_a_stream_through_growing_closed_and_moved_charges(loaded):
+    stream_batch(loaded, event(6, "E5", "LOAD", "2026-03-19 10:00:00", booking_ref="B3"))
+    stream_batch(loaded, event(7, "E6", "GTIN", "2026-03-20 10:00:00"), event(8, "E7", "DISC", "2026-02-28 10:00:00"))
+    assert ledger(loaded)[1:] == [(2, "DETENTION", 0, 25.5), (3, "DEMURRAGE", 360, 440), (3, "DETENTION", 25.5, 51)]
+
+    version = loaded.version
+    assert main(["transform", loaded.root]) == 1
+    assert Warehouse(loaded.spark, loaded.root).version == version
+
+    reset(loaded)
+    assert sum(new - old for *_, old, new in ledger(loaded)) == 0
+
+
+def test_a_stream_keeps_earlier_corrections_and_takes_in_later_ones(loaded):
+    apply_corrections(loaded, layers_of(loaded))
+    # The discharge is sent again for another container, which leaves the first one's cycle without any.
+    stream_batch(loaded, event(6, "E1", container_no="TANK1"))
+    assert rows_of(layers_of(loaded).charges, "charge_usd", "is_open") == [(51, False), (360, False)]
+
+    apply_corrections(loaded, layers_of(loaded))
+    stream_batch(loaded)
+    assert layers_of(loaded).charges.isEmpty()
+    assert rows_of(loaded.read(schema.QUARANTINE), "container_no", "issue") == [("BOX1", "no DISC event")]
+    assert ledger(loaded)[2:] == [(3, "DEMURRAGE", 360, 0), (3, "DETENTION", 51, 0)]
 
 
 def test_a_stream_keeps_its_parts_few_and_still_rejects_an_old_copy(spark, warehouse):
