@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from boxclock.sources.folders import materialize, materialize_measured
+from boxclock.sources.folders import materialize, materialize_measured, materialize_result
 
 _FREES_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -25,6 +25,12 @@ def store_measured(rows: DataFrame, **measures: str) -> tuple[DataFrame, dict[st
         return materialize_measured(rows, **measures)
 
 
+def store_result(spark: SparkSession, job: Callable[[], DataFrame]) -> DataFrame:
+    """As `store`, for the result of a job with several steps. What those steps stored is given up too."""
+    with _freeing_shuffles(spark):
+        return materialize_result(job)
+
+
 @contextmanager
 def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
     """By default a shuffle stays until its plan happens to be garbage-collected, so those of all steps pile up."""
