@@ -10,6 +10,7 @@ or go together. Rows with a null id are never taken for near duplicates. An empt
 from __future__ import annotations
 
 import argparse
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,10 +22,12 @@ from boxclock.llm.line_dedup import dedup_lines
 from boxclock.llm.phrase_index import PhraseIndex
 from boxclock.llm.pieces import verified_pieces
 from boxclock.llm.queries import is_held_out
-from boxclock.llm.steps import store
+from boxclock.llm.steps import store_result
 from boxclock.llm.toxicity import fit_toxicity, score_toxicity
 from boxclock.session import build_session
-from boxclock.sources.folders import scratch_folder
+from boxclock.sources.folders import temporary_folder
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,13 +51,16 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of documents linked by 80% of their five-word shingles, keep the one with the least id."""
-    return without_ids(docs, jaccard_components(docs).where("doc_id != component_id"))
+    later = store_result(spark, lambda: jaccard_components(docs).where("doc_id != component_id").select("doc_id"))
+    return without_ids(docs, later)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents of which a twentieth or more stands in the benchmark."""
-    index = PhraseIndex.build(docs, f"{scratch_folder(spark)}/index")
-    return without_ids(docs, contamination(index, read_table(spark, sf_dir, "benchmark")).where("contaminated"))
+    with temporary_folder(spark) as folder:
+        index, benchmark = PhraseIndex.build(docs, f"{folder}/index"), read_table(spark, sf_dir, "benchmark")
+        leaked = store_result(spark, lambda: contamination(index, benchmark).where("contaminated").select("doc_id"))
+    return without_ids(docs, leaked)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -73,10 +79,15 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` table. Each result is written as Parquet and read by the next stage."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
-    return docs
+    return _after([stage for _, stage in STAGES], spark, sf_dir)
+
+
+def _after(stages: Sequence[Stage], spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A stage's input is removed once its result is written, so at most two versions of the corpus are stored."""
+    if not stages:
+        return read_table(spark, sf_dir, "documents")
+    *earlier, last = stages
+    return store_result(spark, lambda: last(spark, _after(earlier, spark, sf_dir), sf_dir))
 
 
 if __name__ == "__main__":
