@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -54,7 +56,12 @@ def test_an_empty_corpus(spark, folder):
     assert corpus_pipeline.run(spark, folder).collect() == []
 
 
-def test_the_sample(spark, sample):
+def test_the_sample_is_encoded_and_only_the_result_stays_in_scratch_space(spark, sample):
+    def stored_tables():
+        return {file.parent for file in Path(spark.conf.get("spark.checkpoint.dir")).rglob("*.parquet")}
+
+    before = stored_tables()
     encoded = rows_of(corpus_pipeline.run(spark, sample), "piece_ids", "round_trip")
+    assert len(stored_tables() - before) == 1
     assert 150 < len(encoded) < 200
     assert len({tuple(ids) for ids, round_trip in encoded if round_trip}) == len(encoded)
