@@ -22,6 +22,7 @@ from boxclock.plans.compaction import compact_if_due
 from boxclock.plans.staging import store_verdicts
 from boxclock.schema import RAW_EVENTS, REJECTED_EVENTS, STAGED_EVENTS
 from boxclock.session import run_concurrently
+from boxclock.sources.folders import scratch_scope
 from boxclock.sources.run_log import Step
 from boxclock.sources.warehouse import Transaction, Warehouse
 
@@ -90,7 +91,8 @@ class EventFeed:
         if batch_id <= warehouse.mark(LAST_STREAM_BATCH, -1):
             return
         with warehouse.log.step("stream.load_batch") as step, warehouse.transaction() as transaction:
-            store_verdicts(transaction, self._judge(rows), step)
+            with scratch_scope():
+                store_verdicts(transaction, self._judge(rows), step)
             updates = (partial(self._update, table, transaction, step) for table in self.live_tables)
             run_concurrently(warehouse.spark, updates)
             transaction.set_mark(LAST_STREAM_BATCH, batch_id)

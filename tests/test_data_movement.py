@@ -6,9 +6,11 @@ import pytest
 
 from boxclock import schema
 from boxclock.layers.catalog import Layers
+from boxclock.layers.staging import judge_events
 from boxclock.operators.lookups import LARGE_INPUT_BYTES, SMALL_INPUT_BYTES
 from boxclock.plans.definitions import REPAIRED_FACTS
 from boxclock.plans.queries import late_master_data_repair
+from boxclock.sources.raw import RawFolder
 from boxclock.sources.warehouse import MAX_REMOVED_ROWS, Transaction
 from tests.support import assert_matches_sql, event, rows_of, settings, small_fleet, snapshot, write_tables
 
@@ -102,3 +104,12 @@ def test_many_removed_rows_are_dropped_without_shuffling_the_rest(spark, warehou
             transaction.remove(table, rows.where("number % 7 = 0 AND number < 15000"))
         assert shuffled(written[table], "number") == 0
     assert rows_of(warehouse.read(table), "number") == [(n,) for n in range(20_000) if n % 7 or n >= 15_000]
+
+
+def test_staging_shuffles_only_the_rows_whose_id_is_repeated(spark, fleet):
+    events = RawFolder(spark, fleet).events()
+    expected = rows_of(judge_events(events), "raw_id", "event_ts", "reject_reason")
+    with settings(spark, AS_IF_LARGE):
+        judged = judge_events(events)
+        assert 0 < shuffled(judged, "event_ts") < 0.05 * EVENTS
+        assert rows_of(judged, "raw_id", "event_ts", "reject_reason") == expected
