@@ -1,15 +1,20 @@
 """Large loads shuffle and store no more than they must, and give the same rows as small ones. All rows are made up."""
 
+from collections import Counter
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from boxclock import schema
 from boxclock.layers.catalog import Layers
+from boxclock.layers.facts import with_container_version, with_customer, with_customer_and_version
 from boxclock.layers.staging import judge_events
-from boxclock.operators.lookups import LARGE_INPUT_BYTES, SMALL_INPUT_BYTES
+from boxclock.operators.lookups import LARGE_INPUT_BYTES, SMALL_INPUT_BYTES, Salting
 from boxclock.plans.definitions import REPAIRED_FACTS
 from boxclock.plans.queries import late_master_data_repair
+from boxclock.plans.runs import prepare_event_fact
+from boxclock.sources.folders import materialize
 from boxclock.sources.raw import RawFolder
 from boxclock.sources.warehouse import MAX_REMOVED_ROWS, Transaction
 from tests.support import assert_matches_sql, event, rows_of, settings, small_fleet, snapshot, write_tables
@@ -113,3 +118,25 @@ def test_staging_shuffles_only_the_rows_whose_id_is_repeated(spark, fleet):
         judged = judge_events(events)
         assert 0 < shuffled(judged, "event_ts") < 0.05 * EVENTS
         assert rows_of(judged, "raw_id", "event_ts", "reject_reason") == expected
+
+
+def test_events_meet_customers_and_versions_in_one_shuffle(spark, fleet, warehouse):
+    layers = Layers(RawFolder(spark, fleet), warehouse, ["customer"])
+    prepare_event_fact(warehouse, layers)
+    with settings(spark, AS_IF_LARGE):
+        assert shuffled(layers.resolve(layers.staged_events), "event_ts") < 1.5 * EVENTS
+
+
+@pytest.mark.parametrize("booking", ["booking_ref", "'B1'", "NULL"])
+def test_the_shared_shuffle_spreads_a_hot_container(spark, fleet, booking):
+    layers = Layers(RawFolder(spark, fleet))
+    hot = {"container_no": "'BOX7'", "booking_ref": booking}
+    skewed = {name: F.expr(f"IF(raw_id % 3 = 0, {value}, {name})") for name, value in hot.items()}
+    events = materialize(layers.staged_events.withColumns(skewed))
+    tables = layers.reference("shipment"), layers.dimension("customer")
+    expected = with_container_version(with_customer(events, *tables), layers.versions)
+    with settings(spark, AS_IF_LARGE | {"spark.sql.adaptive.enabled": False, "spark.sql.shuffle.partitions": 32}):
+        found = with_customer_and_version(events, *tables, layers.versions, Salting(events, "event_id"))
+        placed = rows_of(found, *expected.columns, F.spark_partition_id())
+    assert max(Counter(row[-1] for row in placed).values()) < 0.15 * len(placed)
+    assert [row[:-1] for row in placed] == rows_of(expected)
