@@ -140,3 +140,13 @@ def test_the_shared_shuffle_spreads_a_hot_container(spark, fleet, booking):
         placed = rows_of(found, *expected.columns, F.spark_partition_id())
     assert max(Counter(row[-1] for row in placed).values()) < 0.15 * len(placed)
     assert [row[:-1] for row in placed] == rows_of(expected)
+
+
+def test_stored_events_take_less_space_than_plain_parquet(spark, fleet, warehouse, tmp_path):
+    events = RawFolder(spark, fleet).events()
+    events.write.parquet(str(tmp_path / "plain"))
+    with warehouse.transaction() as transaction:
+        stored = transaction.append(schema.RAW_EVENTS, events)
+    plain_bytes = sum(file.stat().st_size for file in (tmp_path / "plain").glob("*.parquet"))
+    assert sum(stored.files().values()) < 0.7 * plain_bytes
+    assert rows_of(stored.read()) == rows_of(events)
