@@ -12,6 +12,7 @@ from boxclock.layers.facts import with_container_version, with_customer, with_cu
 from boxclock.layers.staging import judge_events
 from boxclock.operators.lookups import LARGE_INPUT_BYTES, SMALL_INPUT_BYTES, Salting
 from boxclock.plans.definitions import REPAIRED_FACTS
+from boxclock.plans.ledger import post_changes
 from boxclock.plans.queries import late_master_data_repair
 from boxclock.plans.runs import prepare_event_fact
 from boxclock.sources.folders import materialize
@@ -150,3 +151,13 @@ def test_stored_events_take_less_space_than_plain_parquet(spark, fleet, warehous
     plain_bytes = sum(file.stat().st_size for file in (tmp_path / "plain").glob("*.parquet"))
     assert sum(stored.files().values()) < 0.7 * plain_bytes
     assert rows_of(stored.read()) == rows_of(events)
+
+
+def test_the_ledger_shuffles_plain_amounts_once(spark, warehouse, written):
+    item = ("'BOX1' AS container_no", "string(id) AS booking_ref", "'DEMURRAGE' AS charge_type", "'C1' AS customer_id")
+    old, new = (spark.range(100).selectExpr(*item, f"{usd} AS charge_usd") for usd in ("5.0", "IF(id = 3, 7.0, 5.0)"))
+    with warehouse.transaction() as transaction:
+        post_changes(transaction, old, new, run_id=1)
+    entries = written[schema.CHARGE_LEDGER]
+    assert shuffled(entries, "old_usd") == shuffled(entries, "booking_ref") == 200
+    assert rows_of(warehouse.read(schema.CHARGE_LEDGER), "booking_ref", "change_usd") == [("3", 2)]
