@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from boxclock import schema
 from boxclock.layers.catalog import Layers
 from boxclock.layers.facts import with_container_version, with_customer, with_customer_and_version
-from boxclock.layers.staging import judge_events
+from boxclock.layers.staging import judge_deliveries, judge_events
 from boxclock.operators.lookups import LARGE_INPUT_BYTES, SMALL_INPUT_BYTES, Salting
 from boxclock.plans.definitions import REPAIRED_FACTS
 from boxclock.plans.ledger import post_changes
@@ -161,3 +161,13 @@ def test_the_ledger_shuffles_plain_amounts_once(spark, warehouse, written):
     entries = written[schema.CHARGE_LEDGER]
     assert shuffled(entries, "old_usd") == shuffled(entries, "booking_ref") == 200
     assert rows_of(warehouse.read(schema.CHARGE_LEDGER), "booking_ref", "change_usd") == [("3", 2)]
+
+
+def test_judging_deliveries_shuffles_only_the_rows_whose_id_is_repeated(spark, fleet, warehouse):
+    events = RawFolder(spark, fleet).events()
+    history = {"staged": warehouse.read(schema.STAGED_EVENTS), "rejected": warehouse.read(schema.REJECTED_EVENTS)}
+    expected = rows_of(judge_deliveries(events, **history), "raw_id", "reject_reason")
+    with settings(spark, AS_IF_LARGE):
+        judged = judge_deliveries(events, **history)
+        assert 0 < shuffled(judged, "voyage_no") < 0.05 * EVENTS
+        assert rows_of(judged, "raw_id", "reject_reason") == expected
