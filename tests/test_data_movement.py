@@ -10,7 +10,7 @@ from boxclock import schema
 from boxclock.layers.catalog import Layers
 from boxclock.layers.facts import with_container_version, with_customer, with_customer_and_version
 from boxclock.layers.staging import judge_deliveries, judge_events
-from boxclock.operators.lookups import LARGE_INPUT_BYTES, SMALL_INPUT_BYTES, Salting
+from boxclock.operators.lookups import LARGE_INPUT_BYTES, SMALL_INPUT_BYTES, Salting, lookup
 from boxclock.plans.definitions import REPAIRED_FACTS
 from boxclock.plans.ledger import post_changes
 from boxclock.plans.queries import late_master_data_repair
@@ -171,3 +171,15 @@ def test_judging_deliveries_shuffles_only_the_rows_whose_id_is_repeated(spark, f
         judged = judge_deliveries(events, **history)
         assert 0 < shuffled(judged, "voyage_no") < 0.05 * EVENTS
         assert rows_of(judged, "raw_id", "reject_reason") == expected
+
+
+def test_the_bookings_of_a_pool_container_are_not_repeated_for_every_salt(spark):
+    numbers = spark.range(30_000).selectExpr("'POOL' AS container_no", "id")
+    rows = materialize(numbers.selectExpr("*", "string(IF(id % 3 = 0, 0, id)) AS booking_ref"))
+    entries = materialize(numbers.selectExpr("container_no", "string(id) AS booking_ref", "id AS trip"))
+    with settings(spark, AS_IF_LARGE | {"spark.sql.adaptive.enabled": False}):
+        found = lookup(rows, entries, schema.TRIPS.key, salting=Salting(rows, "id"))
+        assert shuffled(found, "trip") < 1.2 * 30_000
+        placed = rows_of(found, "id", "trip", F.spark_partition_id())
+    assert [row[:2] for row in placed] == [(number, number if number % 3 else 0) for number in range(30_000)]
+    assert max(Counter(row[-1] for row in placed).values()) < 0.25 * len(placed)
