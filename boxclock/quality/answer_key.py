@@ -9,7 +9,7 @@ from boxclock.functions.container_numbers import is_valid_number
 from boxclock.layers.catalog import Layers
 from boxclock.layers.cycles import OUT_BEFORE_DISCHARGE, long_open
 from boxclock.layers.staging import DUPLICATE_IN_BATCH, INVALID_TIMESTAMP
-from boxclock.operators.lookups import with_keys_in
+from boxclock.operators.lookups import near_keys, with_keys_in
 from boxclock.operators.rows import constant_rows, stack
 from boxclock.schema import TRIPS, UNKNOWN
 from boxclock.sources.csv_files import read_csv_files
@@ -35,12 +35,15 @@ def reconcile_answer_key(answer_key: DataFrame, layers: Layers) -> DataFrame:
     returned, so all of those count, and they may exceed the known ones.
     """
     rejected, facts = layers.rejected_events, layers.facts
+    disordered = layers.cycles.where(F.col("issue") == OUT_BEFORE_DISCHARGE)
+    # No lookup changes the booking, so this filter reaches the scan even if the facts are derived.
+    suspects = near_keys(facts, disordered, ["booking_ref"])
     symptoms = {
         "duplicate_event": rejected.where(F.col("reject_reason") == DUPLICATE_IN_BATCH),
         "invalid_timestamp": rejected.where(F.col("reject_reason") == INVALID_TIMESTAMP),
         "unknown_port": facts.where(F.col("port_code") == UNKNOWN),
         "bad_check_digit": layers.staged_events.where(~is_valid_number("container_no")),
-        "out_of_order": with_keys_in(facts, layers.cycles.where(F.col("issue") == OUT_BEFORE_DISCHARGE), TRIPS.key),
+        "out_of_order": with_keys_in(suspects, disordered, TRIPS.key),
     }
     caught = (
         rows.selectExpr("event_id", f"'{name}' AS error_type", "1 AS detected") for name, rows in symptoms.items()
