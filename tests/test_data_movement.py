@@ -12,6 +12,7 @@ from boxclock.layers.facts import with_container_version, with_customer, with_cu
 from boxclock.layers.staging import judge_deliveries, judge_events
 from boxclock.operators.lookups import LARGE_INPUT_BYTES, SMALL_INPUT_BYTES, Salting, lookup
 from boxclock.plans.definitions import REPAIRED_FACTS
+from boxclock.plans.facts import load_facts, merge_facts
 from boxclock.plans.ledger import post_changes
 from boxclock.plans.queries import late_master_data_repair
 from boxclock.plans.runs import prepare_event_fact
@@ -183,3 +184,17 @@ def test_the_bookings_of_a_pool_container_are_not_repeated_for_every_salt(spark)
         placed = rows_of(found, "id", "trip", F.spark_partition_id())
     assert [row[:2] for row in placed] == [(number, number if number % 3 else 0) for number in range(30_000)]
     assert max(Counter(row[-1] for row in placed).values()) < 0.25 * len(placed)
+
+
+def test_a_batch_of_new_events_is_not_shuffled_to_meet_the_stored_facts(spark, fleet, warehouse, written):
+    layers = Layers(RawFolder(spark, fleet), warehouse)
+    prepare_event_fact(warehouse, layers)
+    load_facts(warehouse, layers, arrived_before=SECOND_NIGHT)
+    with settings(spark, AS_IF_LARGE):
+        load_facts(warehouse, layers)
+        plan = written[schema.EVENT_FACT]._jdf.queryExecution().executedPlan().toString()
+        resent = layers.staged_events.withColumn("event_type", F.expr("IF(raw_id = 5, 'GTIN', event_type)"))
+        with warehouse.transaction() as transaction:
+            assert merge_facts(transaction, layers, resent, run_id=99).rows == 1
+    assert "hashpartitioning(event_id" not in plan
+    assert rows_of(layers.facts, "event_id", "event_type") == rows_of(resent, "event_id", "event_type")
