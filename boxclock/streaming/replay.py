@@ -2,32 +2,53 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from boxclock.sources.folders import Folder
+from boxclock.session import run_concurrently
+from boxclock.sources.folders import DENSE_PARQUET, Folder
 from boxclock.streaming.feed import EventFeed
 
+_SAMPLES_PER_BATCH = 500
+
 
 def replay(feed: EventFeed, events: DataFrame, order: Sequence[str] = ("raw_id",), batches: int = 3) -> None:
     """Deliver raw events unchanged to the feed in arrival ``order``, as batches of similar size.
 
     The stream is started for each batch and stops after it, resuming from its stored progress each time.
+    The events are read once per batch, so they should be a stored table.
     """
     spark = events.sparkSession
-    # Spark ignores folders that start with an underscore, so the stream sees a file only once it is moved.
-    waiting, target = Folder(spark, f"{feed.folder}/_replay"), Folder(spark, feed.folder)
-    ranges_per_batch = math.ceil(max(events.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism) / batches)
-    events.repartitionByRange(batches * ranges_per_batch, *order).write.parquet(waiting.path)
-    files = sorted(waiting.names(), key=_partition_number)
-    per_batch = math.ceil(len(files) / batches)
-    for start in range(0, len(files), per_batch):
-        for name in files[start : start + per_batch]:
-            waiting.move(name, target, name)
+
+    def write(number: int, in_batch: Column) -> Folder:
+        # Spark ignores folders that start with an underscore, so the stream sees a file only once it is moved.
+        waiting, rows = Folder(spark, f"{feed.folder}/_replay/{number}"), events.where(in_batch)
+        if feed.max_bytes_per_batch:
+            # Such a feed may take the files one by one, so each must be a range of its own.
+            rows = rows.repartitionByRange(*order)
+        rows.write.options(**DENSE_PARQUET).parquet(waiting.path)
+        return waiting
+
+    writes = (partial(write, *numbered) for numbered in enumerate(_ranges(events, order, batches)))
+    for waiting in run_concurrently(spark, writes):
+        for name in waiting.names():
+            waiting.move(name, Folder(spark, feed.folder), name)
         feed.catch_up()
 
 
-def _partition_number(file_name: str) -> int:
-    return int(file_name.split("-")[1])
+def _ranges(events: DataFrame, order: Sequence[str], count: int) -> list[Column]:
+    """Conditions for at most ``count`` consecutive ranges, which hold every row once. A sample only balances them."""
+    sample = events.select(*order).orderBy(F.xxhash64(*order)).limit(count * _SAMPLES_PER_BATCH)
+    as_text = F.array(*(F.col(name).cast("string") for name in order))
+    places = [place for (place,) in sample.distinct().orderBy(*order).select(as_text).collect()]
+
+    def has_reached(place: Sequence[str | None]) -> Column:
+        values = (F.lit(text).cast(events.schema[name].dataType).alias(name) for name, text in zip(order, place))
+        return F.struct(*order) >= F.struct(*values)
+
+    cuts = sorted({len(places) * number // count for number in range(count)} - {0})
+    reached = [F.lit(True), *(has_reached(places[cut]) for cut in cuts), F.lit(False)]
+    return [start & ~end for start, end in zip(reached, reached[1:])]

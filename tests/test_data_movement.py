@@ -2,6 +2,7 @@
 
 from collections import Counter
 from datetime import datetime
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from boxclock.plans.runs import prepare_event_fact
 from boxclock.sources.folders import materialize
 from boxclock.sources.raw import RawFolder
 from boxclock.sources.warehouse import MAX_REMOVED_ROWS, Transaction
+from boxclock.streaming.replay import replay
 from tests.support import assert_matches_sql, event, rows_of, settings, small_fleet, snapshot, write_tables
 
 AS_IF_LARGE = {
@@ -198,3 +200,17 @@ def test_a_batch_of_new_events_is_not_shuffled_to_meet_the_stored_facts(spark, f
             assert merge_facts(transaction, layers, resent, run_id=99).rows == 1
     assert "hashpartitioning(event_id" not in plan
     assert rows_of(layers.facts, "event_id", "event_type") == rows_of(resent, "event_id", "event_type")
+
+
+def test_a_replay_cuts_the_feed_in_order_without_shuffling_it(spark, fleet, tmp_path, monkeypatch):
+    events, delivered = RawFolder(spark, fleet).events(), []
+
+    def catch_up():
+        delivered.append(rows_of(spark.read.parquet(str(tmp_path))))
+
+    monkeypatch.setattr(type(events), "repartitionByRange", lambda *_: pytest.fail("the feed was shuffled"))
+    feed = SimpleNamespace(folder=str(tmp_path), max_bytes_per_batch=None, catch_up=catch_up)
+    replay(feed, events, order=["loaded_at", "raw_id"], batches=4)
+    expected = rows_of(events)
+    assert [round(4 * len(rows) / EVENTS) for rows in delivered] == [1, 2, 3, 4]
+    assert all(rows == expected[: len(rows)] for rows in delivered) and delivered[-1] == expected
