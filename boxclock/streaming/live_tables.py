@@ -208,9 +208,12 @@ def _accumulate(
     """Combine the batch's summary rows with the stored rows of the same keys, and upsert the result."""
     if not batch.warehouse.has_rows(table):
         return batch.transaction.append(table, summary, **measures)
-    with materialized(summary) as new:
-        stored = with_keys_in(batch.warehouse.read(table), new, table.key)
-        return batch.transaction.upsert(table, combine(stack(new, stored)), **measures)
+    with (
+        materialized(summary, dense=True) as new,
+        materialized(with_keys_in(batch.warehouse.read(table), new, table.key), dense=True) as stored,
+    ):
+        batch.transaction.remove(table, stored)
+        return batch.transaction.append(table, combine(stack(new, stored)), **measures)
 
 
 LIVE_TABLES = {

@@ -11,7 +11,7 @@ from boxclock import schema
 from boxclock.layers.catalog import Layers
 from boxclock.layers.facts import with_container_version, with_customer, with_customer_and_version
 from boxclock.layers.staging import judge_deliveries, judge_events
-from boxclock.operators.lookups import LARGE_INPUT_BYTES, SMALL_INPUT_BYTES, Salting, lookup
+from boxclock.operators.lookups import LARGE_INPUT_BYTES, SMALL_INPUT_BYTES, Salting, lookup, with_keys_in, without_keys_in
 from boxclock.plans.definitions import REPAIRED_FACTS
 from boxclock.plans.facts import load_facts, merge_facts
 from boxclock.plans.ledger import post_changes
@@ -214,3 +214,13 @@ def test_a_replay_cuts_the_feed_in_order_without_shuffling_it(spark, fleet, tmp_
     expected = rows_of(events)
     assert [round(4 * len(rows) / EVENTS) for rows in delivered] == [1, 2, 3, 4]
     assert all(rows == expected[: len(rows)] for rows in delivered) and delivered[-1] == expected
+
+
+@pytest.mark.parametrize("select, expected", [(with_keys_in, [None, "7"]), (without_keys_in, ["absent"])])
+def test_a_large_batch_is_not_shuffled_to_meet_a_short_table(spark, select, expected):
+    touched = materialize(spark.range(50_000).selectExpr("string(nullif(id, 0)) AS booking_ref"))
+    rows = materialize(spark.sql("SELECT explode(array('7', 'absent', NULL)) AS booking_ref"))
+    with settings(spark, AS_IF_LARGE):
+        found = select(rows, touched, ["booking_ref"])
+        assert shuffled(found, "booking_ref") < 100
+        assert rows_of(found) == [(booking,) for booking in expected]
