@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from boxclock import schema
 from boxclock.layers.catalog import Layers
 from boxclock.layers.facts import with_container_version, with_customer, with_customer_and_version
+from boxclock.layers.marts import exposure
 from boxclock.layers.staging import judge_deliveries, judge_events
 from boxclock.operators.lookups import LARGE_INPUT_BYTES, SMALL_INPUT_BYTES, Salting, lookup, with_keys_in, without_keys_in
 from boxclock.plans.definitions import REPAIRED_FACTS
@@ -224,3 +225,15 @@ def test_a_large_batch_is_not_shuffled_to_meet_a_short_table(spark, select, expe
         found = select(rows, touched, ["booking_ref"])
         assert shuffled(found, "booking_ref") < 100
         assert rows_of(found) == [(booking,) for booking in expected]
+
+
+def test_charges_get_their_port_names_after_the_shuffle(spark):
+    blanks = (f"CAST(NULL AS {sql_type}) AS {name}" for name, sql_type in schema.CHARGE_COLUMNS.items())
+    codes = {"customer_id": F.lit("C1"), "port_code": F.lit("XAONE")}
+    charges = materialize(spark.range(100).selectExpr(*blanks).withColumns(codes))
+    customers = materialize(spark.sql("SELECT 'C1' AS customer_id, 'One' AS customer_name, 'Toys' AS segment"))
+    ports = materialize(spark.sql("SELECT 'XAONE' AS port_code, 'Port One' AS port_name, 'XA' AS country"))
+    with settings(spark, AS_IF_LARGE):
+        mart = exposure(charges, customers, F.broadcast(ports))
+        assert shuffled(mart, "port_name") == 0
+        assert rows_of(mart, "customer_name", "port_name") == [("One", "Port One")] * 100
