@@ -12,7 +12,14 @@ from boxclock.layers.catalog import Layers
 from boxclock.layers.facts import with_container_version, with_customer, with_customer_and_version
 from boxclock.layers.marts import exposure
 from boxclock.layers.staging import judge_deliveries, judge_events
-from boxclock.operators.lookups import LARGE_INPUT_BYTES, SMALL_INPUT_BYTES, Salting, lookup, with_keys_in, without_keys_in
+from boxclock.operators.lookups import (
+    LARGE_INPUT_BYTES,
+    SMALL_INPUT_BYTES,
+    Salting,
+    lookup,
+    with_keys_in,
+    without_keys_in,
+)
 from boxclock.plans.definitions import REPAIRED_FACTS
 from boxclock.plans.facts import load_facts, merge_facts
 from boxclock.plans.ledger import post_changes
@@ -237,3 +244,13 @@ def test_charges_get_their_port_names_after_the_shuffle(spark):
         mart = exposure(charges, customers, F.broadcast(ports))
         assert shuffled(mart, "port_name") == 0
         assert rows_of(mart, "customer_name", "port_name") == [("One", "Port One")] * 100
+
+
+def test_events_held_in_scratch_space_are_resolved_in_one_shuffle(spark, fleet):
+    raw = RawFolder(spark, fleet)
+    plain = Layers(raw, lookups=["customer"]).facts
+    expected = rows_of(plain)
+    with settings(spark, AS_IF_LARGE):
+        facts = Layers(raw, lookups=["customer"]).judged_once().facts
+        assert shuffled(facts, "event_ts") < 1.5 * EVENTS
+        assert rows_of(facts, *plain.columns) == expected
