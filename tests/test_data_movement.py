@@ -20,12 +20,13 @@ from boxclock.operators.lookups import (
     with_keys_in,
     without_keys_in,
 )
+from boxclock.plans.checks import QualityGateError, run_checks
 from boxclock.plans.definitions import REPAIRED_FACTS
 from boxclock.plans.facts import load_facts, merge_facts
 from boxclock.plans.ledger import post_changes
 from boxclock.plans.queries import late_master_data_repair
-from boxclock.plans.runs import prepare_event_fact
-from boxclock.sources.folders import materialize
+from boxclock.plans.runs import load_event_fact, prepare_event_fact
+from boxclock.sources.folders import _ScratchFolder, materialize
 from boxclock.sources.raw import RawFolder
 from boxclock.sources.warehouse import MAX_REMOVED_ROWS, Transaction
 from boxclock.streaming.replay import replay
@@ -78,6 +79,20 @@ def written(monkeypatch):
     return frames
 
 
+@pytest.fixture
+def held_trips(monkeypatch):
+    """The trips that were written to scratch space."""
+    frames, hold = [], _ScratchFolder.hold
+
+    def record(folder, rows, dense):
+        if "disc_ts" in rows.columns:
+            frames.append(rows)
+        return hold(folder, rows, dense)
+
+    monkeypatch.setattr(_ScratchFolder, "hold", record)
+    return frames
+
+
 def shuffled(frame, column):
     """Run a plan, and count the rows in all of its shuffles that carry the column."""
     execution = frame._jdf.queryExecution()
@@ -254,3 +269,19 @@ def test_events_held_in_scratch_space_are_resolved_in_one_shuffle(spark, fleet):
         facts = Layers(raw, lookups=["customer"]).judged_once().facts
         assert shuffled(facts, "event_ts") < 1.5 * EVENTS
         assert rows_of(facts, *plain.columns) == expected
+
+
+def test_a_run_that_the_gate_stops_prepares_no_cycles_for_pricing(spark, awkward, warehouse, held_trips):
+    layers = Layers(RawFolder(spark, awkward), warehouse)
+    load_event_fact(warehouse, layers)
+    with warehouse.transaction() as transaction:
+        transaction.keep(schema.CHARGE_FACT)
+        transaction.append(schema.EVENT_FACT, layers.facts.orderBy("event_id").limit(1))
+    with pytest.raises(QualityGateError):
+        run_checks(warehouse, layers, SECOND_NIGHT)
+    quarantine = rows_of(layers.quarantine)
+    run_checks(warehouse, layers, SECOND_NIGHT, gate=False)
+    stopped, ungated = held_trips
+    assert "customer_id" not in stopped.columns and stopped.count() < ungated.count()
+    assert quarantine and quarantine == rows_of(layers.quarantine)
+    assert set(Counter(rows_of(warehouse.read(schema.CHECK_RESULTS).drop("run_id"))).values()) == {2}
