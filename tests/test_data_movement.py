@@ -17,6 +17,7 @@ from boxclock.operators.lookups import (
     SMALL_INPUT_BYTES,
     Salting,
     lookup,
+    near_keys,
     with_keys_in,
     without_keys_in,
 )
@@ -285,3 +286,13 @@ def test_a_run_that_the_gate_stops_prepares_no_cycles_for_pricing(spark, awkward
     assert "customer_id" not in stopped.columns and stopped.count() < ungated.count()
     assert quarantine and quarantine == rows_of(layers.quarantine)
     assert set(Counter(rows_of(warehouse.read(schema.CHECK_RESULTS).drop("run_id"))).values()) == {2}
+
+
+def test_a_batch_finds_its_key_ranges_without_shuffling_its_keys(spark, monkeypatch):
+    history = materialize(spark.range(50_000).selectExpr("concat('E', 100000 + nullif(id, 49000)) AS event_id", "id"))
+    batch, collected, collect = history.where("id >= 30000"), [], type(history).collect
+    with settings(spark, AS_IF_LARGE), monkeypatch.context() as patch:
+        patch.setattr(type(history), "collect", lambda frame: collected.append(frame) or collect(frame))
+        near = near_keys(history, batch, ["event_id"])
+        assert sum(shuffled(frame, column) for frame in collected for column in ("event_id", "prefix")) < 1000
+    assert set(rows_of(near)) == set(rows_of(batch))
