@@ -12,12 +12,14 @@ from boxclock.layers.catalog import Layers
 from boxclock.layers.facts import with_container_version, with_customer, with_customer_and_version
 from boxclock.layers.marts import exposure
 from boxclock.layers.staging import judge_deliveries, judge_events
+from boxclock.operators import lookups
 from boxclock.operators.lookups import (
     LARGE_INPUT_BYTES,
     SMALL_INPUT_BYTES,
     Salting,
     lookup,
     near_keys,
+    shared_keys,
     with_keys_in,
     without_keys_in,
 )
@@ -296,3 +298,17 @@ def test_a_batch_finds_its_key_ranges_without_shuffling_its_keys(spark, monkeypa
         near = near_keys(history, batch, ["event_id"])
         assert sum(shuffled(frame, column) for frame in collected for column in ("event_id", "prefix")) < 1000
     assert set(rows_of(near)) == set(rows_of(batch))
+
+
+@pytest.mark.parametrize("event_id", ["concat('E', 100000 + id)", "md5(string(id))"])
+def test_new_ids_are_told_from_stored_ones_without_joining_them_all(spark, event_id, monkeypatch):
+    events = materialize(spark.range(50_000).selectExpr(f"{event_id} AS event_id", "id"))
+    history, batch = events.where("id < 10000"), events.where("id >= 10000 OR id % 1000 = 7")
+    expected = rows_of(history.where("id % 1000 = 7"), "event_id")
+    with settings(spark, AS_IF_LARGE):
+        shared = shared_keys(history, batch, ["event_id"])
+        assert shuffled(shared, "event_id") + shuffled(shared, "entry_event_id") < 100
+        assert rows_of(shared) == expected
+        assert rows_of(shared_keys(history, batch.where("id < 0"), ["event_id"])) == []
+        monkeypatch.setattr(lookups, "_MAX_FILTER_KEYS", 0)
+        assert rows_of(shared_keys(history, batch, ["event_id"])) == expected
