@@ -25,7 +25,7 @@ from boxclock.operators.lookups import (
 )
 from boxclock.plans.checks import QualityGateError, run_checks
 from boxclock.plans.definitions import REPAIRED_FACTS
-from boxclock.plans.facts import load_facts, merge_facts
+from boxclock.plans.facts import load_charges, load_facts, merge_facts
 from boxclock.plans.ledger import post_changes
 from boxclock.plans.queries import late_master_data_repair
 from boxclock.plans.runs import load_event_fact, prepare_event_fact
@@ -312,3 +312,17 @@ def test_new_ids_are_told_from_stored_ones_without_joining_them_all(spark, event
         assert rows_of(shared_keys(history, batch.where("id < 0"), ["event_id"])) == []
         monkeypatch.setattr(lookups, "_MAX_FILTER_KEYS", 0)
         assert rows_of(shared_keys(history, batch, ["event_id"])) == expected
+
+
+def test_only_the_cycles_of_hot_containers_are_shuffled_again_to_be_priced(spark, awkward, warehouse, monkeypatch):
+    plain, large = (Layers(RawFolder(spark, awkward), warehouse) for _ in range(2))
+    load_event_fact(warehouse, plain)
+    load_charges(warehouse, plain)
+    expected = rows_of(warehouse.read(schema.CHARGE_FACT))
+    (hot,), hot_cycles = Counter(rows_of(plain.numbered_cycles, "container_no")).most_common(1)[0]
+    monkeypatch.setattr(Salting, "hot_values", lambda *_: [hot, None])
+    with settings(spark, AS_IF_LARGE):
+        load_charges(warehouse, large)
+        assert shuffled(large.numbered_cycles, "gtin_ts") == hot_cycles < plain.numbered_cycles.count()
+    assert rows_of(warehouse.read(schema.CHARGE_FACT)) == expected
+    assert large.trip_totals == plain.trip_totals and rows_of(large.quarantine) == rows_of(plain.quarantine)
