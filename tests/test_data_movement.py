@@ -29,6 +29,7 @@ from boxclock.plans.facts import load_charges, load_facts, merge_facts
 from boxclock.plans.ledger import post_changes
 from boxclock.plans.queries import late_master_data_repair
 from boxclock.plans.runs import load_event_fact, prepare_event_fact
+from boxclock.quality.checks import evaluate_checks
 from boxclock.sources.folders import _ScratchFolder, materialize
 from boxclock.sources.raw import RawFolder
 from boxclock.sources.warehouse import MAX_REMOVED_ROWS, Transaction
@@ -326,3 +327,14 @@ def test_only_the_cycles_of_hot_containers_are_shuffled_again_to_be_priced(spark
         assert shuffled(large.numbered_cycles, "gtin_ts") == hot_cycles < plain.numbered_cycles.count()
     assert rows_of(warehouse.read(schema.CHARGE_FACT)) == expected
     assert large.trip_totals == plain.trip_totals and rows_of(large.quarantine) == rows_of(plain.quarantine)
+
+
+def test_checked_cycles_do_not_carry_the_first_and_last_event_of_their_trip(spark, awkward, warehouse, held_trips):
+    plain, large = (Layers(RawFolder(spark, awkward), warehouse) for _ in range(2))
+    load_event_fact(warehouse, plain)
+    with settings(spark, AS_IF_LARGE):
+        results = rows_of(evaluate_checks(large, SECOND_NIGHT))
+    (held,) = held_trips
+    assert not {"first_event_ts", "last_event_ts"} & set(held.columns)
+    assert results == rows_of(evaluate_checks(plain, SECOND_NIGHT))
+    assert rows_of(large.cycles) == rows_of(plain.cycles) and rows_of(large.trips) == rows_of(plain.trips)
